@@ -79,3 +79,12 @@ def run_training_job(
 def run_scoring_job(rows: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Publish the rows with the saved model's `estimate` as a table, and return a scan of it."""
     return publish_table(Model.load(rows.sparkSession, model_folder).predict(rows), output)
+
+
+def score_file(
+    spark: SparkSession, path: str, model_folder: str, output: str, id_column: str | None = None
+) -> DataFrame:
+    """As `run_scoring_job`, for a semicolon-separated file or a folder of them."""
+    model = Model.load(spark, model_folder)
+    rows = read_numbers(spark, path, model.features, id_column)
+    return publish_table(model.predict(rows), output)

@@ -53,7 +53,7 @@ def running_totals(
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns(running | totals)
         .where(F.isnotnull(order))
-        .drop("_slice")
+        .select(*frame.columns, *running, *totals)
     )
 
 

@@ -18,7 +18,7 @@ from roomtally.sources import files
 from roomtally.sources.captures import CAPTURE_FIELDS, is_capture_name
 from roomtally.sources.lines import Folders
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _ESCAPING_PATH = r"(\A|/)\.{0,2}(/|\z)"
 
 
