@@ -17,9 +17,10 @@ from roomtally.ml.moments import moments_of
 from roomtally.ml.split import SEED
 from roomtally.sources.workspace import small_frame
 
-# Every partition builds histograms for all open nodes, so small inputs use only a few partitions.
+# Every partition builds histograms for all open nodes, so a small input is given only a few
+# partitions, and the fewer the deeper the trees are.
 _FEW_PARTITIONS = 8
-_MIN_PARTITION_ROWS = 8_000
+_MIN_ROWS_PER_LEAF = 20
 _MAX_PARTITION_ROWS = 250_000
 
 
@@ -48,17 +49,18 @@ def fit_forest(
     """Fit a forest on filled rows, scaled by their own statistics unless a scaler is given.
 
     Spark draws bootstrap samples per partition. The rows are therefore laid out by their key and
-    their number alone, which gives the same forest whatever the source or the cluster.
+    their number alone, which gives the same forest whatever the source or the cluster. Sorting
+    by the features sends neighbouring rows down the same branches, which keeps those in cache.
     """
     size = train.count()
     if not size:
         return Model.untrained(task.features)
     scaler = _rounded(scaler or Scaler.of(moments_of(train, task.columns), task.features))
-    few = min(_FEW_PARTITIONS, math.ceil(size / _MIN_PARTITION_ROWS))
+    few = min(_FEW_PARTITIONS, math.ceil(size / 2**settings.max_depth / _MIN_ROWS_PER_LEAF))
     laid_out = (
         train.select(*map(quoted, dict.fromkeys([*task.key, *task.columns])))
         .repartition(max(few, math.ceil(size / _MAX_PARTITION_ROWS)), *task.key)
-        .sortWithinPartitions(*task.key)
+        .sortWithinPartitions(*map(quoted, task.features), *task.key)
     )
     stages = [scaling_stage(scaler), VectorAssembler(inputCols=scaled_names(scaler), outputCol="_x")]
     forest = RandomForestRegressor(

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import quoted, require_columns
@@ -58,23 +58,21 @@ class RoomForests:
         grower = _Grower(task.features, task.label, settings.trees, settings.max_bins)
         draw = F.xxhash64(F.lit("bootstrap"), F.lit(settings.seed), *task.key).alias("_draw")
         narrow = fill_missing(train, task).select("room_id", draw, *map(quoted, task.columns))
-        rows, blocks = _in_blocks(narrow, ["_draw"])
-        depth = settings.max_depth
+        blocks, depth = _Blocks(narrow, ["_draw"]), settings.max_depth
 
-        single = rows.where(F.col("_size") <= BLOCK_ROWS).groupBy("room_id")
+        single = blocks.grouped(blocks.rows.where(F.col("_size") <= BLOCK_ROWS))
         models = single.applyInArrow(lambda room: grower.whole_model(room, depth), _SCHEMA)
-        most_blocks = blocks.agg(F.max("_block") + 1).first()[0] or 0
-        if most_blocks > 1:
-            large = materialize(rows.where(F.col("_size") > BLOCK_ROWS))
-            models = models.unionByName(_grow_by_level(large, blocks, most_blocks, grower, depth))
+        if blocks.most > 1:
+            large = materialize(blocks.rows.where(F.col("_size") > BLOCK_ROWS))
+            models = models.unionByName(_grow_by_level(large, blocks, grower, depth))
         return cls(materialize(models))
 
     def predict(self, rows: DataFrame, task: Task = OCCUPANCY) -> DataFrame:
         """Add the `estimate` of each row's own room, null if that room has no forest."""
         require_columns(rows, ["room_id", *task.features, *task.key])
-        keyed, blocks = _in_blocks(rows, task.key)
-        schema = keyed.withColumn("estimate", F.lit(None).cast("double")).schema
-        scored = _beside_models(keyed, blocks, self.models).applyInArrow(_with_estimates, schema)
+        blocks = _Blocks(rows, task.key)
+        schema = blocks.rows.withColumn("estimate", F.lit(None).cast("double")).schema
+        scored = blocks.beside(blocks.rows, self.models).applyInArrow(_with_estimates, schema)
         return scored.drop("_size", "_block")
 
     def save(self, folder: str) -> None:
@@ -89,33 +87,41 @@ class RoomForests:
         return cls(models if room_id is None else models.where(F.col("room_id") == room_id))
 
 
-def _in_blocks(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with their room's `_size` and their `_block`, and the list of all blocks."""
-    sizes = materialize(rows.groupBy("room_id").agg(F.count("*").alias("_size")))
-    blocks = F.ceil(F.col("_size") / BLOCK_ROWS)
-    keyed = lookup(rows, sizes, ["room_id"]).withColumn("_block", F.pmod(F.xxhash64(*key), blocks))
-    numbers = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    return keyed, sizes.select("room_id", numbers.alias("_block"))
+class _Blocks:
+    """Rooms cut into blocks by a hash of the key. `rows` have their `_block` and room's `_size`."""
 
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        sizes = materialize(rows.groupBy("room_id").agg(F.count("*").alias("_size")))
+        blocks = F.ceil(F.col("_size") / BLOCK_ROWS)
+        total, most = sizes.agg(F.sum(blocks), F.max(blocks)).first()
+        self.most = most or 0
+        # Blocks are small in bytes but heavy in work, so Spark is not left to merge their tasks.
+        self._tasks = max(total or 0, rows.sparkSession.sparkContext.defaultParallelism)
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+        self._all = sizes.select("room_id", every_block.alias("_block"))
+        own_block = F.pmod(F.xxhash64(*key), blocks)
+        self.rows = lookup(rows, sizes, ["room_id"]).withColumn("_block", own_block)
 
-def _beside_models(rows: DataFrame, blocks: DataFrame, models: DataFrame):
-    """Each block's rows together with a copy of its room's model."""
-    copies = lookup(blocks.repartition("room_id", "_block"), models, ["room_id"], "inner")
-    copies = copies.withColumnsRenamed({"room_id": "_room", "_block": "_copy"})
-    return rows.groupBy("room_id", "_block").cogroup(copies.groupBy("_room", "_copy"))
+    def grouped(self, rows: DataFrame, keys: Sequence[str] = ("room_id", "_block")) -> GroupedData:
+        """Some of the rows, grouped by block."""
+        return rows.repartition(self._tasks, *keys).groupBy(*keys)
 
+    def beside(self, rows: DataFrame, models: DataFrame) -> PandasCogroupedOps:
+        """Each block of the rows together with a copy of its room's model."""
+        copies = lookup(self._all.repartition(self._tasks), models, ["room_id"], "inner")
+        copies = copies.withColumnsRenamed({"room_id": "_room", "_block": "_copy"})
+        return self.grouped(rows).cogroup(self.grouped(copies, ["_room", "_copy"]))
 
-def _grow_by_level(
-    rows: DataFrame, blocks: DataFrame, most_blocks: int, grower: _Grower, depth: int
-) -> DataFrame:
+
+def _grow_by_level(rows: DataFrame, blocks: _Blocks, grower: _Grower, depth: int) -> DataFrame:
     edge_rows = rows.where(F.pmod("_draw", F.ceil(F.col("_size") / EDGE_ROWS)) == 0)
     models = edge_rows.groupBy("room_id").applyInArrow(lambda room: grower.seedling(room), _SCHEMA)
     for _ in range(depth):
         models = materialize(models)
-        sums = _beside_models(rows, blocks, models).applyInArrow(
+        sums = blocks.beside(rows, models).applyInArrow(
             lambda block, model: grower.block_histograms(block, model), _HISTOGRAM_SCHEMA
         )
-        for _ in range(math.ceil(math.log(most_blocks, FAN_IN)) - 1):
+        for _ in range(math.ceil(math.log(blocks.most, FAN_IN)) - 1):
             gathered = sums.withColumn("block", F.expr(f"block DIV {FAN_IN}"))
             sums = gathered.groupBy("room_id", "block", "tree").applyInArrow(_added, _HISTOGRAM_SCHEMA)
         splits = sums.groupBy("room_id", "tree").applyInArrow(

@@ -1,69 +1,77 @@
 """Connected components by randomized contraction.
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
-The graph shrinks by a constant factor in expectation, so the number of passes grows with the
-logarithm of its size and not with the length of its chains. See Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+In each pass every node merges into the node with the lowest hash that it can see. Seeing only its
+neighbours already shrinks the graph by a constant factor in expectation, so the number of passes
+grows with the logarithm of its size and not with the length of its chains (Bögeholz, Brand and
+Todor, "In-database connected component analysis", ICDE 2020). Here a node sees further: as far as
+the edges in one task reach, which collapses the surroundings of a hub in a single pass.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.joins import lookup
 from roomtally.sources.workspace import materialize
 
-# Once contraction has left no more edges than this, one task finishes them.
-REMAINDER_EDGES = 500_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges (`a`, `b`) a `leader` shared by its component."""
-    edges = _simplified(edges)
     passes: list[DataFrame] = []
-    while not passes or edges.count() > REMAINDER_EDGES:
-        leaders = materialize(_lowest_neighbours(edges, seed=len(passes)))
-        edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
-        passes.append(leaders)
+    while True:
+        ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(ordered.distinct())
+        tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
+        leaders = _lowest_in_reach(edges, tasks, seed=len(passes))
+        if tasks == 1:
+            break
+        passes.append(materialize(leaders))
+        edges = _follow(_follow(edges, "a", passes[-1]), "b", passes[-1])
 
-    leaders = _finish(edges)
     for earlier in reversed(passes):
         leaders = _follow(earlier, "leader", leaders)
     return leaders
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
+def _lowest_in_reach(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Deal the edges out evenly, and find each node's lowest-ranked connection in any one share."""
 
-    lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
-    ends = edges.select(lower_end, F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("leader"))
-
-
-def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup(frame, leaders.toDF(column, "_leader"), [column])
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _finish(remainder: DataFrame) -> DataFrame:
-    def label(edges: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-        a, b = np.split(codes, 2)
+    def contract(share: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([*share["a"].chunks, *share["b"].chunks]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        rank = np.empty(len(nodes), np.int64)
+        rank[codes] = np.concatenate([share["rank_a"], share["rank_b"]])
+        by_rank = np.argsort(rank)
+        a, b = np.split(np.argsort(by_rank)[codes], 2)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "leader": nodes[root]})
+        leader = by_rank[root]
+        return pa.table(
+            {"node": nodes.take(by_rank), "leader": nodes.take(leader), "rank": rank[leader]}
+        )
+
+    kind, salt = dict(edges.dtypes)["a"], F.lit(seed)
+    return (
+        edges.withColumns({f"rank_{end}": F.xxhash64(salt, end) for end in ("a", "b")})
+        .groupBy(F.pmod(F.xxhash64(salt, "a", "b"), tasks))
+        .applyInArrow(contract, f"node {kind}, leader {kind}, rank bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", "rank").alias("leader"))
+    )
 
-    return remainder.groupBy().applyInPandas(label, remainder.toDF("node", "leader").schema)
+
+def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in one of two columns by their leaders, where they have one."""
+    other = next(name for name in frame.columns if name != column)
+    joined = lookup(frame.select(column, other).toDF("node", "other"), leaders, ["node"])
+    return joined.select(F.coalesce("leader", "node").alias(column), F.col("other").alias(other))

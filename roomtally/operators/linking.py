@@ -65,7 +65,7 @@ def devices_by_sequence(records: DataFrame, within: timedelta = 15 * MINUTE) ->
 def _handovers(endings: DataFrame, beginnings: DataFrame, horizon: int) -> DataFrame:
     """Edges that connect the same addresses as all handovers do, in linear size.
 
-    Phones of one model that restart their counter match each other all round, so the handovers
+    Phones of one model that restart their counter all match one another, so the handovers
     themselves can be quadratic in number. Time is cut into slots one horizon long. Within a slot,
     and from a slot to the next, the time condition is a single comparison, which `turn` puts in
     the form `ending.turn < beginning.turn`. Among the endings of one contest and sequence number,

@@ -7,14 +7,21 @@ crowded room or window is spread over the cluster like any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import require_columns
-from roomtally.functions.times import DAY, HOUR, MINUTE, duration, window_start
+from roomtally.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    duration,
+    time_literal,
+    window_start,
+)
 from roomtally.sources.workspace import materialize
 
 INTERVAL = 10 * MINUTE
@@ -43,9 +50,8 @@ def with_window(records: DataFrame, interval: str | timedelta = INTERVAL) -> Dat
     length = duration(interval)
     if not DAY % length:
         return records.withColumn("window_start", window_start("datetime", length))
-    earliest = records.agg(F.min("datetime")).first()[0] or datetime.min
-    midnight = datetime.combine(earliest.date(), datetime.min.time())
-    return records.withColumn("window_start", window_start("datetime", length, midnight))
+    start = window_start("datetime", length, origin=_first_midnight(records))
+    return records.withColumn("window_start", start)
 
 
 def window_features(
@@ -63,13 +69,30 @@ def labelled_windows(records: DataFrame, interval: str | timedelta = INTERVAL) -
 
 
 def labelled_windows_by_interval(records: DataFrame, minutes: Sequence[int]) -> DataFrame:
-    """`labelled_windows` at each of several `interval_minutes`, from one cleaning of the input."""
+    """`labelled_windows` at each of several `interval_minutes`, for little more than one costs.
+
+    A device counts in a window at its first minute there, which is the one whose pause reaches
+    back beyond the window's start. The pauses are found once, for all the intervals.
+    """
     narrow = materialize(records.select(*_MEASURED_COLUMNS))
-    tables = [
-        labelled_windows(narrow, length * MINUTE).select(F.lit(length).alias("interval_minutes"), "*")
-        for length in minutes
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    origin = time_literal(_first_midnight(narrow))
+    timed = narrow.withColumn("minute", F.floor((F.col("datetime") - origin).cast("long") / 60))
+
+    def per_window(rows: DataFrame) -> GroupedData:
+        each = rows.withColumn("interval_minutes", F.explode(F.lit(list(minutes))))
+        start = F.expr("minute - minute % interval_minutes AS datetime")
+        return each.groupBy("interval_minutes", start)
+
+    heard = timed.select("minute", "fingerprint").distinct()
+    pauses = heard.withColumn("pause", _pause("minute", ["fingerprint"], max(minutes)))
+    newcomers = _sum_where(F.expr("pause > minute % interval_minutes"), F.col("count"))
+    return (
+        per_window(pauses.groupBy("minute", "pause").count())
+        .agg(newcomers.alias("unique_devices"))
+        .join(per_window(timed).agg(*window_measures()[1:]), ["interval_minutes", "datetime"])
+        .where("occupancy IS NOT NULL")
+        .withColumn("datetime", origin + F.col("datetime") * MINUTE)
+    )
 
 
 def preview(frame: DataFrame, *order: str) -> DataFrame:
@@ -107,10 +130,9 @@ def sliding_counts(
     if length % step:
         raise ValueError("The window length must be a multiple of the step")
     per_pane = _identifiers(with_window(records, step), "room_id", "window_start")
-    history = Window.partitionBy("value", "is_device", "room_id").orderBy("window_start")
-    pause = F.col("window_start") - F.lag("window_start").over(history)
+    pause = _pause("window_start", ["value", "is_device", "room_id"], length)
     panes = (
-        per_pane.withColumn("pause", F.least(pause, F.lit(length)))
+        per_pane.withColumn("pause", pause)
         .groupBy(*ROOM_WINDOW, "is_device", "pause")
         .agg(F.count("*").alias("values"), F.sum("requests").alias("requests"))
         .withColumn("steps_back", F.explode(F.sequence(F.lit(0), F.lit(length // step - 1))))
@@ -165,6 +187,17 @@ def count_rollup(records: DataFrame) -> DataFrame:
     )
 
 
+def _first_midnight(records: DataFrame) -> datetime:
+    first_day = records.agg(F.min(F.to_date("datetime"))).first()[0] or date.min
+    return datetime.combine(first_day, time.min)
+
+
+def _pause(when: str, who: Sequence[str], longest: timedelta | int) -> Column:
+    """The time since the previous row of the same `who`, but `longest` at most and at first."""
+    previous = F.lag(when).over(Window.partitionBy(*who).orderBy(when))
+    return F.least(F.col(when) - previous, F.lit(longest))
+
+
 def _identifiers(records: DataFrame, *keys: str) -> DataFrame:
     """Requests per group and `value`, which is a fingerprint if `is_device`, else an address."""
     both = F.expr("stack(2, true, fingerprint, false, src) AS (is_device, value)")

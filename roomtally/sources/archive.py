@@ -9,6 +9,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +33,21 @@ def restore_folder(archive: DataFrame, folder: str) -> int:
     name = F.col("file_name")
     refusal = F.raise_error(F.concat(F.lit("Not a path inside the folder: "), name))
 
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["file_name"])
+            lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            for file_name, text in zip(runs.values, pc.binary_join(lines, ""), strict=True):
+                yield file_name.as_py(), text.as_buffer()
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = Folders()[target]
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for file_name, lines in groupby(rows, key=itemgetter(0)):
+        for file_name, texts in groupby(pieces(batches), key=itemgetter(0)):
             path, draft = f"{root}/{file_name}", f"{root}/.{uuid.uuid4().hex}.draft"
             system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
-                for _, line in lines:
-                    file.write(line)
+            with system.open_output_stream(draft, compression=None) as file:
+                for _, text in texts:
+                    file.write(text)
             system.move(draft, path)
             yield pa.record_batch({"file_name": [file_name]})
 
@@ -49,7 +56,7 @@ def restore_folder(archive: DataFrame, folder: str) -> int:
         .sortWithinPartitions("file_name", "line_no")
         .select(
             F.when(name.rlike(_ESCAPING_PATH), refusal).otherwise(name).alias("file_name"),
-            F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
+            F.concat("line_text", F.lit("\n")).alias("line"),
         )
         .mapInArrow(write, "file_name string")
         .count()

@@ -18,6 +18,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_SCHEMA = "folder string, file_name string, size bigint"
 RANGE_BYTES = 16 * 2**20
+MIN_RANGE_BYTES = 2**18
 TASK_BYTES = 128 * 2**20
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 2**20
@@ -99,13 +101,14 @@ def read_bodies(headers: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """
     kept = ["file_name", *carry]
     bodies = headers.where("body_start < size")
-    work = bodies.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(headers.sparkSession.sparkContext.defaultParallelism, work // TASK_BYTES)
-    starts = F.sequence("body_start", F.col("size") - 1, F.lit(RANGE_BYTES).cast("long"))
+    count, size = bodies.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    cores = headers.sparkSession.sparkContext.defaultParallelism
+    step = min(RANGE_BYTES, max(MIN_RANGE_BYTES, size // cores + 1))
+    starts = F.sequence("body_start", F.col("size") - 1, F.lit(step).cast("long"))
     ranges = (
         bodies.withColumn("start", F.explode(starts))
-        .select(*kept, "folder", "start", F.least(F.col("start") + RANGE_BYTES, "size").alias("end"))
-        .repartition(tasks, "file_name", "start")
+        .select(*kept, "folder", "start", F.least(F.col("start") + step, "size").alias("end"))
+        .repartition(max(cores, (size + count * OPEN_COST_BYTES) // TASK_BYTES))
     )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,17 +116,13 @@ def read_bodies(headers: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
         for batch in batches:
             for row, entry in enumerate(batch.to_pylist()):
                 with folders.open(entry["folder"], entry["file_name"]) as file:
-                    positions, lines = _lines_starting_in(file, entry["start"], entry["end"])
-                repeated = batch.select(kept).take(np.full(len(lines), row))
-                yield repeated.append_column("position", positions).append_column("bytes", lines)
+                    positions, texts = _lines_starting_in(file, entry["start"], entry["end"])
+                lines = batch.select(kept).take(np.full(len(texts), row))
+                yield lines.append_column("position", positions).append_column("line_text", texts)
 
     schema = StructType([ranges.schema[name] for name in kept])
-    text = F.rtrim(F.make_valid_utf8(F.col("bytes").cast("string")), F.lit("\r\n"))
-    return (
-        ranges.mapInArrow(read, schema.add("position", "long").add("bytes", "binary"))
-        .select(*kept, "position", text.alias("line_text"))
-        .where("line_text <> ''")
-    )
+    lines = ranges.mapInArrow(read, schema.add("position", "long").add("line_text", "binary"))
+    return lines.withColumn("line_text", F.make_valid_utf8(F.col("line_text").cast("string")))
 
 
 def _first_line(file: io.BufferedReader) -> str | None:
@@ -136,7 +135,7 @@ def _first_line(file: io.BufferedReader) -> str | None:
 
 
 def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> tuple[pa.Array, pa.Array]:
-    """The offsets and bytes of the lines that begin in a range. The last may run beyond it."""
+    """The offsets and bytes of the non-empty lines that begin in a range, however they end."""
     file.seek(start - 1)
     first = start - 1 + len(file.readline())
     if first >= end:
@@ -145,4 +144,6 @@ def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> tuple[p
     breaks = np.flatnonzero(np.frombuffer(data, np.uint8)[:-1] == ord("\n")) + 1
     bounds = np.concatenate([[0], breaks, [len(data)]])
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.array(first + bounds[:-1]), pa.Array.from_buffers(pa.binary(), len(breaks) + 1, buffers)
+    texts = pc.ascii_rtrim(pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers), "\r\n")
+    filled = pc.greater(pc.binary_length(texts), 0)
+    return pa.array(first + bounds[:-1]).filter(filled), texts.filter(filled).cast(pa.binary())

@@ -35,6 +35,9 @@ class Replay:
         self._held = scratch_folder(self.spark, "held")
         self._inbox = scratch_folder(self.spark, "inbox")
         numbered = table.withColumn("_delivery", delivery_number(table, F.col(order), deliveries))
+        cores = self.spark.sparkContext.defaultParallelism
+        if table.rdd.getNumPartitions() < cores:
+            numbered = numbered.repartition(cores)
         numbered.write.mode("append").partitionBy("_delivery").parquet(self._held)
         written = files.list_names(self.spark, self._held)
         self._waiting = [n for n in range(deliveries) if f"_delivery={n}" in written]

@@ -8,7 +8,6 @@ from roomtally.ml import room_forests, window_models
 from roomtally.ml.features import FEATURES, Task
 from roomtally.ml.forest import ForestSettings, importances
 from roomtally.ml.holdout import Holdout
-from roomtally.ml.model import Model
 from roomtally.ml.room_forests import RoomForests
 from roomtally.plans import models, streams, validation
 from roomtally.plans.inputs import room_windows

@@ -48,9 +48,9 @@ def linked_by_trying_all_pairs(frames) -> list[tuple]:
     return devices_of(last, links)
 
 
-@pytest.mark.parametrize("remainder", [0, 10**6])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, monkeypatch, remainder):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder)
+@pytest.mark.parametrize("edges_per_task", [20, 10**6])
+def test_components_of_a_chain_a_star_and_scattered_edges(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     rng = random.Random(1)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)]
     edges += [tuple(rng.sample(range(2000, 2400), 2)) for _ in range(180)]
