@@ -23,7 +23,8 @@ EMPTY_FINGERPRINT = hashlib.sha256(b"").hexdigest()[:HEX_DIGITS]
 def field_texts(frame: DataFrame, fields: Sequence[str] = FIELDS) -> dict[str, Column]:
     """Each field that the frame has, in any letter case, as the text that is hashed."""
     present = {name.lower(): (name, kind) for name, kind in frame.dtypes}
-    return {field: _as_text(*present[field.lower()]) for field in fields if field.lower() in present}
+    found = [field for field in fields if field.lower() in present]
+    return {field: _as_text(*present[field.lower()]) for field in found}
 
 
 def digest(texts: Iterable[Column]) -> Column:

@@ -44,4 +44,5 @@ def r2(label: Column, estimate: Column) -> Column:
 
 def error_measures(label: Column, estimate: Column, prefix: str = "") -> list[Column]:
     """`mae`, `rmse` and `r2`, named with an optional prefix."""
-    return [measure(label, estimate).alias(prefix + measure.__name__) for measure in (mae, rmse, r2)]
+    measures = {"mae": mae, "rmse": rmse, "r2": r2}
+    return [measure(label, estimate).alias(prefix + name) for name, measure in measures.items()]

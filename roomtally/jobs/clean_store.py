@@ -56,7 +56,7 @@ class CleanStore:
         return self._entries_of(batch).where("accepted").select(*RECORD_COLUMNS)
 
     def changed_by(self, batch: str) -> DataFrame:
-        """The `room_id` and `datetime` of each clean record that the latest batch added or removed."""
+        """The `room_id` and `datetime` of the clean records the latest batch added or removed."""
         rooms = F.explode(F.expr("array(IF(accepted, room_id, NULL), displaced_room)"))
         return self._entries_of(batch).select(rooms.alias("room_id"), "datetime").dropna()
 

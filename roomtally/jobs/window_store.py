@@ -56,7 +56,10 @@ class WindowStore:
     def _catch_up(self) -> None:
         for batch in self.store.table.batches[len(self.table.batches) :]:
             with scratch_scope(self.spark):
-                revised, touched, days = revised_windows(self.store, batch)
-                before = self.table.read(days).select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
-                rows = revised.join(before, list(ROOM_WINDOW), "left").fillna({"outcome": "inserted"})
-                self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched, days)
+                self._apply(batch)
+
+    def _apply(self, batch: str) -> None:
+        revised, touched, days = revised_windows(self.store, batch)
+        before = self.table.read(days).select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
+        rows = revised.join(before, list(ROOM_WINDOW), "left").fillna({"outcome": "inserted"})
+        self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched, days)

@@ -91,7 +91,8 @@ def drift(train: DataFrame, new: DataFrame, features: Sequence[str] = FEATURES)
         .agg(F.expr(f"max({gap}) AS ks_distance"))
     )
     names = small_frame(train.sparkSession, enumerate(features), "column_no int, feature string")
-    return names.join(levels.join(distances, "column_no", "left"), "column_no", "left").drop("column_no")
+    findings = levels.join(distances, "column_no", "left")
+    return names.join(findings, "column_no", "left").drop("column_no")
 
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ LABEL = "occupancy"
 
 @dataclass(frozen=True)
 class Task:
-    """What is learned from what. `key` identifies a row, and makes splits and forests repeatable."""
+    """What is learned from what. `key` identifies a row, which makes training repeatable."""
 
     features: tuple[str, ...] = FEATURES
     label: str = LABEL
@@ -70,9 +70,10 @@ class Scaler:
 
     def expressions(self) -> list[str]:
         """SQL for each feature, filled and then scaled. A constant feature becomes 0."""
+        columns = zip(self.features, self.means, self.deviations, strict=True)
         return [
             f"({_filled(name)} - {number(mean)}) / {number(deviation)}" if deviation else number(0)
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
+            for name, mean, deviation in columns
         ]
 
 

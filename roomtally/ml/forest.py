@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtally.functions.columns import quoted
 from roomtally.ml.features import Scaler, Task
@@ -48,32 +50,36 @@ def fit_forest(
 ) -> Model:
     """Fit a forest on filled rows, scaled by their own statistics unless a scaler is given.
 
-    Spark draws bootstrap samples per partition. The rows are therefore laid out by their key and
-    their number alone, which gives the same forest whatever the source or the cluster. Sorting
-    by the features sends neighbouring rows down the same branches, which keeps those in cache.
+    The last digits of a sum depend on the order in which Spark adds, and could move a split. The
+    forest therefore sees its features, and its scaler's statistics, in single precision.
     """
     size = train.count()
     if not size:
         return Model.untrained(task.features)
-    scaler = _rounded(scaler or Scaler.of(moments_of(train, task.columns), task.features))
-    few = min(_FEW_PARTITIONS, math.ceil(size / 2**settings.max_depth / _MIN_ROWS_PER_LEAF))
+    scaler = scaler or Scaler.of(moments_of(train, task.columns), task.features)
+    means, deviations = np.float32([scaler.means, scaler.deviations]).tolist()
+    scaling = scaling_stage(Scaler(task.features, tuple(means), tuple(deviations)), "FLOAT")
+    assembler = VectorAssembler(inputCols=scaled_names(scaler), outputCol="_features")
+
+    # Spark draws bootstrap samples per partition, so the layout depends on the rows alone, and not
+    # on their source or the cluster. Sorted rows also take like branches, which stay in cache.
     laid_out = (
-        train.select(*map(quoted, dict.fromkeys([*task.key, *task.columns])))
-        .repartition(max(few, math.ceil(size / _MAX_PARTITION_ROWS)), *task.key)
-        .sortWithinPartitions(*map(quoted, task.features), *task.key)
+        scaling.transform(train)
+        .select(*task.key, *scaled_names(scaler), F.col(quoted(task.label)).alias("_label"))
+        .repartition(_partitions(size, settings.max_depth), *task.key)
+        .sortWithinPartitions(*scaled_names(scaler), *task.key)
     )
-    stages = [scaling_stage(scaler), VectorAssembler(inputCols=scaled_names(scaler), outputCol="_x")]
     forest = RandomForestRegressor(
-        featuresCol="_x",
-        labelCol=task.label,
+        featuresCol="_features",
+        labelCol="_label",
         predictionCol=PREDICTION,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
         seed=settings.seed,
-    ).fit(PipelineModel(stages).transform(laid_out))
-    return Model(task.features, PipelineModel([*stages, forest]))
+    ).fit(assembler.transform(laid_out))
+    return Model(task.features, PipelineModel([scaling, assembler, forest]))
 
 
 def importances(spark: SparkSession, model: Model) -> DataFrame:
@@ -85,10 +91,6 @@ def importances(spark: SparkSession, model: Model) -> DataFrame:
     return small_frame(spark, rows, "feature string, feature_no int, importance double")
 
 
-def _rounded(scaler: Scaler) -> Scaler:
-    """Drop the last digits, which vary with the order of summation and could move a split."""
-
-    def short(values: tuple[float, ...]) -> tuple[float, ...]:
-        return tuple(float(f"{value:.8g}") for value in values)
-
-    return Scaler(scaler.features, short(scaler.means), short(scaler.deviations))
+def _partitions(rows: int, depth: int) -> int:
+    worthwhile = math.ceil(rows / 2**depth / _MIN_ROWS_PER_LEAF)
+    return max(min(worthwhile, _FEW_PARTITIONS), math.ceil(rows / _MAX_PARTITION_ROWS))

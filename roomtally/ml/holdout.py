@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import quoted, require_columns
@@ -95,10 +95,11 @@ class Holdout:
             .withColumns(swapped)
         )
 
-        def error(trial: int):
+        def error(trial: int) -> Column:
             return rmse(label, F.expr(f"IF(_trial = {trial}, estimate, NULL)"))
 
-        errors = F.map_from_arrays(F.lit(list(features)), F.array(*map(error, range(len(features)))))
+        by_trial = F.array(*map(error, range(len(features))))
+        errors = F.map_from_arrays(F.lit(list(features)), by_trial)
         return (
             self.forest.predict(trials)
             .agg(

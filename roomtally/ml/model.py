@@ -25,10 +25,10 @@ def scaled_names(scaler: Scaler) -> list[str]:
     return [f"_scaled_{number}" for number in range(len(scaler.features))]
 
 
-def scaling_stage(scaler: Scaler) -> Transformer:
+def scaling_stage(scaler: Scaler, kind: str = "DOUBLE") -> Transformer:
     """A stage that fills and scales the features with the scaler's fixed statistics."""
     pairs = zip(scaler.expressions(), scaled_names(scaler), strict=True)
-    columns = ", ".join(f"{expression} AS {name}" for expression, name in pairs)
+    columns = ", ".join(f"CAST({value} AS {kind}) AS {name}" for value, name in pairs)
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 

@@ -81,8 +81,8 @@ class Moments:
     def select(self, columns: Sequence[str]) -> Moments:
         """The summary of some of the columns."""
         at = [self.columns.index(name) for name in columns]
-        scatter = self.scatter[np.ix_(at, at)]
-        return Moments(tuple(columns), self.count, self.mean[at], scatter, self.low[at], self.high[at])
+        mean, scatter = self.mean[at], self.scatter[np.ix_(at, at)]
+        return Moments(tuple(columns), self.count, mean, scatter, self.low[at], self.high[at])
 
     @property
     def deviation(self) -> np.ndarray:

@@ -54,8 +54,8 @@ def cluster_days(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> Dat
     means = [F.lit(row[1]) for row in sorted(assigned.groupBy("prediction").agg(mean).collect())]
     gaps = F.zip_with("profile", F.array(*means)[F.col("prediction")], lambda a, b: a - b)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    cluster_no = F.col("prediction") + 1
-    return assigned.select("room_id", "day", cluster_no.alias("cluster_no"), distance.alias("distance"))
+    cluster_no = (F.col("prediction") + 1).alias("cluster_no")
+    return assigned.select("room_id", "day", cluster_no, distance.alias("distance"))
 
 
 def _complete_fits(shapes: DataFrame, clusters: int) -> Iterator[KMeansModel]:

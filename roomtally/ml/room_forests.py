@@ -4,45 +4,39 @@ Spark ML fits one model at a time, and handing each room to one task would not s
 room. Here a room is cut into blocks of bounded size. For each level of the trees, the blocks turn
 their rows into histograms, Spark adds those up per room and tree, and the best splits are read off
 the sums. A room that is a single block has nothing to add up and grows all its levels at once.
-
-A room's model is one row. `cuts` holds each feature's bin edges. `levels` holds, per level, tree
-and node: the feature, the last bin that goes left, and the mean label of either side.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import quoted, require_columns
 from roomtally.ml.features import OCCUPANCY, Task, fill_missing
 from roomtally.ml.forest import DEFAULT_FOREST, ForestSettings
+from roomtally.ml.tree_levels import (
+    HISTOGRAM_SCHEMA,
+    MODEL_SCHEMA,
+    SPLIT_SCHEMA,
+    Grower,
+    added,
+    with_estimates,
+)
 from roomtally.operators.joins import lookup
 from roomtally.sources import files
 from roomtally.sources.commits import current_version, new_version
 from roomtally.sources.workspace import materialize
 
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_ROWS = 100_000
 # Bin edges are placed by about this many of a room's rows; all rows then fill the bins.
 EDGE_ROWS = 20_000
 # The number of histograms that are added up in one go.
 FAN_IN = 128
 
-_SCHEMA = "room_id bigint, features array<string>, cuts array<array<double>>, levels array<array<double>>"
-_HISTOGRAM_SCHEMA = "room_id bigint, block bigint, tree bigint, sums binary"
-_POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(18)])
-
 
 @dataclass(frozen=True)
 class RoomForests:
@@ -55,16 +49,24 @@ class RoomForests:
         cls, train: DataFrame, task: Task = OCCUPANCY, settings: ForestSettings = DEFAULT_FOREST
     ) -> RoomForests:
         """Fit each room's forest on that room's rows alone."""
-        grower = _Grower(task.features, task.label, settings.trees, settings.max_bins)
-        draw = F.xxhash64(F.lit("bootstrap"), F.lit(settings.seed), *task.key).alias("_draw")
-        narrow = fill_missing(train, task).select("room_id", draw, *map(quoted, task.columns))
-        blocks, depth = _Blocks(narrow, ["_draw"]), settings.max_depth
+        grower = Grower(
+            task.features, task.label, settings.trees, settings.max_depth, settings.max_bins
+        )
+        narrow = fill_missing(train, task).select(
+            F.col("room_id").cast("long"),
+            F.xxhash64(F.lit("bootstrap"), F.lit(settings.seed), *task.key).alias("_draw"),
+            *map(quoted, task.columns),
+        )
+        blocks, size = _Blocks(narrow, ["_draw"]), F.col("_size")
+        rows = blocks.rows.withColumn(
+            "_places_edges", F.pmod("_draw", F.ceil(size / EDGE_ROWS)) == 0
+        )
 
-        single = blocks.grouped(blocks.rows.where(F.col("_size") <= BLOCK_ROWS))
-        models = single.applyInArrow(lambda room: grower.whole_model(room, depth), _SCHEMA)
+        single = blocks.grouped(rows.where(size <= BLOCK_ROWS))
+        models = single.applyInArrow(lambda room: grower.whole_model(room), MODEL_SCHEMA)
         if blocks.most > 1:
-            large = materialize(blocks.rows.where(F.col("_size") > BLOCK_ROWS))
-            models = models.unionByName(_grow_by_level(large, blocks, grower, depth))
+            large = materialize(rows.where(size > BLOCK_ROWS))
+            models = models.unionByName(_grow_by_level(large, blocks, grower))
         return cls(materialize(models))
 
     def predict(self, rows: DataFrame, task: Task = OCCUPANCY) -> DataFrame:
@@ -72,7 +74,7 @@ class RoomForests:
         require_columns(rows, ["room_id", *task.features, *task.key])
         blocks = _Blocks(rows, task.key)
         schema = blocks.rows.withColumn("estimate", F.lit(None).cast("double")).schema
-        scored = blocks.beside(blocks.rows, self.models).applyInArrow(_with_estimates, schema)
+        scored = blocks.beside(blocks.rows, self.models).applyInArrow(with_estimates, schema)
         return scored.drop("_size", "_block")
 
     def save(self, folder: str) -> None:
@@ -83,7 +85,8 @@ class RoomForests:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, room_id: int | None = None) -> RoomForests:
         """The forests last saved in the folder, or only that of one room."""
-        models = spark.read.schema(_SCHEMA).parquet(files.literal(current_version(spark, folder)))
+        path = files.literal(current_version(spark, folder))
+        models = spark.read.schema(MODEL_SCHEMA).parquet(path)
         return cls(models if room_id is None else models.where(F.col("room_id") == room_id))
 
 
@@ -91,12 +94,13 @@ class _Blocks:
     """Rooms cut into blocks by a hash of the key. `rows` have their `_block` and room's `_size`."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        spark = rows.sparkSession
         sizes = materialize(rows.groupBy("room_id").agg(F.count("*").alias("_size")))
         blocks = F.ceil(F.col("_size") / BLOCK_ROWS)
-        total, most = sizes.agg(F.sum(blocks), F.max(blocks)).first()
-        self.most = most or 0
+        total, self.most = sizes.agg(F.sum(blocks), F.max(blocks)).fillna(0).first()
         # Blocks are small in bytes but heavy in work, so Spark is not left to merge their tasks.
-        self._tasks = max(total or 0, rows.sparkSession.sparkContext.defaultParallelism)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(min(total, partitions), 2 * spark.sparkContext.defaultParallelism)
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
         self._all = sizes.select("room_id", every_block.alias("_block"))
         own_block = F.pmod(F.xxhash64(*key), blocks)
@@ -113,152 +117,27 @@ class _Blocks:
         return self.grouped(rows).cogroup(self.grouped(copies, ["_room", "_copy"]))
 
 
-def _grow_by_level(rows: DataFrame, blocks: _Blocks, grower: _Grower, depth: int) -> DataFrame:
-    edge_rows = rows.where(F.pmod("_draw", F.ceil(F.col("_size") / EDGE_ROWS)) == 0)
-    models = edge_rows.groupBy("room_id").applyInArrow(lambda room: grower.seedling(room), _SCHEMA)
-    for _ in range(depth):
+def _grow_by_level(rows: DataFrame, blocks: _Blocks, grower: Grower) -> DataFrame:
+    edge_rows = rows.where("_places_edges").groupBy("room_id")
+    models = edge_rows.applyInArrow(lambda room: grower.seedling(room), MODEL_SCHEMA)
+    for _ in range(grower.max_depth):
         models = materialize(models)
-        sums = blocks.beside(rows, models).applyInArrow(
-            lambda block, model: grower.block_histograms(block, model), _HISTOGRAM_SCHEMA
-        )
-        for _ in range(math.ceil(math.log(blocks.most, FAN_IN)) - 1):
-            gathered = sums.withColumn("block", F.expr(f"block DIV {FAN_IN}"))
-            sums = gathered.groupBy("room_id", "block", "tree").applyInArrow(_added, _HISTOGRAM_SCHEMA)
-        splits = sums.groupBy("room_id", "tree").applyInArrow(
-            lambda parts: grower.tree_splits(parts), "room_id bigint, tree bigint, nodes array<double>"
+        histograms = blocks.beside(rows, models).applyInArrow(
+            lambda block, model: grower.block_histograms(block, model), HISTOGRAM_SCHEMA
         )
+        trees = _thinned(histograms, blocks.most).groupBy("room_id", "tree")
+        splits = trees.applyInArrow(lambda parts: grower.tree_splits(parts), SPLIT_SCHEMA)
         level = F.flatten(F.sort_array(F.collect_list(F.struct("tree", "nodes")))["nodes"])
         deeper = models.join(splits.groupBy("room_id").agg(level.alias("level")), "room_id")
         models = deeper.withColumn("levels", F.expr("array_append(levels, level)")).drop("level")
     return models
 
 
-@dataclass(frozen=True)
-class _Grower:
-    """The steps that run inside tasks, each on one block or on a bounded number of histograms."""
-
-    features: tuple[str, ...]
-    label: str
-    trees: int
-    max_bins: int
-
-    def seedling(self, rows: pa.Table) -> pa.Table:
-        """A model without levels. Its bin edges lie between values, at even quantiles if many."""
-        cuts = []
-        for name in self.features:
-            values, counts = np.unique(rows[name].to_numpy(), return_counts=True)
-            edges = (values[:-1] + values[1:]) / 2
-            if len(values) > self.max_bins:
-                filled_bins = counts.cumsum()[:-1] * self.max_bins // counts.sum()
-                edges = edges[np.diff(filled_bins, prepend=0) > 0]
-            cuts.append(edges.tolist())
-        nested = pa.list_(pa.list_(pa.float64()))
-        model = {"cuts": pa.array([cuts], nested), "levels": pa.array([[]], nested)}
-        return pa.table({"room_id": rows["room_id"][:1], "features": [self.features], **model})
-
-    def whole_model(self, rows: pa.Table, depth: int) -> pa.Table:
-        """The finished model of a room that is a single block."""
-        stride = math.ceil(len(rows) / EDGE_ROWS)
-        model = self.seedling(rows.filter(rows["_draw"].to_numpy() % stride == 0))
-        levels = [np.empty((self.trees, 2**level, 4)) for level in range(depth)]
-        for tree, (bins, labels, weights) in enumerate(self._bootstraps(rows, model)):
-            nodes = np.zeros(len(labels), np.intp)
-            for level in levels:
-                level[tree] = _best_splits(self._histogram(bins, labels, weights, nodes, level.shape[1]))
-                nodes = _descend(nodes, bins, level[tree])
-        grown = pa.array([[level.ravel() for level in levels]], model["levels"].type)
-        return model.drop_columns("levels").append_column("levels", grown)
-
-    def block_histograms(self, rows: pa.Table, model: pa.Table) -> pa.Table:
-        """For each tree, what one block adds to the histograms of the next level."""
-        levels, sums = _levels(model), []
-        for tree, (bins, labels, weights) in enumerate(self._bootstraps(rows, model)):
-            nodes = _leaves(bins, levels, tree)
-            sums.append(self._histogram(bins, labels, weights, nodes, 2 ** len(levels)).tobytes())
-        place = model.select(["_room", "_copy"]).take([0] * self.trees).columns
-        return pa.table([*place, range(self.trees), sums], ["room_id", "block", "tree", "sums"])
-
-    def tree_splits(self, parts: pa.Table) -> pa.Table:
-        """One tree's next level, from the histograms of all blocks."""
-        sums = _sum_of(parts).reshape(2, -1, len(self.features), self.max_bins)
-        nodes = pa.array([_best_splits(sums).ravel()])
-        return parts.select(["room_id", "tree"])[:1].append_column("nodes", nodes)
-
-    def _bootstraps(self, rows: pa.Table, model: pa.Table):
-        """Per tree, the bins, labels and weights of its sample.
-
-        A row's weight is a Poisson draw made from its own hash, so it is the same in every pass,
-        on every retry and however the room is cut into blocks.
-        """
-        rows = rows.sort_by("_draw")
-        bins, labels = _binned(rows, model), rows[self.label].to_numpy()
-        state = rows["_draw"].to_numpy().astype(np.uint64)
-        for _ in range(self.trees):
-            # Knuth's 64-bit linear congruential generator, one stream per row.
-            state = state * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
-            weights = np.searchsorted(_POISSON_CDF, state / 2.0**64)
-            drawn = np.flatnonzero(weights)
-            yield bins[drawn], labels[drawn], weights[drawn].astype(float)
-
-    def _histogram(self, bins, labels, weights, nodes, width: int) -> np.ndarray:
-        """The summed weights and weighted labels, each by node, feature and bin."""
-        shape = (width, len(self.features), self.max_bins)
-        cells = ((nodes[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
-        parts = (weights, weights * labels)
-        sums = [np.bincount(cells, part.repeat(shape[1]), math.prod(shape)) for part in parts]
-        return np.array(sums, float).reshape(2, *shape)
-
-
-def _best_splits(sums: np.ndarray) -> np.ndarray:
-    """Per node, the split that removes most squared error. If none does, all goes left."""
-    _, width, _, max_bins = sums.shape
-    left = sums.cumsum(axis=-1)
-    right = left[..., -1:] - left
-    with np.errstate(divide="ignore", invalid="ignore"):
-        means = left[1] / left[0], right[1] / right[0]
-        gain = np.nan_to_num(left[0] * right[0] * (means[0] - means[1]) ** 2).reshape(width, -1)
-    best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), max_bins - 1)
-    sides = [mean.reshape(width, -1)[np.arange(width), best] for mean in means]
-    return np.column_stack([*np.divmod(best, max_bins), *sides])
-
-
-def _sum_of(parts: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("block")["sums"])
-
-
-def _added(parts: pa.Table) -> pa.Table:
-    total = pa.array([_sum_of(parts).tobytes()])
-    return parts.drop_columns("sums")[:1].append_column("sums", total)
-
-
-def _binned(rows: pa.Table, model: pa.Table) -> np.ndarray:
-    pairs = zip(model["features"][0].as_py(), model["cuts"][0].as_py(), strict=True)
-    bins = [np.searchsorted(cuts, np.nan_to_num(rows[name].to_numpy())) for name, cuts in pairs]
-    return np.column_stack(bins)
-
-
-def _levels(model: pa.Table) -> list[np.ndarray]:
-    flat = [level.values.to_numpy() for level in model["levels"][0]]
-    return [values.reshape(-1, 2**number, 4) for number, values in enumerate(flat)]
-
-
-def _descend(nodes: np.ndarray, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    feature, last_left = splits[:, :2].astype(np.intp).T
-    return 2 * nodes + (bins[np.arange(len(bins)), feature[nodes]] > last_left[nodes])
-
-
-def _leaves(bins: np.ndarray, levels: list[np.ndarray], tree: int) -> np.ndarray:
-    nodes = np.zeros(len(bins), np.intp)
-    for level in levels:
-        nodes = _descend(nodes, bins, level[tree])
-    return nodes
-
-
-def _with_estimates(rows: pa.Table, model: pa.Table) -> pa.Table:
-    if not len(model):
-        return rows.append_column("estimate", pa.nulls(len(rows), pa.float64()))
-    bins, levels = _binned(rows, model), _levels(model)
-    # In a room of very few rows, a tree's sample can be empty. Such a tree has no say.
-    trees = np.flatnonzero(~np.isnan(levels[0][:, 0, 2]))
-    total = sum(levels[-1][tree, :, 2:].ravel()[_leaves(bins, levels, tree)] for tree in trees)
-    return rows.append_column("estimate", pa.array(total / len(trees)))
+def _thinned(histograms: DataFrame, per_tree: int) -> DataFrame:
+    """Add histograms up in stages until no tree has more than `FAN_IN` of them."""
+    while per_tree > FAN_IN:
+        gathered = histograms.withColumn("block", F.expr(f"block DIV {FAN_IN}"))
+        groups = gathered.groupBy("room_id", "block", "tree")
+        histograms = groups.applyInArrow(added, HISTOGRAM_SCHEMA)
+        per_tree = math.ceil(per_tree / FAN_IN)
+    return histograms

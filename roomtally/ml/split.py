@@ -35,7 +35,8 @@ def random_split(
     draw = F.struct(F.xxhash64(F.lit(seed), *key).alias("hash"), *key)
     drawn = rows.withColumns({"_draw": draw, "_all": F.lit(True)})
     group = [*by] or ["_all"]
-    draws = drawn.select(*group, "_draw", F.shiftright("_draw.hash", 64 - _RANGE_BITS).alias("range"))
+    leading_bits = F.shiftright("_draw.hash", 64 - _RANGE_BITS)
+    draws = drawn.select(*group, "_draw", leading_bits.alias("range"))
 
     whole = Window.partitionBy(*group)
     due = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"

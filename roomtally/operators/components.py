@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _lowest_in_reach(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Deal the edges out evenly, and find each node's lowest-ranked connection in any one share."""
 
-    def contract(share: pa.Table) -> pa.Table:
+    def local_leaders(share: pa.Table) -> pa.Table:
         ends = pa.concat_arrays([*share["a"].chunks, *share["b"].chunks]).dictionary_encode()
         nodes, codes = ends.dictionary, ends.indices.to_numpy()
         rank = np.empty(len(nodes), np.int64)
@@ -64,14 +64,14 @@ def _lowest_in_reach(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     return (
         edges.withColumns({f"rank_{end}": F.xxhash64(salt, end) for end in ("a", "b")})
         .groupBy(F.pmod(F.xxhash64(salt, "a", "b"), tasks))
-        .applyInArrow(contract, f"node {kind}, leader {kind}, rank bigint")
+        .applyInArrow(local_leaders, f"node {kind}, leader {kind}, rank bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "rank").alias("leader"))
     )
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in one of two columns by their leaders, where they have one."""
-    other = next(name for name in frame.columns if name != column)
-    joined = lookup(frame.select(column, other).toDF("node", "other"), leaders, ["node"])
-    return joined.select(F.coalesce("leader", "node").alias(column), F.col("other").alias(other))
+    """Replace the nodes in a column by their leaders, where they have one."""
+    keyed = frame.select(F.col(column).alias("node"), F.struct("*").alias("row"))
+    followed = F.col("row").withField(column, F.coalesce("leader", "node"))
+    return lookup(keyed, leaders, ["node"]).select(followed.alias("row")).select("row.*")

@@ -113,8 +113,10 @@ def _match_champions(givers: DataFrame, takers: DataFrame) -> DataFrame:
 
 def _devices(addresses: DataFrame, edges: DataFrame) -> DataFrame:
     """Name each address's component after its lowest address, and count its addresses."""
-    members = materialize(connected_components(edges).toDF("src", "leader"))
-    devices = members.groupBy("leader").agg(F.min("src").alias("device"), F.count("*").alias("size"))
+    members = materialize(connected_components(edges).withColumnRenamed("node", "src"))
+    devices = members.groupBy("leader").agg(
+        F.min("src").alias("device"), F.count("*").alias("size")
+    )
     return addresses.join(lookup(members, devices, ["leader"]), "src", "left").select(
         "src",
         F.coalesce("device", "src").alias("device"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import (
@@ -134,7 +134,7 @@ def conflicting_copies(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     `reading_lost` marks those where keeping the first copy throws away a usable signal.
     """
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         partly_missing = F.count(name).between(1, F.count("*") - 1)
         return F.coalesce(varies(name), F.lit(False)) | partly_missing
 
@@ -183,7 +183,8 @@ def frame_loss(records: DataFrame, within: timedelta = SECOND, max_step: int = 1
     """
     span = max(MINUTE, within)
     slot, time = F.col("slot"), F.col("datetime")
-    slots = F.when(time + within >= slot + span, F.array(slot, slot + span)).otherwise(F.array(slot))
+    next_slot = slot + span
+    slots = F.when(time + within >= next_slot, F.array(slot, next_slot)).otherwise(F.array(slot))
     sender = Window.partitionBy("slot", "src", "room_id").orderBy("datetime")
     step = F.pmod(F.col("number") - F.lag("number").over(sender), SEQUENCE_MODULUS)
     pairs = (

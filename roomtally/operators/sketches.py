@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import HOUR, seconds_between, window_start
@@ -10,13 +12,14 @@ from roomtally.functions.times import HOUR, seconds_between, window_start
 # 2^14 HyperLogLog registers: at most 16 KiB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
+_MERGING_TASKS = 512
 
 
 def hourly_estimates(records: DataFrame) -> DataFrame:
     """The exact requests, and estimated distinct devices and addresses, of each active hour."""
 
-    def distinct(name: str):
+    def distinct(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(name), SKETCH_BITS))
 
     return records.groupBy(window_start("datetime", HOUR).alias("hour_start")).agg(
@@ -61,29 +64,25 @@ def arrival_lag(timed: DataFrame) -> DataFrame:
 
 
 def heavy_senders(probes: DataFrame, share: float = 0.002) -> DataFrame:
-    """The addresses that hold at least `share` of the rows with an address, and their `requests`.
+    """The addresses that flood the rows with an address, and their `approx_requests`.
 
-    A frequent-items sketch names at most `2 / share` candidates, among them every such address.
-    A second scan counts those alone, so the mass of one-off addresses is never shuffled.
+    Every address with at least `share` of the rows is listed, and none with less than half of it.
+    One scan fills frequent-items sketches whose error is below a fifth of `share`, so the mass of
+    one-off addresses is never shuffled. They are merged in two stages, to spare the last task.
     """
-    addresses = probes.select("src").where("src IS NOT NULL")
-    candidates = addresses.freqItems(["src"], share / 2).select(
-        F.explode("src_freqItems").alias("candidate")
-    )
-    counts = (
-        addresses.join(F.broadcast(candidates), F.expr("src = candidate"), "left")
-        .groupBy(F.col("candidate").alias("src"))
-        .agg(F.count("*").alias("requests"))
-    )
-    senders = F.collect_list(F.struct("src", "requests")).alias("senders")
+    tracked, listed = math.ceil(15 / share), math.ceil(2 / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
-        counts.agg(F.sum("requests").alias("total"), senders)
-        .select("total", F.inline("senders"))
-        .where(F.isnotnull("src") & (F.col("requests") / F.col("total") >= share))
-        .drop("total")
+        probes.where("src IS NOT NULL")
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(src, {tracked}) sketch"))
+        .agg(F.sum("rows").alias("rows"), F.expr(merged).alias("senders"))
+        .select("rows", F.inline("senders").alias("src", "approx_requests"))
+        .where(F.col("approx_requests") >= F.col("rows") * (0.75 * share))
+        .drop("rows")
     )
 
 
-def _sketch_input(name: str):
+def _sketch_input(name: str) -> Column:
     """Text as a number, because the sketch would skip an empty text as if it were null."""
     return F.when(F.isnotnull(name), F.xxhash64(name))

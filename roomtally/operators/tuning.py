@@ -42,7 +42,9 @@ def threshold_sweep(records: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
     )
 
 
-def compare_recipes(records: DataFrame, recipes: Mapping[str, Sequence[str]] = RECIPES) -> DataFrame:
+def compare_recipes(
+    records: DataFrame, recipes: Mapping[str, Sequence[str]] = RECIPES
+) -> DataFrame:
     """How far each fingerprint recipe, and the plain address, overcounts and follows the labels."""
     used = sorted({field for fields in recipes.values() for field in fields})
     texts = field_texts(records, used)

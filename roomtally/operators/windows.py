@@ -13,15 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import require_columns
-from roomtally.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    SECOND,
-    duration,
-    time_literal,
-    window_start,
-)
+from roomtally.functions.times import DAY, HOUR, MINUTE, duration, time_literal, window_start
 from roomtally.sources.workspace import materialize
 
 INTERVAL = 10 * MINUTE
@@ -107,11 +99,12 @@ def hourly_activity(records: DataFrame) -> DataFrame:
 
     # One stray date can stretch the range over centuries, so days are spread before hours are made.
     midnight = F.col("day").cast("timestamp_ntz")
+    hours_of_day = F.sequence(midnight, midnight + (DAY - HOUR), F.lit(HOUR))
     silent = (
         heard.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
         .withColumn("day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
         .repartition("day")
-        .withColumn("hour_start", F.explode(F.sequence(midnight, midnight + 23 * HOUR, F.lit(HOUR))))
+        .withColumn("hour_start", F.explode(hours_of_day))
         .where("hour_start BETWEEN first AND last")
         .select("hour_start", F.lit(0).alias("unique_devices"))
     )

@@ -40,8 +40,9 @@ WHERE reason IS NOT NULL
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many probes survive each cleaning rule, per room and delivery day."""
-    probes = read_table(spark, data_dir, "probes").withColumn("arrival_day", F.to_date("arrived_at"))
-    return quality.funnel(probes, ["room_id", "arrival_day"], site_rules(spark, data_dir))
+    probes = read_table(spark, data_dir, "probes")
+    dated = probes.withColumn("arrival_day", F.to_date("arrived_at"))
+    return quality.funnel(dated, ["room_id", "arrival_day"], site_rules(spark, data_dir))
 
 
 CLEANING_FUNNEL_SQL = f"""{CLEANING_SQL}

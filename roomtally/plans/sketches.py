@@ -30,14 +30,6 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses behind at least 0.2% of the raw probes, and whether they are blocked."""
+    """The addresses behind some 0.2% of the raw probes or more, and whether they are blocked."""
     heavy = sketches.heavy_senders(read_table(spark, data_dir, "probes"))
-    flagged = flag_blocked(heavy, read_table(spark, data_dir, "blocked_macs"))
-    return flagged.withColumnRenamed("requests", "approx_requests")
-
-
-APPROX_HEAVY_SENDERS_SQL = """
-SELECT src, count(*) AS approx_requests, src IN (SELECT mac FROM blocked_macs) AS is_blocked
-FROM probes WHERE src IS NOT NULL GROUP BY src
-HAVING count(*) * 500 >= (SELECT count(src) FROM probes)
-"""
+    return flag_blocked(heavy, read_table(spark, data_dir, "blocked_macs"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ from roomtally.streaming.ingest import CaptureIngest
 from roomtally.streaming.replay import DELIVERIES, Replay, delivery_number, play
 from roomtally.streaming.scoring import ScoreRows
 
+Job = TypeVar("Job", bound=probes.CleanProbes)
+
 
-def _after_replay(spark: SparkSession, data_dir: str, kind: type[probes.CleanProbes], **settings):
+def _after_replay(spark: SparkSession, data_dir: str, kind: type[Job], **settings: str) -> Job:
     """A new job of the given kind that has been fed the whole table `probes`."""
-    job = kind(spark, scratch_folder(spark, "stream"), rules=site_rules(spark, data_dir), **settings)
+    rules = site_rules(spark, data_dir)
+    job = kind(spark, scratch_folder(spark, "stream"), rules=rules, **settings)
     replay = Replay(read_table(spark, data_dir, "probes"), "arrived_at")
     play(lambda: job.start(replay.stream), replay)
     return job

@@ -54,7 +54,8 @@ class CsvFiles:
     """A set of semicolon-separated files with a header line each, aligned by column name."""
 
     def __init__(self, listing: DataFrame) -> None:
-        self.headers = lines.read_headers(listing).withColumn("names", split_fields(F.col("header")))
+        headers = lines.read_headers(listing)
+        self.headers = headers.withColumn("names", split_fields(F.col("header")))
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> CsvFiles:

@@ -49,7 +49,8 @@ class HeadcountMatch(CleanProbes):
             .distinct()
         )
         days = days_of(changed, "window_start")
-        stored = self.table.read(days).withColumn("window_start", window_start("counted_at", INTERVAL))
+        own_window = window_start("counted_at", INTERVAL)
+        stored = self.table.read(days).withColumn("window_start", own_window)
         reopened = lookup(stored, changed, ROOM_WINDOW, "left_semi").select(*_ENTRY_COLUMNS)
         counts = materialize(valid_counts(entries.unionByName(reopened)))
 

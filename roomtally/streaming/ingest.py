@@ -19,6 +19,7 @@ from roomtally.sources.workspace import materialize
 from roomtally.streaming.job import StreamJob
 
 _ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_REJECT_SCHEMA = "file_name string, position bigint, line_text string"
 
 
 class CaptureIngest(StreamJob):
@@ -33,9 +34,7 @@ class CaptureIngest(StreamJob):
         self.captures = files.qualified(spark, captures)
         columns = ", ".join(f"{name} {field.kind}" for name, field in CAPTURE_FIELDS.items())
         self.table = StoredTable(spark, f"{folder}/records", f"file_name string, {columns}")
-        self.rejects = StoredTable(
-            spark, f"{folder}/malformed_lines", "file_name string, position bigint, line_text string"
-        )
+        self.rejects = StoredTable(spark, f"{folder}/malformed_lines", _REJECT_SCHEMA)
 
     def watch(self, every: str | None = None) -> StreamingQuery:
         """Start or resume watching the capture folder."""
@@ -43,7 +42,9 @@ class CaptureIngest(StreamJob):
         arrivals = self.spark.readStream.format("binaryFile").schema(_ARRIVAL_SCHEMA)
         name = F.substr("path", F.lit(len(self.captures) + 2))
         listing = arrivals.load(files.literal(self.captures), recursiveFileLookup=True).select(
-            F.lit(self.captures).alias("folder"), name.alias("file_name"), F.col("length").alias("size")
+            F.lit(self.captures).alias("folder"),
+            name.alias("file_name"),
+            F.col("length").alias("size"),
         )
         return self.start(listing.where(is_capture_name(F.col("file_name"))), every)
 
@@ -61,7 +62,7 @@ class CaptureIngest(StreamJob):
             self.table.append(batch, well_formed(scanned))
 
     def _take_underscored(self) -> None:
-        """Spark's file stream overlooks names that begin with `_`, so each is a batch of its own."""
+        """Spark's file stream overlooks names that begin with `_`, so each is its own batch."""
         for entry in lines.list_files(self.spark, self.captures):
             if entry.file_name.startswith("_") and entry.file_name.endswith(".csv"):
                 self._append(entry.file_name, lines.listing(self.spark, [entry]))

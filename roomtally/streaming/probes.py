@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import DAY, HOUR, time_literal
@@ -69,7 +69,9 @@ class LiveOccupancy(CleanProbes):
         super().__init__(spark, folder, rules)
         lines = read_published(spark, calibration_folder).select("room_id", "slope", "intercept")
         self.lines = materialize(lines)
-        schema = "room_id bigint, window_start timestamp_ntz, unique_devices bigint, estimate double"
+        schema = (
+            "room_id bigint, window_start timestamp_ntz, unique_devices bigint, estimate double"
+        )
         self.table = StoredTable(spark, f"{folder}/estimates", schema, "window_start")
 
     def process(self, batch: str, rows: DataFrame) -> None:
@@ -112,7 +114,7 @@ class ClosedWindows(CleanProbes):
     def process(self, batch: str, rows: DataFrame) -> None:
         super().process(batch, rows)
         added = with_window(self.store.added_by(batch))
-        self.late.append(batch, added.where(~self._counts()))
+        self.late.append(batch, added.where(~self._in_time()))
         if clock := rows.agg(F.max("arrived_at")).first()[0]:
             self._publish(batch, clock - self.open_for)
 
@@ -130,16 +132,16 @@ class ClosedWindows(CleanProbes):
         """Every window that starts at or before this time is final."""
         return datetime.fromisoformat(self.table.notes.get("closed_through", str(datetime.min)))
 
-    def _counts(self):
+    def _in_time(self) -> Column:
         start = F.col("window_start")
-        in_time = F.col("arrived_at") <= start + self.open_for
-        return in_time & (start > time_literal(self._closed_through))
+        before_closing = F.col("arrived_at") <= start + self.open_for
+        return before_closing & (start > time_literal(self._closed_through))
 
     def _publish(self, batch: str, through: datetime) -> None:
         since = self._closed_through
         days = {day for day in self.store.table.days() if since.date() <= day <= through.date()}
         records = with_window(self.store.records(days))
-        closing = records.where(self._counts() & (F.col("window_start") <= time_literal(through)))
+        closing = records.where(self._in_time() & (F.col("window_start") <= time_literal(through)))
         windows = labelled_windows(closing.drop("window_start"))
         self.table.append(batch, windows, closed_through=max(since, through).isoformat())
 

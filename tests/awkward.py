@@ -55,7 +55,11 @@ CAPTURE_FILES = {
         "99999999999999999999;2024-03-31 02:37:00;;通信;+1;-0;null;.5;2.;" + '"' + "é;" * 3000 + '"',
     ],
     "_leading: underscore.csv": ["", "rssi;src;rssi;datetime", "-40;02:08;-41;2024-03-31T02:40:00"],
-    "b.csv": ["\ufeff", 'src;"date;time";RSSI;datetime;rssi;;a.b', "02:01;x;1;2024-03-31 02:30:00;-9"],
+    "b.csv": [
+        "\ufeff",
+        'src;"date;time";RSSI;datetime;rssi;;a.b',
+        "02:01;x;1;2024-03-31 02:30:00;-9",
+    ],
     "header only.csv": ["datetime;src"],
     "blank.csv": ["", "\r"],
     ".hidden.csv": [_HEADER, "8;2024-03-31 03:00:00;02:09;;;;;-50"],

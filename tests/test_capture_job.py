@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, at, rows_of, sql_result
 from tests.test_captures import expected_records
 
 # Two captures made up for the test, with results that were worked out by hand.
-FIRST = """idx;datetime;src;src_vendor;oui;randomized;ch_freq;seq_num;FCfield;dot11elt;rssi;n_devices;occupancy
+FIRST = """\
+idx;datetime;src;src_vendor;oui;randomized;ch_freq;seq_num;FCfield;dot11elt;rssi;n_devices;occupancy
 1;2024-03-05 10:00:00;02:01;acme;02:00:00;1;2412;7;;e1;-90;4;2
 2;2024-03-05 10:09:59;06:01; acme ;02:00:00;1;2412;7;;e1;0;4;4
 3;2024-03-05 10:10:00;02:02;NA;02:00:00;0;2437;8;retry;e2;-60;5;3
@@ -33,7 +34,8 @@ FIRST = """idx;datetime;src;src_vendor;oui;randomized;ch_freq;seq_num;FCfield;do
 8;2024-03-05 12:00:00;;acme;02:00:00;0;2462;12;;e3;-30;;
 9;2024-03-05 12:05:00;02:05;acme;02:00:00;0;2462;13;;e3;;6;1
 """
-SECOND = """src;datetime;idx;rssi;occupancy;randomized;ch_freq;seq_num
+SECOND = """\
+src;datetime;idx;rssi;occupancy;randomized;ch_freq;seq_num
 02:01;2024-03-05 10:00:00;10;-10;9;1;2412;7
 02:06;2024-03-05 12:06:00;11;1;1;0;2412;14
 """
@@ -86,7 +88,8 @@ def test_a_rerun_into_the_input_folder_replaces_its_export_and_never_reads_it(sp
 
     (captures / "c.csv").write_text(FIRST)
     blocklist.write_text("02:03\n")
-    assert main(["capture", folder, folder, "--blocklist", str(blocklist), "--interval", "7min"]) == 0
+    options = ["--blocklist", str(blocklist), "--interval", "7min"]
+    assert main(["capture", folder, folder, *options]) == 0
     second = exported_rows(f"{current_version(spark, folder)}/export")
     assert [row["idx"] for row in second] == ["1", "2", "3", "8"]
     assert not Path(first).exists()

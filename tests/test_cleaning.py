@@ -39,7 +39,9 @@ def test_a_pattern_parses_other_forms_without_a_zone(spark):
     assert parsed(spark, texts, "dd/MM/yyyy HH:mm") == [at("02:30", 31), None, None, None]
 
 
-@pytest.mark.parametrize(("text", "minutes"), [("10min", 10), ("1H", 60), ("7 minutes", 7), ("h", 60)])
+@pytest.mark.parametrize(
+    ("text", "minutes"), [("10min", 10), ("1H", 60), ("7 minutes", 7), ("h", 60)]
+)
 def test_durations_are_read_from_text(text, minutes):
     assert duration(text) == timedelta(minutes=minutes)
 
@@ -108,7 +110,8 @@ def test_the_white_space_list_is_complete():
     assert set(WHITE_SPACE) == {c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()}
 
 
-_FIELD = st.none() | st.text(st.sampled_from(WHITE_SPACE + "_~!\u200b") | st.characters(codec="utf-8"))
+_CHARACTER = st.sampled_from(WHITE_SPACE + "_~!\u200b") | st.characters(codec="utf-8")
+_FIELD = st.none() | st.text(_CHARACTER)
 
 
 @given(st.lists(st.tuples(_FIELD, st.none() | st.integers(-9, 2**62), _FIELD), min_size=40))

@@ -45,9 +45,11 @@ def share_of_baseline(scored: pd.DataFrame, label: str, estimate: str) -> float:
 def test_the_training_job_reports_the_errors_of_the_holdout_predictions(spark, awkward_dir):
     table = filled_table(awkward_dir)
     scored = pandas_of(models.holdout_predictions(spark, awkward_dir), "row_id")
-    train = table[scored["split"] == "train"]
+    splits = pandas_of(models.holdout_split(spark, awkward_dir), "row_id")["split"]
+    assert splits.equals(scored["split"])
+    train = table[splits == "train"]
     assert list(scored["linear_estimate"]) == pytest.approx(list(least_squares(train, table)))
-    assert scored["forest_estimate"].between(train["occupancy"].min(), train["occupancy"].max()).all()
+    assert scored["forest_estimate"].between(*train["occupancy"].agg(["min", "max"])).all()
     expected = [
         (model, split, len(part), *errors(part["occupancy"], part[f"{model}_estimate"]))
         for model in ("linear", "forest")
@@ -70,7 +72,7 @@ def test_neither_layout_nor_test_labels_affect_the_forest(holdout):
 
 def test_saved_models_score_batches_and_streams_as_before(spark, awkward_dir, holdout):
     new_rows = spark.read.parquet(f"{awkward_dir}/scoring_rows.parquet")
-    expected = holdout.forest.predict(new_rows).select("row_id", "room_id", "captured_at", "estimate")
+    expected = holdout.forest.predict(new_rows).drop(*FEATURES)
     assert_same_rows(models.score_saved_forest(spark, awkward_dir), expected)
     streamed = streams.stream_score_rows(spark, awkward_dir)
     assert_same_rows(streamed.drop("linear_estimate"), expected)
@@ -146,7 +148,9 @@ def test_model_selection_pools_the_errors_of_the_folds(spark, awkward_dir):
         (models.occupancy_forecast, "occupancy", "forecast", 0.95),
     ],
 )
-def test_window_models_beat_the_mean_on_later_days(spark, medium_dir, query, label, estimate, limit):
+def test_window_models_beat_the_mean_on_later_days(
+    spark, medium_dir, query, label, estimate, limit
+):
     scored = pandas_of(query(spark, medium_dir))
     assert share_of_baseline(scored, label, estimate) <= limit
     assert scored[estimate].between(0, scored[label].astype(float).max()).all()

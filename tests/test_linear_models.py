@@ -61,8 +61,9 @@ def test_every_group_holds_out_exactly_its_share(spark):
     sizes = {room: size for room, size in enumerate([1, 5, 11, 15, 90_001])}
     groups = small_frame(spark, sizes.items(), "room int, size int")
     rows = groups.selectExpr("room", "explode(sequence(1, size)) AS id")
-    held_out = random_split(rows, ["id"], by=["room"]).where("split = 'test'").groupBy("room").count()
-    assert dict(rows_of(held_out)) == {room: -(-size // 5) for room, size in sizes.items()}
+    held_out = random_split(rows, ["id"], by=["room"]).where("split = 'test'")
+    counts = dict(rows_of(held_out.groupBy("room").count()))
+    assert counts == {room: -(-size // 5) for room, size in sizes.items()}
 
 
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir):
@@ -102,7 +103,8 @@ def test_both_forms_of_the_coefficients_give_the_least_squares_fit(spark, awkwar
 
 
 def test_collinear_features_share_their_weight_and_a_constant_gets_none(spark):
-    rows = spark.range(-1, 2).selectExpr("id + 0D AS x", "id * 3D AS x3", "0.7D AS c", "2D * id + 1 AS y")
+    columns = ["id + 0D AS x", "id * 3D AS x3", "0.7D AS c", "2D * id + 1 AS y"]
+    rows = spark.range(-1, 2).selectExpr(*columns)
     half = math.sqrt(2 / 3)
     expected = [("intercept", 1.0, 1.0), ("x", half, 1.0), ("x3", half, 1 / 3), ("c", 0.0, 0.0)]
     assert_same_rows(coefficient_table(spark, moments_of(rows, rows.columns)), expected)

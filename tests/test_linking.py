@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from roomtally.functions.fingerprint import EMPTY_FINGERPRINT
-from roomtally.operators import components, linking
+from roomtally.operators import components, joins, linking
 from roomtally.plans import devices
 from roomtally.plans.inputs import CLEANING_SQL
 from roomtally.sources.workspace import small_frame
@@ -34,7 +34,8 @@ def devices_of(addresses, links) -> list[tuple]:
 
 
 def linked_by_trying_all_pairs(frames) -> list[tuple]:
-    usable = sorted((frame for frame in frames if None not in frame and frame[5] == 1), key=lambda f: f[1])
+    usable = [frame for frame in frames if None not in frame and frame[5] == 1]
+    usable.sort(key=lambda frame: frame[1])
     last = {frame[0]: frame for frame in usable}
     first = {frame[0]: frame for frame in reversed(usable)}
     links = [
@@ -58,8 +59,9 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, monkeypatch, ed
     leaders = rows_of(components.connected_components(frame))
     nodes = {node for edge in edges for node in edge}
     assert len(leaders) == len(nodes)
-    assert_same_rows(devices_of(nodes, leaders), devices_of(nodes, edges))
-    assert len({leader for _, leader in leaders}) == len({d for _, d, _ in devices_of(nodes, edges)})
+    expected = devices_of(nodes, edges)
+    assert_same_rows(devices_of(nodes, leaders), expected)
+    assert len({leader for _, leader in leaders}) == len({lowest for _, lowest, _ in expected})
 
 
 @pytest.mark.parametrize("start", [at("23:00"), at("23:00").replace(year=1969)])
@@ -71,7 +73,8 @@ def test_sequence_links_at_the_limits_of_time_and_number(spark, start):
         time = start + timedelta(minutes=5 * rng.randrange(30), microseconds=rng.choice([0, 0, 1]))
         number = rng.choice([None, 0, 0, 1, 63, 64, 65, 128, 129, 4032, 4095, 4097, -1, 900])
         content = rng.choice([None, "", "x", "X", "x ", "y", "z"])
-        frames[src, time] = (src, time, rng.randrange(4), content, number, rng.choice([0, *[1] * 9]))
+        room, randomized = rng.randrange(4), rng.choice([0, *[1] * 9])
+        frames[src, time] = (src, time, room, content, number, randomized)
     expected = linked_by_trying_all_pairs(frames.values())
     assert len({size for _, _, size in expected}) > 5
     actual = linking.devices_by_sequence(small_frame(spark, frames.values(), FRAME_SCHEMA))
@@ -92,7 +95,9 @@ def test_a_crowd_that_all_matches_needs_only_a_few_edges_each(spark, monkeypatch
     assert edge_counts[0] <= 2000
 
 
-def test_sequence_links_in_the_recorded_tables(spark, small_dir):
+def test_sequence_links_when_nothing_fits_one_task_or_a_broadcast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     columns = "src, datetime, room_id, dot11elt, seq_num, randomized"
     frames = rows_of(sql_result(small_dir, f"{CLEANING_SQL} SELECT {columns} FROM cleaned"))
     actual = devices.link_addresses_by_sequence(spark, small_dir)

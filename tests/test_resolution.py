@@ -22,6 +22,11 @@ RECORD_SCHEMA = (
 VISIT_SCHEMA = "room_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, max_rssi double"
 
 
+def resolved(spark, rows):
+    records = small_frame(spark, rows, RECORD_SCHEMA)
+    return pandas_of(resolution.physical_devices(records), "room_id")
+
+
 def test_each_kind_of_evidence_tells_devices_apart(spark):
     phone = [("10:01", "a", 1, "x", -50), ("10:03", "a", 1, "x", -51)]
     cases = [
@@ -39,7 +44,7 @@ def test_each_kind_of_evidence_tells_devices_apart(spark):
         for room, (_, other) in enumerate(cases)
         for clock, *rest in [*phone, other]
     ]
-    found = pandas_of(resolution.physical_devices(small_frame(spark, rows, RECORD_SCHEMA)), "room_id")
+    found = resolved(spark, rows)
     assert list(found["physical_devices"]) == [count for count, _ in cases]
 
 
@@ -52,7 +57,7 @@ def test_phones_that_change_address_with_every_burst_are_counted_closely(spark):
             for burst in range(rng.randrange(2, 7)):
                 time = at("10:00") + timedelta(seconds=rng.uniform(0, 599))
                 rows.append((room, time, f"{phone}:{burst}", 1, model, rng.gauss(level, 2)))
-    found = pandas_of(resolution.physical_devices(small_frame(spark, rows, RECORD_SCHEMA)), "room_id")
+    found = resolved(spark, rows)
     assert np.abs(found["physical_devices"] - truth).sum() < 0.12 * sum(truth)
     assert found["addresses"].sum() > 3 * sum(truth)
 
@@ -69,7 +74,8 @@ def test_devices_per_person_are_recovered_even_when_crowds_move_together(spark,
                 ends = np.array([start, start + length]) + rng.uniform(0, 3, 2)
                 times = [at("08:00") + timedelta(minutes=end) for end in ends]
                 rows.append((room, *times, level + rng.uniform(-2, 2)))
-    found = pandas_of(resolution.devices_per_person(small_frame(spark, rows, VISIT_SCHEMA)), "room_id")
+    visits = small_frame(spark, rows, VISIT_SCHEMA)
+    found = pandas_of(resolution.devices_per_person(visits), "room_id")
     assert list(found["devices_per_person"]) == pytest.approx(truth, rel=0.08)
 
 

@@ -104,7 +104,8 @@ def test_weekly_reach_is_close(spark, awkward_dir):
     found = rows_of(sketch_plans.approx_weekly_reach(spark, awkward_dir))
     assert len(found) == records.groupby(["room_id", "day"]).ngroups
     for room, day, active_days, devices in found:
-        week = records[(records["room_id"] == room) & records["day"].between(day - timedelta(6), day)]
+        own = records[records["room_id"] == room]
+        week = own[own["day"].between(day - timedelta(6), day)]
         assert active_days == week["day"].nunique()
         assert is_close(devices, week["fingerprint"].nunique())
 
@@ -133,7 +134,19 @@ def test_lag_quantiles_have_the_right_rank(spark, awkward_dir):
             assert (lags < estimate).mean() <= share <= (lags <= estimate).mean()
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
+def test_heavy_senders_are_listed_and_marked(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    counts = sql_result(data_dir, "FROM probes").to_pandas()["src"].value_counts()
+    blocked, shares = sql_result(data_dir, "FROM blocked_macs")["mac"], counts / counts.sum()
+    found = pandas_of(sketch_plans.approx_heavy_senders(spark, data_dir), "src")
+    assert set(shares.index[shares >= 0.002]) <= set(found.index)
+    assert (shares[found.index] >= 0.001).all()
+    assert (found["approx_requests"] - counts).abs().max() <= 0.001 * counts.sum()
+    assert list(found["is_blocked"]) == list(found.index.isin(blocked.to_pylist()))
+
+
 def test_heavy_senders_are_found_among_far_more_addresses_than_the_sketch_holds(spark):
-    src = "CASE WHEN id % 500 = 0 THEN 'just' WHEN id % 503 = 1 THEN 'almost' ELSE STRING(id) END"
-    probes = spark.range(100_000).selectExpr(f"{src} AS src")
-    assert rows_of(sketches.heavy_senders(probes)) == [("just", 200)]
+    src = "CASE WHEN id % 500 = 0 THEN 'just' WHEN id % 1001 = 1 THEN 'not' ELSE STRING(id) END"
+    probes = spark.range(1_000_000).selectExpr(f"{src} AS src")
+    assert rows_of(sketches.heavy_senders(probes)) == [("just", pytest.approx(2000, abs=400))]

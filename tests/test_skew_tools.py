@@ -42,8 +42,8 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_too_large(spark, skewed, mon
 
 @pytest.mark.parametrize("slices", [None, "id DIV 500"])
 def test_running_totals_equal_a_window(skewed, slices):
-    group = Window.partitionBy("key")
-    expected = skewed.select("*", F.sum("value").over(group.orderBy("id")), F.sum("value").over(group))
+    group, total = Window.partitionBy("key"), F.sum("value")
+    expected = skewed.select("*", total.over(group.orderBy("id")), total.over(group))
     actual = running_totals(skewed, ["key"], "id", ["value"], slices and F.expr(slices))
     assert_same_rows(actual, expected)
 
@@ -51,7 +51,8 @@ def test_running_totals_equal_a_window(skewed, slices):
 def test_following_rows_equal_a_window(skewed):
     following = F.lead("id").over(Window.partitionBy("key").orderBy("id"))
     actual = with_following(skewed, ["key"], ["id"], ["id"], F.expr("id DIV 150"))
-    assert_same_rows(actual.selectExpr("id", "following.id AS next"), skewed.select("id", following))
+    expected = skewed.select("id", following)
+    assert_same_rows(actual.selectExpr("id", "following.id AS next"), expected)
 
 
 def test_quantiles_of_continuous_values_are_exact(spark):

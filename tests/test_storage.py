@@ -85,7 +85,8 @@ def test_a_stopped_window_merge_leaves_a_readable_table(spark, tmp_path, stop_at
         return sorted(rows_of(found.select("room_id", "total_requests", "outcome")))
 
     rooms = [{"src": src, "room_id": room} for room, src in enumerate("abc", start=1)]
-    late = probes(spark, {"src": "a", "room_id": 4, "file_name": "early"}, {"src": "d", "room_id": 2})
+    moved = {"src": "a", "room_id": 4, "file_name": "early"}
+    late = probes(spark, moved, {"src": "d", "room_id": 2})
     WindowStore(spark, str(tmp_path)).merge("first", probes(spark, *rooms))
     with stop_at(failing_table):
         WindowStore(spark, str(tmp_path)).merge("late", late)
@@ -98,8 +99,8 @@ def test_a_stopped_window_merge_leaves_a_readable_table(spark, tmp_path, stop_at
 
 
 def test_a_purge_erases_blocked_rows_and_leaves_other_days_alone(spark, tmp_path):
-    senders = {1: ["x", "X", None], 2: ["x"], 3: ["y"]}
-    rows = [{"src": s, "datetime": at("10:00", d), "rssi": -9 * d} for d in senders for s in senders[d]]
+    heard = [(1, "x"), (1, "X"), (1, None), (2, "x"), (3, "y")]
+    rows = [{"src": src, "datetime": at("10:00", day), "rssi": -9 * day} for day, src in heard]
     raw = probes(spark, *rows)
     table = StoredTable(spark, str(tmp_path), clean(raw).schema, "datetime")
     table.append("history", clean(raw))

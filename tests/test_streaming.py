@@ -47,8 +47,9 @@ def run(spark, tmp_path, inbox):
 @pytest.mark.parametrize("failing_table", ["records", "windows"])
 def test_room_features_resume_without_lost_or_doubled_rows(run, stop_at, failing_table):
     run(RoomFeatures, {"src": "a"}, {"src": "b", "rssi": -99})
+    copies = [{"src": "a", "file_name": "early", "rssi": -1}, {"src": "b"}]
     with stop_at(failing_table):
-        run(RoomFeatures, {"src": "a", "file_name": "early", "rssi": -1}, {"src": "b"}, {"src": "c"})
+        run(RoomFeatures, *copies, {"src": "c"})
     job = run(RoomFeatures)
     assert sorted(rows_of(job.store.records().select("src"))) == [("a",), ("c",)]
     assert rows_of(job.result()) == [(1, at("10:00"), 1, 2, -50, 0, None)]
@@ -88,7 +89,7 @@ def test_a_late_record_joins_two_visits_across_midnight(run, stop_at):
     assert stays(run(DeviceVisits, {"datetime": "clock unset"})) == [(first, last, 3)]
 
 
-def test_counts_meet_records_that_come_later_and_follow_corrections(spark, tmp_path, inbox, stop_at):
+def test_counts_meet_later_records_and_follow_corrections(spark, tmp_path, inbox, stop_at):
     log = Inbox(spark, tmp_path / "log", ENTRY_SCHEMA)
 
     def pairs(records=(), entries=()):
