@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-import argparse
 import sys
-from collections.abc import Sequence
-from dataclasses import replace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.capture import run_capture_job
 from roomtally.jobs.training import run_training_job, score_file
+from roomtally.jobs.window_store import WindowStore
 from roomtally.ml.features import FEATURES, LABEL
-from roomtally.ml.forest import DEFAULT_FOREST
+from roomtally.ml.forest import DEFAULT_FOREST, ForestSettings
 from roomtally.operators.cleaning import RSSI_MAX, RSSI_MIN, CleaningRules
+from roomtally.plans import catalog
 from roomtally.sources import commits, files
+from roomtally.sources.export import publish_csv
+from roomtally.sources.tables import PROBE_SCHEMA, read_parquet
+from roomtally.streaming import probes
 from roomtally.streaming.ingest import CaptureIngest
 
+_STREAM_JOBS = {
+    "clean": probes.CleanProbes,
+    "room-features": probes.RoomFeatures,
+    "closed-windows": probes.ClosedWindows,
+    "visits": probes.DeviceVisits,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Bad input gives a message, not a traceback."""
@@ -30,17 +41,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _capture(spark: SparkSession, options: argparse.Namespace) -> None:
+def _capture(spark: SparkSession, options: Namespace) -> None:
     """Clean a folder of captures; write the export, its profiles and its window features."""
-    blocklist = spark.read.text(files.literal(options.blocklist)) if options.blocklist else ()
-    rules = CleaningRules(
-        blocklist, options.rssi_min, options.rssi_max, time_pattern=options.time_pattern
-    )
+    rules = _rules(spark, options)
     results = run_capture_job(spark, options.captures, options.output, rules, options.interval)
     print(f"Results are in {results.folder}")
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+def _train(spark: SparkSession, options: Namespace) -> None:
     """Fit and judge a linear model and a forest, and save the forest."""
     results = run_training_job(
         spark,
@@ -49,34 +57,75 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.features,
         options.target,
         options.id_column,
-        replace(DEFAULT_FOREST, trees=options.trees, max_depth=options.max_depth),
+        ForestSettings(options.trees, options.max_depth),
     )
     results.report.orderBy("model", "split").show(truncate=False)
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+def _score(spark: SparkSession, options: Namespace) -> None:
     """Estimate occupancy for the rows of a file with a saved model."""
     score_file(spark, options.rows, options.model_folder, options.output, options.id_column)
     print(f"Estimates are in {commits.current_version(spark, options.output)}")
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge a Parquet delivery of probes, once, into stored records and their room windows."""
+    delivery = read_parquet(spark, options.probes)
+    WindowStore(spark, options.store, _rules(spark, options)).merge(options.batch_name, delivery)
+
+
+def _purge(spark: SparkSession, options: Namespace) -> None:
+    """Remove the listed addresses from the records and room windows that `merge` keeps."""
+    store = WindowStore(spark, files.existing(spark, options.store))
+    report = store.purge(_addresses(spark, options.blocklist))
+    report.orderBy("day").show(report.count())
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the records of each new capture file to a stored table, exactly once."""
     CaptureIngest(spark, options.output, options.captures).watch(options.every).awaitTermination()
 
 
-def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files of probes that appear in a folder."""
+    inbox = files.literal(files.existing(spark, options.inbox))
+    stream = spark.readStream.schema(PROBE_SCHEMA).parquet(inbox)
+    job = _STREAM_JOBS[options.job](spark, options.output, _rules(spark, options))
+    job.start(stream, options.every).awaitTermination()
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and show or publish its result."""
+    result = catalog()[options.name](spark, options.data_dir)
+    if options.output:
+        (publish_csv if options.csv else commits.publish_table)(result, options.output)
+        print(f"The result is in {commits.current_version(spark, options.output)}")
+    else:
+        result.show(truncate=False)
+
+
+def _versions(spark: SparkSession, options: Namespace) -> None:
     """Print the current version of an output or model folder, and those it has replaced."""
     print("current", commits.current_version(spark, options.folder))
     for path in commits.superseded(spark, options.folder):
         print("superseded", path)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("roomtally", description="Room occupancy from Wi-Fi captures.")
-    commands = parser.add_subparsers(required=True)
+def _addresses(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(files.literal(files.existing(spark, path))).where("value <> ''")
+
+
+def _rules(spark: SparkSession, options: Namespace) -> CleaningRules:
+    blocklist = _addresses(spark, options.blocklist) if options.blocklist else ()
+    bounds = options.rssi_min, options.rssi_max
+    return CleaningRules(blocklist, *bounds, time_pattern=options.time_pattern)
+
 
-    def command(name: str, run, *positional: str) -> argparse.ArgumentParser:
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("roomtally", description="Room occupancy from Wi-Fi captures.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *positional: str) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for argument in positional:
@@ -84,11 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     capture = command("capture", _capture, "captures", "output")
-    capture.add_argument("--blocklist", help="a text file with one address per line")
-    capture.add_argument("--rssi-min", type=float, default=RSSI_MIN)
-    capture.add_argument("--rssi-max", type=float, default=RSSI_MAX)
     capture.add_argument("--interval", default="10min", help="such as 5min or 1h")
-    capture.add_argument("--time-pattern", help="a Spark datetime pattern, if times are not ISO")
 
     train = command("train", _train, "training_file", "model_folder")
     train.add_argument("--features", nargs="+", default=FEATURES)
@@ -100,8 +145,30 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "rows", "model_folder", "output")
     score.add_argument("--id-column", help="an integer column to keep beside the estimates")
 
+    merge = command("merge", _merge, "batch_name", "probes", "store")
+    command("purge", _purge, "store", "blocklist")
     ingest = command("ingest", _ingest, "captures", "output")
-    ingest.add_argument("--every", help="keep watching, at an interval such as '1 minute'")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("inbox")
+    stream.add_argument("output")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=catalog(), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a folder to publish the whole result in")
+    query.add_argument("--csv", action="store_true", help="publish CSV rather than Parquet")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in catalog().items())
 
     command("versions", _versions, "folder")
+
+    for sub in (capture, merge, stream):
+        sub.add_argument("--blocklist", help="a text file with one address per line")
+        sub.add_argument("--rssi-min", type=float, default=RSSI_MIN)
+        sub.add_argument("--rssi-max", type=float, default=RSSI_MAX)
+        sub.add_argument("--time-pattern", help="a Spark datetime pattern, if times are not ISO")
+    for sub in (ingest, stream):
+        sub.add_argument("--every", help="keep watching, at an interval such as '1 minute'")
     return parser

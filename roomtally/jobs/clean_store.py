@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtally.functions.columns import require_columns
 from roomtally.functions.fingerprint import with_fingerprint
 from roomtally.operators.blocklist import drop_blocked, inlined
 from roomtally.operators.cleaning import (
@@ -34,6 +35,15 @@ RECORD_COLUMNS = {
 _BOOKKEEPING = {"accepted": "boolean", "batch": "string", "displaced_room": "bigint"}
 
 
+def arrival_batches(probes: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
+    """The probes in at most that many named batches of whole arrival dates, oldest first."""
+    days = sorted(days_of(probes, "arrived_at"))
+    for number in range(batches):
+        if own := days[number * len(days) // batches : (number + 1) * len(days) // batches]:
+            arrived = F.col("arrived_at").cast("date").between(own[0], own[-1])
+            yield f"arrivals-{own[0]}-{own[-1]}", probes.where(arrived)
+
+
 class CleanStore:
     """The first copy of every record seen so far.
 
@@ -89,6 +99,7 @@ class CleanStore:
         self.table.replace(batch, winners, days)
 
     def _prepare(self, batch: str, probes: DataFrame) -> tuple[DataFrame, set[date]]:
+        require_columns(probes, [name for name in RECORD_COLUMNS if name != "fingerprint"])
         # All copies of a record share its sender, so blocked ones can go before the copies meet.
         timed = drop_blocked(valid_times(probes, self.rules), self.rules.blocklist)
         arrivals = with_fingerprint(timed, self.rules.fingerprint_fields).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,16 @@ def purge_blocked(table: StoredTable, blocklist: Blocklist) -> DataFrame:
 
     if affected := {row.day for row in before if row.senders}:
         kept = drop_blocked(table.read(affected), blocklist)
-        table.replace(f"purge-{len(table.batches)}", kept, affected)
+        batch = f"purge-{len(table.batches)}"
+        table.replace(batch, kept, affected, last_purge={batch: sorted(map(str, affected))})
     if left := table.remove_superseded():
         _log.warning("These folders are no longer part of the table: %s", ", ".join(left))
 
     after = dict.fromkeys(affected, 0) | dict(table.read().groupBy(day).count().collect())
     report = [(day, rows, rows - after[day], after[day], senders) for day, rows, senders in before]
     return small_frame(table.spark, report, _REPORT_SCHEMA)
+
+
+def purged_days(table: StoredTable, batch: str) -> set[date]:
+    """The days from which the table's latest batch removed senders; none if it was no purge."""
+    return set(map(date.fromisoformat, table.notes.get("last_purge", {}).get(batch, [])))

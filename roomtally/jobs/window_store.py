@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.jobs.clean_store import CleanStore
+from roomtally.jobs.purge import purge_blocked, purged_days
+from roomtally.operators.blocklist import Blocklist
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
 from roomtally.operators.joins import lookup
-from roomtally.operators.windows import ROOM_WINDOW, window_measures, with_window
+from roomtally.operators.windows import ROOM_WINDOW, window_features, window_measures, with_window
 from roomtally.sources.stored_table import StoredTable
 from roomtally.sources.workspace import materialize, scratch_scope
 
@@ -47,6 +49,13 @@ class WindowStore:
         self.store.merge(batch, probes)
         self._catch_up()
 
+    def purge(self, blocklist: Blocklist) -> DataFrame:
+        """Remove blocked senders as `purge_blocked` does, and recompute the days they were on."""
+        self._catch_up()
+        report = purge_blocked(self.store.table, blocklist)
+        self._catch_up()
+        return report
+
     def windows(self) -> DataFrame:
         """The windows, with what the latest batch did to each: `inserted`, `updated` or `kept`."""
         latest = F.col("batch").isin(self.table.batches[-1:])
@@ -59,7 +68,11 @@ class WindowStore:
                 self._apply(batch)
 
     def _apply(self, batch: str) -> None:
-        revised, touched, days = revised_windows(self.store, batch)
+        if days := purged_days(self.store.table, batch):
+            revised = window_features(self.store.records(days), by=["room_id"])
+            touched = self.table.read(days).select(*ROOM_WINDOW)
+        else:
+            revised, touched, days = revised_windows(self.store, batch)
         before = self.table.read(days).select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
         rows = revised.join(before, list(ROOM_WINDOW), "left").fillna({"outcome": "inserted"})
         self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched, days)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.operators.joins import lookup
+from roomtally.sources.workspace import materialize
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -41,8 +42,7 @@ def random_split(
     whole = Window.partitionBy(*group)
     due = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
     cut_ranges = (
-        draws.groupBy(*group, "range")
-        .count()
+        materialize(draws.groupBy(*group, "range").count())
         .withColumn("size", F.sum("count").over(whole))
         .withColumn("below", F.sum("count").over(whole.orderBy("range")) - F.col("count"))
         .selectExpr(*group, "range", "count", f"{due} - below AS still_due")

@@ -76,6 +76,8 @@ def heavy_senders(probes: DataFrame, share: float = 0.002) -> DataFrame:
         probes.where("src IS NOT NULL")
         .groupBy(F.spark_partition_id() % _MERGING_TASKS)
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(src, {tracked}) sketch"))
+        # Spark cannot merge no sketches at all; with a grouping key, it is never asked to.
+        .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("rows"), F.expr(merged).alias("senders"))
         .select("rows", F.inline("senders").alias("src", "approx_requests"))
         .where(F.col("approx_requests") >= F.col("rows") * (0.75 * share))

@@ -3,3 +3,24 @@
 Each query takes `(spark, data_dir)` and returns a DataFrame. The `*_SQL` constant beside a query
 states the same result in DuckDB's SQL, as directly as possible, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions of all modules here but `inputs`."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "inputs"]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

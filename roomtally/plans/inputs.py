@@ -1,14 +1,18 @@
-"""The inputs that most queries start from."""
+"""The inputs and steps that many queries share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.functions.fingerprint import FIELDS
+from roomtally.ml.features import OCCUPANCY, fill_missing
+from roomtally.ml.model import Model
+from roomtally.ml.moments import Moments, moments_of
 from roomtally.operators.cleaning import CleaningRules, clean, clean_and_fingerprint
 from roomtally.operators.windows import window_features
 from roomtally.sources import files
 from roomtally.sources.tables import read_table, table_path
+from roomtally.sources.workspace import scratch_folder
 
 # Below this many bytes for each core, a Parquet table has too few row groups to occupy them all.
 _BYTES_PER_CORE = 4 * 2**20
@@ -39,6 +43,23 @@ def room_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_features(fingerprinted(spark, data_dir), by=["room_id"])
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of raw, labelled records."""
+    return read_table(spark, data_dir, "training_rows")
+
+
+def training_moments(spark: SparkSession, data_dir: str) -> Moments:
+    """The summary of all filled training rows, from which their linear model follows."""
+    return moments_of(fill_missing(training_rows(spark, data_dir)), OCCUPANCY.columns)
+
+
+def saved(spark: SparkSession, model: Model) -> str:
+    """Save a model to a new scratch folder and return that folder."""
+    folder = scratch_folder(spark, "model")
+    model.save(spark, folder)
+    return folder
+
+
 def stripped_sql(name: str) -> str:
     """A DuckDB expression for a column as text without white space at either end."""
     blank = r"[\pZ\t-\r\x1c-\x1f\x85]+"

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import HOUR
-from roomtally.jobs.clean_store import RECORD_COLUMNS, CleanStore
+from roomtally.jobs.clean_store import RECORD_COLUMNS, CleanStore, arrival_batches
 from roomtally.jobs.purge import purge_blocked
 from roomtally.jobs.window_store import WindowStore
 from roomtally.operators.cleaning import capture_time, clean
 from roomtally.plans.inputs import CLEANING_SQL, site_rules
-from roomtally.sources.stored_table import StoredTable, days_of
+from roomtally.sources.stored_table import StoredTable
 from roomtally.sources.tables import read_table
 from roomtally.sources.workspace import scratch_folder
 
@@ -20,13 +20,9 @@ LATE_AFTER = 3 * HOUR
 
 def incremental_clean_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the probes into a stored table in batches of arrival dates, and read that table."""
-    probes = read_table(spark, data_dir, "probes")
     store = CleanStore(spark, scratch_folder(spark, "records"), site_rules(spark, data_dir))
-    days = sorted(days_of(probes, "arrived_at"))
-    for number in range(batches):
-        if own := days[number * len(days) // batches : (number + 1) * len(days) // batches]:
-            arrived = F.col("arrived_at").cast("date").between(own[0], own[-1])
-            store.merge(f"arrivals-{own[0]}-{own[-1]}", probes.where(arrived))
+    for batch, probes in arrival_batches(read_table(spark, data_dir, "probes"), batches):
+        store.merge(batch, probes)
     return store.records()
 
 

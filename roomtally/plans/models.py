@@ -9,36 +9,23 @@ from roomtally.ml import linear, window_models
 from roomtally.ml.features import FEATURES, OCCUPANCY, fill_missing, select_inputs, standardize
 from roomtally.ml.forest import importances
 from roomtally.ml.holdout import Holdout
-from roomtally.ml.model import Model
-from roomtally.ml.moments import moments_of
 from roomtally.ml.room_forests import RoomForests
 from roomtally.ml.split import random_split
 from roomtally.operators.windows import ROOM_WINDOW
-from roomtally.plans.inputs import CLEANING_SQL, FILLED_SQL, room_windows
+from roomtally.plans.inputs import (
+    CLEANING_SQL,
+    FILLED_SQL,
+    room_windows,
+    saved,
+    training_moments,
+    training_rows,
+)
 from roomtally.sources.commits import publish_table
 from roomtally.sources.export import write_csv
 from roomtally.sources.tables import read_table
 from roomtally.sources.workspace import materialize, scratch_folder, small_frame
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of raw, labelled records."""
-    return read_table(spark, data_dir, "training_rows")
-
-
-def full_linear_model(spark: SparkSession, data_dir: str) -> Model:
-    """The least-squares model of all training rows."""
-    filled = fill_missing(training_rows(spark, data_dir))
-    return linear.fit_linear(moments_of(filled, OCCUPANCY.columns))
-
-
-def saved(spark: SparkSession, model: Model) -> str:
-    """Save a model to a new folder and return that folder."""
-    folder = scratch_folder(spark, "model")
-    model.save(spark, folder)
-    return folder
-
-
 def _training_file(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "training")
     write_csv(training_rows(spark, data_dir), folder)
@@ -90,8 +77,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the linear model of all training rows, scaled and unscaled."""
-    filled = fill_missing(training_rows(spark, data_dir))
-    return linear.coefficient_table(spark, moments_of(filled, OCCUPANCY.columns))
+    return linear.coefficient_table(spark, training_moments(spark, data_dir))
 
 
 def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:

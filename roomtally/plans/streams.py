@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from roomtally.jobs.clean_store import RECORD_COLUMNS
 from roomtally.ml.holdout import Holdout
+from roomtally.ml.linear import fit_linear
 from roomtally.plans import models
 from roomtally.plans.inputs import (
     ARRIVAL_CLEANING_SQL,
     MEASURES_SQL,
     VALID_COUNTS_SQL,
     VISITS_SQL,
+    saved,
     site_rules,
+    training_moments,
+    training_rows,
 )
 from roomtally.sources.archive import restore_folder
 from roomtally.sources.commits import publish_table
@@ -123,10 +127,9 @@ GROUP BY ALL
 
 def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring rows, streamed through the saved linear model and the saved forest."""
-    forest = Holdout(models.training_rows(spark, data_dir)).forest
     folders = {
-        "linear_estimate": models.saved(spark, models.full_linear_model(spark, data_dir)),
-        "forest_estimate": models.saved(spark, forest),
+        "linear_estimate": saved(spark, fit_linear(training_moments(spark, data_dir))),
+        "forest_estimate": saved(spark, Holdout(training_rows(spark, data_dir)).forest),
     }
     job = ScoreRows(spark, scratch_folder(spark, "stream"), folders)
     replay = Replay(read_table(spark, data_dir, "scoring_rows"), "row_id")

@@ -42,6 +42,7 @@ CAPTURE_FIELDS = {
     "occupancy": Field("occupancy", "double"),
     "ssid": Field("ssid"),
 }
+CAPTURE_SCHEMA = ", ".join(f"{name} {field.kind}" for name, field in CAPTURE_FIELDS.items())
 _ADDED_COLUMNS = ("file_name", "position", "malformed_line", "rssi_norm", "fingerprint")
 
 

@@ -58,8 +58,8 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
 def current_version(spark: SparkSession, folder: str) -> str:
     """The path of the folder's current version."""
     _, content = last_commit(spark, folder)
-    if not content:
-        raise FileNotFoundError(f"Nothing has been saved in {folder}")
+    if _VERSION not in content:
+        raise FileNotFoundError(f"No result or model has been published in {folder}")
     return posixpath.join(folder, content[_VERSION])
 
 

@@ -31,10 +31,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+def existing(spark: SparkSession, path: str) -> str:
+    """The same path, after making sure that there is a file or folder."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    return path
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:

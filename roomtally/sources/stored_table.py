@@ -44,14 +44,16 @@ class StoredTable:
     ) -> None:
         self.spark, self.folder = spark, folder
         self._number, self._state = last_commit(spark, folder)
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self._state:
-            if schema is None:
+            if wanted is None:
                 raise FileNotFoundError(f"There is no table in {folder}")
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            layout = {"schema": struct.jsonValue(), "time_column": time_column}
+            layout = {"schema": wanted.toNullable().jsonValue(), "time_column": time_column}
             self._state = layout | {"days": {}, "batches": {}, "notes": {}}
         self.schema = StructType.fromJson(self._state["schema"])
         self.time_column = self._state["time_column"]
+        if wanted is not None and wanted.names != self.schema.names:
+            raise ValueError(f"{folder} holds a table of another job, with other columns")
 
     @property
     def batches(self) -> list[str]:
@@ -115,10 +117,12 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         folder = files.new_folder(self.spark, self.folder, _DATA)
-        rows = rows.select(*[F.col(quoted(f.name)).cast(f.dataType) for f in self.schema])
+        columns = [quoted(name) for name in self.schema.names]
+        rows = rows.selectExpr(*columns).to(self.schema)
         if self.time_column:
-            # Rebalancing gathers a quiet day into one file and splits a busy one among tasks.
-            rows = rows.withColumn(_DAY, F.to_date(self.time_column)).hint("rebalance", _DAY)
+            # Ranges gather a quiet day into one file, and split a busy day or instant among tasks.
+            ranged = rows.repartitionByRange(self.time_column, F.xxhash64(*columns))
+            rows = ranged.withColumn(_DAY, F.to_date(self.time_column))
         else:
             rows = rows.withColumn(_DAY, F.lit(_UNDATED))
         rows.write.mode("append").partitionBy(_DAY).parquet(folder)

@@ -7,6 +7,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.sources import files
+from roomtally.sources.captures import CAPTURE_SCHEMA
+
+# A raw probe: where it stood, which sniffer sent it and when, and the fields of its line.
+PROBE_SCHEMA = (
+    f"file_name string, line_no bigint, room_id bigint, arrived_at timestamp_ntz, {CAPTURE_SCHEMA}"
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,6 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a Parquet file or folder."""
+    return spark.read.parquet(files.literal(files.existing(spark, path)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the named table."""
-    return spark.read.parquet(files.literal(table_path(data_dir, name)))
+    return read_parquet(spark, table_path(data_dir, name))

@@ -41,7 +41,7 @@ class HeadcountMatch(CleanProbes):
         super().process(batch, rows.where("count_id IS NULL"))
         if batch in self.table.batches:
             return
-        entries = rows.select(*_ENTRY_COLUMNS).dropna()
+        entries = materialize(rows.select(*_ENTRY_COLUMNS).dropna())
         # A record can serve the counts of its own window and of the next.
         changed = materialize(
             _windows_near(self.store.added_by(batch), "datetime", [0, 1])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.sources import files, lines
 from roomtally.sources.captures import (
-    CAPTURE_FIELDS,
+    CAPTURE_SCHEMA,
     CsvFiles,
     is_capture_name,
     malformed,
@@ -31,9 +31,8 @@ class CaptureIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, captures: str) -> None:
         super().__init__(spark, folder)
-        self.captures = files.qualified(spark, captures)
-        columns = ", ".join(f"{name} {field.kind}" for name, field in CAPTURE_FIELDS.items())
-        self.table = StoredTable(spark, f"{folder}/records", f"file_name string, {columns}")
+        self.captures = files.qualified(spark, files.existing(spark, captures))
+        self.table = StoredTable(spark, f"{folder}/records", f"file_name string, {CAPTURE_SCHEMA}")
         self.rejects = StoredTable(spark, f"{folder}/malformed_lines", _REJECT_SCHEMA)
 
     def watch(self, every: str | None = None) -> StreamingQuery:

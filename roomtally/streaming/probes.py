@@ -94,8 +94,8 @@ class LiveOccupancy(CleanProbes):
 class ClosedWindows(CleanProbes):
     """Publish each labelled window once, when a fixed wait after its end is over.
 
-    The clock is the latest `arrived_at` seen. Records that arrive after their window has closed
-    count nowhere and go to the table `late`.
+    The clock is the latest `arrived_at` of any clean record. Records that arrive after their
+    window has closed count nowhere and go to the table `late`.
     """
 
     def __init__(
@@ -115,7 +115,7 @@ class ClosedWindows(CleanProbes):
         super().process(batch, rows)
         added = with_window(self.store.added_by(batch))
         self.late.append(batch, added.where(~self._in_time()))
-        if clock := rows.agg(F.max("arrived_at")).first()[0]:
+        if clock := added.agg(F.max("arrived_at")).first()[0]:
             self._publish(batch, clock - self.open_for)
 
     def finish(self) -> None:

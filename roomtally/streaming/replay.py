@@ -36,7 +36,8 @@ class Replay:
         self._inbox = scratch_folder(self.spark, "inbox")
         numbered = table.withColumn("_delivery", delivery_number(table, F.col(order), deliveries))
         cores = self.spark.sparkContext.defaultParallelism
-        if table.rdd.getNumPartitions() < cores:
+        # Deliveries tend to lie in separate partitions, and each should occupy all the cores.
+        if table.rdd.getNumPartitions() < cores * deliveries:
             numbered = numbered.repartition(cores)
         numbered.write.mode("append").partitionBy("_delivery").parquet(self._held)
         written = files.list_names(self.spark, self._held)

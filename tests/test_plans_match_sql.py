@@ -1,20 +1,17 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from roomtally import plans
+from roomtally.plans import catalog
 from tests.support import assert_same_rows, sql_result
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        members = vars(importlib.import_module(f"{plans.__name__}.{found.name}"))
-        for name, query in members.items():
-            if callable(query) and (sql := members.get(f"{name.upper()}_SQL")):
-                yield pytest.param(query, sql, id=name)
+    for name, query in catalog().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from roomtally.cli import main
 from roomtally.jobs.clean_store import CleanStore
 from roomtally.jobs.purge import purge_blocked
 from roomtally.jobs.window_store import WindowStore
@@ -51,8 +52,9 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_scope_frees_its_scratch_folders(spark):
     with workspace.scratch_scope(spark):
         inner = workspace.scratch_folder(spark, "test")
-        assert files.exists(spark, inner)
-    assert not files.exists(spark, inner)
+        assert files.existing(spark, inner)
+    with pytest.raises(FileNotFoundError):
+        files.existing(spark, inner)
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -113,3 +115,24 @@ def test_a_purge_erases_blocked_rows_and_leaves_other_days_alone(spark, tmp_path
     on_disk = spark.read.parquet(*map(str, Path(tmp_path).rglob("*.parquet")))
     assert on_disk.where("src = 'x'").isEmpty()
     assert set(rows_of(purge_blocked(table, ["x"]).select("rows_removed"))) == {(0,)}
+
+
+def test_merging_and_purging_from_the_command_line_keep_windows_in_step(spark, tmp_path, stop_at):
+    delivery, store, blocklist = (str(tmp_path / name) for name in ("in", "store", "blocked.txt"))
+    rows = [{"src": "x"}, {"src": "y"}, {"src": "x", "datetime": at("10:00", 6)}]
+    probes(spark, *rows).write.parquet(delivery)
+    Path(blocklist).write_text("x\n")
+    assert main(["merge", "monday", delivery, store]) == 0
+    with stop_at("windows"):
+        main(["purge", store, blocklist])
+    assert main(["purge", store, blocklist]) == 0
+    windows = WindowStore(spark, store).windows().select("window_start", "total_requests")
+    assert rows_of(windows) == [(at("10:00"), 1)]
+
+
+def test_a_delivery_or_table_with_other_columns_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="room_id, rssi"):
+        CleanStore(spark, str(tmp_path)).merge("1", probes(spark).drop("rssi", "room_id"))
+    StoredTable(spark, str(tmp_path), "id bigint").append("1", spark.range(1))
+    with pytest.raises(ValueError, match="another job"):
+        CleanStore(spark, str(tmp_path))
