@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -19,7 +20,7 @@ from roomtally.operators.cleaning import (
 )
 from roomtally.operators.windows import INTERVAL, hourly_activity, labelled_windows, preview
 from roomtally.sources import files
-from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, malformed, well_formed
+from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, Field, malformed, well_formed
 from roomtally.sources.commits import new_version
 from roomtally.sources.export import write_csv
 from roomtally.sources.workspace import materialize
@@ -43,6 +44,7 @@ def run_capture_job(
     output: str,
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | timedelta = INTERVAL,
+    fields: Mapping[str, Field] = CAPTURE_FIELDS,
 ) -> CaptureResults:
     """Clean and fingerprint a folder of captures, or one file, and show the first five windows.
 
@@ -50,13 +52,14 @@ def run_capture_job(
     file has, and the Parquet tables `hourly_activity`, `rssi_histogram`, `rssi_density`,
     `window_features` and `malformed_lines`. They replace the previous run's all at once. Since
     subfolders are not scanned, no run takes an export for a capture, even if the folders are one.
-    Without a CSV file the job raises `FileNotFoundError` and writes nothing.
+    Without a CSV file the job raises `FileNotFoundError` and writes nothing. Pass `fields` for
+    sniffers that name or write their columns differently.
     """
     interval = duration(interval)
     sources = CsvFiles.at(spark, captures)
     if absent := [name for name in REQUIRED_COLUMNS if name not in sources.column_names]:
         _log.warning("No file in %s has these columns: %s", captures, ", ".join(absent))
-    scanned = materialize(sources.scan(CAPTURE_FIELDS | sources.other_fields()))
+    scanned = materialize(sources.scan({**fields, **sources.other_fields(fields)}))
     cleaned = clean_and_fingerprint(well_formed(scanned), replace(rules, order=_FILE_ORDER))
     records = materialize(cleaned.drop(*_FILE_ORDER))
 

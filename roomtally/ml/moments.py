@@ -64,6 +64,12 @@ class Moments:
         """The summary of the rows of all the parts."""
         return sum(parts, cls.empty(columns))
 
+    def summary(self) -> dict:
+        """The form that `parse` reads, in which a task can hand moments back to Spark."""
+        covariance = self.scatter[np.triu_indices(len(self.columns))] / self.count
+        arrays = {"total": self.mean * self.count, "low": self.low, "high": self.high}
+        return {"n": self.count, **arrays, "covariance": covariance}
+
     def __add__(self, other: Moments) -> Moments:
         if not (self.count and other.count):
             return self if self.count else other

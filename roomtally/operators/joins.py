@@ -12,11 +12,11 @@ from roomtally.functions.columns import quoted
 from roomtally.sources.workspace import materialize
 
 # The most that is ever broadcast, counted as the bytes of the values plus a fixed cost per field.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 200_000
-# The number of rows per task's worth that are looked at to find those keys.
-_PROBES_PER_TASK = 100
+# To find those keys, this many rows in every `ROWS_PER_TASK` are counted.
+_COUNTED_PER_TASK = 100
 _FIELD_BYTES = 16
 
 
@@ -45,7 +45,7 @@ def lookup(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many tasks each frequent key needs. The estimate steers routing, never the result."""
-    share = min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK)
+    share = min(1.0, _COUNTED_PER_TASK / ROWS_PER_TASK)
     tasks = F.ceil(F.count("*") / (share * ROWS_PER_TASK)).alias("_salts")
     estimates = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(tasks)
     hot_keys = materialize(estimates.where("_salts > 1"))

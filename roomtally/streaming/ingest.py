@@ -38,9 +38,14 @@ class CaptureIngest(StreamJob):
     def watch(self, every: str | None = None) -> StreamingQuery:
         """Start or resume watching the capture folder."""
         self._take_underscored()
-        arrivals = self.spark.readStream.format("binaryFile").schema(_ARRIVAL_SCHEMA)
+        arrivals = (
+            self.spark.readStream.format("binaryFile")
+            .schema(_ARRIVAL_SCHEMA)
+            .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+            .load(files.literal(self.captures))
+        )
         name = F.substr("path", F.lit(len(self.captures) + 2))
-        listing = arrivals.load(files.literal(self.captures), recursiveFileLookup=True).select(
+        listing = arrivals.select(
             F.lit(self.captures).alias("folder"),
             name.alias("file_name"),
             F.col("length").alias("size"),
