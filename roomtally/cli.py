@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.functions.times import duration
 from roomtally.jobs.capture import run_capture_job
 from roomtally.jobs.training import run_training_job, score_file
 from roomtally.jobs.window_store import WindowStore
@@ -71,7 +72,8 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet delivery of probes, once, into stored records and their room windows."""
     delivery = read_parquet(spark, options.probes)
-    WindowStore(spark, options.store, _rules(spark, options)).merge(options.batch_name, delivery)
+    store = WindowStore(spark, options.store, _rules(spark, options), duration(options.period))
+    store.merge(options.batch_name, delivery)
 
 
 def _purge(spark: SparkSession, options: Namespace) -> None:
@@ -90,7 +92,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files of probes that appear in a folder."""
     inbox = files.literal(files.existing(spark, options.inbox))
     stream = spark.readStream.schema(PROBE_SCHEMA).parquet(inbox)
-    job = _STREAM_JOBS[options.job](spark, options.output, _rules(spark, options))
+    settings = _rules(spark, options), duration(options.period)
+    job = _STREAM_JOBS[options.job](spark, options.output, *settings)
     job.start(stream, options.every).awaitTermination()
 
 
@@ -169,6 +172,8 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--rssi-min", type=float, default=RSSI_MIN)
         sub.add_argument("--rssi-max", type=float, default=RSSI_MAX)
         sub.add_argument("--time-pattern", help="a Spark datetime pattern, if times are not ISO")
+    for sub in (merge, stream):
+        sub.add_argument("--period", default="1day", help="how new tables are divided, such as 1h")
     for sub in (ingest, stream):
         sub.add_argument("--every", help="keep watching, at an interval such as '1 minute'")
     return parser

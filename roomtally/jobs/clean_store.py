@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from datetime import date
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import require_columns
 from roomtally.functions.fingerprint import with_fingerprint
+from roomtally.functions.times import DAY
 from roomtally.operators.blocklist import drop_blocked, inlined
 from roomtally.operators.cleaning import (
     COPY_KEY,
@@ -19,7 +20,8 @@ from roomtally.operators.cleaning import (
     first_copies,
     valid_times,
 )
-from roomtally.sources.stored_table import StoredTable, days_of
+from roomtally.operators.windows import days_of
+from roomtally.sources.stored_table import StoredTable
 
 RECORD_COLUMNS = {
     "file_name": "string",
@@ -37,7 +39,7 @@ _BOOKKEEPING = {"accepted": "boolean", "batch": "string", "displaced_room": "big
 
 def arrival_batches(probes: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
     """The probes in at most that many named batches of whole arrival dates, oldest first."""
-    days = sorted(days_of(probes, "arrived_at"))
+    days = days_of(probes, "arrived_at")
     for number in range(batches):
         if own := days[number * len(days) // batches : (number + 1) * len(days) // batches]:
             arrived = F.col("arrived_at").cast("date").between(own[0], own[-1])
@@ -48,18 +50,24 @@ class CleanStore:
     """The first copy of every record seen so far.
 
     First copies whose signal is out of range are kept too, with `accepted` false, because they go
-    on blocking later copies. Copies share their capture time and so their day, which is why a
-    batch has to look only at the stored days that it has records for, however late it comes.
+    on blocking later copies. Copies share their capture time and so their period, which is why a
+    batch has to look only at the stored periods that it has records for, however late it comes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        period: timedelta = DAY,
+    ) -> None:
         schema = ", ".join(map(" ".join, (RECORD_COLUMNS | _BOOKKEEPING).items()))
-        self.table = StoredTable(spark, folder, schema, "datetime")
+        self.table = StoredTable(spark, folder, schema, "datetime", period)
         self.rules = replace(rules, blocklist=inlined(rules.blocklist))
 
-    def records(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The clean records, of all days or of some."""
-        return self.table.read(days).where("accepted").select(*RECORD_COLUMNS)
+    def records(self, periods: Iterable[datetime] | None = None) -> DataFrame:
+        """The clean records, of all periods or of some."""
+        return self.table.read(periods).where("accepted").select(*RECORD_COLUMNS)
 
     def added_by(self, batch: str) -> DataFrame:
         """The clean records that the latest batch brought."""
@@ -74,9 +82,10 @@ class CleanStore:
         """Add the records not seen before. The copy that arrived first wins, and stays for good."""
         if batch in self.table.batches:
             return
-        arrivals, days = self._prepare(batch, probes)
+        arrivals, periods = self._prepare(batch, probes)
         # Stored keys come without an arrival time, and null sorts first, so they always win.
-        contenders = arrivals.unionByName(self.table.read(days).select(*COPY_KEY), True)
+        seen = self.table.read(periods).select(*COPY_KEY)
+        contenders = arrivals.unionByName(seen, allowMissingColumns=True)
         winners = first_copies(contenders, ["arrived_at", *self.rules.order])
         self.table.append(batch, winners.where("batch IS NOT NULL"))
 
@@ -87,8 +96,8 @@ class CleanStore:
         """
         if batch in self.table.batches:
             return
-        arrivals, days = self._prepare(batch, probes)
-        contenders = first_copies(arrivals, self.rules.order).unionByName(self.table.read(days))
+        arrivals, periods = self._prepare(batch, probes)
+        contenders = first_copies(arrivals, self.rules.order).unionByName(self.table.read(periods))
         # At most two rows meet here. On a tie, which means a redelivery, the stored one stays.
         is_new = F.col("batch") == batch
         duel = Window.partitionBy(*COPY_KEY).orderBy(*self.rules.order, is_new)
@@ -96,9 +105,9 @@ class CleanStore:
         winners = contenders.withColumns(
             {"place": F.row_number().over(duel), "displaced_room": F.when(is_new, loser_room)}
         ).where("place = 1")
-        self.table.replace(batch, winners, days)
+        self.table.replace(batch, winners, periods)
 
-    def _prepare(self, batch: str, probes: DataFrame) -> tuple[DataFrame, set[date]]:
+    def _prepare(self, batch: str, probes: DataFrame) -> tuple[DataFrame, set[datetime]]:
         require_columns(probes, [name for name in RECORD_COLUMNS if name != "fingerprint"])
         # All copies of a record share its sender, so blocked ones can go before the copies meet.
         timed = drop_blocked(valid_times(probes, self.rules), self.rules.blocklist)
@@ -108,7 +117,7 @@ class CleanStore:
             F.lit(batch).alias("batch"),
             F.lit(None).cast("long").alias("displaced_room"),
         )
-        return arrivals, days_of(timed, "datetime")
+        return arrivals, self.table.periods_of(timed, "datetime")
 
     def _entries_of(self, batch: str) -> DataFrame:
         return self.table.read(written_by=batch).where(F.col("batch") == batch)

@@ -3,44 +3,47 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.functions.times import HOUR, window_start
 from roomtally.operators.blocklist import Blocklist, drop_blocked, flag_blocked, inlined
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import small_frame
+from roomtally.sources.workspace import materialize
 
 _log = logging.getLogger(__name__)
-_REPORT_SCHEMA = (
-    "day date, rows_before bigint, rows_removed bigint, rows_after bigint, addresses_removed bigint"
-)
 
 
 def purge_blocked(table: StoredTable, blocklist: Blocklist) -> DataFrame:
     """Delete the rows of blocked senders, and report per day what there was and what went.
 
-    Only the days that hold such rows are rewritten. Their old files are deleted if this process
+    Only the periods that hold such rows are rewritten. Their old files are deleted if this process
     wrote them. Those of earlier runs leave the table too, and are logged for its owner to erase.
     """
     blocklist, day = inlined(blocklist), F.to_date(table.time_column).alias("day")
-    blocked_senders = F.count_distinct(F.expr("IF(is_blocked, src, NULL)")).alias("senders")
-    flagged = flag_blocked(table.read(), blocklist)
-    before = flagged.groupBy(day).agg(F.count("*").alias("rows"), blocked_senders).collect()
-
-    if affected := {row.day for row in before if row.senders}:
-        kept = drop_blocked(table.read(affected), blocklist)
-        batch = f"purge-{len(table.batches)}"
+    hour = window_start(table.time_column, HOUR).alias("hour")
+    counts = materialize(
+        flag_blocked(table.read(), blocklist)
+        .groupBy(hour, F.expr("IF(is_blocked, src, NULL) AS sender"))
+        .count()
+    )
+    if affected := table.periods_of(counts.where("sender IS NOT NULL"), "hour"):
+        batch, kept = f"purge-{len(table.batches)}", drop_blocked(table.read(affected), blocklist)
         table.replace(batch, kept, affected, last_purge={batch: sorted(map(str, affected))})
     if left := table.remove_superseded():
         _log.warning("These folders are no longer part of the table: %s", ", ".join(left))
 
-    after = dict.fromkeys(affected, 0) | dict(table.read().groupBy(day).count().collect())
-    report = [(day, rows, rows - after[day], after[day], senders) for day, rows, senders in before]
-    return small_frame(table.spark, report, _REPORT_SCHEMA)
+    before = counts.groupBy(F.to_date("hour").alias("day")).agg(
+        F.sum("count").alias("rows_before"), F.count_distinct("sender").alias("addresses_removed")
+    )
+    after = materialize(table.read().groupBy(day).agg(F.count("*").alias("rows_after")))
+    removed = F.expr("rows_before - rows_after AS rows_removed")
+    report = before.join(after, "day", "left").fillna(0)
+    return report.select("day", "rows_before", removed, "rows_after", "addresses_removed")
 
 
-def purged_days(table: StoredTable, batch: str) -> set[date]:
-    """The days from which the table's latest batch removed senders; none if it was no purge."""
-    return set(map(date.fromisoformat, table.notes.get("last_purge", {}).get(batch, [])))
+def purged_periods(table: StoredTable, batch: str) -> set[datetime]:
+    """The periods from which the table's latest batch removed senders; none if it was no purge."""
+    return set(map(datetime.fromisoformat, table.notes.get("last_purge", {}).get(batch, [])))

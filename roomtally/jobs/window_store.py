@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.functions.times import DAY
 from roomtally.jobs.clean_store import CleanStore
-from roomtally.jobs.purge import purge_blocked, purged_days
+from roomtally.jobs.purge import purge_blocked, purged_periods
 from roomtally.operators.blocklist import Blocklist
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
 from roomtally.operators.joins import lookup
@@ -23,25 +24,33 @@ MEASURES_SCHEMA = (
 WINDOW_SCHEMA = f"room_id bigint, window_start timestamp_ntz, {MEASURES_SCHEMA}"
 
 
-def revised_windows(store: CleanStore, batch: str) -> tuple[DataFrame, DataFrame, set[date]]:
-    """What a batch did to the windows: their new rows, the keys of those it touched, their days.
+def revised_windows(store: CleanStore, batch: str) -> tuple[DataFrame, DataFrame, set[datetime]]:
+    """The new rows, the keys and the periods of the windows that a batch touched.
 
     Only touched windows are recomputed. One that has lost all its records has a key but no row.
     """
-    days = store.table.days(written_by=batch)
+    periods = store.table.periods(written_by=batch)
     touched = materialize(with_window(store.changed_by(batch)).select(*ROOM_WINDOW).distinct())
-    records = lookup(with_window(store.records(days)), touched, ROOM_WINDOW, "left_semi")
-    return records.groupBy(*ROOM_WINDOW).agg(*window_measures()), touched, days
+    records = lookup(with_window(store.records(periods)), touched, ROOM_WINDOW, "left_semi")
+    return records.groupBy(*ROOM_WINDOW).agg(*window_measures()), touched, periods
 
 
 class WindowStore:
     """Clean records and their room windows, kept side by side in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        period: timedelta = DAY,
+    ) -> None:
         self.spark = spark
-        self.store = CleanStore(spark, f"{folder}/records", rules)
+        self.store = CleanStore(spark, f"{folder}/records", rules, period)
         schema = f"{WINDOW_SCHEMA}, batch string, outcome string"
-        self.table = StoredTable(spark, f"{folder}/windows", schema, "window_start")
+        self.table = StoredTable(
+            spark, f"{folder}/windows", schema, "window_start", self.store.table.period
+        )
 
     def merge(self, batch: str, probes: DataFrame) -> None:
         """Take in a batch of probes, after finishing one that a stopped run left half done."""
@@ -50,7 +59,7 @@ class WindowStore:
         self._catch_up()
 
     def purge(self, blocklist: Blocklist) -> DataFrame:
-        """Remove blocked senders as `purge_blocked` does, and recompute the days they were on."""
+        """Remove blocked senders as `purge_blocked` does, and recompute their periods."""
         self._catch_up()
         report = purge_blocked(self.store.table, blocklist)
         self._catch_up()
@@ -68,11 +77,11 @@ class WindowStore:
                 self._apply(batch)
 
     def _apply(self, batch: str) -> None:
-        if days := purged_days(self.store.table, batch):
-            revised = window_features(self.store.records(days), by=["room_id"])
-            touched = self.table.read(days).select(*ROOM_WINDOW)
+        if periods := purged_periods(self.store.table, batch):
+            revised = window_features(self.store.records(periods), by=["room_id"])
+            touched = self.table.read(periods).select(*ROOM_WINDOW)
         else:
-            revised, touched, days = revised_windows(self.store, batch)
-        before = self.table.read(days).select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
+            revised, touched, periods = revised_windows(self.store, batch)
+        before = self.table.read(periods).select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
         rows = revised.join(before, list(ROOM_WINDOW), "left").fillna({"outcome": "inserted"})
-        self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched, days)
+        self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched, periods)

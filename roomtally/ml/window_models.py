@@ -13,8 +13,7 @@ from roomtally.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from roomtally.ml.model import Model
 from roomtally.ml.split import date_split, latest_days
 from roomtally.operators.usage import with_history
-from roomtally.operators.windows import ROOM_WINDOW
-from roomtally.sources.stored_table import days_of
+from roomtally.operators.windows import ROOM_WINDOW, days_of
 from roomtally.sources.workspace import materialize
 
 MEASURES = ("unique_devices", "total_requests", "avg_rssi", "std_rssi")

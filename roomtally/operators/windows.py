@@ -87,6 +87,11 @@ def labelled_windows_by_interval(records: DataFrame, minutes: Sequence[int]) ->
     )
 
 
+def days_of(frame: DataFrame, time_column: str) -> list[date]:
+    """The sorted dates that occur in a non-null column: few, however many rows there are."""
+    return sorted(row[0] for row in frame.select(F.to_date(time_column)).distinct().collect())
+
+
 def preview(frame: DataFrame, *order: str) -> DataFrame:
     """The first five rows in the given order."""
     return frame.orderBy(*order).limit(PREVIEW_ROWS)

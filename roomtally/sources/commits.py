@@ -34,7 +34,7 @@ def last_commit(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any]]:
 def commit(spark: SparkSession, folder: str, number: int, content: dict[str, Any]) -> None:
     """Record a commit. Fails if another writer has taken its number."""
     path = posixpath.join(folder, _LOG, f"{number:010d}.json")
-    files.create_text(spark, path, json.dumps(content, indent=1))
+    files.create_text(spark, path, json.dumps(content))
 
 
 @contextmanager

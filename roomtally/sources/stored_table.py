@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import time
+from collections import deque
 from collections.abc import Iterable
-from datetime import date
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.functions.columns import quoted
+from roomtally.functions.times import DAY, HOUR, window_start
 from roomtally.sources import files
 from roomtally.sources.commits import commit, last_commit
 from roomtally.sources.workspace import small_frame
 
-_DAY = "stored_day"
-_DATA = "data"
-_UNDATED = date(1970, 1, 1)
-
+# Files that a long-running job has replaced are left this long for scans that still use them.
+GRACE = HOUR
 
-def days_of(frame: DataFrame, time_column: str) -> set[date]:
-    """The dates that occur in a column: few, however many rows there are."""
-    return {row[0] for row in frame.select(F.to_date(time_column)).distinct().collect()}
+_DATA = "data"
+_PERIOD = "stored_period"
+_UNDATED = datetime(1970, 1, 1)
 
 
 class StoredTable:
-    """Rows kept by the day of `time_column`, so that a change reads and writes only its own days.
+    """Rows kept by period of `time_column`, so that a change touches only its own periods.
 
-    A batch writes new files and then one commit that lists the current files of every day and the
-    batches done. Stopping before the commit leaves the table as it was, and a batch whose name is
-    recorded already is skipped. `schema` and `time_column` are needed only to create the table;
-    without a time column all rows are kept together.
+    A batch writes new files and then one commit that lists the current files of every period and
+    the batches done. Stopping before the commit leaves the table as it was, and a batch whose name
+    is recorded already is skipped. Periods are named by their start.
+
+    `schema`, `time_column` and `period` are needed only to create the table. A shorter period
+    makes small changes to a large table cheaper, at the price of more files. Without a time
+    column all rows are kept together.
     """
 
     def __init__(
@@ -41,17 +45,19 @@ class StoredTable:
         folder: str,
         schema: StructType | str | None = None,
         time_column: str | None = None,
+        period: timedelta = DAY,
     ) -> None:
         self.spark, self.folder = spark, folder
-        self._number, self._state = last_commit(spark, folder)
         wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not self._state:
-            if wanted is None:
-                raise FileNotFoundError(f"There is no table in {folder}")
-            layout = {"schema": wanted.toNullable().jsonValue(), "time_column": time_column}
-            self._state = layout | {"days": {}, "batches": {}, "notes": {}}
+        self._number, stored = last_commit(spark, folder)
+        if not stored and wanted is None:
+            raise FileNotFoundError(f"There is no table in {folder}")
+        self._state = stored or _empty_state(wanted, time_column, period)
+        self._replaced: deque[tuple[float, str]] = deque()
+
         self.schema = StructType.fromJson(self._state["schema"])
         self.time_column = self._state["time_column"]
+        self.period = self._state["period_hours"] * HOUR
         if wanted is not None and wanted.names != self.schema.names:
             raise ValueError(f"{folder} holds a table of another job, with other columns")
 
@@ -65,79 +71,113 @@ class StoredTable:
         """What writers have recorded along with their batches."""
         return dict(self._state["notes"])
 
-    def days(self, written_by: str | None = None) -> set[date]:
-        """The days that have rows, or only those whose rows a given batch wrote."""
-        return {date.fromisoformat(day) for day, _ in self._parts(written_by)}
-
-    def read(self, days: Iterable[date] | None = None, written_by: str | None = None) -> DataFrame:
-        """Scan the table, or only some days, or only the files that a given batch wrote."""
-        wanted = self._state["days"] if days is None else {day.isoformat() for day in days}
-        paths = [self._path(day, name) for day, name in self._parts(written_by) if day in wanted]
+    def periods(self, written_by: str | None = None) -> set[datetime]:
+        """The periods that have rows, or only those whose rows a given batch wrote."""
+        return {datetime.fromisoformat(period) for period, _ in self._parts(written_by)}
+
+    def periods_of(self, rows: DataFrame, time_column: str) -> set[datetime]:
+        """The periods that some rows fall in: few, however many rows there are."""
+        starts = rows.select(window_start(time_column, self.period)).distinct()
+        return {row[0] for row in starts.collect()}
+
+    def read(
+        self, periods: Iterable[datetime] | None = None, written_by: str | None = None
+    ) -> DataFrame:
+        """Scan the table, or only some periods, or only the files that a given batch wrote."""
+        wanted = self._state["periods"] if periods is None else set(map(_label, periods))
+        paths = [self._path(*part) for part in self._parts(written_by) if part[0] in wanted]
         if not paths:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
 
     def append(self, batch: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
-        self.replace(batch, rows, days=(), **notes)
+        self.replace(batch, rows, periods=(), **notes)
 
-    def upsert(self, batch: str, rows: DataFrame, stale: DataFrame, days: set[date]) -> None:
-        """On the given days, drop the rows that match `stale` in its columns, and add `rows`."""
-        kept = self.read(days).join(stale, stale.columns, "left_anti")
-        self.replace(batch, kept.unionByName(rows), days)
+    def upsert(self, batch: str, rows: DataFrame, stale: DataFrame, periods: set[datetime]) -> None:
+        """In the given periods, drop the rows that match `stale` in its columns; add `rows`."""
+        kept = self.read(periods).join(stale, stale.columns, "left_anti")
+        self.replace(batch, kept.unionByName(rows), periods)
 
-    def replace(self, batch: str, rows: DataFrame, days: Iterable[date], **notes: Any) -> None:
-        """Drop everything stored for the given days and add `rows`, as one step."""
+    def replace(
+        self, batch: str, rows: DataFrame, periods: Iterable[datetime], **notes: Any
+    ) -> None:
+        """Drop everything stored for the given periods and add `rows`, as one step."""
         if batch in self._state["batches"]:
             return
-        name, written = self._write(rows)
-        dropped = {day.isoformat() for day in days}
-        kept = {day: names for day, names in self._state["days"].items() if day not in dropped}
+        name, dropped = self._write(rows), set(map(_label, periods))
+        replaced = [self._path(*part) for part in self._parts() if part[0] in dropped]
+        kept = {at: names for at, names in self._state["periods"].items() if at not in dropped}
         state = self._state | {
-            "days": kept | {day: [*kept.get(day, []), name] for day in written},
+            "periods": kept | {at: [*kept.get(at, []), name] for at in self._periods_in(name)},
             "batches": self._state["batches"] | {batch: name},
             "notes": self._state["notes"] | notes,
         }
         commit(self.spark, self.folder, self._number + 1, state)
         self._number, self._state = self._number + 1, state
+        self._retire(replaced)
 
     def remove_superseded(self) -> list[str]:
-        """Delete the replaced files that this process wrote; return those of earlier runs.
+        """Delete at once the replaced files that this process wrote; return those of earlier runs.
 
         Scans that were made before the last change can no longer be used afterwards.
         """
-        current = {self._path(day, name) for day, name in self._parts()}
+        current = {self._path(*part) for part in self._parts()}
         on_disk = [
-            self._path(day, name)
+            self._path(period, name)
             for name in files.list_names(self.spark, self.folder)
             if name.startswith(f"{_DATA}-")
-            for day in self._days_in(name)
+            for period in self._periods_in(name)
         ]
         return [p for p in on_disk if p not in current and not files.discard(self.spark, p)]
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame) -> str:
         folder = files.new_folder(self.spark, self.folder, _DATA)
         columns = [quoted(name) for name in self.schema.names]
-        rows = rows.selectExpr(*columns).to(self.schema)
+        rows, label = rows.selectExpr(*columns).to(self.schema), F.lit(_label(_UNDATED))
         if self.time_column:
-            # Ranges gather a quiet day into one file, and split a busy day or instant among tasks.
-            ranged = rows.repartitionByRange(self.time_column, F.xxhash64(*columns))
-            rows = ranged.withColumn(_DAY, F.to_date(self.time_column))
-        else:
-            rows = rows.withColumn(_DAY, F.lit(_UNDATED))
-        rows.write.mode("append").partitionBy(_DAY).parquet(folder)
-        name = posixpath.basename(folder)
-        return name, self._days_in(name)
-
-    def _days_in(self, name: str) -> list[str]:
+            # Ranges gather a quiet period into one file, and split even a busy instant among tasks.
+            rows = rows.repartitionByRange(self.time_column, F.xxhash64(*columns))
+            when, hours = quoted(self.time_column), self.period // HOUR
+            first_hour = f"lpad(hour({when}) DIV {hours} * {hours}, 2, '0')"
+            refusal = F.raise_error(f"A row has no {self.time_column}")
+            label = F.coalesce(F.expr(f"concat(date({when}), 'T', {first_hour})"), refusal)
+        rows.withColumn(_PERIOD, label).write.mode("append").partitionBy(_PERIOD).parquet(folder)
+        return posixpath.basename(folder)
+
+    def _retire(self, paths: list[str]) -> None:
+        now = time.monotonic()
+        self._replaced.extend((now + GRACE.total_seconds(), path) for path in paths)
+        while self._replaced and self._replaced[0][0] <= now:
+            files.discard(self.spark, self._replaced.popleft()[1])
+
+    def _periods_in(self, name: str) -> list[str]:
         entries = files.list_names(self.spark, posixpath.join(self.folder, name))
-        return [entry.partition("=")[2] for entry in entries if entry.startswith(f"{_DAY}=")]
+        return [entry.partition("=")[2] for entry in entries if entry.startswith(f"{_PERIOD}=")]
 
     def _parts(self, written_by: str | None = None) -> list[tuple[str, str]]:
-        parts = [(day, name) for day, names in self._state["days"].items() for name in names]
+        """The current files, as pairs of a period and the folder of the batch that wrote them."""
+        parts = [(at, name) for at, names in self._state["periods"].items() for name in names]
         if written_by is None:
             return parts
         return [part for part in parts if part[1] == self._state["batches"][written_by]]
 
-    def _path(self, day: str, name: str) -> str:
-        return posixpath.join(self.folder, name, f"{_DAY}={day}")
+    def _path(self, period: str, name: str) -> str:
+        return posixpath.join(self.folder, name, f"{_PERIOD}={period}")
+
+
+def _label(start: datetime) -> str:
+    return start.isoformat(timespec="hours")
+
+
+def _empty_state(schema: StructType, time_column: str | None, period: timedelta) -> dict[str, Any]:
+    if period % HOUR or DAY % period:
+        raise ValueError(f"A period must be a number of hours that divides a day, not {period}")
+    return {
+        "schema": schema.toNullable().jsonValue(),
+        "time_column": time_column,
+        "period_hours": period // HOUR,
+        "periods": {},
+        "batches": {},
+        "notes": {},
+    }

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.functions.times import DAY, window_start
-from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
+from roomtally.functions.times import window_start
 from roomtally.operators.headcounts import COUNT_KEY, valid_counts, with_devices_before
 from roomtally.operators.joins import lookup
 from roomtally.operators.windows import INTERVAL, ROOM_WINDOW, with_window
-from roomtally.sources.stored_table import StoredTable, days_of
 from roomtally.sources.workspace import materialize
-from roomtally.streaming.probes import CleanProbes
+from roomtally.streaming.probes import DerivedTable
 
 _ENTRY_COLUMNS = (*COUNT_KEY, "count_id", "people", "entered_at")
 
 
 def both_streams(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """The two streams as one, so that a batch holds whatever has arrived on either."""
+    """The two streams as one, so that a batch holds whatever has arrived on either.
+
+    Each kind of row is null in the other's columns, so it fails the other's rules and drops out.
+    """
     return probes.unionByName(entries.select(*_ENTRY_COLUMNS), allowMissingColumns=True)
 
 
-class HeadcountMatch(CleanProbes):
+class HeadcountMatch(DerivedTable):
     """Keep each valid count paired with the devices of the ten minutes up to it.
 
     Its input is `both_streams`. Either side may come first, however late, and a correction
     replaces the entry that it corrects. A batch recomputes only the counts near its own rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
-        super().__init__(spark, folder, rules)
-        schema = (
-            "room_id bigint, counted_at timestamp_ntz, count_id bigint, people bigint, "
-            "unique_devices bigint, total_requests bigint, entered_at timestamp_ntz"
-        )
-        self.table = StoredTable(spark, f"{folder}/pairs", schema, "counted_at")
+    NAME, TIME_COLUMN = "pairs", "counted_at"
+    SCHEMA = (
+        "room_id bigint, counted_at timestamp_ntz, count_id bigint, people bigint, "
+        "unique_devices bigint, total_requests bigint, entered_at timestamp_ntz"
+    )
 
-    def process(self, batch: str, rows: DataFrame) -> None:
-        super().process(batch, rows.where("count_id IS NULL"))
-        if batch in self.table.batches:
-            return
+    def update(self, batch: str, rows: DataFrame) -> None:
         entries = materialize(rows.select(*_ENTRY_COLUMNS).dropna())
         # A record can serve the counts of its own window and of the next.
         changed = materialize(
@@ -48,16 +46,17 @@ class HeadcountMatch(CleanProbes):
             .unionByName(_windows_near(entries, "counted_at", [0]))
             .distinct()
         )
-        days = days_of(changed, "window_start")
+        periods = self.table.periods_of(changed, "window_start")
         own_window = window_start("counted_at", INTERVAL)
-        stored = self.table.read(days).withColumn("window_start", own_window)
+        stored = self.table.read(periods).withColumn("window_start", own_window)
         reopened = lookup(stored, changed, ROOM_WINDOW, "left_semi").select(*_ENTRY_COLUMNS)
         counts = materialize(valid_counts(entries.unionByName(reopened)))
 
-        records = with_window(self.store.records(days | {day - DAY for day in days}))
+        just_before = {start - self.table.period for start in periods if start > datetime.min}
+        records = with_window(self.store.records(periods | just_before))
         needed = _windows_near(counts, "counted_at", [-1, 0]).distinct()
         pairs = with_devices_before(counts, lookup(records, needed, ROOM_WINDOW, "left_semi"))
-        self.table.upsert(batch, pairs, counts.select(*COUNT_KEY), days)
+        self.table.upsert(batch, pairs, counts.select(*COUNT_KEY), periods)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("entered_at")

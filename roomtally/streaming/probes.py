@@ -2,12 +2,14 @@
 
 Files can land days late and a copy must be recognized however late it comes, so no watermark
 could ever release Spark's own streaming state. The state is therefore a stored table, kept by
-day, of which a batch reads only the days that it has records for.
+period, of which a batch reads only the periods that it has records for.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import datetime, timedelta
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from roomtally.operators.joins import lookup
 from roomtally.operators.visits import VISIT_GAP, join_pieces, visit_pieces
 from roomtally.operators.windows import INTERVAL, labelled_windows, with_window
 from roomtally.sources.commits import read_published
-from roomtally.sources.stored_table import StoredTable, days_of
+from roomtally.sources.stored_table import StoredTable
 from roomtally.sources.workspace import materialize
 from roomtally.streaming.job import StreamJob
 
@@ -30,9 +32,15 @@ CLOSING_WAIT = 3 * HOUR
 class CleanProbes(StreamJob):
     """Clean and fingerprint records as they arrive. The copy that arrives first is the one kept."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        period: timedelta = DAY,
+    ) -> None:
         super().__init__(spark, folder)
-        self.store = CleanStore(spark, f"{folder}/records", rules)
+        self.store = CleanStore(spark, f"{folder}/records", rules, period)
 
     def process(self, batch: str, rows: DataFrame) -> None:
         self.store.append(batch, rows)
@@ -41,47 +49,58 @@ class CleanProbes(StreamJob):
         return self.store.records()
 
 
-class RoomFeatures(CleanProbes):
-    """Keep the window features of every room current, revising windows when late records come."""
+class DerivedTable(CleanProbes):
+    """A job that cleans each batch and then brings one more table up to date."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
-        super().__init__(spark, folder, rules)
-        self.table = StoredTable(spark, f"{folder}/windows", WINDOW_SCHEMA, "window_start")
+    NAME: ClassVar[str]
+    SCHEMA: ClassVar[str]
+    TIME_COLUMN: ClassVar[str]
+
+    def __init__(self, *arguments: Any, **settings: Any) -> None:
+        super().__init__(*arguments, **settings)
+        layout = self.SCHEMA, self.TIME_COLUMN, self.store.table.period
+        self.table = StoredTable(self.spark, f"{self.folder}/{self.NAME}", *layout)
+
+    @abstractmethod
+    def update(self, batch: str, rows: DataFrame) -> None:
+        """Commit the batch to the table. Its clean records are in the store by now."""
 
     def process(self, batch: str, rows: DataFrame) -> None:
         super().process(batch, rows)
-        self.table.upsert(batch, *revised_windows(self.store, batch))
+        if batch not in self.table.batches:
+            self.update(batch, rows)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class LiveOccupancy(CleanProbes):
+class RoomFeatures(DerivedTable):
+    """Keep the window features of every room current, revising windows when late records come."""
+
+    NAME, SCHEMA, TIME_COLUMN = "windows", WINDOW_SCHEMA, "window_start"
+
+    def update(self, batch: str, rows: DataFrame) -> None:
+        self.table.upsert(batch, *revised_windows(self.store, batch))
+
+
+class LiveOccupancy(DerivedTable):
     """Estimate the people in each room's windows from a published table of lines per room."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        calibration_folder: str,
-        rules: CleaningRules = DEFAULT_RULES,
-    ):
-        super().__init__(spark, folder, rules)
-        lines = read_published(spark, calibration_folder).select("room_id", "slope", "intercept")
-        self.lines = materialize(lines)
-        schema = (
-            "room_id bigint, window_start timestamp_ntz, unique_devices bigint, estimate double"
-        )
-        self.table = StoredTable(spark, f"{folder}/estimates", schema, "window_start")
+    NAME, TIME_COLUMN = "estimates", "window_start"
+    SCHEMA = "room_id bigint, window_start timestamp_ntz, unique_devices bigint, estimate double"
 
-    def process(self, batch: str, rows: DataFrame) -> None:
-        super().process(batch, rows)
-        windows, touched, days = revised_windows(self.store, batch)
+    def __init__(self, *arguments: Any, calibration_folder: str, **settings: Any) -> None:
+        super().__init__(*arguments, **settings)
+        lines = read_published(self.spark, calibration_folder)
+        self.lines = materialize(lines.select("room_id", "slope", "intercept"))
+
+    def update(self, batch: str, rows: DataFrame) -> None:
+        windows, touched, periods = revised_windows(self.store, batch)
         on_line = F.expr("intercept + slope * unique_devices")
         estimates = lookup(windows, self.lines, ["room_id"]).withColumn(
             "estimate", F.when(on_line < 0, 0.0).otherwise(on_line)
         )
-        self.table.upsert(batch, estimates.select(*self.table.schema.names), touched, days)
+        self.table.upsert(batch, estimates.select(*self.table.schema.names), touched, periods)
 
     def result(self) -> DataFrame:
         """The estimates, with `is_latest` on each room's newest window."""
@@ -91,42 +110,33 @@ class LiveOccupancy(CleanProbes):
         return marked.withColumn("is_latest", F.expr("window_start = newest")).drop("newest")
 
 
-class ClosedWindows(CleanProbes):
+class ClosedWindows(DerivedTable):
     """Publish each labelled window once, when a fixed wait after its end is over.
 
     The clock is the latest `arrived_at` of any clean record. Records that arrive after their
     window has closed count nowhere and go to the table `late`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: CleaningRules = DEFAULT_RULES,
-        wait: timedelta = CLOSING_WAIT,
-    ):
-        super().__init__(spark, folder, rules)
+    NAME, TIME_COLUMN = "windows", "datetime"
+    SCHEMA = f"datetime timestamp_ntz, {MEASURES_SCHEMA}"
+
+    def __init__(self, *arguments: Any, wait: timedelta = CLOSING_WAIT, **settings: Any) -> None:
+        super().__init__(*arguments, **settings)
         self.open_for = INTERVAL + wait
-        schema = f"datetime timestamp_ntz, {MEASURES_SCHEMA}"
-        self.table = StoredTable(spark, f"{folder}/windows", schema, "datetime")
-        self.late = StoredTable(spark, f"{folder}/late", self.store.records([]).schema)
+        self.late = StoredTable(self.spark, f"{self.folder}/late", self.store.records([]).schema)
 
-    def process(self, batch: str, rows: DataFrame) -> None:
-        super().process(batch, rows)
+    def update(self, batch: str, rows: DataFrame) -> None:
         added = with_window(self.store.added_by(batch))
         self.late.append(batch, added.where(~self._in_time()))
-        if clock := added.agg(F.max("arrived_at")).first()[0]:
-            self._publish(batch, clock - self.open_for)
+        clock = added.agg(F.max("arrived_at")).first()[0]
+        self._publish(batch, clock - self.open_for if clock else datetime.min)
 
     def finish(self) -> None:
         """Publish the windows that are still open, for when the stream has ended."""
-        last_day = sorted(self.store.table.days())[-1:]
-        if newest := self.store.table.read(last_day).agg(F.max("datetime")).first()[0]:
+        last_period = sorted(self.store.table.periods())[-1:]
+        if newest := self.store.table.read(last_period).agg(F.max("datetime")).first()[0]:
             self._publish(f"finish-{newest.isoformat()}", newest)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     @property
     def _closed_through(self) -> datetime:
         """Every window that starts at or before this time is final."""
@@ -138,43 +148,37 @@ class ClosedWindows(CleanProbes):
         return before_closing & (start > time_literal(self._closed_through))
 
     def _publish(self, batch: str, through: datetime) -> None:
-        since = self._closed_through
-        days = {day for day in self.store.table.days() if since.date() <= day <= through.date()}
-        records = with_window(self.store.records(days))
+        since, stored = self._closed_through, self.store.table
+        due = [at for at in stored.periods() if since - at < stored.period and at <= through]
+        records = with_window(self.store.records(due))
         closing = records.where(self._in_time() & (F.col("window_start") <= time_literal(through)))
         windows = labelled_windows(closing.drop("window_start"))
         self.table.append(batch, windows, closed_through=max(since, through).isoformat())
 
 
-class DeviceVisits(CleanProbes):
+class DeviceVisits(DerivedTable):
     """Keep visits current. A late record can begin one, stretch one, or join two into one."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
-        super().__init__(spark, folder, rules)
-        schema = (
-            "room_id bigint, src string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-            "dwell_seconds double, requests bigint, max_rssi double"
-        )
-        self.table = StoredTable(spark, f"{folder}/visits", schema, "visit_end")
+    NAME, TIME_COLUMN = "visits", "visit_end"
+    SCHEMA = (
+        "room_id bigint, src string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
+        "dwell_seconds double, requests bigint, max_rssi double"
+    )
 
-    def process(self, batch: str, rows: DataFrame) -> None:
-        super().process(batch, rows)
-        if batch in self.table.batches:
-            return
+    def update(self, batch: str, rows: DataFrame) -> None:
         pieces = materialize(visit_pieces(self.store.added_by(batch)))
         reach = pieces.groupBy("room_id", "src").agg(
             (F.min("visit_start") - VISIT_GAP).alias("earliest"),
             (F.max("visit_end") + VISIT_GAP).alias("latest"),
         )
-        # Visits are kept by the day they end, so those that ended long before are not even read.
-        first_day = min(self.store.table.days(written_by=batch), default=datetime.max.date())
-        stored = self.table.read(day for day in self.table.days() if first_day - day <= DAY)
+        # Visits are kept by when they end, so those that ended long before are not even read.
+        first = min(self.store.table.periods(written_by=batch), default=datetime.max)
+        recent = [at for at in self.table.periods() if first - at < self.table.period + VISIT_GAP]
         near = "visit_end >= earliest AND visit_start <= latest"
-        reopened = materialize(lookup(stored, reach, ["src", "room_id"], "left_semi", near))
+        reopened = materialize(
+            lookup(self.table.read(recent), reach, ["src", "room_id"], "left_semi", near)
+        )
 
         visits = join_pieces(pieces.unionByName(reopened.drop("dwell_seconds")))
         stale = reopened.select("src", "room_id", "visit_start")
-        self.table.upsert(batch, visits, stale, days_of(reopened, "visit_end"))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.upsert(batch, visits, stale, self.table.periods_of(reopened, "visit_end"))

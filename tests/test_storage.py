@@ -1,6 +1,6 @@
 """Stored results stay whole when jobs stop halfway, and nothing foreign is ever deleted."""
 
-from datetime import date
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +11,7 @@ from roomtally.jobs.clean_store import CleanStore
 from roomtally.jobs.purge import purge_blocked
 from roomtally.jobs.window_store import WindowStore
 from roomtally.operators.cleaning import CleaningRules, clean
-from roomtally.sources import commits, files, workspace
+from roomtally.sources import commits, files, stored_table, workspace
 from roomtally.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, at, probes, rows_of
 
@@ -106,12 +106,12 @@ def test_a_purge_erases_blocked_rows_and_leaves_other_days_alone(spark, tmp_path
     raw = probes(spark, *rows)
     table = StoredTable(spark, str(tmp_path), clean(raw).schema, "datetime")
     table.append("history", clean(raw))
-    untouched = table.read([date(2024, 3, 3)]).inputFiles()
+    untouched = table.read([at("00:00", 3)]).inputFiles()
 
     report = purge_blocked(table, ["x", "x"]).drop("day")
     assert_same_rows(report, [(3, 1, 2, 1), (1, 1, 0, 1), (1, 0, 1, 0)])
     assert_same_rows(table.read(), clean(raw, CleaningRules(["x"])))
-    assert table.read([date(2024, 3, 3)]).inputFiles() == untouched
+    assert table.read([at("00:00", 3)]).inputFiles() == untouched
     on_disk = spark.read.parquet(*map(str, Path(tmp_path).rglob("*.parquet")))
     assert on_disk.where("src = 'x'").isEmpty()
     assert set(rows_of(purge_blocked(table, ["x"]).select("rows_removed"))) == {(0,)}
@@ -136,3 +136,14 @@ def test_a_delivery_or_table_with_other_columns_is_refused(spark, tmp_path):
     StoredTable(spark, str(tmp_path), "id bigint").append("1", spark.range(1))
     with pytest.raises(ValueError, match="another job"):
         CleanStore(spark, str(tmp_path))
+
+
+def test_a_change_rewrites_its_own_period_and_frees_the_old_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "GRACE", timedelta(0))
+    store = CleanStore(spark, str(tmp_path), period=timedelta(hours=6))
+    store.merge("1", probes(spark, {"datetime": at("05:59")}, {"datetime": at("06:00")}))
+    before = set(tmp_path.rglob("*.parquet"))
+    store.merge("2", probes(spark, {"datetime": at("11:59"), "file_name": "z"}))
+    assert CleanStore(spark, str(tmp_path)).table.periods(written_by="2") == {at("06:00")}
+    assert len(before & set(tmp_path.rglob("*.parquet"))) == 1
+    assert store.records().count() == 3

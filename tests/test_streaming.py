@@ -1,9 +1,10 @@
-"""The streaming jobs batch by batch, with stops in between. Each run is a fresh job object."""
+"""The streaming jobs batch by batch, with stops in between, on tables kept by the hour."""
 
 from datetime import timedelta
 
 import pytest
 
+from roomtally.functions.times import HOUR
 from roomtally.sources.workspace import small_frame
 from roomtally.streaming.headcounts import HeadcountMatch, both_streams
 from roomtally.streaming.ingest import CaptureIngest
@@ -37,7 +38,7 @@ def inbox(spark, tmp_path):
 def run(spark, tmp_path, inbox):
     def deliver_and_run(kind, *rows):
         inbox.deliver(probes(spark, *rows))
-        job = kind(spark, str(tmp_path / "job"))
+        job = kind(spark, str(tmp_path / "job"), period=HOUR)
         job.start(inbox.stream).awaitTermination()
         return job
 
@@ -95,7 +96,7 @@ def test_counts_meet_later_records_and_follow_corrections(spark, tmp_path, inbox
     def pairs(records=(), entries=()):
         inbox.deliver(probes(spark, *records))
         log.deliver(small_frame(spark, entries, ENTRY_SCHEMA))
-        job = HeadcountMatch(spark, str(tmp_path / "job"))
+        job = HeadcountMatch(spark, str(tmp_path / "job"), period=HOUR)
         job.start(both_streams(inbox.stream, log.stream)).awaitTermination()
         return rows_of(job.result().drop("room_id", "counted_at"))
 
