@@ -32,31 +32,33 @@ def random_split(
     Rows draw a hash of their unique key and the lowest draws are held out, so the choice does not
     depend on how the rows are ordered or partitioned. The rows themselves are not shuffled.
     """
-    share = _exact(test_share)
-    draw = F.struct(F.xxhash64(F.lit(seed), *key).alias("hash"), *key)
-    drawn = rows.withColumns({"_draw": draw, "_all": F.lit(True)})
-    group = [*by] or ["_all"]
-    leading_bits = F.shiftright("_draw.hash", 64 - _RANGE_BITS)
-    draws = drawn.select(*group, "_draw", leading_bits.alias("range"))
-
-    whole = Window.partitionBy(*group)
+    drawn = rows.withColumn("_draw", F.struct(F.xxhash64(F.lit(seed), *key).alias("hash"), *key))
+    cuts = materialize(_highest_test_draws(drawn.select(*by, "_draw"), by, _exact(test_share)))
+    beside_cut = lookup(drawn, cuts, by) if by else drawn.withColumn("_cut", cuts.scalar())
+    split = F.expr("IF(_draw <= _cut, 'test', 'train')")
+    return beside_cut.withColumn("split", split).drop("_draw", "_cut")
+
+
+def _highest_test_draws(draws: DataFrame, by: Sequence[str], share: Fraction) -> DataFrame:
+    """Per group, the `_cut`: the draw at or below which exactly its share of the draws lie."""
+    ranged = draws.withColumn("_range", F.shiftright("_draw.hash", 64 - _RANGE_BITS))
+    # The constant stands for the one group of an ungrouped split, so the windows have a key.
+    counts = materialize(ranged.groupBy(*by, "_range", F.lit(0).alias("_all")).count())
+    group = Window.partitionBy(*by, "_all")
     due = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
     cut_ranges = (
-        materialize(draws.groupBy(*group, "range").count())
-        .withColumn("size", F.sum("count").over(whole))
-        .withColumn("below", F.sum("count").over(whole.orderBy("range")) - F.col("count"))
-        .selectExpr(*group, "range", "count", f"{due} - below AS still_due")
+        counts.withColumn("size", F.sum("count").over(group))
+        .withColumn("below", F.sum("count").over(group.orderBy("_range")) - F.col("count"))
+        .selectExpr(*by, "_range", "count", f"{due} - below AS still_due")
         .where("still_due BETWEEN 1 AND count")
     )
-    rank = F.row_number().over(Window.partitionBy(*group, "range").orderBy("_draw"))
-    cuts = (
-        lookup(draws, cut_ranges, [*group, "range"], "inner")
+    rank = F.row_number().over(Window.partitionBy(*by, "_range").orderBy("_draw"))
+    return (
+        lookup(ranged, cut_ranges, [*by, "_range"], "inner")
         .withColumn("rank", rank)
         .where("rank = still_due")
-        .select(*group, F.col("_draw").alias("_cut"))
+        .select(*by, F.col("_draw").alias("_cut"))
     )
-    split = F.expr("IF(_draw <= _cut, 'test', 'train')")
-    return lookup(drawn, cuts, group).withColumn("split", split).drop("_draw", "_all", "_cut")
 
 
 def latest_days(days: Iterable[date], test_share: float = TEST_SHARE) -> list[date]:

@@ -24,19 +24,19 @@ def inlined(blocklist: Blocklist) -> Blocklist:
     return blocklist if len(head) > INLINE_ADDRESSES else {row[0] for row in head} - {None}
 
 
-def flag_blocked(frame: DataFrame, blocklist: Blocklist) -> DataFrame:
-    """Add `is_blocked`. Addresses compare exactly, case included; a null `src` is not blocked."""
+def flag_blocked(frame: DataFrame, blocklist: Blocklist, flag: str = "is_blocked") -> DataFrame:
+    """Add the flag. Addresses compare exactly, case included; a null `src` is not blocked."""
     if isinstance(blocklist, str):
         raise TypeError("A blocklist is a collection or a table of addresses, not one text")
     blocklist = inlined(blocklist)
     if isinstance(blocklist, DataFrame):
-        addresses = blocklist.select(blocklist[0].alias("src"), F.lit(True).alias("is_blocked"))
-        frame, listed = lookup(frame, addresses.dropna().distinct(), ["src"]), F.col("is_blocked")
+        addresses = blocklist.select(blocklist[0].alias("src"), F.lit(True).alias(flag))
+        frame, listed = lookup(frame, addresses.dropna().distinct(), ["src"]), F.col(flag)
     else:
         listed = F.col("src").isin(sorted(blocklist))
-    return frame.withColumn("is_blocked", F.coalesce(listed, F.lit(False)))
+    return frame.withColumn(flag, F.coalesce(listed, F.lit(False)))
 
 
 def drop_blocked(frame: DataFrame, blocklist: Blocklist) -> DataFrame:
     """Remove the rows of blocked senders."""
-    return flag_blocked(frame, blocklist).where("NOT is_blocked").drop("is_blocked")
+    return flag_blocked(frame, blocklist, "_blocked").where("NOT _blocked").drop("_blocked")

@@ -6,7 +6,7 @@ import pytest
 
 from roomtally.operators.cleaning import clean_and_fingerprint
 from roomtally.operators.windows import window_features
-from roomtally.plans import cleaning, devices, labels, quality, signal, windows
+from roomtally.plans import cleaning, devices, labels, models, quality, signal, windows
 from roomtally.sources.tables import read_table
 
 
@@ -30,6 +30,7 @@ def plan_of(frame, capsys, mode="simple") -> str:
         devices.peak_concurrent_devices,
         devices.resolve_physical_devices,
         labels.label_probes_from_headcounts,
+        models.holdout_split,
     ],
 )
 def test_no_python_no_cross_join_and_no_global_window(spark, small_dir, capsys, query):
