@@ -16,7 +16,7 @@ from roomtally.functions.columns import (
     require_columns,
 )
 from roomtally.functions.stats import varies
-from roomtally.functions.times import HOUR, MINUTE, SECOND, seconds_between, window_start
+from roomtally.functions.times import DAY, HOUR, MINUTE, SECOND, seconds_between, window_start
 from roomtally.operators.blocklist import flag_blocked
 from roomtally.operators.cleaning import (
     COPY_KEY,
@@ -157,6 +157,44 @@ def conflicting_copies(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     )
 
 
+def repeated_files(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """How many of a file's rows, and what share, repeat records first read in `original_file`.
+
+    A copy is tied only to its first copy, so a record in many files gives one row for each.
+    """
+    repeats = (
+        rejected(probes.select(*rules.order, *REQUIRED_COLUMNS), rules)
+        .where("reason = 'duplicate' AND first_file_name <> file_name")
+        .groupBy("file_name", F.col("first_file_name").alias("original_file"))
+        .agg(F.count("*").alias("repeated_rows"))
+    )
+    sized = lookup(repeats, probes.groupBy("file_name").count(), ["file_name"])
+    return sized.withColumn("repeated_share", F.expr("repeated_rows / count")).drop("count")
+
+
+def implausible_times(
+    timed: DataFrame, ahead: timedelta = 5 * MINUTE, behind: timedelta = 14 * DAY
+) -> DataFrame:
+    """The deliveries with records dated after their arrival, or too long before it.
+
+    Such times are well formed, so cleaning keeps them, but they put records in the wrong windows.
+    The usual cause is a sniffer that lost power and restarted its clock.
+    """
+    lag = F.col("arrived_at") - F.col("datetime")
+    suspect = F.when((lag < -ahead) | (lag > behind), F.col("datetime"))
+    return (
+        timed.groupBy("room_id", "file_name", "arrived_at")
+        .agg(
+            F.count("*").alias("timed_rows"),
+            F.count_if(lag < -ahead).alias("future_rows"),
+            F.count_if(lag > behind).alias("stale_rows"),
+            F.min(suspect).alias("first_suspect"),
+            F.max(suspect).alias("last_suspect"),
+        )
+        .where("first_suspect IS NOT NULL")
+    )
+
+
 def silent_spells(timed: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     """The pauses between a room's neighbouring records that last longer than the given time.
 

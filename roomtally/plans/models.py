@@ -6,15 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.training import FILE_POSITION, read_numbers, run_scoring_job, run_training_job
 from roomtally.ml import linear, window_models
-from roomtally.ml.features import FEATURES, OCCUPANCY, fill_missing, select_inputs, standardize
+from roomtally.ml.features import (
+    FEATURES,
+    OCCUPANCY,
+    Task,
+    fill_missing,
+    select_inputs,
+    standardize,
+)
 from roomtally.ml.forest import importances
 from roomtally.ml.holdout import Holdout
 from roomtally.ml.room_forests import RoomForests
 from roomtally.ml.split import random_split
+from roomtally.ml.validation import DatedRows
+from roomtally.operators import visits
+from roomtally.operators.cleaning import READING_ORDER
 from roomtally.operators.windows import ROOM_WINDOW
 from roomtally.plans.inputs import (
     CLEANING_SQL,
     FILLED_SQL,
+    fingerprinted,
     room_windows,
     saved,
     training_moments,
@@ -93,6 +104,12 @@ def train_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training_job(spark, source, model_folder, id_column="row_id").report
 
 
+def train_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw probes to both models without a training file, and report on the latest days."""
+    rows = materialize(visits.training_rows(fingerprinted(spark, data_dir)))
+    return DatedRows(rows, Task(key=READING_ORDER), time="datetime").holdout_report()
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test row with the estimates of both models."""
     scored = Holdout(training_rows(spark, data_dir)).predictions()

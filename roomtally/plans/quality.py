@@ -95,6 +95,38 @@ FROM repeated WHERE rssi_differs OR label_differs
 """
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat records of another file, and how much of them is repeated."""
+    return quality.repeated_files(read_table(spark, data_dir, "probes"))
+
+
+RESENT_FILES_SQL = f"""{PARSED_SQL}, traced AS (
+    SELECT file_name, min(file_name) OVER (PARTITION BY src, datetime) AS original_file FROM timed
+)
+SELECT file_name, original_file, count(*) AS repeated_rows, count(*) / size AS repeated_share
+FROM traced JOIN (SELECT file_name, count(*) AS size FROM probes GROUP BY ALL) USING (file_name)
+WHERE original_file <> file_name GROUP BY file_name, original_file, size
+"""
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose sniffer's clock was wrong, judged by when they arrived."""
+    return quality.implausible_times(valid_times(read_table(spark, data_dir, "probes")))
+
+
+CLOCK_FAULTS_SQL = f"""{PARSED_SQL}, judged AS (
+    SELECT *, datetime > arrived_at + INTERVAL 5 MINUTE AS future,
+        datetime < arrived_at - INTERVAL 14 DAY AS stale
+    FROM timed
+)
+SELECT room_id, file_name, arrived_at, count(*) AS timed_rows,
+    count(*) FILTER (future) AS future_rows, count(*) FILTER (stale) AS stale_rows,
+    min(datetime) FILTER (future OR stale) AS first_suspect,
+    max(datetime) FILTER (future OR stale) AS last_suspect
+FROM judged GROUP BY ALL HAVING future_rows + stale_rows > 0
+"""
+
+
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of over an hour in which a sniffer logged nothing at all."""
     return quality.silent_spells(valid_times(read_table(spark, data_dir, "probes")))

@@ -1,16 +1,19 @@
+import posixpath
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from roomtally.cli import main
+from roomtally.jobs.training import read_numbers
 from roomtally.ml import room_forests, window_models
-from roomtally.ml.features import FEATURES, Task
+from roomtally.ml.features import FEATURES, OCCUPANCY, Task
 from roomtally.ml.forest import ForestSettings, importances
 from roomtally.ml.holdout import Holdout
 from roomtally.ml.room_forests import RoomForests
-from roomtally.plans import models, streams, validation
-from roomtally.plans.inputs import room_windows
+from roomtally.plans import labels, models, streams, validation
+from roomtally.plans.inputs import cleaned, room_windows
 from roomtally.sources.commits import read_published
 from tests.support import (
     assert_same_rows,
@@ -129,6 +132,21 @@ def test_the_report_on_later_days(spark, medium_dir):
         assert row["forest_rmse"] <= 0.7 * baseline
 
 
+def test_models_trained_straight_from_captures_beat_the_mean_on_later_days(spark, medium_dir):
+    report = pandas_of(models.train_from_captures(spark, medium_dir), "split")
+    labelled = cleaned(spark, medium_dir).where("occupancy IS NOT NULL")
+    assert report["n_rows"].sum() == labelled.count()
+    later = report.loc["test"]
+    assert max(later["linear_rmse"], later["forest_rmse"]) <= 0.8 * later["baseline_rmse"]
+
+
+def test_the_training_job_reads_the_file_built_from_captures(spark, small_dir):
+    built = labels.build_training_rows(spark, small_dir)
+    folder = posixpath.dirname(built.inputFiles()[0])
+    read = read_numbers(spark, folder, OCCUPANCY.columns).select(*OCCUPANCY.columns)
+    assert_same_rows(read, built.select(*[built[name].cast("double") for name in read.columns]))
+
+
 def test_model_selection_pools_the_errors_of_the_folds(spark, awkward_dir):
     table = filled_table(awkward_dir).dropna(subset="day")
     fold = (table["day"].rank(method="dense") - 1) % 3
