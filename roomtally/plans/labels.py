@@ -18,14 +18,11 @@ def build_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_TRAINING_ROWS_SQL = f"""{CLEANING_SQL}
-SELECT now.file_name, now.line_no, now.room_id, now.datetime,
-    count(DISTINCT past.fingerprint) AS n_devices,
-    now.rssi, now.ch_freq, now.idx, now.seq_num, now.occupancy
-FROM (SELECT *, unnest([0, 10]) AS back FROM records WHERE occupancy IS NOT NULL) now
-JOIN records past
-    ON past.room_id = now.room_id AND past.window_start = now.window_start - to_minutes(back)
-    AND past.datetime > now.datetime - INTERVAL 10 MINUTE AND past.datetime <= now.datetime
-GROUP BY ALL
+SELECT file_name, line_no, room_id, datetime, count(DISTINCT fingerprint) OVER recent AS n_devices,
+    rssi, ch_freq, idx, seq_num, occupancy
+FROM records
+WINDOW recent AS (PARTITION BY room_id ORDER BY epoch_us(datetime) RANGE 599999999 PRECEDING)
+QUALIFY occupancy IS NOT NULL
 """
 
 
