@@ -7,7 +7,7 @@ through the session's zone and so shift times around daylight-saving changes; no
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def duration(value: str | timedelta) -> timedelta:
     return value
 
 
+def date_literal(value: date) -> Column:
+    """A constant date. Unlike `lit`, it also takes the years before 1000 that stray dates have."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def time_literal(value: datetime) -> Column:
     """A constant wall-clock time."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -135,7 +136,7 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
     return Moments.parse(columns, rows.agg(summarize(columns)).first()[0])
 
 
-def moments_by_day(rows: DataFrame, time: str, columns: Sequence[str]) -> dict:
+def moments_by_day(rows: DataFrame, time: str, columns: Sequence[str]) -> dict[date, Moments]:
     """The moments of each date of a non-null time column, in date order."""
     days = rows.groupBy(F.to_date(time)).agg(summarize(columns)).collect()
     return {day: Moments.parse(columns, summary) for day, summary in sorted(days)}

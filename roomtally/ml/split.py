@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtally.functions.times import date_literal
 from roomtally.operators.joins import lookup
 from roomtally.sources.workspace import materialize
 
@@ -69,7 +70,7 @@ def latest_days(days: Iterable[date], test_share: float = TEST_SHARE) -> list[da
 
 def date_split(rows: DataFrame, time: str, test_days: Sequence[date]) -> DataFrame:
     """Add `split`: `test` from the first of the test days on, `train` before it."""
-    is_test = F.to_date(time) >= min(test_days, default=date.max)
+    is_test = F.to_date(time) >= date_literal(min(test_days, default=date.max))
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 

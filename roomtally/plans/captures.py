@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtally.jobs.capture import run_capture_job
 from roomtally.operators.cleaning import REQUIRED_COLUMNS
 from roomtally.plans.inputs import site_rules
-from roomtally.sources.archive import check_headers, restore_folder
+from roomtally.sources.archive import check_headers, restorable, restore_folder
 from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, malformed, well_formed
 from roomtally.sources.commits import publish_table
 from roomtally.sources.tables import read_table
@@ -21,14 +21,14 @@ def capture_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all capture files, aligned by name. Malformed lines are set aside."""
-    scanned = materialize(CsvFiles.at(spark, _restored(spark, data_dir)).scan())
+    scanned = materialize(CsvFiles.at(spark, _restored(spark, data_dir), allow_none=True).scan())
     publish_table(malformed(scanned), scratch_folder(spark, "malformed"))
     return well_formed(scanned).drop("position")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all capture files with every column that any of them has, known or not."""
-    sources = CsvFiles.at(spark, _restored(spark, data_dir))
+    sources = CsvFiles.at(spark, _restored(spark, data_dir), allow_none=True)
     return well_formed(sources.scan(CAPTURE_FIELDS | sources.other_fields()))
 
 
@@ -41,5 +41,5 @@ def capture_folder_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restored(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "captures")
-    restore_folder(read_table(spark, data_dir, "capture_lines"), folder)
+    restore_folder(restorable(read_table(spark, data_dir, "capture_lines")), folder)
     return folder

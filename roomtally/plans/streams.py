@@ -21,7 +21,7 @@ from roomtally.plans.inputs import (
     training_moments,
     training_rows,
 )
-from roomtally.sources.archive import restore_folder
+from roomtally.sources.archive import restorable, restore_folder
 from roomtally.sources.commits import publish_table
 from roomtally.sources.tables import read_table
 from roomtally.sources.workspace import scratch_folder
@@ -45,7 +45,8 @@ def _after_replay(spark: SparkSession, data_dir: str, kind: type[Job], **setting
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived capture files, taken in as they appear in a watched folder."""
-    archive, watched = read_table(spark, data_dir, "capture_lines"), scratch_folder(spark, "inbox")
+    archive = restorable(read_table(spark, data_dir, "capture_lines"))
+    watched = scratch_folder(spark, "inbox")
     job = CaptureIngest(spark, scratch_folder(spark, "stream"), watched)
     delivery = delivery_number(archive, F.hash("file_name"))
     for number in range(DELIVERIES):

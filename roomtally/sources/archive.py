@@ -23,11 +23,17 @@ _BYTE_ORDER_MARK = "\ufeff"
 _ESCAPING_PATH = r"(\A|/)\.{0,2}(/|\z)"
 
 
+def restorable(archive: DataFrame) -> DataFrame:
+    """The lines of the files whose names stay inside the folder, as those of captures all do."""
+    return archive.where(~F.col("file_name").rlike(_ESCAPING_PATH))
+
+
 def restore_folder(archive: DataFrame, folder: str) -> int:
     """Write the archived files into a folder, and return how many there are.
 
     Executors stream each file's lines under a hidden name and rename it when it is complete, so
-    a reader never sees half a file and a retried task does no harm.
+    a reader never sees half a file and a retried task does no harm. A name that is not
+    `restorable` is an error.
     """
     target = files.qualified(archive.sparkSession, folder)
     name = F.col("file_name")

@@ -59,13 +59,13 @@ class CsvFiles:
         self.headers = headers.withColumn("names", split_fields(F.col("header")))
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> CsvFiles:
+    def at(cls, spark: SparkSession, path: str, *, allow_none: bool = False) -> CsvFiles:
         """The CSV files directly in a folder, or the single file at the path."""
         entries = lines.list_files(spark, path)
         listing = lines.listing(spark, entries)
         if entries and entries[0].folder == files.qualified(spark, path):
             listing = listing.where(is_capture_name(F.col("file_name")))
-        if listing.isEmpty():
+        if not allow_none and listing.isEmpty():
             raise FileNotFoundError(f"There is no CSV file at {path}")
         return cls(listing)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import time
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from typing import Any
@@ -21,6 +21,8 @@ from roomtally.sources.workspace import small_frame
 
 # Files that a long-running job has replaced are left this long for scans that still use them.
 GRACE = HOUR
+# The most batches whose files one period may consist of.
+MAX_PARTS = 64
 
 _DATA = "data"
 _PERIOD = "stored_period"
@@ -91,8 +93,12 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
 
     def append(self, batch: str, rows: DataFrame, **notes: Any) -> None:
-        """Add rows."""
-        self.replace(batch, rows, periods=(), **notes)
+        """Add rows. A period that appends have broken into many parts is rewritten as one."""
+        parts = Counter(period for period, _ in self._parts() if self.time_column)
+        scattered = [datetime.fromisoformat(at) for at in parts if parts[at] >= MAX_PARTS]
+        if scattered:
+            rows = rows.unionByName(self.read(scattered), allowMissingColumns=True)
+        self.replace(batch, rows, scattered, **notes)
 
     def upsert(self, batch: str, rows: DataFrame, stale: DataFrame, periods: set[datetime]) -> None:
         """In the given periods, drop the rows that match `stale` in its columns; add `rows`."""

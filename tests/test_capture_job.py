@@ -18,8 +18,8 @@ from roomtally.sources.captures import CAPTURE_FIELDS
 from roomtally.sources.commits import current_version
 from roomtally.sources.workspace import scratch_folder, small_frame
 from tests import awkward
+from tests.plain_csv import expected_records
 from tests.support import assert_same_rows, at, rows_of, sql_result
-from tests.test_captures import expected_records
 
 # Two captures made up for the test, with results that were worked out by hand.
 FIRST = """\

@@ -1,67 +1,25 @@
-import csv
-import re
 from itertools import product
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roomtally.functions.delimited import MISSING_WORDS, split_fields
+from roomtally.functions.delimited import split_fields
 from roomtally.plans import captures as plans
 from roomtally.plans.streams import stream_capture_ingest
 from roomtally.sources import lines
-from roomtally.sources.archive import restore_folder
-from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, malformed, well_formed
+from roomtally.sources.archive import restorable, restore_folder
+from roomtally.sources.captures import CsvFiles, malformed, well_formed
 from roomtally.sources.tables import read_table
 from roomtally.sources.workspace import small_frame
 from tests.awkward import CAPTURE_FILES
+from tests.plain_csv import archived_files, expected_records, fields_of
 from tests.support import assert_same_rows, rows_of
 
 REQUIRED = {"datetime", "src", "rssi"}
 HASHED = {"src_vendor", "oui", "randomized", "ch_freq", "seq_num", "FCfield", "dot11elt"}
 
 
-def fields_of(line: str) -> list[str] | None:
-    """Split with Python's own reader. An unclosed quote swallows the line that follows."""
-    records = list(csv.reader([line, "next line"], delimiter=";"))
-    return records[0] if len(records) == 2 else None
-
-
-def typed(text: str, kind: str):
-    if kind == "bigint":
-        number = int(text.split(".")[0]) if re.fullmatch(r"[+-]?\d+(\.0*)?", text) else None
-        return number if number is not None and abs(number) < 2**63 else None
-    if text in ("", *MISSING_WORDS):
-        return None
-    try:
-        return float(text) if kind == "double" else text
-    except ValueError:
-        return None
-
-
-def archived_files(data_dir: str) -> dict[str, list[str] | None]:
-    """Each capture's non-empty lines, and None for files that are no captures."""
-    table = pd.read_parquet(f"{data_dir}/capture_lines.parquet").sort_values("line_no")
-    found = {}
-    for name, texts in table.groupby("file_name")["line_text"]:
-        texts = [t.rstrip("\r") for t in "\n".join(texts).removeprefix("\ufeff").split("\n")]
-        found[name] = list(filter(None, texts)) if re.fullmatch(r"[^./][^/]*\.csv", name) else None
-    return found
-
-
-def expected_records(data_dir: str) -> list[tuple]:
-    records = []
-    for name, texts in archived_files(data_dir).items():
-        header, *rows = map(fields_of, texts or ["no header"])
-        for row in rows:
-            if row is not None and len(row) <= len(header):
-                values = dict(reversed(list(zip(header, row + [""] * len(header), strict=False))))
-                cells = [typed(values.get(f.header, ""), f.kind) for f in CAPTURE_FIELDS.values()]
-                records.append((name, *cells))
-    return records
-
-
 @pytest.fixture(scope="module")
 def folder(spark, awkward_dir, tmp_path_factory) -> Path:
     path = tmp_path_factory.mktemp("in") / "captures [x] 100%"
@@ -104,8 +62,10 @@ def test_restored_files_hold_their_lines_in_order(folder):
 
 def test_restoring_refuses_to_leave_the_folder(spark, tmp_path):
     schema = "file_name string, line_no bigint, line_text string"
+    archive = small_frame(spark, [("../out.csv", 1, "x"), ("..in.csv", 1, "x")], schema)
+    assert restore_folder(restorable(archive), str(tmp_path / "in")) == 1
     with pytest.raises(Exception, match="Not a path inside the folder"):
-        restore_folder(small_frame(spark, [("../out.csv", 1, "x")], schema), str(tmp_path / "in"))
+        restore_folder(archive, str(tmp_path / "in"))
     assert not (tmp_path / "out.csv").exists()
 
 

@@ -1,4 +1,5 @@
 import posixpath
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from roomtally.ml.features import FEATURES, OCCUPANCY, Task
 from roomtally.ml.forest import ForestSettings, importances
 from roomtally.ml.holdout import Holdout
 from roomtally.ml.room_forests import RoomForests
+from roomtally.ml.validation import DatedRows
 from roomtally.plans import labels, models, streams, validation
 from roomtally.plans.inputs import cleaned, room_windows
 from roomtally.sources.commits import read_published
@@ -147,6 +149,12 @@ def test_the_training_job_reads_the_file_built_from_captures(spark, small_dir):
     assert_same_rows(read, built.select(*[built[name].cast("double") for name in read.columns]))
 
 
+def test_a_stray_date_in_the_first_year_trains_like_any_other(rows):
+    stray = F.expr("IF(idx < 20, TIMESTAMP_NTZ '0001-01-01', captured_at)")
+    report = DatedRows(rows.withColumn("captured_at", stray)).holdout_report(TINY)
+    assert pandas_of(report, "split")["first_day"]["train"] == date.min
+
+
 def test_model_selection_pools_the_errors_of_the_folds(spark, awkward_dir):
     table = filled_table(awkward_dir).dropna(subset="day")
     fold = (table["day"].rank(method="dense") - 1) % 3

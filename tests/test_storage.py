@@ -147,3 +147,13 @@ def test_a_change_rewrites_its_own_period_and_frees_the_old_files(spark, tmp_pat
     assert CleanStore(spark, str(tmp_path)).table.periods(written_by="2") == {at("06:00")}
     assert len(before & set(tmp_path.rglob("*.parquet"))) == 1
     assert store.records().count() == 3
+
+
+def test_a_period_of_many_small_appends_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+    store = CleanStore(spark, str(tmp_path))
+    for src in "abc":
+        store.append(src, probes(spark, {"src": "a"}, {"src": src}))
+    assert len(store.records().inputFiles()) == 1
+    assert_same_rows(store.records().select("src"), [("a",), ("b",), ("c",)])
+    assert rows_of(store.added_by("c").select("src")) == [("c",)]
