@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ ROWS_PER_TASK = 200_000
 # To find those keys, this many rows in every `ROWS_PER_TASK` are counted.
 _COUNTED_PER_TASK = 100
 _FIELD_BYTES = 16
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def lookup(
@@ -32,11 +34,18 @@ def lookup(
     table = materialize(table)
     if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
+    return salted_join(rows, table, keys, how, where)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """The shuffled form of `lookup`, for a table that grows with the rows."""
     hot_keys = _hot_keys(rows, keys)
     salts = F.coalesce("_salts", F.lit(1))
     # A hash of the row, unlike a random number, sends it to the same task when a stage is retried.
-    row_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
+    hashable = [quoted(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    row_salt = F.pmod(F.xxhash64(*hashable), salts)
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
     left = _join(rows, hot_keys, keys, "left").withColumn("_salt", row_salt).drop("_salts")
     right = _join(table, hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from roomtally.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,10 +63,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     frame.write.mode("append").parquet(folder)
     stored = spark.read.schema(frame.schema).parquet(files.literal(folder))
-    _materialized.add(stored)
+    _materialized[stored] = folder
     return stored
 
 
+def release(frame: DataFrame) -> None:
+    """Free the scratch table behind a result of `materialize`. Any other frame is left alone."""
+    if folder := _materialized.pop(frame, None):
+        files.discard(frame.sparkSession, folder)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
