@@ -17,7 +17,15 @@ from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.llm.batches import BATCH_BYTES, Words, bounded, bytes_of, map_batches, offsets_of, share
+from roomtally.llm.batches import (
+    BATCH_BYTES,
+    Words,
+    bounded,
+    bytes_of,
+    map_batches,
+    offsets_of,
+    share,
+)
 from roomtally.llm.documents import texts
 from roomtally.sources.workspace import materialize
 
@@ -33,8 +41,6 @@ _SPACE = ord(" ")
 # ASCII characters other than letters part words, as a space does.
 _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint32)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
-# One word can make a language at most this much less likely than the best, in natural logs.
-_WORST = -20.0
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,8 @@ class LanguageModel:
         # Every byte stands in n-grams of all lengths, which would count its evidence many times.
         by_word = np.add.reduceat(by_byte, starts[:-1]).T.copy() / LONGEST_GRAM
         best = by_word.max(axis=0)
-        likelihoods = np.exp(np.maximum(by_word - best, _WORST))
+        # No single word is believed enough to pay for a language of its own.
+        likelihoods = np.exp(np.maximum(by_word - best, -PENALTY))
 
         pairs = (words.owners << 32 | words.codes)[(best < 0)[words.codes]]
         pairs, counts = np.unique(pairs, return_counts=True)
