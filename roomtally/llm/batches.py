@@ -72,8 +72,8 @@ def offsets_of(sizes: Any) -> np.ndarray:
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of numbers as one binary value each."""
-    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [*pa.array(offsets * values.itemsize, pa.int32()).buffers(), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def unpacked(runs: list[bytes], kind: Any) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,8 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
     end = len(symbols)
     symbols = [*symbols, _MERGED_AWAY]
     before, after = list(range(-1, end)), list(range(1, end + 2))
-    queue = [(*merges[pair], at, pair) for at, pair in enumerate(pairwise(symbols)) if pair in merges]
+    pairs = enumerate(pairwise(symbols))
+    queue = [(*merges[pair], at, pair) for at, pair in pairs if pair in merges]
     heapify(queue)
     while queue:
         _, merged, at, pair = heappop(queue)
@@ -72,7 +73,8 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | None = None) -> None:
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        definition = file.read_text("utf-8")
         spec = json.loads(definition)
         model, decoder = spec["model"], _steps(spec["decoder"])
         splitting = _steps(spec["pre_tokenizer"])

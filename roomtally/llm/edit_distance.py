@@ -45,8 +45,8 @@ def banded_distance(a: Column, b: Column, threshold: int) -> Column:
             def shifted(level: Column) -> Column:
                 rises, falls = now.down.bitwiseOR(neither(level, now.up)), level.bitwiseAND(now.up)
                 lower = F.shiftright(level, 1)
-                distance = now.distance + 1 - F.getbit(level, threshold + surplus)
-                return state(falls.bitwiseOR(neither(lower, rises)), lower.bitwiseAND(rises), distance)
+                up, down = falls.bitwiseOR(neither(lower, rises)), lower.bitwiseAND(rises)
+                return state(up, down, now.distance + 1 - F.getbit(level, threshold + surplus))
 
             # The cells that equal their upper left neighbour.
             carried = (equal.bitwiseAND(now.up) + now.up).bitwiseXOR(now.up)

@@ -62,7 +62,7 @@ def near_repeats(lines: DataFrame, threshold: int) -> DataFrame:
     def candidates(asking: DataFrame) -> DataFrame:
         def rated(entry: Column) -> Column:
             flips = F.bit_count(entry.signature.bitwiseXOR(F.col("signature")))
-            return F.struct(flips.alias("flips"), entry.first.alias("like"), entry.digest.alias("other"))
+            return F.struct(flips.alias("flips"), entry.first, entry.digest.alias("other"))
 
         def possible(entry: Column) -> Column:
             return (rated(entry).flips <= 4 * threshold) & (entry.first < F.col("first"))
@@ -76,7 +76,8 @@ def near_repeats(lines: DataFrame, threshold: int) -> DataFrame:
         both = lookup(own, lines, ["digest"], "inner")
         distance = evaluated_once(banded_distance(F.col("asked"), F.col("line"), threshold))
         close = both.withColumn("distance", distance).where(F.col("distance") <= threshold)
-        return materialize(close.groupBy(F.col("asking").alias("digest")).agg(F.min("first").alias("like")))
+        by_line = close.groupBy(F.col("asking").alias("digest"))
+        return materialize(by_line.agg(F.min("first").alias("like")))
 
     best = candidates(probes).groupBy("digest").agg(F.min(F.array_min("found")).alias("best"))
     settled = verified(best.where("best IS NOT NULL").select("digest", "best.other"))

@@ -17,8 +17,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running sums or maxima of an array of non-negative integers, in O(n log n) steps."""
 
     def widen(totals: Column, power: Column) -> Column:
-        reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(totals, lambda x, at: combine(x, F.zeroifnull(F.get(totals, at - reach))))
+        back = F.pow(F.lit(2), power).cast("int")
+        return F.transform(totals, lambda x, at: combine(x, F.zeroifnull(F.get(totals, at - back))))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen)

@@ -22,7 +22,7 @@ SEED_INSULTS = """idiot idiots moron stupid loser scum bastard asshole bitch jer
     dummkopf trottel arschloch abschaum  imbécile crétin connard abruti salaud
     idiota imbécil estúpido gilipollas cabrón""".split()
 SEED_STRENGTH = 0.6
-# A learned insult is at least this many times as frequent in toxic text; full strength at the other.
+# How many times as frequent in toxic text an insult must be to count at all, and to count fully.
 LEAST_LIFT, FULL_LIFT = 8, 100
 LEAST_DOCUMENTS = 3
 STEM_LENGTHS = range(3, 11)

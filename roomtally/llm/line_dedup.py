@@ -108,7 +108,8 @@ def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     numbers = by_document.agg(F.collect_list("first.line_no").alias("numbers"))
 
     def picked(split: Column) -> Column:
-        return F.transform("numbers", lambda at: F.struct(at.alias("line_no"), split[at].alias("line")))
+        return F.transform("numbers", lambda at: F.struct(at, split[at]))
 
-    found = lookup(rows, numbers, KEY, "inner").select(*KEY, F.inline(let(_lines(), picked)))
-    return found.select(_digest().alias("digest"), place("line_no").alias("first"), "line").distinct()
+    lines = F.inline(let(_lines(), picked)).alias("line_no", "line")
+    found = lookup(rows, numbers, KEY, "inner").select(*KEY, lines).distinct()
+    return found.select(_digest().alias("digest"), place("line_no").alias("first"), "line")

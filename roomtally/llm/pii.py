@@ -84,8 +84,8 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = _DEFAULT) -> Dat
     def replaced(spans: Column, covered: Column) -> Column:
         def up_to(one: Column, at: Column) -> Column:
             done = F.zeroifnull(F.get(covered, at - 1))
-            label = F.format_string("[%s]", F.upper(one.kind))
-            return F.when(one.start >= done, F.concat(text.substr(done + 1, one.start - done), label))
+            between = text.substr(done + 1, one.start - done)
+            return F.when(one.start >= done, F.format_string("%s[%s]", between, F.upper(one.kind)))
 
         return F.concat_ws("", F.transform(spans, up_to), F.substr(text, F.array_max(covered) + 1))
 
@@ -113,7 +113,7 @@ def _words(text: Column) -> Column:
 
 
 def _mentions(rows: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Every identifier-like string: its place, its `value`, whether it is a `seed`, its patterns."""
+    """Every identifier-like `value`, with its place and `patterns` and whether it is a `seed`."""
 
     def phrases(words: Column, side: str, nearest: int, pair: tuple[int, int]) -> Column:
         def word(at: int) -> Column:

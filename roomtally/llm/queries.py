@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without its repeated lines. `removed` lists them as `line:like_doc_id:like_line`."""
+    """Each text without its repeated lines, which `removed` lists as `line:like_doc:like_line`."""
 
     def spelled(one: Column) -> Column:
         return F.format_string("%d:%d:%d", one.line_no, one.like_doc_id, one.like_line_no)

@@ -74,7 +74,8 @@ def fit_toxicity(
         values = shared.value.features(batch["text"]).ravel()
         return {"features": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, values)}
 
-    described = map_batches(labelled, describe, "doc_id long, toxic boolean, features array<double>")
+    schema = "doc_id long, toxic boolean, features array<double>"
+    described = map_batches(labelled, describe, schema)
     sample = described.orderBy(F.xxhash64("doc_id"), "features").limit(calibration_rows).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return replace(model, weights=_fit_logistic(features, sample["toxic"].to_numpy()))
