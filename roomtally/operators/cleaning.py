@@ -109,16 +109,11 @@ def clean(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     return drop_blocked(normalize_signal(readings), rules.blocklist)
 
 
-def clean_and_fingerprint(
-    probes: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, hash_first: bool = True
-) -> DataFrame:
+def clean_and_fingerprint(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean the probes and add `fingerprint`.
 
-    Hashing first sends 16 characters through the shuffle in place of the frame's content. Hashing
-    last gives the same rows, and is quicker only if the input has too few splits for the cores.
+    Hashing first sends 16 characters through the shuffle in place of the frame's content.
     """
-    if not hash_first:
-        return with_fingerprint(clean(probes, rules), rules.fingerprint_fields)
     records = clean(with_fingerprint(probes, rules.fingerprint_fields), rules)
     others = [quoted(name) for name in records.columns if name != "fingerprint"]
     return records.select(*others, "fingerprint")

@@ -10,13 +10,9 @@ from roomtally.ml.model import Model
 from roomtally.ml.moments import Moments, moments_of
 from roomtally.operators.cleaning import CleaningRules, clean, clean_and_fingerprint
 from roomtally.operators.windows import window_features
-from roomtally.sources import files
-from roomtally.sources.tables import read_table, table_path
+from roomtally.sources.tables import read_table
 from roomtally.sources.workspace import scratch_folder
 
-# Below this many bytes for each core, a Parquet table has too few row groups to occupy them all.
-_BYTES_PER_CORE = 4 * 2**20
-
 
 def site_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
     """The default cleaning rules, with the table `blocked_macs` as the blocklist."""
@@ -30,12 +26,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprinted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean records of the table `probes`, with their fingerprints."""
-    size = files.size_bytes(spark, table_path(data_dir, "probes"))
-    return clean_and_fingerprint(
-        read_table(spark, data_dir, "probes"),
-        site_rules(spark, data_dir),
-        hash_first=size >= _BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
+    return clean_and_fingerprint(read_table(spark, data_dir, "probes"), site_rules(spark, data_dir))
 
 
 def room_windows(spark: SparkSession, data_dir: str) -> DataFrame:

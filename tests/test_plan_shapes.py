@@ -4,10 +4,7 @@ import re
 
 import pytest
 
-from roomtally.operators.cleaning import clean_and_fingerprint
-from roomtally.operators.windows import window_features
 from roomtally.plans import cleaning, devices, labels, models, quality, signal, windows
-from roomtally.sources.tables import read_table
 
 
 def plan_of(frame, capsys, mode="simple") -> str:
@@ -40,7 +37,7 @@ def test_no_python_no_cross_join_and_no_global_window(spark, small_dir, capsys,
 
 
 def test_window_features_scan_once_and_shuffle_neither_copies_nor_content(spark, small_dir, capsys):
-    features = window_features(clean_and_fingerprint(read_table(spark, small_dir, "probes")))
+    features = windows.room_window_features(spark, small_dir)
     plan = plan_of(features, capsys)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 3)
     assert re.search(r"Exchange hashpartitioning\(datetime.*\n.*WindowGroupLimit .*Partial", plan)
