@@ -19,24 +19,20 @@ from roomtally.ml.moments import moments_of
 from roomtally.ml.split import SEED
 from roomtally.sources.workspace import small_frame
 
-# Every partition builds histograms for all open nodes, so a small input is given only a few
-# partitions, and the fewer the deeper the trees are.
-_FEW_PARTITIONS = 8
-_MIN_ROWS_PER_LEAF = 20
-_MAX_PARTITION_ROWS = 250_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Squared-error trees on bootstrap samples, with every feature eligible at each split.
 
-    Each further level costs a pass over the rows and doubles the size of the histograms.
+    Each further level costs a pass over the rows and doubles the size of the histograms. Every
+    task of `rows_per_task` rows sends a full set of those, so very many rows call for larger tasks.
     """
 
     trees: int = 100
     max_depth: int = 6
     max_bins: int = 64
     seed: int = SEED
+    rows_per_task: int = 16_384
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -47,16 +43,19 @@ def fit_forest(
     task: Task,
     settings: ForestSettings = DEFAULT_FOREST,
     scaler: Scaler | None = None,
+    size: int | None = None,
 ) -> Model:
     """Fit a forest on filled rows, scaled by their own statistics unless a scaler is given.
 
+    A caller that knows the number of rows passes it as `size`, and spares their counting.
     The last digits of a sum depend on the order in which Spark adds, and could move a split. The
     forest therefore sees its features, and its scaler's statistics, in single precision.
     """
-    size = train.count()
+    if scaler is None or size is None:
+        moments = moments_of(train, task.columns)
+        scaler, size = scaler or Scaler.of(moments, task.features), moments.count
     if not size:
         return Model.untrained(task.features)
-    scaler = scaler or Scaler.of(moments_of(train, task.columns), task.features)
     means, deviations = np.float32([scaler.means, scaler.deviations]).tolist()
     scaling = scaling_stage(Scaler(task.features, tuple(means), tuple(deviations)), "FLOAT")
     assembler = VectorAssembler(inputCols=scaled_names(scaler), outputCol="_features")
@@ -66,7 +65,7 @@ def fit_forest(
     laid_out = (
         scaling.transform(train)
         .select(*task.key, *scaled_names(scaler), F.col(quoted(task.label)).alias("_label"))
-        .repartition(_partitions(size, settings.max_depth), *task.key)
+        .repartition(math.ceil(size / settings.rows_per_task), *task.key)
         .sortWithinPartitions(*scaled_names(scaler), *task.key)
     )
     forest = RandomForestRegressor(
@@ -89,8 +88,3 @@ def importances(spark: SparkSession, model: Model) -> DataFrame:
     shares = last.featureImportances.toArray() if trained else [0.0] * len(model.features)
     rows = [(name, place + 1, shares[place]) for place, name in enumerate(model.features)]
     return small_frame(spark, rows, "feature string, feature_no int, importance double")
-
-
-def _partitions(rows: int, depth: int) -> int:
-    worthwhile = math.ceil(rows / 2**depth / _MIN_ROWS_PER_LEAF)
-    return max(min(worthwhile, _FEW_PARTITIONS), math.ceil(rows / _MAX_PARTITION_ROWS))

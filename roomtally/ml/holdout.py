@@ -59,7 +59,8 @@ class Holdout:
     def forest(self) -> Model:
         """The random forest, with a scaler fitted on all rows."""
         scaler = Scaler.of(self._moments[True] + self._moments[False], self.task.features)
-        return fit_forest(self.rows.where(self._is_train), self.task, self.settings, scaler)
+        train = self.rows.where(self._is_train)
+        return fit_forest(train, self.task, self.settings, scaler, self.train_size)
 
     def predictions(self) -> DataFrame:
         """Every row with its `linear_estimate` and `forest_estimate`."""

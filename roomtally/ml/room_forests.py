@@ -3,7 +3,7 @@
 Spark ML fits one model at a time, and handing each room to one task would not survive a large
 room. Here a room is cut into blocks of bounded size. For each level of the trees, the blocks turn
 their rows into histograms, Spark adds those up per room and tree, and the best splits are read off
-the sums. A room that is a single block has nothing to add up and grows all its levels at once.
+the sums. The bins come from the exact ranks of all the room's values.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.columns import quoted, require_columns
@@ -27,13 +27,12 @@ from roomtally.ml.tree_levels import (
     with_estimates,
 )
 from roomtally.operators.joins import lookup
+from roomtally.operators.ordered import running_totals
 from roomtally.sources import files
 from roomtally.sources.commits import current_version, new_version
 from roomtally.sources.workspace import materialize
 
 BLOCK_ROWS = 100_000
-# Bin edges are placed by about this many of a room's rows; all rows then fill the bins.
-EDGE_ROWS = 20_000
 # The number of histograms that are added up in one go.
 FAN_IN = 128
 
@@ -57,16 +56,8 @@ class RoomForests:
             F.xxhash64(F.lit("bootstrap"), F.lit(settings.seed), *task.key).alias("_draw"),
             *map(quoted, task.columns),
         )
-        blocks, size = _Blocks(narrow, ["_draw"]), F.col("_size")
-        rows = blocks.rows.withColumn(
-            "_places_edges", F.pmod("_draw", F.ceil(size / EDGE_ROWS)) == 0
-        )
-
-        single = blocks.grouped(rows.where(size <= BLOCK_ROWS))
-        models = single.applyInArrow(lambda room: grower.whole_model(room), MODEL_SCHEMA)
-        if blocks.most > 1:
-            large = materialize(rows.where(size > BLOCK_ROWS))
-            models = models.unionByName(_grow_by_level(large, blocks, grower))
+        narrow = materialize(narrow)
+        models = _grow_by_level(_seedlings(narrow, grower), _Blocks(narrow, ["_draw"]), grower)
         return cls(materialize(models))
 
     def predict(self, rows: DataFrame, task: Task = OCCUPANCY) -> DataFrame:
@@ -74,7 +65,7 @@ class RoomForests:
         require_columns(rows, ["room_id", *task.features, *task.key])
         blocks = _Blocks(rows, task.key)
         schema = blocks.rows.withColumn("estimate", F.lit(None).cast("double")).schema
-        scored = blocks.beside(blocks.rows, self.models).applyInArrow(with_estimates, schema)
+        scored = blocks.beside(self.models).applyInArrow(with_estimates, schema)
         return scored.drop("_size", "_block")
 
     def save(self, folder: str) -> None:
@@ -106,23 +97,44 @@ class _Blocks:
         own_block = F.pmod(F.xxhash64(*key), blocks)
         self.rows = lookup(rows, sizes, ["room_id"]).withColumn("_block", own_block)
 
-    def grouped(self, rows: DataFrame, keys: Sequence[str] = ("room_id", "_block")) -> GroupedData:
-        """Some of the rows, grouped by block."""
-        return rows.repartition(self._tasks, *keys).groupBy(*keys)
-
-    def beside(self, rows: DataFrame, models: DataFrame) -> PandasCogroupedOps:
-        """Each block of the rows together with a copy of its room's model."""
+    def beside(self, models: DataFrame) -> PandasCogroupedOps:
+        """Each block together with a copy of its room's model."""
+        own, copy = ["room_id", "_block"], ["_room", "_copy"]
         copies = lookup(self._all.repartition(self._tasks), models, ["room_id"], "inner")
-        copies = copies.withColumnsRenamed({"room_id": "_room", "_block": "_copy"})
-        return self.grouped(rows).cogroup(self.grouped(copies, ["_room", "_copy"]))
+        copies = copies.withColumnsRenamed(dict(zip(own, copy, strict=True)))
+        blocks = self.rows.repartition(self._tasks, *own).groupBy(*own)
+        return blocks.cogroup(copies.repartition(self._tasks, *copy).groupBy(*copy))
+
+
+def _seedlings(rows: DataFrame, grower: Grower) -> DataFrame:
+    """Each room's model without levels: the edges between the bins of every feature.
+
+    Few distinct values get a bin each, and many are divided at even quantiles.
+    """
+    feature, bins = ["room_id", "feature"], grower.max_bins
+    values = F.posexplode(F.array(*map(quoted, grower.features))).alias("feature", "value")
+    counts = rows.select("room_id", values).groupBy(*feature, "value").count()
+    ranks = running_totals(counts.withColumn("one", F.lit(1)), feature, "value", ["count", "one"])
+    quantile = f"(running_count - count) * {bins} DIV total_count"
+    midpoints = "transform(slice(bins, 2, size(bins)), (bin, at) -> (bins[at].high + bin.low) / 2)"
+    return (
+        ranks.groupBy(*feature, F.expr(f"IF(total_one > {bins}, {quantile}, running_one)"))
+        .agg(F.expr("struct(min(value) AS low, max(value) AS high) AS bin"))
+        .groupBy(*feature)
+        .agg(F.sort_array(F.collect_list("bin")).alias("bins"))
+        .groupBy("room_id")
+        .agg(
+            F.lit(list(grower.features)).alias("features"),
+            F.expr(f"sort_array(collect_list(struct(feature, {midpoints} AS cuts))).cuts AS cuts"),
+            F.array().cast("array<array<double>>").alias("levels"),
+        )
+    )
 
 
-def _grow_by_level(rows: DataFrame, blocks: _Blocks, grower: Grower) -> DataFrame:
-    edge_rows = rows.where("_places_edges").groupBy("room_id")
-    models = edge_rows.applyInArrow(lambda room: grower.seedling(room), MODEL_SCHEMA)
+def _grow_by_level(models: DataFrame, blocks: _Blocks, grower: Grower) -> DataFrame:
     for _ in range(grower.max_depth):
         models = materialize(models)
-        histograms = blocks.beside(rows, models).applyInArrow(
+        histograms = blocks.beside(models).applyInArrow(
             lambda block, model: grower.block_histograms(block, model), HISTOGRAM_SCHEMA
         )
         trees = _thinned(histograms, blocks.most).groupBy("room_id", "tree")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -27,8 +28,6 @@ HISTOGRAM_SCHEMA = "room_id bigint, block bigint, tree bigint, sums binary"
 SPLIT_SCHEMA = "room_id bigint, tree bigint, nodes array<double>"
 
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(18)])
-# The multiplier and increment of Knuth's 64-bit linear congruential generator.
-_MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
 
 class _Sample(NamedTuple):
@@ -49,35 +48,6 @@ class Grower:
     max_depth: int
     max_bins: int
 
-    def seedling(self, rows: pa.Table) -> pa.Table:
-        """A model without levels, whose bin edges are placed by the rows marked `_places_edges`.
-
-        Edges lie between neighbouring values: all of them if they are few, else at even quantiles.
-        """
-        cuts = []
-        for column in rows.filter(rows["_places_edges"]).select(self.features).columns:
-            values, counts = np.unique(column.to_numpy(), return_counts=True)
-            edges = (values[:-1] + values[1:]) / 2
-            if len(values) > self.max_bins:
-                filled_bins = counts.cumsum()[:-1] * self.max_bins // counts.sum()
-                edges = edges[np.diff(filled_bins, prepend=0) > 0]
-            cuts.append(edges.tolist())
-        nested = pa.list_(pa.list_(pa.float64()))
-        model = {"cuts": pa.array([cuts], nested), "levels": pa.array([[]], nested)}
-        return pa.table({"room_id": rows["room_id"][:1], "features": [self.features], **model})
-
-    def whole_model(self, rows: pa.Table) -> pa.Table:
-        """The finished model of a room that is a single block."""
-        model = self.seedling(rows)
-        levels = [np.empty((self.trees, 2**depth, 4)) for depth in range(self.max_depth)]
-        for tree, sample in enumerate(self._samples(rows, model)):
-            nodes = np.zeros(len(sample.labels), np.intp)
-            for depth, level in enumerate(levels):
-                level[tree] = _best_splits(self._histogram(sample, nodes, depth))
-                nodes = _descend(nodes, sample.bins, level[tree])
-        grown = pa.array([[level.ravel() for level in levels]], model["levels"].type)
-        return model.drop_columns("levels").append_column("levels", grown)
-
     def block_histograms(self, rows: pa.Table, model: pa.Table) -> pa.Table:
         """For each tree, what one block adds to the histograms of the next level."""
         levels = _levels(model)
@@ -102,10 +72,9 @@ class Grower:
         """
         rows = rows.sort_by("_draw")
         bins, labels = _binned(rows, model), rows[self.label].to_numpy()
-        state = rows["_draw"].to_numpy().astype(np.uint64)
-        for _ in range(self.trees):
-            state = state * _MULTIPLIER + _INCREMENT
-            weights = np.searchsorted(_POISSON_CDF, state / 2.0**64)
+        draws = rows["_draw"].to_numpy()
+        for tree in range(self.trees):
+            weights = np.searchsorted(_POISSON_CDF, pd.util.hash_array(draws + tree) / 2.0**64)
             drawn = np.flatnonzero(weights)
             yield _Sample(bins.take(drawn, axis=1), labels[drawn], weights[drawn].astype(float))
 

@@ -21,8 +21,6 @@ FORECAST_INPUTS = (
     *MEASURES,
     *("devices_10m_ago", "trailing_hour_mean", "usual_devices", "minute_of_day", "weekday"),
 )
-# Fewer trees serve where the estimate need not match that of the main forest.
-LIGHT_FOREST = ForestSettings(trees=30)
 
 
 def split_windows(windows: DataFrame) -> DataFrame:
@@ -38,7 +36,9 @@ def fit_occupancy(windows: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
     return _fit(windows, Task(MEASURES, "occupancy", ROOM_WINDOW), settings)
 
 
-def with_occupied_chance(windows: DataFrame, settings: ForestSettings = LIGHT_FOREST) -> DataFrame:
+def with_occupied_chance(
+    windows: DataFrame, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Add `occupied`, where it is known, and the `probability` of it, to split windows.
 
     A squared-error forest on a label of 0 or 1 minimizes the Brier score, so its estimates are
@@ -50,7 +50,7 @@ def with_occupied_chance(windows: DataFrame, settings: ForestSettings = LIGHT_FO
 
 
 def forecasts(
-    windows: DataFrame, ahead: timedelta = 30 * MINUTE, settings: ForestSettings = LIGHT_FOREST
+    windows: DataFrame, ahead: timedelta = 30 * MINUTE, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The labelled split windows that have a window `ahead` earlier, with a `forecast` from there.
 
