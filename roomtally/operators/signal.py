@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +24,8 @@ MIXTURE_START = {"far": -85.0, "near": -55.0}
 MIXTURE_START_VARIANCE = 25.0
 MIXTURE_MIN_VARIANCE = 1.0
 MIXTURE_ITERATIONS = 50
-# Readings closer than this many dBm are pooled at their mean, which bounds a room's summary.
-MIXTURE_RESOLUTION = 1e-4
+# About this many rooms are fitted together, which bounds the parameters that each step broadcasts.
+MIXTURE_ROOMS = 100_000
 
 
 def signal_counts(records: DataFrame) -> DataFrame:
@@ -120,36 +120,46 @@ def channel_profile(records: DataFrame) -> DataFrame:
 def near_far_mixture(records: DataFrame, iterations: int = MIXTURE_ITERATIONS) -> DataFrame:
     """Per room, two Gaussians fitted to the signal: devices inside and devices passing by.
 
-    Spark reduces a room to one weighted point per signal level, however many records it has, and
-    the expectation-maximization steps run on those points.
+    The records are counted by exact signal value, and each step of expectation-maximization is one
+    aggregation over those counts.
     """
-    levels = records.groupBy("room_id", F.floor(F.col("rssi") / MIXTURE_RESOLUTION)).agg(
-        F.avg("rssi").alias("rssi"), F.count("*").alias("count")
+    levels = materialize(records.groupBy("room_id", "rssi").count())
+    rooms = levels.select("room_id").distinct()
+    groups = max(1, math.ceil(rooms.count() / MIXTURE_ROOMS))
+    members = [F.pmod(F.xxhash64("room_id"), groups) == number for number in range(groups)]
+    fits = (_fit_mixtures(levels.where(own), rooms.where(own), iterations) for own in members)
+    return reduce(DataFrame.unionByName, map(materialize, fits))
+
+
+def _fit_mixtures(levels: DataFrame, rooms: DataFrame, iterations: int) -> DataFrame:
+    """Fit a bounded group of rooms, whose parameters are arrays by room and component."""
+    spark, ids = levels.sparkSession, [row.room_id for row in rooms.collect()]
+    mean = np.tile(list(MIXTURE_START.values()), (len(ids), 1))
+    variance, weight = np.full_like(mean, MIXTURE_START_VARIANCE), np.full_like(mean, 0.5)
+
+    # Deviations are summed about the old mean, so one pass gives the new mean and the variance.
+    scores = [f"(height[{n}] - pow(rssi - mean[{n}], 2) / (2 * variance[{n}]))" for n in (0, 1)]
+    sums = ", ".join(
+        f"sum(count / (1 + exp({scores[1 - n]} - {scores[n]})) * pow(rssi - mean[{n}], {power}))"
+        for power in range(3)
+        for n in (0, 1)
     )
+    arrays = ", ".join(f"{name} array<double>" for name in ("height", "mean", "variance"))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(iterations if ids else 0):
+            state = zip(ids, range(len(ids)), np.log(weight / np.sqrt(variance)), mean, variance)
+            known = F.broadcast(small_frame(spark, state, f"room bigint, number int, {arrays}"))
+            by_room = levels.join(known, F.expr("room_id <=> room")).groupBy("number")
+            totals = [row[1] for row in sorted(by_room.agg(F.expr(f"array({sums})")).collect())]
+            mass, first, second = np.split(np.array(totals), 3, axis=1)
+            weight, shift = mass / mass.sum(axis=1, keepdims=True), first / mass
+            spread = np.maximum(second / mass - shift**2, MIXTURE_MIN_VARIANCE)
+            mean, variance = np.where(mass > 0, [mean + shift, spread], [mean, variance])
 
-    def fit(room: pd.DataFrame) -> pd.DataFrame:
-        values, counts = room[["rssi"]].to_numpy(), room[["count"]].to_numpy()
-        mean = np.array(list(MIXTURE_START.values()))
-        variance = np.full(len(mean), MIXTURE_START_VARIANCE)
-        weight = np.full(len(mean), 1 / len(mean))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            for _ in range(iterations):
-                score = np.log(weight / np.sqrt(variance)) - (values - mean) ** 2 / (2 * variance)
-                members = counts * np.exp(score - np.logaddexp.reduce(score, axis=1, keepdims=True))
-                mass = members.sum(axis=0)
-                weight = mass / counts.sum()
-                mean = np.where(mass > 0, (members * values).sum(axis=0) / mass, mean)
-                spread = (members * (values - mean) ** 2).sum(axis=0) / mass
-                variance = np.where(mass > 0, np.maximum(spread, MIXTURE_MIN_VARIANCE), variance)
-        return pd.DataFrame(
-            {
-                "room_id": room["room_id"].iloc[0],
-                "component": list(MIXTURE_START),
-                "weight": weight,
-                "mean_rssi": mean,
-                "std_rssi": np.sqrt(variance),
-            }
-        )
-
+    rows = [
+        (room, *component)
+        for room, *fit in zip(ids, weight, mean, np.sqrt(variance), strict=True)
+        for component in zip(MIXTURE_START, *fit, strict=True)
+    ]
     schema = "room_id bigint, component string, weight double, mean_rssi double, std_rssi double"
-    return levels.select("room_id", "rssi", "count").groupBy("room_id").applyInPandas(fit, schema)
+    return small_frame(spark, rows, schema)

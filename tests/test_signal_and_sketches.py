@@ -62,6 +62,15 @@ def test_the_mixture_equals_one_fitted_row_by_row(spark, request, tables):
     assert_same_rows(signal_plans.rssi_near_far_mixture(spark, data_dir), expected)
 
 
+def test_the_mixture_tells_apart_readings_however_close(spark, monkeypatch):
+    monkeypatch.setattr(signal, "MIXTURE_MIN_VARIANCE", 0)
+    monkeypatch.setattr(signal, "MIXTURE_ROOMS", 1)
+    readings = [(room, rssi) for room in (1, 2, 3) for rssi in (-55.00002, -55.00004)]
+    records = small_frame(spark, readings, "room_id bigint, rssi double")
+    near = signal.near_far_mixture(records, iterations=1).where("component = 'near'")
+    assert [row.std_rssi for row in near.collect()] == pytest.approx([1e-5] * 3, rel=1e-3)
+
+
 def test_room_days_lie_nearest_to_the_mean_of_their_own_cluster(spark, awkward_dir):
     records = records_of(awkward_dir)
     time = records["datetime"].dt
