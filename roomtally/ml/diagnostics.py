@@ -42,17 +42,17 @@ def correlations(rows: DataFrame, task: Task = OCCUPANCY) -> DataFrame:
     joined back, so the rows are never sorted.
     """
     columns = task.columns
-    filled = fill_missing(rows, task)
-    ranks = materialize(
-        value_ranks(_cells(filled, columns), ["column_no"], "value").selectExpr(
-            "column_no", "value", "running_count - (count - 1) / 2 AS rank"
-        )
+    numbered = fill_missing(rows, task).withColumn("_row", F.monotonically_increasing_id())
+    filled = materialize(numbered.select("_row", *map(quoted, columns)))
+    cells = _cells(filled, columns, "_row")
+    ranks = value_ranks(cells, ["column_no"], "value").selectExpr(
+        "column_no", "value", "running_count - (count - 1) / 2 AS rank"
     )
-    ranked = filled.select(*map(quoted, [*task.key, *columns]))
-    for number, name in enumerate(columns):
-        keyed = ranked.withColumns({"column_no": F.lit(number), "value": F.col(quoted(name))})
-        found = lookup(keyed, ranks, ["column_no", "value"])
-        ranked = found.withColumn(name, F.col("rank")).drop(*ranks.columns)
+    own_ranks = [
+        F.expr(f"max(IF(column_no = {number}, rank, NULL))").alias(name)
+        for number, name in enumerate(columns)
+    ]
+    ranked = lookup(cells, ranks, ["column_no", "value"]).groupBy("_row").agg(*own_ranks)
 
     by_value, by_rank = moments_of(filled, columns), moments_of(ranked, columns)
     pairs = [
@@ -95,10 +95,10 @@ def drift(train: DataFrame, new: DataFrame, features: Sequence[str] = FEATURES)
     return names.join(findings, "column_no", "left").drop("column_no")
 
 
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per row and column: `column_no` and `value`, with null for NaN."""
+def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row per row and column: what is `kept`, `column_no` and `value`, with null for NaN."""
     values = [F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)") for name in columns]
-    return rows.select(F.posexplode(F.array(*values)).alias("column_no", "value"))
+    return rows.select(*kept, F.posexplode(F.array(*values)).alias("column_no", "value"))
 
 
 def _correlation(pair: Moments) -> float | None:

@@ -15,7 +15,7 @@ from roomtally.functions.stats import varies
 from roomtally.ml.features import OCCUPANCY, Scaler, Task, fill_missing, number
 from roomtally.ml.model import Model, formula_stage, scaled_names, scaling_stage
 from roomtally.ml.moments import Moments, moments_of
-from roomtally.sources.workspace import small_frame
+from roomtally.sources.workspace import materialize, small_frame
 
 # Residuals beyond this many people cost in proportion to their size, not to its square.
 HUBER_THRESHOLD = 2.0
@@ -76,7 +76,7 @@ def fit_huber(
     curvature of their own; damping lends them some, and at full damping the step is that of
     reweighted least squares, which cannot raise the loss.
     """
-    filled = fill_missing(rows, task)
+    filled = materialize(fill_missing(rows, task).select(*map(quoted, task.columns)))
     moments = moments_of(filled, task.columns)
     fit = LinearFit.least_squares(moments)
     if not moments.count:

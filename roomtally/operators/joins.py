@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _COUNTED_PER_TASK = 100
 _FIELD_BYTES = 16
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
@@ -62,8 +65,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    if table not in _measured:
+        row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
+        _measured[table] = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return _measured[table] <= BROADCAST_BYTES
 
 
 def _bytes(value: str, kind: DataType) -> str:

@@ -1,5 +1,6 @@
 import math
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from roomtally.ml.linear import coefficient_table, fit_huber
 from roomtally.ml.moments import moments_of
 from roomtally.ml.split import random_split
 from roomtally.ml.validation import DatedRows, leave_each_room_out
+from roomtally.operators import joins
 from roomtally.plans import models, validation
 from roomtally.sources.workspace import small_frame
 from tests.support import (
@@ -196,3 +198,15 @@ def test_residuals_keep_filled_labels_apart_from_empty_rooms(spark, awkward_dir,
         measures = (estimate.mean(), (label - estimate).abs().mean(), rmse(label, estimate))
         expected.append((bool(missing), int(people), len(rows), *map(float, measures)))
     assert_same_rows(validation.residuals_by_occupancy(spark, awkward_dir), expected)
+
+
+def test_correlations_equal_those_of_pandas_with_one_shuffled_join(
+    spark, awkward_dir, table, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "salted_join", counted := Mock(wraps=joins.salted_join))
+    found = rows_of(validation.feature_correlations(spark, awkward_dir))
+    assert (len(found), counted.call_count) == (15, 1)
+    for *pair, pearson, spearman in found:
+        assert pearson == pytest.approx(table[pair].corr().iloc[0, 1])
+        assert spearman == pytest.approx(table[pair].corr("spearman").iloc[0, 1])
