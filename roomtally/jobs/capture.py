@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -20,18 +19,24 @@ from roomtally.operators.cleaning import (
 )
 from roomtally.operators.windows import INTERVAL, hourly_activity, labelled_windows, preview
 from roomtally.sources import files
-from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, Field, malformed, well_formed
+from roomtally.sources.captures import (
+    FLEXIBLE_FIELDS,
+    PLACE,
+    CsvFiles,
+    Field,
+    malformed,
+    well_formed,
+)
 from roomtally.sources.commits import new_version
-from roomtally.sources.export import write_csv
-from roomtally.sources.workspace import materialize
+from roomtally.sources.export import EXPORT, read_export, write_csv
+from roomtally.sources.workspace import materialize, scratch_scope
 
-_log = logging.getLogger(__name__)
-_FILE_ORDER = ("file_name", "position")
+_ADDED_COLUMNS = ("rssi_norm", "fingerprint")
 
 
 @dataclass(frozen=True)
 class CaptureResults:
-    """Where a run's results lie, a scan of its export, and scans of its other tables by name."""
+    """Where a run's tables lie, a scan of its export, and scans of those tables by name."""
 
     folder: str
     export: DataFrame
@@ -44,41 +49,45 @@ def run_capture_job(
     output: str,
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | timedelta = INTERVAL,
-    fields: Mapping[str, Field] = CAPTURE_FIELDS,
+    fields: Mapping[str, Field] = FLEXIBLE_FIELDS,
 ) -> CaptureResults:
     """Clean and fingerprint a folder of captures, or one file, and show the first five windows.
 
-    A new version of `output` gets the CSV `export`, in time order and with every column that any
-    file has, and the Parquet tables `hourly_activity`, `rssi_histogram`, `rssi_density`,
-    `window_features` and `malformed_lines`. They replace the previous run's all at once. Since
-    subfolders are not scanned, no run takes an export for a capture, even if the folders are one.
-    Without a CSV file the job raises `FileNotFoundError` and writes nothing. Pass `fields` for
-    sniffers that name or write their columns differently.
+    `<output>/export` gets the CSV files, in time order and with every column that any capture has,
+    in place of the previous run's. A new version of `output` gets the Parquet tables
+    `hourly_activity`, `rssi_histogram`, `rssi_density`, `window_features` and `malformed_lines`.
+    Since subfolders are not scanned, no run takes an export for a capture, even if the folders are
+    one. Pass `fields` for sniffers that name or write their columns differently.
+
+    The job writes nothing and raises `FileNotFoundError` if there is no CSV file, and `ValueError`
+    if a required column is in none of the files.
     """
     interval = duration(interval)
-    sources = CsvFiles.at(spark, captures)
-    if absent := [name for name in REQUIRED_COLUMNS if name not in sources.column_names]:
-        _log.warning("No file in %s has these columns: %s", captures, ", ".join(absent))
-    scanned = materialize(sources.scan({**fields, **sources.other_fields(fields)}))
-    cleaned = clean_and_fingerprint(well_formed(scanned), replace(rules, order=_FILE_ORDER))
-    records = materialize(cleaned.drop(*_FILE_ORDER))
+    with scratch_scope(spark):
+        sources = CsvFiles.at(spark, captures)
+        if absent := sources.missing([fields[name].header for name in REQUIRED_COLUMNS]):
+            raise ValueError(f"No file in {captures} has these columns: {', '.join(absent)}")
+        scanned = sources.scan({**fields, **sources.other_fields(fields, _ADDED_COLUMNS)})
+        cleaned = clean_and_fingerprint(well_formed(scanned), replace(rules, order=PLACE))
+        records, rejects = materialize(cleaned.drop(*PLACE)), materialize(malformed(scanned))
+        sources.lines.release()
 
-    levels = signal.signal_counts(records)
-    reports = {
-        "hourly_activity": hourly_activity(records),
-        "rssi_histogram": signal.histogram(levels),
-        "rssi_density": signal.density(levels),
-        "window_features": labelled_windows(records, interval),
-        "malformed_lines": malformed(scanned),
-    }
-    with new_version(spark, output) as folder:
-        export = write_csv(records, f"{folder}/export", COPY_KEY)
-        for name, report in reports.items():
-            report.write.parquet(f"{folder}/{name}")
+        levels = signal.signal_counts(records)
+        reports = {
+            "hourly_activity": hourly_activity(records),
+            "rssi_histogram": signal.histogram(levels),
+            "rssi_density": signal.density(levels),
+            "window_features": labelled_windows(records, interval),
+            "malformed_lines": rejects,
+        }
+        with new_version(spark, output, EXPORT) as folder:
+            write_csv(records, f"{folder}/{EXPORT}", COPY_KEY)
+            for name, report in reports.items():
+                report.write.parquet(f"{folder}/{name}")
 
     tables = {
         name: spark.read.schema(report.schema).parquet(files.literal(f"{folder}/{name}"))
         for name, report in reports.items()
     }
     preview(tables["window_features"], "datetime").show(truncate=False)
-    return CaptureResults(folder, export, tables)
+    return CaptureResults(folder, read_export(spark, output, records.schema), tables)

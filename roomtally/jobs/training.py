@@ -12,11 +12,9 @@ from roomtally.ml.forest import DEFAULT_FOREST, ForestSettings, importances
 from roomtally.ml.holdout import Holdout
 from roomtally.ml.model import Model
 from roomtally.operators.windows import preview
-from roomtally.sources.captures import CsvFiles, Field, malformed, well_formed
+from roomtally.sources.captures import PLACE, CsvFiles, Field, located, malformed, well_formed
 from roomtally.sources.commits import publish_table
-from roomtally.sources.workspace import materialize
-
-FILE_POSITION = ("file_name", "position")
+from roomtally.sources.workspace import materialize, scratch_scope, small_frame
 
 
 @dataclass(frozen=True)
@@ -34,17 +32,18 @@ def read_numbers(
 ) -> DataFrame:
     """Read numeric columns from a semicolon-separated file with a header, or a folder of them.
 
-    Rows come with `file_name` and `position`. Missing columns, all named at once, are an error,
+    Rows come with their `PLACE` in the files. Missing columns, all named at once, are an error,
     and so is a malformed line.
     """
     sources = CsvFiles.at(spark, path)
     fields = {id_column: Field(id_column, "bigint")} if id_column else {}
     fields |= {name: Field(name, "double") for name in columns}
-    if missing := [name for name in fields if name not in sources.column_names]:
+    if missing := sources.missing(list(fields)):
         raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
     scanned = materialize(sources.scan(fields))
+    sources.lines.release()
     if broken := malformed(scanned).first():
-        raise ValueError(f"{broken.file_name} has a malformed line at byte {broken.position}")
+        raise ValueError(f"Line {broken.line_no} of {broken.file_name} is malformed")
     return well_formed(scanned)
 
 
@@ -63,17 +62,20 @@ def run_training_job(
     scaler and replaces the folder's earlier model. Rows are told apart by their place in the
     file, unless `id_column` names a unique integer, with which the split survives reordering.
     """
-    task = Task(tuple(features), target, (id_column,) if id_column else FILE_POSITION)
-    rows = read_numbers(spark, training_file, task.columns, id_column)
-    preview(rows, *task.key).drop(*FILE_POSITION).show(truncate=False)
-
-    holdout = Holdout(rows, task, settings)
-    if not holdout.train_size:
-        raise ValueError(f"{training_file} has too few rows to train on")
-    shares = importances(spark, holdout.forest)
-    shares.show(len(task.features), truncate=False)
-    holdout.forest.save(spark, model_folder)
-    return TrainingResults(holdout.linear, holdout.forest, holdout.report(), shares)
+    task = Task(tuple(features), target, (id_column,) if id_column else PLACE)
+    with scratch_scope(spark):
+        rows = read_numbers(spark, training_file, task.columns, id_column)
+        preview(rows, *task.key).drop(*PLACE).show(truncate=False)
+
+        holdout = Holdout(rows, task, settings)
+        if not holdout.train_size:
+            raise ValueError(f"{training_file} has too few rows to train on")
+        shares = importances(spark, holdout.forest)
+        shares.show(len(task.features), truncate=False)
+        holdout.forest.save(spark, model_folder)
+        errors = holdout.report()
+        report = small_frame(spark, errors.collect(), errors.schema)
+        return TrainingResults(holdout.linear, holdout.forest, report, shares)
 
 
 def run_scoring_job(rows: DataFrame, model_folder: str, output: str) -> DataFrame:
@@ -86,5 +88,6 @@ def score_file(
 ) -> DataFrame:
     """As `run_scoring_job`, for a semicolon-separated file or a folder of them."""
     model = Model.load(spark, model_folder)
-    rows = read_numbers(spark, path, model.features, id_column)
-    return publish_table(model.predict(rows), output)
+    with scratch_scope(spark):
+        rows = read_numbers(spark, path, model.features, id_column)
+        return publish_table(model.predict(located(rows)), output)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.capture import run_capture_job
-from roomtally.operators.cleaning import REQUIRED_COLUMNS
+from roomtally.operators.cleaning import READING_ORDER, REQUIRED_COLUMNS
+from roomtally.operators.column_types import infer_types
 from roomtally.plans.inputs import site_rules
 from roomtally.sources.archive import check_headers, restorable, restore_folder
-from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, malformed, well_formed
+from roomtally.sources.captures import CAPTURE_FIELDS, CsvFiles, located, malformed, well_formed
 from roomtally.sources.commits import publish_table
 from roomtally.sources.tables import read_table
-from roomtally.sources.workspace import materialize, scratch_folder
+from roomtally.sources.workspace import scratch_folder
 
 
 def capture_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,21 +22,28 @@ def capture_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all capture files, aligned by name. Malformed lines are set aside."""
-    scanned = materialize(CsvFiles.at(spark, _restored(spark, data_dir), allow_none=True).scan())
+    scanned = CsvFiles.at(spark, _restored(spark, data_dir), allow_none=True).scan()
     publish_table(malformed(scanned), scratch_folder(spark, "malformed"))
-    return well_formed(scanned).drop("position")
+    return located(well_formed(scanned)).drop("line_no")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all capture files with every column that any of them has, known or not."""
     sources = CsvFiles.at(spark, _restored(spark, data_dir), allow_none=True)
-    return well_formed(sources.scan(CAPTURE_FIELDS | sources.other_fields()))
+    fields = CAPTURE_FIELDS | sources.other_fields(CAPTURE_FIELDS, READING_ORDER)
+    return located(well_formed(sources.scan(fields)))
+
+
+def infer_capture_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each column's values have in each file, beside that over all files."""
+    return infer_types(CsvFiles.at(spark, _restored(spark, data_dir), allow_none=True))
 
 
 def capture_folder_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole capture job, and return the standard columns as read back from its export."""
     captures, output = _restored(spark, data_dir), scratch_folder(spark, "output")
-    results = run_capture_job(spark, captures, output, site_rules(spark, data_dir))
+    rules = site_rules(spark, data_dir)
+    results = run_capture_job(spark, captures, output, rules, fields=CAPTURE_FIELDS)
     return results.export.select(*CAPTURE_FIELDS, "rssi_norm", "fingerprint")
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.jobs.training import FILE_POSITION, read_numbers, run_scoring_job, run_training_job
+from roomtally.jobs.training import read_numbers, run_scoring_job, run_training_job
 from roomtally.ml import linear, window_models
+from roomtally.ml.explanation import shapley_effects
 from roomtally.ml.features import (
     FEATURES,
     OCCUPANCY,
@@ -16,6 +17,7 @@ from roomtally.ml.features import (
 )
 from roomtally.ml.forest import importances
 from roomtally.ml.holdout import Holdout
+from roomtally.ml.model import Model
 from roomtally.ml.room_forests import RoomForests
 from roomtally.ml.split import random_split
 from roomtally.ml.validation import DatedRows
@@ -31,6 +33,7 @@ from roomtally.plans.inputs import (
     training_moments,
     training_rows,
 )
+from roomtally.sources.captures import PLACE
 from roomtally.sources.commits import publish_table
 from roomtally.sources.export import write_csv
 from roomtally.sources.tables import read_table
@@ -59,7 +62,7 @@ FROM training_rows
 def scan_training_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features and labels as the training job reads them from their CSV form."""
     rows = read_numbers(spark, _training_file(spark, data_dir), OCCUPANCY.columns, "row_id")
-    return rows.drop(*FILE_POSITION)
+    return rows.drop(*PLACE)
 
 
 def impute_zero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +132,14 @@ def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "room_id", "captured_at", "estimate")
 
 
+def explain_saved_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moved the saved forest's estimates from that of the mean record."""
+    forest = Model.load(spark, saved(spark, Holdout(training_rows(spark, data_dir)).forest))
+    moments = training_moments(spark, data_dir)
+    base = dict(zip(moments.columns, moments.mean, strict=True))
+    return shapley_effects(read_table(spark, data_dir, "scoring_rows"), forest, base, OCCUPANCY.key)
+
+
 def train_room_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit and save a forest for each room, and score each row with that of its room."""
     filled = fill_missing(training_rows(spark, data_dir)).drop("captured_at")

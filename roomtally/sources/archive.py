@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from roomtally.functions.delimited import split_fields
 from roomtally.functions.fingerprint import FIELDS
 from roomtally.sources import files
 from roomtally.sources.captures import CAPTURE_FIELDS, is_capture_name
-from roomtally.sources.lines import Folders
 
 _BYTE_ORDER_MARK = "\ufeff"
 _ESCAPING_PATH = r"(\A|/)\.{0,2}(/|\z)"
@@ -35,7 +36,9 @@ def restore_folder(archive: DataFrame, folder: str) -> int:
     a reader never sees half a file and a retried task does no harm. A name that is not
     `restorable` is an error.
     """
-    target = files.qualified(archive.sparkSession, folder)
+    # Spark's writers choose their own file names, so this takes Arrow's file system.
+    scheme, rest = files.qualified(archive.sparkSession, folder).split(":", 1)
+    target = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
     name = F.col("file_name")
     refusal = F.raise_error(F.concat(F.lit("Not a path inside the folder: "), name))
 
@@ -47,7 +50,7 @@ def restore_folder(archive: DataFrame, folder: str) -> int:
                 yield file_name.as_py(), text.as_buffer()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = Folders()[target]
+        system, root = fs.FileSystem.from_uri(target)
         for file_name, texts in groupby(pieces(batches), key=itemgetter(0)):
             path, draft = f"{root}/{file_name}", f"{root}/.{uuid.uuid4().hex}.draft"
             system.create_dir(posixpath.dirname(path))

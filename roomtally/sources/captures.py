@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +12,12 @@ from pyspark.sql import functions as F
 from roomtally.functions.columns import evaluated_once
 from roomtally.functions.delimited import split_fields, typed_field
 from roomtally.sources import files, lines
+from roomtally.sources.workspace import scratch_folder
 
-# More distinct column names than this mean that the folder holds something other than captures.
-MAX_COLUMNS = 1_000
+SUFFIX = ".csv"
+# Where a record stood. The names are private so that they leave those of the files' columns alone.
+PLACE = ("_file_name", "_line_no")
+_MALFORMED = "_malformed_line"
 
 
 @dataclass(frozen=True)
@@ -43,85 +45,110 @@ CAPTURE_FIELDS = {
     "ssid": Field("ssid"),
 }
 CAPTURE_SCHEMA = ", ".join(f"{name} {field.kind}" for name, field in CAPTURE_FIELDS.items())
-_ADDED_COLUMNS = ("file_name", "position", "malformed_line", "rssi_norm", "fingerprint")
+# Some sniffers write `randomized` as 0 and 1, and others as False and True.
+FLEXIBLE_FIELDS = CAPTURE_FIELDS | {"randomized": Field("randomized", "flag")}
 
 
 def is_capture_name(name: Column) -> Column:
     """Whether a path inside the folder is read: a `.csv` file, not hidden, not in a subfolder."""
-    return name.endswith(".csv") & ~name.startswith(".") & ~name.contains("/")
+    return name.endswith(SUFFIX) & ~name.startswith(".") & ~name.contains("/")
 
 
 class CsvFiles:
     """A set of semicolon-separated files with a header line each, aligned by column name."""
 
-    def __init__(self, listing: DataFrame) -> None:
-        headers = lines.read_headers(listing)
-        self.headers = headers.withColumn("names", split_fields(F.col("header")))
+    def __init__(self, text: DataFrame) -> None:
+        self.lines = lines.HeadedLines(text)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, *, allow_none: bool = False) -> CsvFiles:
         """The CSV files directly in a folder, or the single file at the path."""
-        entries = lines.list_files(spark, path)
-        listing = lines.listing(spark, entries)
-        if entries and entries[0].folder == files.qualified(spark, path):
-            listing = listing.where(is_capture_name(F.col("file_name")))
-        if not allow_none and listing.isEmpty():
+        path = files.qualified(spark, path)
+        if files.is_file(spark, path):
+            return cls(lines.read_file(spark, path))
+        if not allow_none and not any(files.matching(spark, path, f"[!.]*{SUFFIX}")):
             raise FileNotFoundError(f"There is no CSV file at {path}")
-        return cls(listing)
-
-    @cached_property
-    def column_names(self) -> list[str]:
-        """Every name that occurs in a header, sorted."""
-        names = self.headers.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The files have over {MAX_COLUMNS} different column names")
-        return sorted(row[0] for row in names)
-
-    def other_fields(self, known: Mapping[str, Field] = CAPTURE_FIELDS) -> dict[str, Field]:
+        text, copies = lines.read_folder(spark.read, path, SUFFIX), scratch_folder(spark, "copies")
+        if lines.copy_awkward(spark, path, SUFFIX, copies):
+            text = text.unionByName(lines.read_copies(spark.read, copies))
+        return cls(text)
+
+    def headers(self) -> DataFrame:
+        """The `file_name` and the column `names` of each file that is not blank."""
+        headers = self.lines.splits.select("file_name", "header").distinct()
+        return headers.select("file_name", _header_names().alias("names"))
+
+    def missing(self, wanted: Sequence[str]) -> list[str]:
+        """Those of the wanted column names that no file has."""
+        present = F.explode(F.array_intersect(_header_names(), F.lit(list(wanted))))
+        found = {name for (name,) in self.lines.splits.select(present).distinct().collect()}
+        return [name for name in wanted if name not in found]
+
+    def other_fields(self, known: Mapping[str, Field], taken: Iterable[str]) -> dict[str, Field]:
         """Text fields for all further columns. A name that is taken gets a numbered suffix."""
-        others: dict[str, Field] = {}
-        for header in self.column_names:
-            if all(header != field.header for field in known.values()):
-                others[_free_name(header, [*known, *others, *_ADDED_COLUMNS])] = Field(header)
-        return others
+        names = self.lines.splits.select(F.explode(_header_names())).distinct().collect()
+        used = {name.lower() for name in (*known, *taken, *PLACE, _MALFORMED)}
+        further = {name for (name,) in names} - {field.header for field in known.values()}
+        return {_claim(header, used): Field(header) for header in sorted(further)}
+
+    def split(self) -> DataFrame:
+        """The well-formed data lines as `file_name` and the array of their `fields`, as text."""
+        return self._split().where("array_size(fields) <= width").select("file_name", "fields")
 
     def scan(self, fields: Mapping[str, Field] = CAPTURE_FIELDS) -> DataFrame:
-        """One row per data line: `file_name`, `position`, the typed fields and `malformed_line`.
+        """One row per data line, with its `PLACE` and typed fields, for `well_formed` to filter.
 
         Absent columns and the fields that a short line lacks are null; of two columns with one
-        name the first counts. `malformed_line` holds the text of a line that has more fields
-        than its header or an unclosed quote, and is null otherwise.
+        name the first counts. A line with more fields than its header or with an unclosed quote is
+        `malformed`.
         """
         # Where each wanted column stands is worked out once per file, counted from 0; -1 if absent.
-        places = [F.array_position("names", field.header) - 1 for field in fields.values()]
-        layouts = self.headers.withColumns(
-            {"places": F.array(*places).cast("array<int>"), "width": F.array_size("names")}
-        )
-        split = lines.read_bodies(layouts, carry=["places", "width"]).withColumn(
-            "fields", evaluated_once(split_fields(F.col("line_text")))
+        wanted = F.lit([field.header for field in fields.values()])
+        places = F.transform(
+            F.array(_header_names()),
+            lambda names: F.transform(wanted, lambda name: F.array_position(names, name) - 1),
         )
         values = [
             typed_field(F.expr(f"get(fields, places[{number}])"), field.kind).alias(name)
             for number, (name, field) in enumerate(fields.items())
         ]
-        malformed = F.expr("IF(array_size(fields) <= width, NULL, line_text) AS malformed_line")
-        return split.select("file_name", "position", *values, malformed)
+        return self._split(places=places[0].cast("array<int>")).select(
+            F.col("file_name").alias(PLACE[0]),
+            F.col("line_no").alias(PLACE[1]),
+            *values,
+            F.expr(f"IF(array_size(fields) <= width, NULL, line_text) AS {_MALFORMED}"),
+        )
+
+    def _split(self, **from_header: Column) -> DataFrame:
+        bodies = self.lines.bodies(width=F.array_size(_header_names()), **from_header)
+        return bodies.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
 
 
 def well_formed(scanned: DataFrame) -> DataFrame:
     """The records of a scan."""
-    return scanned.where("malformed_line IS NULL").drop("malformed_line")
+    return scanned.where(F.isnull(_MALFORMED)).drop(_MALFORMED)
 
 
 def malformed(scanned: DataFrame) -> DataFrame:
-    """The lines of a scan that could not be split, and where they stood."""
-    rejects = scanned.where("malformed_line IS NOT NULL")
-    return rejects.select("file_name", "position", F.col("malformed_line").alias("line_text"))
+    """The lines of a scan that could not be split: `file_name`, `line_no` and `line_text`."""
+    rejects = scanned.where(F.isnotnull(_MALFORMED))
+    return located(rejects.select(*PLACE, F.col(_MALFORMED).alias("line_text")))
+
+
+def located(rows: DataFrame) -> DataFrame:
+    """Show the `PLACE` of scanned rows as `file_name` and `line_no`."""
+    used = {name.lower() for name in rows.columns}
+    return rows.withColumnsRenamed({name: _claim(name.lstrip("_"), used) for name in PLACE})
+
+
+def _header_names() -> Column:
+    return split_fields(F.col("header"))
 
 
-def _free_name(header: str, taken: Iterable[str]) -> str:
-    """Spark ignores case in column names, so `RSSI` cannot stand beside `rssi` unchanged."""
-    used = {name.lower() for name in taken}
+def _claim(header: str, used: set[str]) -> str:
+    """Take a free name. Spark ignores case, so `RSSI` cannot stand beside `rssi` unchanged."""
     stem = header or "unnamed"
     candidates = (f"{stem}_{number}" if number else stem for number in count())
-    return next(name for name in candidates if name.lower() not in used)
+    name = next(name for name in candidates if name.lower() not in used)
+    used.add(name.lower())
+    return name

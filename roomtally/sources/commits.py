@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,31 +22,44 @@ from roomtally.sources import files
 
 _LOG = "_commits"
 _VERSION = "version"
+_ORIGIN = "_VERSION"
 
 
 def last_commit(spark: SparkSession, folder: str) -> tuple[int, dict[str, Any]]:
-    """The number and content of the folder's latest commit; 0 and nothing if it has none."""
-    log = posixpath.join(folder, _LOG)
-    names = [name for name in files.list_names(spark, log) if name.endswith(".json")]
-    if not names:
+    """The number and content of the folder's latest commit; 0 and nothing if it has none.
+
+    Commits are numbered without gaps, so bisection finds the latest without listing them.
+    """
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, _commit_path(folder, number))
+
+    beyond = next(2**power for power in count() if is_free(2**power))
+    number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+    if not number:
         return 0, {}
-    content = json.loads(files.read_text(spark, posixpath.join(log, names[-1])))
-    return int(names[-1].removesuffix(".json")), content
+    return number, json.loads(files.read_text(spark, _commit_path(folder, number)))
 
 
 def commit(spark: SparkSession, folder: str, number: int, content: dict[str, Any]) -> None:
     """Record a commit. Fails if another writer has taken its number."""
-    path = posixpath.join(folder, _LOG, f"{number:010d}.json")
-    files.create_text(spark, path, json.dumps(content))
+    files.create_text(spark, _commit_path(folder, number), json.dumps(content))
+
+
+def _commit_path(folder: str, number: int) -> str:
+    return posixpath.join(folder, _LOG, f"{number:010d}.json")
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, exposed: str | None = None) -> Iterator[str]:
     """Yield an empty subfolder that replaces the folder's current version if the block succeeds.
 
-    The replaced version is deleted if this process wrote it. See `superseded` for the others.
+    Its subfolder named `exposed` then moves up into the folder itself, so that other tools find it
+    at an unchanging path. The replaced version is deleted if this process wrote it. See
+    `superseded` for the others.
     """
-    number, previous = last_commit(spark, folder)
+    number, content = last_commit(spark, folder)
+    previous = content.get(_VERSION)
     version = files.new_folder(spark, folder, f"{_VERSION}-{number + 1:06d}")
     try:
         yield version
@@ -51,8 +67,24 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
         files.discard(spark, version)
         raise
     commit(spark, folder, number + 1, {_VERSION: posixpath.basename(version)})
+    if exposed:
+        files.create_text(spark, f"{version}/{exposed}/{_ORIGIN}", posixpath.basename(version))
+        _withdraw(spark, folder, exposed, previous)
+        files.move(spark, f"{version}/{exposed}", posixpath.join(folder, exposed))
     if previous:
-        files.discard(spark, posixpath.join(folder, previous[_VERSION]))
+        files.discard(spark, posixpath.join(folder, previous))
+
+
+def _withdraw(spark: SparkSession, folder: str, exposed: str, previous: str | None) -> None:
+    """Put the exposed subfolder back in its version. One of any other origin is kept on its own."""
+    shown = posixpath.join(folder, exposed)
+    if not files.exists(spark, shown):
+        return
+    origin = f"{shown}/{_ORIGIN}"
+    is_previous = files.is_file(spark, origin) and files.read_text(spark, origin) == previous
+    home = posixpath.join(folder, previous if is_previous else f"{_VERSION}-found-{uuid4().hex}")
+    files.make_folder(spark, home)
+    files.move(spark, shown, f"{home}/{exposed}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str:

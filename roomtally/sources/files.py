@@ -9,6 +9,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -31,18 +33,23 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def existing(spark: SparkSession, path: str) -> str:
-    """The same path, after making sure that there is a file or folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(f"There is nothing at {path}")
-    return path
+    return system.exists(location)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def existing(spark: SparkSession, path: str) -> str:
+    """The same path, after making sure that there is a file or folder."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    return path
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -53,6 +60,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names of the files directly in a folder that match a glob pattern, one at a time."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        found = system.listStatus(location, wanted)
+        yield from (status.getPath().getName() for status in found if status.isFile())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -65,7 +81,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Fails if it exists."""
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
+    draft = _draft_of(path)
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
@@ -75,6 +91,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is still free, where it appears whole or not at all."""
+    system, location = _locate(spark, source)
+    if system.getScheme() == "file":
+        # The checksums of local files cannot be named for every file that can.
+        system = system.getRawFileSystem()
+    draft, tools = _draft_of(target), getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(system, location, *_locate(spark, draft), False, spark._jsc.hadoopConfiguration())
+    move(spark, draft, target)
+
+
+def _draft_of(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     system, location = _locate(spark, target)
@@ -84,6 +115,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make sure that a folder exists. It is never deleted."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def new_folder(spark: SparkSession, parent: str, prefix: str, *, temporary: bool = False) -> str:
     """Create an empty folder with a unique name. A temporary one goes when the process ends."""
     folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex[:16]}")
@@ -96,9 +133,10 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, *, temporary: bool
 
 
 def discard(spark: SparkSession, path: str) -> bool:
-    """Delete a folder made by `new_folder`, or an entry of one. Says whether it did."""
-    parent, name = posixpath.split(path)
-    if name == ".." or not (path in _own_folders or parent in _own_folders):
+    """Delete a folder made by `new_folder`, or something inside one. Says whether it did."""
+    parts = path.split("/")
+    ancestors = enumerate(accumulate(parts, "{}/{}".format))
+    if not any(above in _own_folders and ".." not in parts[at:] for at, above in ancestors):
         return False
     system, location = _locate(spark, path)
     system.cancelDeleteOnExit(location)

@@ -1,149 +1,118 @@
-"""The lines of text files, each with what its file's header says.
+"""The lines of text files that begin with a header, read by Spark's own text source.
 
-Spark's CSV reader aligns files by column position, and its text reader shows a file's header only
-to the task that reads the first split. Here executors first read each file's header, and then
-byte ranges of the files. That takes one pass, no shuffle of the data and no join, a large file is
-shared among many tasks, and every line gets a position that does not depend on partitioning.
+That source shares a large file among many tasks, of which only one sees the header, and it does not
+number lines. So the lines are stored once in the order of their splits, and one summary row per
+split then gives each line its number in the file and its file's header.
 """
 
 from __future__ import annotations
 
-import codecs
-import io
 import posixpath
-import sys
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-from urllib.parse import quote
-
-import numpy as np
-import pyarrow as pa
-from pyarrow import compute as pc
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
+from roomtally.operators.joins import lookup
 from roomtally.sources import files
-from roomtally.sources.workspace import materialize, small_frame
-
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FILE_SCHEMA = "folder string, file_name string, size bigint"
-RANGE_BYTES = 16 * 2**20
-MIN_RANGE_BYTES = 2**18
-TASK_BYTES = 128 * 2**20
-# Opening a file costs about as much as reading this many bytes.
-OPEN_COST_BYTES = 2**20
-
-
-class Folders(dict):
-    """Arrow's file system and path for each qualified Spark path, resolved on first use."""
+from roomtally.sources.workspace import materialize, release, scratch_folder
 
-    def __missing__(self, folder: str) -> tuple[fs.FileSystem, str]:
-        scheme, rest = folder.split(":", 1)
-        uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-        return self.setdefault(folder, fs.FileSystem.from_uri(uri))
+# Spark passes over names that begin with an underscore, and Hadoop cannot open those with a colon.
+_AWKWARD_NAMES = "{_*,:*,[!.]*:*}"
+_COPY = "copy-"
 
-    def open(self, folder: str, file_name: str) -> io.BufferedReader:
-        """Open a file of the folder for reading."""
-        system, path = self[folder]
-        return io.BufferedReader(system.open_input_file(f"{path}/{file_name}"))
 
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one file of any name, which may be compressed."""
+    name = posixpath.basename(path)
+    if not name.startswith(("_", ".")) and ":" not in name:
+        return _tagged(spark.read.text(files.literal(path), lineSep="\n"))
+    copies = scratch_folder(spark, "copies")
+    _copy(spark, posixpath.dirname(path), name, copies)
+    return read_copies(spark.read, copies)
 
-class FileEntry(NamedTuple):
-    """A file in a folder, whose path is qualified."""
 
-    folder: str
-    file_name: str
-    size: int
+def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
+    """The lines of the files directly in a qualified folder, except those with awkward names."""
+    text = reader.text(
+        files.literal(folder), lineSep="\n", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
+    )
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    directly_inside = F.substring_index(path, "/", folder.rstrip("/").count("/") + 2) == path
+    return _tagged(text.where(directly_inside & ~name.contains(":")))
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
-    """The files directly in a folder, or the one file at the path."""
-    location = files.qualified(spark, path)
-    system, inner = Folders()[location]
-    folder, found = posixpath.dirname(location), [system.get_file_info(inner)]
-    if found[0].type == fs.FileType.Directory:
-        folder, found = location, system.get_file_info(fs.FileSelector(inner))
-    return [FileEntry(folder, info.base_name, info.size) for info in found if info.is_file]
+def copy_awkward(spark: SparkSession, folder: str, suffix: str, copies: str) -> int:
+    """Copy the files that `read_folder` leaves out, unless done before; say how many there are."""
+    names = list(files.matching(spark, folder, _AWKWARD_NAMES + suffix))
+    for name in names:
+        _copy(spark, folder, name, copies)
+    return len(names)
 
 
-def listing(spark: SparkSession, entries: Iterable[FileEntry]) -> DataFrame:
-    """File entries as a frame."""
-    return small_frame(spark, entries, FILE_SCHEMA)
+def read_copies(reader: DataFrameReader | DataStreamReader, copies: str) -> DataFrame:
+    """The lines of copied files, under their original names."""
+    lines = _tagged(reader.text(files.literal(copies), lineSep="\n"))
+    return lines.withColumn("file", _decoded(F.substr("file", F.lit(len(_COPY) + 1))))
 
 
-def read_headers(entries: DataFrame) -> DataFrame:
-    """Add each file's first non-empty line as `header`, and the offset after it as `body_start`."""
+class HeadedLines:
+    """Lines as read above. `splits` has the `file_name` and `header` of each split with content.
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = Folders()
-        for batch in batches:
-            headers, offsets = [], []
-            for entry in batch.to_pylist():
-                with folders.open(entry["folder"], entry["file_name"]) as file:
-                    headers.append(_first_line(file))
-                    offsets.append(file.tell())
-            batch = batch.append_column("header", pa.array(headers, pa.string()))
-            yield batch.append_column("body_start", pa.array(offsets, pa.int64()))
+    The header is a file's first line that is not empty.
+    """
 
-    schema = f"{FILE_SCHEMA}, header string, body_start bigint"
-    return materialize(entries.select(*FileEntry._fields).mapInArrow(read, schema))
+    def __init__(self, lines: DataFrame) -> None:
+        self._lines = materialize(lines.withColumn("number", F.monotonically_increasing_id()))
+        summaries = self._lines.groupBy("file", "split").agg(
+            F.count("*").alias("size"),
+            F.max("number").alias("last"),
+            F.expr("min(IF(line_text = '', NULL, struct(number, line_text))) AS opening"),
+        )
+        so_far = Window.partitionBy("file").orderBy("split")
+        header = F.first("opening", ignorenulls=True).over(so_far)
+        splits = summaries.select(
+            "file",
+            "split",
+            _decoded(F.col("file")).alias("file_name"),
+            (F.sum("size").over(so_far) - F.col("last")).alias("shift"),
+            header["number"].alias("header_number"),
+            header["line_text"].alias("header"),
+        )
+        self.splits = materialize(splits.where("header IS NOT NULL"))
+
+    def bodies(self, **from_header: Column) -> DataFrame:
+        """The non-empty lines below the headers: `file_name`, `line_no` (from 1) and `line_text`.
+
+        The named values are computed from `header` once per split, and repeated on its lines.
+        """
+        layouts = self.splits.withColumns(from_header).drop("header")
+        filled = self._lines.where("line_text <> ''")
+        placed = lookup(filled, layouts, ["file", "split"], "inner", "number <> header_number")
+        line_no = F.expr("number + shift AS line_no")
+        return placed.select("file_name", line_no, "line_text", *from_header)
+
+    def release(self) -> None:
+        """Free the stored lines. Frames that were derived from them can no longer be used."""
+        release(self._lines)
+
+
+def _tagged(text: DataFrame) -> DataFrame:
+    """Each line without its carriage returns, with its percent-encoded `file` and its `split`."""
+    line = F.make_valid_utf8("value")
+    trimmed = F.when(F.col("value").endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    return text.select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        trimmed.alias("line_text"),
+    )
 
 
-def read_bodies(headers: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
-    """The non-empty lines after the headers: `file_name`, `position` (in bytes) and `line_text`.
+def _decoded(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    The columns of `headers` named in `carry` are repeated on every line of their file.
-    """
-    kept = ["file_name", *carry]
-    bodies = headers.where("body_start < size")
-    count, size = bodies.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    cores = headers.sparkSession.sparkContext.defaultParallelism
-    step = min(RANGE_BYTES, max(MIN_RANGE_BYTES, size // cores + 1))
-    starts = F.sequence("body_start", F.col("size") - 1, F.lit(step).cast("long"))
-    ranges = (
-        bodies.withColumn("start", F.explode(starts))
-        .select(*kept, "folder", "start", F.least(F.col("start") + step, "size").alias("end"))
-        .repartition(max(cores, (size + count * OPEN_COST_BYTES) // TASK_BYTES))
-    )
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = Folders()
-        for batch in batches:
-            for row, entry in enumerate(batch.to_pylist()):
-                with folders.open(entry["folder"], entry["file_name"]) as file:
-                    positions, texts = _lines_starting_in(file, entry["start"], entry["end"])
-                lines = batch.select(kept).take(np.full(len(texts), row))
-                yield lines.append_column("position", positions).append_column("line_text", texts)
-
-    schema = StructType([ranges.schema[name] for name in kept])
-    lines = ranges.mapInArrow(read, schema.add("position", "long").add("line_text", "binary"))
-    return lines.withColumn("line_text", F.make_valid_utf8(F.col("line_text").cast("string")))
-
-
-def _first_line(file: io.BufferedReader) -> str | None:
-    if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        file.seek(0)
-    for line in file:
-        if text := line.rstrip(b"\r\n"):
-            return text.decode(errors="replace")
-    return None
-
-
-def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> tuple[pa.Array, pa.Array]:
-    """The offsets and bytes of the non-empty lines that begin in a range, however they end."""
-    file.seek(start - 1)
-    first = start - 1 + len(file.readline())
-    if first >= end:
-        return pa.array([], pa.int64()), pa.array([], pa.binary())
-    data = file.read(end - first - 1) + file.readline()
-    breaks = np.flatnonzero(np.frombuffer(data, np.uint8)[:-1] == ord("\n")) + 1
-    bounds = np.concatenate([[0], breaks, [len(data)]])
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    texts = pc.ascii_rtrim(pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers), "\r\n")
-    filled = pc.greater(pc.binary_length(texts), 0)
-    return pa.array(first + bounds[:-1]).filter(filled), texts.filter(filled).cast(pa.binary())
+def _copy(spark: SparkSession, folder: str, name: str, copies: str) -> None:
+    target = posixpath.join(copies, _COPY + name.replace("%", "%25").replace(":", "%3A"))
+    if not files.exists(spark, target):
+        files.copy(spark, posixpath.join(folder, name), target)

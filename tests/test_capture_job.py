@@ -13,9 +13,9 @@ from roomtally.jobs.capture import run_capture_job
 from roomtally.operators.cleaning import CleaningRules
 from roomtally.plans.captures import capture_folder_to_export
 from roomtally.plans.cleaning import DEVICE_FINGERPRINT_SQL
-from roomtally.sources import export
+from roomtally.sources import export, files
 from roomtally.sources.captures import CAPTURE_FIELDS
-from roomtally.sources.commits import current_version
+from roomtally.sources.commits import current_version, superseded
 from roomtally.sources.workspace import scratch_folder, small_frame
 from tests import awkward
 from tests.plain_csv import expected_records
@@ -84,17 +84,53 @@ def test_a_rerun_into_the_input_folder_replaces_its_export_and_never_reads_it(sp
     folder, blocklist = str(captures), captures / "blocked.txt"
     assert main(["capture", folder, folder, "--rssi-min", "-100", "--rssi-max", "5"]) == 0
     first = current_version(spark, folder)
-    assert [row["idx"] for row in exported_rows(f"{first}/export")] == "1 2 3 5 7 8 11".split()
+    assert [row["idx"] for row in exported_rows(f"{folder}/export")] == "1 2 3 5 7 8 11".split()
 
     (captures / "c.csv").write_text(FIRST)
     blocklist.write_text("02:03\n")
     options = ["--blocklist", str(blocklist), "--interval", "7min"]
     assert main(["capture", folder, folder, *options]) == 0
-    second = exported_rows(f"{current_version(spark, folder)}/export")
+    second = exported_rows(f"{folder}/export")
     assert [row["idx"] for row in second] == ["1", "2", "3", "8"]
     assert not Path(first).exists()
 
 
+def test_another_runs_export_leaves_the_fixed_path_but_is_kept(spark, captures, monkeypatch):
+    output = captures / "out"
+    (output / "export").mkdir(parents=True)
+    (output / "export" / "foreign.csv").write_text("id\n99\n")
+    for size in (3, 2):
+        export.publish_csv(spark.range(size), str(output), ["id"])
+        monkeypatch.setattr(files, "_own_folders", set())
+    assert exported_rows(f"{output}/export") == [{"id": "0"}, {"id": "1"}]
+    kept = [exported_rows(f"{path}/export") for path in superseded(spark, str(output))]
+    assert list(map(len, kept)) == [3, 1]
+
+
+def test_truth_values_are_kept_and_a_useless_delivery_changes_nothing(spark, captures, capsys):
+    command = ["capture", str(captures / "a.csv"), str(captures / "out")]
+    (captures / "a.csv").write_text(
+        "datetime;src;rssi;randomized;position\n"
+        "2024-03-05 10:00:00;a;-50;TRUE;door\n2024-03-05 10:01:00;a;-50;1.0;desk\n"
+    )
+    assert main(command) == 0
+    (captures / "a.csv").write_text(FIRST.replace(";", ","))
+    assert main(command) == 1
+    assert "datetime, src, rssi" in capsys.readouterr().err
+    assert [
+        (row["randomized"], row["position"], row["fingerprint"])
+        for row in exported_rows(f"{captures}/out/export")
+    ] == [("True", "door", "3cbc87c7681f34db"), ("1", "desk", "6b86b273ff34fce1")]
+
+
+def test_files_that_lost_their_header_do_not_stop_the_job(spark, captures):
+    for number in range(340):
+        (captures / f"cut-{number}.csv").write_text(f"{number};time {number};mac {number}\n1;2;3\n")
+    results = run_capture_job(spark, str(captures), str(captures / "out"))
+    assert len(results.export.columns) > 1_020
+    assert_same_rows(results.export.select("idx"), [(1,), (2,), (3,), (7,), (8,)])
+
+
 def test_without_a_csv_file_the_job_says_so_and_writes_nothing(spark, tmp_path, capsys):
     (tmp_path / "notes.txt").write_text("not a capture")
     for folder in (tmp_path, tmp_path / "absent"):

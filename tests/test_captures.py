@@ -1,3 +1,5 @@
+import gzip
+import re
 from itertools import product
 from pathlib import Path
 
@@ -9,9 +11,9 @@ from roomtally.plans import captures as plans
 from roomtally.plans.streams import stream_capture_ingest
 from roomtally.sources import lines
 from roomtally.sources.archive import restorable, restore_folder
-from roomtally.sources.captures import CsvFiles, malformed, well_formed
+from roomtally.sources.captures import CsvFiles, Field, malformed, well_formed
 from roomtally.sources.tables import read_table
-from roomtally.sources.workspace import small_frame
+from roomtally.sources.workspace import materialize, small_frame
 from tests.awkward import CAPTURE_FILES
 from tests.plain_csv import archived_files, expected_records, fields_of
 from tests.support import assert_same_rows, rows_of
@@ -69,18 +71,44 @@ def test_restoring_refuses_to_leave_the_folder(spark, tmp_path):
     assert not (tmp_path / "out.csv").exists()
 
 
-@pytest.mark.parametrize("range_bytes", [1, 37])
-def test_lines_are_read_once_however_files_are_split(spark, folder, monkeypatch, range_bytes):
-    whole = rows_of(CsvFiles.at(spark, str(folder)).scan())
-    monkeypatch.setattr(lines, "RANGE_BYTES", range_bytes)
-    assert_same_rows(CsvFiles.at(spark, str(folder)).scan(), whole)
+@pytest.mark.parametrize(("name", "split_bytes"), [("b.csv", "1"), ("", "37")])
+def test_lines_are_read_once_however_files_are_split(
+    spark, folder, setting, monkeypatch, name, split_bytes
+):
+    whole = rows_of(CsvFiles.at(spark, str(folder / name)).scan())
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+
+    def store_lines(frame):
+        stored = materialize(frame)
+        setting("spark.sql.files.maxPartitionBytes", "128m")
+        return stored
+
+    monkeypatch.setattr(lines, "materialize", store_lines)
+    assert_same_rows(CsvFiles.at(spark, str(folder / name)).scan(), whole)
+
+
+def test_files_of_any_name_are_read_by_spark_alone(spark, tmp_path, capsys):
+    names = ["_first.csv", "10:30 100%3A.csv", "a+b é {1},?.csv", "plain.csv"]
+    (tmp_path / "day=1").mkdir()
+    for name in [*names, "day=1/below.csv", ".hidden:1.csv"]:
+        (tmp_path / name).write_text("ssid\nwith a \r inside\n")
+    records = well_formed(CsvFiles.at(spark, str(tmp_path)).scan({"ssid": Field("ssid")}))
+    assert_same_rows(records, [(name, 2, "with a \r inside") for name in names])
+    lines.read_folder(spark.read, f"file:{tmp_path}", ".csv").explain()
+    records.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_a_compressed_file_is_read(spark, tmp_path):
+    (tmp_path / "_one.csv.gz").write_bytes(gzip.compress(b"rssi\n-50\n"))
+    assert CsvFiles.at(spark, str(tmp_path / "_one.csv.gz")).scan().first().rssi == -50
 
 
 def test_malformed_lines_are_set_aside_with_their_place(spark, folder):
     rejects = rows_of(malformed(CsvFiles.at(spark, str(folder)).scan()))
     assert sorted(text[0] for _, _, text in rejects) == ["4", "5", "7"]
-    for name, position, text in rejects:
-        assert (folder / name).read_bytes()[position:].startswith(text.encode())
+    for name, line_no, text in rejects:
+        assert CAPTURE_FILES[name][line_no - 1] == text
 
 
 def test_a_single_file_is_read_whatever_its_name_or_last_byte(spark, tmp_path):

@@ -1,5 +1,6 @@
 import posixpath
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,22 @@ def test_saved_models_score_batches_and_streams_as_before(spark, awkward_dir, ho
         holdout.forest.predict(new_rows.drop("idx", "rssi"))
 
 
+def test_effects_are_the_mean_change_over_all_orders(spark, awkward_dir, holdout):
+    found = pandas_of(models.explain_saved_estimates(spark, awkward_dir), "row_id")
+    effects = found[[f"{name}_effect" for name in FEATURES]]
+    assert np.allclose(effects.sum(axis=1), found["estimate"] - found["base_estimate"])
+
+    base = filled_table(awkward_dir)[list(FEATURES)].mean()
+    row = filled_table(awkward_dir, "scoring_rows")[list(FEATURES)].iloc[0]
+    turns = np.array(list(permutations(range(5))))
+    steps = np.where(turns[:, None] < np.arange(6)[:, None], row, base).reshape(-1, 5)
+    frame = spark.createDataFrame(pd.DataFrame(steps, columns=FEATURES).reset_index())
+    estimates = pandas_of(holdout.forest.predict(frame), "index")["estimate"].to_numpy()
+    changes = np.take_along_axis(np.diff(estimates.reshape(-1, 6)), turns, axis=1)
+    assert list(effects.iloc[0]) == pytest.approx(changes.mean(axis=0))
+    assert tuple(found.iloc[0, :2]) == pytest.approx((estimates[-1], estimates[0]))
+
+
 def test_both_kinds_of_importance_find_the_device_count_and_ignore_a_constant(spark, rows):
     holdout = Holdout(rows.withColumn("idx", F.lit(3)))
     shares = pandas_of(importances(spark, holdout.forest), "feature")["importance"]
@@ -120,6 +137,13 @@ def test_training_and_scoring_from_the_command_line(spark, tmp_path, capsys):
     assert len(scored) == 200
 
 
+def test_a_file_of_very_many_columns_trains(spark, tmp_path):
+    rows = [[f"c{n}" for n in range(1_001)], *[[str(n)] * 1_001 for n in range(20)]]
+    (tmp_path / "wide.csv").write_text("\n".join(map(";".join, rows)))
+    options = ["--features", "c1000", "--target", "c0", "--trees", "2"]
+    assert main(["train", str(tmp_path / "wide.csv"), str(tmp_path / "model"), *options]) == 0
+
+
 def test_the_report_on_later_days(spark, medium_dir):
     table = filled_table(medium_dir)
     report = pandas_of(validation.time_holdout_report(spark, medium_dir), "split")
@@ -220,7 +244,6 @@ def test_room_forests_beat_the_mean_of_each_room(spark, medium_dir):
 
 
 def test_a_rooms_forest_is_the_same_in_one_block_in_many_and_without_other_rooms(rows, monkeypatch):
-    monkeypatch.setattr(room_forests, "EDGE_ROWS", 100)
     expected = pandas_of(RoomForests.fit(rows, settings=TINY).predict(rows), "row_id")
     monkeypatch.setattr(room_forests, "BLOCK_ROWS", 60)
     monkeypatch.setattr(room_forests, "FAN_IN", 2)
@@ -244,3 +267,12 @@ def test_room_forests_learn_each_rooms_own_rule_and_load_by_room(spark, tmp_path
     assert np.allclose(scored["estimate"], scored["y"])
     one = RoomForests.load(spark, str(tmp_path), room_id=1)
     assert rows_of(one.models.select("room_id")) == [(1,)]
+
+
+def test_a_large_room_learns_its_rare_feature_values(spark):
+    task = Task(("a",), "y", ("id",))
+    rare = "IF(id < 18, id DIV 6 + 1, 0)"
+    rows = spark.range(90_000).selectExpr("id", "1 AS room_id", f"{rare} AS a", f"10 * {rare} AS y")
+    forests = RoomForests.fit(rows, task, ForestSettings(trees=20, max_depth=3))
+    scored = pandas_of(forests.predict(rows.where("id < 20"), task))
+    assert np.allclose(scored["estimate"], scored["y"], atol=1)
