@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.functions.fingerprint import FIELDS
 from roomtally.functions.times import duration
 from roomtally.jobs.capture import run_capture_job
+from roomtally.jobs.purge import BlockedRowsRemain
 from roomtally.jobs.training import run_training_job, score_file
 from roomtally.jobs.window_store import WindowStore
 from roomtally.ml.features import FEATURES, LABEL
@@ -17,7 +19,7 @@ from roomtally.ml.forest import DEFAULT_FOREST, ForestSettings
 from roomtally.operators.cleaning import RSSI_MAX, RSSI_MIN, CleaningRules
 from roomtally.plans import catalog
 from roomtally.sources import commits, files
-from roomtally.sources.export import publish_csv
+from roomtally.sources.export import EXPORT, publish_csv
 from roomtally.sources.tables import PROBE_SCHEMA, read_parquet
 from roomtally.streaming import probes
 from roomtally.streaming.ingest import CaptureIngest
@@ -36,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("roomtally").getOrCreate()
     try:
         options.run(spark, options)
-    except (FileNotFoundError, ValueError) as error:
+    except (BlockedRowsRemain, FileNotFoundError, ValueError) as error:
         print(f"roomtally: {error}", file=sys.stderr)
         return 1
     return 0
@@ -46,7 +48,7 @@ def _capture(spark: SparkSession, options: Namespace) -> None:
     """Clean a folder of captures; write the export, its profiles and its window features."""
     rules = _rules(spark, options)
     results = run_capture_job(spark, options.captures, options.output, rules, options.interval)
-    print(f"Results are in {results.folder}")
+    print(f"The export is in {options.output}/{EXPORT}, and the other tables in {results.folder}")
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
@@ -79,13 +81,20 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 def _purge(spark: SparkSession, options: Namespace) -> None:
     """Remove the listed addresses from the records and room windows that `merge` keeps."""
     store = WindowStore(spark, files.existing(spark, options.store))
-    report = store.purge(_addresses(spark, options.blocklist))
+    try:
+        _show_days(store.purge(_addresses(spark, options.blocklist)))
+    except BlockedRowsRemain as unfinished:
+        _show_days(unfinished.report)
+        raise
+
+
+def _show_days(report: DataFrame) -> None:
     report.orderBy("day").show(report.count())
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the records of each new capture file to a stored table, exactly once."""
-    CaptureIngest(spark, options.output, options.captures).watch(options.every).awaitTermination()
+    CaptureIngest(spark, options.output, options.captures).watch(options.every)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -100,8 +109,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and show or publish its result."""
     result = catalog()[options.name](spark, options.data_dir)
-    if options.output:
-        (publish_csv if options.csv else commits.publish_table)(result, options.output)
+    if options.output and options.csv:
+        publish_csv(result, options.output)
+        print(f"The result is in {options.output}/{EXPORT}")
+    elif options.output:
+        commits.publish_table(result, options.output)
         print(f"The result is in {commits.current_version(spark, options.output)}")
     else:
         result.show(truncate=False)
@@ -120,8 +132,13 @@ def _addresses(spark: SparkSession, path: str) -> DataFrame:
 
 def _rules(spark: SparkSession, options: Namespace) -> CleaningRules:
     blocklist = _addresses(spark, options.blocklist) if options.blocklist else ()
-    bounds = options.rssi_min, options.rssi_max
-    return CleaningRules(blocklist, *bounds, time_pattern=options.time_pattern)
+    return CleaningRules(
+        blocklist,
+        options.rssi_min,
+        options.rssi_max,
+        time_pattern=options.time_pattern,
+        fingerprint_fields=options.fingerprint_fields,
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -172,6 +189,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--rssi-min", type=float, default=RSSI_MIN)
         sub.add_argument("--rssi-max", type=float, default=RSSI_MAX)
         sub.add_argument("--time-pattern", help="a Spark datetime pattern, if times are not ISO")
+        sub.add_argument("--fingerprint-fields", nargs="+", default=FIELDS, metavar="FIELD")
     for sub in (merge, stream):
         sub.add_argument("--period", default="1day", help="how new tables are divided, such as 1h")
     for sub in (ingest, stream):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,11 @@ from roomtally.operators.cleaning import (
     first_copies,
     valid_times,
 )
+from roomtally.operators.joins import lookup
 from roomtally.operators.windows import days_of
+from roomtally.sources.spans import Spans
 from roomtally.sources.stored_table import StoredTable
+from roomtally.sources.workspace import materialize, scratch_scope
 
 RECORD_COLUMNS = {
     "file_name": "string",
@@ -50,8 +53,8 @@ class CleanStore:
     """The first copy of every record seen so far.
 
     First copies whose signal is out of range are kept too, with `accepted` false, because they go
-    on blocking later copies. Copies share their capture time and so their period, which is why a
-    batch has to look only at the stored periods that it has records for, however late it comes.
+    on blocking later copies. Copies share their capture time, so a batch looks only at the stored
+    rows of its own times, however late it comes, and moves only those that it has copies of.
     """
 
     def __init__(
@@ -65,9 +68,9 @@ class CleanStore:
         self.table = StoredTable(spark, folder, schema, "datetime", period)
         self.rules = replace(rules, blocklist=inlined(rules.blocklist))
 
-    def records(self, periods: Iterable[datetime] | None = None) -> DataFrame:
-        """The clean records, of all periods or of some."""
-        return self.table.read(periods).where("accepted").select(*RECORD_COLUMNS)
+    def records(self, during: Spans | None = None) -> DataFrame:
+        """The clean records, of all times or of some."""
+        return self.table.read(during).where("accepted").select(*RECORD_COLUMNS)
 
     def added_by(self, batch: str) -> DataFrame:
         """The clean records that the latest batch brought."""
@@ -80,34 +83,42 @@ class CleanStore:
 
     def append(self, batch: str, probes: DataFrame) -> None:
         """Add the records not seen before. The copy that arrived first wins, and stays for good."""
-        if batch in self.table.batches:
+        if self.table.has_batch(batch):
             return
-        arrivals, periods = self._prepare(batch, probes)
-        # Stored keys come without an arrival time, and null sorts first, so they always win.
-        seen = self.table.read(periods).select(*COPY_KEY)
-        contenders = arrivals.unionByName(seen, allowMissingColumns=True)
-        winners = first_copies(contenders, ["arrived_at", *self.rules.order])
-        self.table.append(batch, winners.where("batch IS NOT NULL"))
+        with scratch_scope(self.table.spark):
+            arrivals = self._prepare(batch, probes, ["arrived_at", *self.rules.order])
+            if (stored := self._stored_copies(arrivals)) is not None:
+                seen = stored.selectExpr("datetime AS seen_at", "src AS seen_src")
+                same = F.expr("datetime = seen_at AND src <=> seen_src")
+                arrivals = arrivals.join(seen.hint("merge"), same, "left_anti")
+            self.table.append(batch, arrivals)
 
     def merge(self, batch: str, probes: DataFrame) -> None:
         """Make the table what cleaning all captures so far would give.
 
         A copy that comes first in reading order displaces the stored one even if it arrives later.
         """
-        if batch in self.table.batches:
+        if self.table.has_batch(batch):
             return
-        arrivals, periods = self._prepare(batch, probes)
-        contenders = first_copies(arrivals, self.rules.order).unionByName(self.table.read(periods))
-        # At most two rows meet here. On a tie, which means a redelivery, the stored one stays.
-        is_new = F.col("batch") == batch
-        duel = Window.partitionBy(*COPY_KEY).orderBy(*self.rules.order, is_new)
-        loser_room = F.lead(F.expr("IF(accepted, room_id, NULL)")).over(duel)
-        winners = contenders.withColumns(
-            {"place": F.row_number().over(duel), "displaced_room": F.when(is_new, loser_room)}
-        ).where("place = 1")
-        self.table.replace(batch, winners, periods)
-
-    def _prepare(self, batch: str, probes: DataFrame) -> tuple[DataFrame, set[datetime]]:
+        with scratch_scope(self.table.spark):
+            arrivals = self._prepare(batch, probes, self.rules.order)
+            if (stored := self._stored_copies(arrivals)) is None:
+                self.table.append(batch, arrivals)
+                return
+            # At most two rows meet here. On a tie, which means a redelivery, the stored one stays.
+            is_new = F.col("batch") == batch
+            duel = Window.partitionBy(*COPY_KEY).orderBy(*self.rules.order, is_new)
+            outcomes = {
+                "place": F.row_number().over(duel),
+                "displaces": F.lead("batch").over(duel).isNotNull(),
+                "displaced_room": F.lead(F.expr("IF(accepted, room_id, NULL)")).over(duel),
+            }
+            contenders = arrivals.unionByName(stored).withColumns(outcomes)
+            winners = materialize(contenders.where(is_new & (F.col("place") == 1)))
+            self.table.upsert(batch, winners, winners.where("displaces").select(*COPY_KEY))
+
+    def _prepare(self, batch: str, probes: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The batch's own first copies, as entries of the table."""
         require_columns(probes, [name for name in RECORD_COLUMNS if name != "fingerprint"])
         # All copies of a record share its sender, so blocked ones can go before the copies meet.
         timed = drop_blocked(valid_times(probes, self.rules), self.rules.blocklist)
@@ -117,7 +128,14 @@ class CleanStore:
             F.lit(batch).alias("batch"),
             F.lit(None).cast("long").alias("displaced_room"),
         )
-        return arrivals, self.table.periods_of(timed, "datetime")
+        return materialize(first_copies(arrivals, order))
+
+    def _stored_copies(self, arrivals: DataFrame) -> DataFrame | None:
+        """The stored entries with the keys of the arrivals; None if no file is near their times."""
+        during = Spans.of(arrivals, "datetime")
+        if not self.table.may_hold(during):
+            return None
+        return lookup(self.table.read(during), arrivals.select(*COPY_KEY), COPY_KEY, "left_semi")
 
     def _entries_of(self, batch: str) -> DataFrame:
-        return self.table.read(written_by=batch).where(F.col("batch") == batch)
+        return self.table.read_latest().where(F.col("batch") == batch)

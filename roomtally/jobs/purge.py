@@ -2,48 +2,76 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.functions.times import HOUR, window_start
-from roomtally.operators.blocklist import Blocklist, drop_blocked, flag_blocked, inlined
+from roomtally.functions.times import DAY, window_start
+from roomtally.operators.blocklist import Blocklist, flag_blocked, inlined
+from roomtally.sources import files
+from roomtally.sources.spans import Spans
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import materialize
+from roomtally.sources.workspace import materialize, small_frame
+
 
-_log = logging.getLogger(__name__)
+class BlockedRowsRemain(OSError):
+    """The table is purged, but replaced files of earlier runs still hold blocked rows."""
+
+    def __init__(self, rows_by_file: dict[str, int], report: DataFrame) -> None:
+        self.rows_by_file, self.report = rows_by_file, report
+        super().__init__(
+            f"{sum(rows_by_file.values())} blocked rows have left the table but are still on disk. "
+            "To finish the purge, delete these files, which nothing reads any more:\n"
+            + "\n".join(rows_by_file)
+        )
 
 
 def purge_blocked(table: StoredTable, blocklist: Blocklist) -> DataFrame:
     """Delete the rows of blocked senders, and report per day what there was and what went.
 
-    Only the periods that hold such rows are rewritten. Their old files are deleted if this process
-    wrote them. Those of earlier runs leave the table too, and are logged for its owner to erase.
+    Only the files that hold such rows are rewritten. The old ones are deleted if this process
+    wrote them. While any other file on disk holds a blocked row, every purge ends by raising
+    `BlockedRowsRemain`, which names those files for their owner to erase.
     """
     blocklist, day = inlined(blocklist), F.to_date(table.time_column).alias("day")
-    hour = window_start(table.time_column, HOUR).alias("hour")
+    midnight = window_start(table.time_column, DAY).alias("midnight")
     counts = materialize(
         flag_blocked(table.read(), blocklist)
-        .groupBy(hour, F.expr("IF(is_blocked, src, NULL) AS sender"))
+        .groupBy(midnight, F.expr("IF(is_blocked, src, NULL) AS sender"))
         .count()
     )
-    if affected := table.periods_of(counts.where("sender IS NOT NULL"), "hour"):
-        batch, kept = f"purge-{len(table.batches)}", drop_blocked(table.read(affected), blocklist)
-        table.replace(batch, kept, affected, last_purge={batch: sorted(map(str, affected))})
-    if left := table.remove_superseded():
-        _log.warning("These folders are no longer part of the table: %s", ", ".join(left))
 
-    before = counts.groupBy(F.to_date("hour").alias("day")).agg(
+    def flag(rows: DataFrame) -> DataFrame:
+        return flag_blocked(rows, blocklist).withColumnRenamed("is_blocked", "is_stale")
+
+    days = Spans.of(counts.where("sender IS NOT NULL"), "midnight", DAY)
+    if days.stretches:
+        batch, nothing = f"purge-{table.version}", small_frame(table.spark, [], table.schema)
+        table.replace(batch, nothing, days, flag, last_purge={batch: days.stretches})
+
+    before = counts.groupBy(F.to_date("midnight").alias("day")).agg(
         F.sum("count").alias("rows_before"), F.count_distinct("sender").alias("addresses_removed")
     )
     after = materialize(table.read().groupBy(day).agg(F.count("*").alias("rows_after")))
     removed = F.expr("rows_before - rows_after AS rows_removed")
     report = before.join(after, "day", "left").fillna(0)
-    return report.select("day", "rows_before", removed, "rows_after", "addresses_removed")
+    report = report.select("day", "rows_before", removed, "rows_after", "addresses_removed")
+    if remaining := _blocked_rows_in(table, table.remove_superseded(), blocklist):
+        raise BlockedRowsRemain(remaining, report)
+    return report
+
+
+def purged_times(table: StoredTable) -> Spans | None:
+    """The days from which the table's latest batch removed senders, if it was a purge."""
+    stretches = table.notes.get("last_purge", {}).get(table.latest_batch)
+    return Spans(stretches) if stretches else None
 
 
-def purged_periods(table: StoredTable, batch: str) -> set[datetime]:
-    """The periods from which the table's latest batch removed senders; none if it was no purge."""
-    return set(map(datetime.fromisoformat, table.notes.get("last_purge", {}).get(batch, [])))
+def _blocked_rows_in(table: StoredTable, paths: list[str], blocklist: Blocklist) -> dict[str, int]:
+    if not paths:
+        return {}
+    rows = table.spark.read.schema(table.schema).parquet(*map(files.literal, paths))
+    ending = F.substring_index("_metadata.file_path", "/", -2).alias("ending")
+    blocked = flag_blocked(rows.select("src", ending), blocklist).where("is_blocked")
+    by_ending = {"/".join(path.split("/")[-2:]): path for path in paths}
+    counts = sorted(blocked.groupBy("ending").count().collect())
+    return {by_ending[name]: count for name, count in counts}

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import DAY
 from roomtally.jobs.clean_store import CleanStore
-from roomtally.jobs.purge import purge_blocked, purged_periods
+from roomtally.jobs.purge import purge_blocked, purged_times
 from roomtally.operators.blocklist import Blocklist
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
 from roomtally.operators.joins import lookup
-from roomtally.operators.windows import ROOM_WINDOW, window_features, window_measures, with_window
+from roomtally.operators.windows import (
+    INTERVAL,
+    ROOM_WINDOW,
+    window_features,
+    window_measures,
+    with_window,
+)
+from roomtally.sources.spans import Spans
 from roomtally.sources.stored_table import StoredTable
 from roomtally.sources.workspace import materialize, scratch_scope
 
@@ -24,15 +31,15 @@ MEASURES_SCHEMA = (
 WINDOW_SCHEMA = f"room_id bigint, window_start timestamp_ntz, {MEASURES_SCHEMA}"
 
 
-def revised_windows(store: CleanStore, batch: str) -> tuple[DataFrame, DataFrame, set[datetime]]:
-    """The new rows, the keys and the periods of the windows that a batch touched.
+def revised_windows(store: CleanStore, batch: str) -> tuple[DataFrame, DataFrame]:
+    """The new rows and the keys of the windows that the latest batch touched.
 
     Only touched windows are recomputed. One that has lost all its records has a key but no row.
     """
-    periods = store.table.periods(written_by=batch)
     touched = materialize(with_window(store.changed_by(batch)).select(*ROOM_WINDOW).distinct())
-    records = lookup(with_window(store.records(periods)), touched, ROOM_WINDOW, "left_semi")
-    return records.groupBy(*ROOM_WINDOW).agg(*window_measures()), touched, periods
+    near = with_window(store.records(Spans.of(touched, "window_start", INTERVAL)))
+    records = lookup(near, touched, ROOM_WINDOW, "left_semi")
+    return records.groupBy(*ROOM_WINDOW).agg(*window_measures()), touched
 
 
 class WindowStore:
@@ -59,29 +66,31 @@ class WindowStore:
         self._catch_up()
 
     def purge(self, blocklist: Blocklist) -> DataFrame:
-        """Remove blocked senders as `purge_blocked` does, and recompute their periods."""
-        self._catch_up()
-        report = purge_blocked(self.store.table, blocklist)
+        """Remove blocked senders as `purge_blocked` does, and recompute their days."""
         self._catch_up()
-        return report
+        try:
+            return purge_blocked(self.store.table, blocklist)
+        finally:
+            self._catch_up()
 
     def windows(self) -> DataFrame:
         """The windows, with what the latest batch did to each: `inserted`, `updated` or `kept`."""
-        latest = F.col("batch").isin(self.table.batches[-1:])
+        latest = F.col("batch") == self.table.latest_batch
         outcome = F.when(latest, F.col("outcome")).otherwise("kept")
         return self.table.read().withColumn("outcome", outcome).drop("batch")
 
     def _catch_up(self) -> None:
-        for batch in self.store.table.batches[len(self.table.batches) :]:
-            with scratch_scope(self.spark):
-                self._apply(batch)
-
-    def _apply(self, batch: str) -> None:
-        if periods := purged_periods(self.store.table, batch):
-            revised = window_features(self.store.records(periods), by=["room_id"])
-            touched = self.table.read(periods).select(*ROOM_WINDOW)
-        else:
-            revised, touched, periods = revised_windows(self.store, batch)
-        before = self.table.read(periods).select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
-        rows = revised.join(before, list(ROOM_WINDOW), "left").fillna({"outcome": "inserted"})
-        self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched, periods)
+        """Apply the records' latest batch, which is the only one that the windows can lack."""
+        batch = self.store.table.latest_batch
+        if batch == self.table.latest_batch:
+            return
+        with scratch_scope(self.spark):
+            if days := purged_times(self.store.table):
+                revised = window_features(self.store.records(days), by=["room_id"])
+                touched = self.table.read(days).select(*ROOM_WINDOW)
+            else:
+                revised, touched = revised_windows(self.store, batch)
+            near = self.table.read(Spans.of(touched, "window_start"))
+            before = near.select(*ROOM_WINDOW, F.lit("updated").alias("outcome"))
+            rows = revised.join(before, list(ROOM_WINDOW), "left").fillna({"outcome": "inserted"})
+            self.table.upsert(batch, rows.withColumn("batch", F.lit(batch)), touched)

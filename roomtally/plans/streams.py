@@ -51,7 +51,7 @@ def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = delivery_number(archive, F.hash("file_name"))
     for number in range(DELIVERIES):
         restore_folder(archive.where(delivery == number), watched)
-        job.watch().awaitTermination()
+        job.watch()
     return job.result()
 
 

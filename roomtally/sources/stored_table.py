@@ -2,43 +2,65 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import math
 import posixpath
 import time
-from collections import Counter, deque
-from collections.abc import Iterable
+from collections import deque
+from collections.abc import Callable, Collection, Iterable
 from datetime import datetime, timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.functions.columns import quoted
-from roomtally.functions.times import DAY, HOUR, window_start
+from roomtally.functions.times import DAY, HOUR, epoch_micros, time_literal
+from roomtally.operators.joins import lookup
 from roomtally.sources import files
 from roomtally.sources.commits import commit, last_commit
-from roomtally.sources.workspace import small_frame
+from roomtally.sources.spans import Spans, from_micros
+from roomtally.sources.workspace import materialize, release, small_frame
 
 # Files that a long-running job has replaced are left this long for scans that still use them.
 GRACE = HOUR
-# The most batches whose files one period may consist of.
-MAX_PARTS = 64
+# Changing one stored row rewrites about this many.
+ROWS_PER_FILE = 500_000
+# A period's files of under a quarter of that size are merged once there are this many.
+MAX_SMALL_FILES = 32
 
-_DATA = "data"
-_PERIOD = "stored_period"
-_UNDATED = datetime(1970, 1, 1)
+_DATA, _PERIOD, _LISTING, _DONE = "data", "stored_period", "_files.json", "_batches"
+
+
+class _File(NamedTuple):
+    """A file's path inside the table, the microseconds that its rows cover, and their number."""
+
+    path: str
+    first: int
+    last: int
+    rows: int
+
+    @property
+    def period(self) -> str:
+        return self.path.split("/")[1]
+
+    @property
+    def is_small(self) -> bool:
+        return self.rows < ROWS_PER_FILE / 4
 
 
 class StoredTable:
-    """Rows kept by period of `time_column`, so that a change touches only its own periods.
+    """Rows in files that each cover a known stretch of `time_column`.
 
-    A batch writes new files and then one commit that lists the current files of every period and
-    the batches done. Stopping before the commit leaves the table as it was, and a batch whose name
-    is recorded already is skipped. Periods are named by their start.
+    A batch reads only the files near its own times, and rewrites only those that hold a row which
+    it replaces. It writes new files and then one commit. Stopping before the commit leaves the
+    table as it was, and a batch whose name is recorded already is skipped.
 
-    `schema`, `time_column` and `period` are needed only to create the table. A shorter period
-    makes small changes to a large table cheaper, at the price of more files. Without a time
-    column all rows are kept together.
+    The further arguments are needed only to create the table. Files are listed by `period`, and a
+    batch renews the lists of the periods that it changes. Rows that last a while name their
+    beginning as `start_column`. Without a time column all rows are kept together.
     """
 
     def __init__(
@@ -48,13 +70,14 @@ class StoredTable:
         schema: StructType | str | None = None,
         time_column: str | None = None,
         period: timedelta = DAY,
+        start_column: str | None = None,
     ) -> None:
         self.spark, self.folder = spark, folder
         wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._number, stored = last_commit(spark, folder)
+        self.version, stored = last_commit(spark, folder)
         if not stored and wanted is None:
             raise FileNotFoundError(f"There is no table in {folder}")
-        self._state = stored or _empty_state(wanted, time_column, period)
+        self._state = stored or _empty_state(wanted, time_column, period, start_column)
         self._replaced: deque[tuple[float, str]] = deque()
 
         self.schema = StructType.fromJson(self._state["schema"])
@@ -64,126 +87,201 @@ class StoredTable:
             raise ValueError(f"{folder} holds a table of another job, with other columns")
 
     @property
-    def batches(self) -> list[str]:
-        """The names of the batches done, oldest first."""
-        return list(self._state["batches"])
+    def latest_batch(self) -> str | None:
+        """The name of the batch that was done last."""
+        return self._state["batch"]
 
     @property
     def notes(self) -> dict[str, Any]:
         """What writers have recorded along with their batches."""
         return dict(self._state["notes"])
 
-    def periods(self, written_by: str | None = None) -> set[datetime]:
-        """The periods that have rows, or only those whose rows a given batch wrote."""
-        return {datetime.fromisoformat(period) for period, _ in self._parts(written_by)}
-
-    def periods_of(self, rows: DataFrame, time_column: str) -> set[datetime]:
-        """The periods that some rows fall in: few, however many rows there are."""
-        starts = rows.select(window_start(time_column, self.period)).distinct()
-        return {row[0] for row in starts.collect()}
-
-    def read(
-        self, periods: Iterable[datetime] | None = None, written_by: str | None = None
-    ) -> DataFrame:
-        """Scan the table, or only some periods, or only the files that a given batch wrote."""
-        wanted = self._state["periods"] if periods is None else set(map(_label, periods))
-        paths = [self._path(*part) for part in self._parts(written_by) if part[0] in wanted]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
+    @property
+    def newest_time(self) -> datetime | None:
+        """The latest time of any row."""
+        ends = [from_micros(at["last"]) for at in self._state["periods"].values()]
+        return max(ends, default=None)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been applied."""
+        return batch == self.latest_batch or files.exists(self.spark, self._marker(batch))
+
+    def may_hold(self, during: Spans) -> bool:
+        """Whether any file reaches into the given times."""
+        return bool(self._files(during))
+
+    def read(self, during: Spans | None = None) -> DataFrame:
+        """Scan the table, or only the rows that reach into the given times."""
+        rows = self._scan(self._files(during))
+        return rows if during is None else rows.where(during.overlapping(*self._extent()))
+
+    def read_latest(self) -> DataFrame:
+        """Scan the files that the latest batch wrote: its own rows, and older ones beside them."""
+        own = self._state["written"]
+        periods = [name for name, at in self._state["periods"].items() if at["listed_in"] == own]
+        return self._scan([file for file in self._listed(periods) if file.path.startswith(own)])
 
     def append(self, batch: str, rows: DataFrame, **notes: Any) -> None:
-        """Add rows. A period that appends have broken into many parts is rewritten as one."""
-        parts = Counter(period for period, _ in self._parts() if self.time_column)
-        scattered = [datetime.fromisoformat(at) for at in parts if parts[at] >= MAX_PARTS]
-        if scattered:
-            rows = rows.unionByName(self.read(scattered), allowMissingColumns=True)
-        self.replace(batch, rows, scattered, **notes)
-
-    def upsert(self, batch: str, rows: DataFrame, stale: DataFrame, periods: set[datetime]) -> None:
-        """In the given periods, drop the rows that match `stale` in its columns; add `rows`."""
-        kept = self.read(periods).join(stale, stale.columns, "left_anti")
-        self.replace(batch, kept.unionByName(rows), periods)
+        """Add rows."""
+        if not self.has_batch(batch):
+            self._commit(batch, rows, set(), notes)
+
+    def upsert(self, batch: str, rows: DataFrame, stale: DataFrame) -> None:
+        """Drop the rows that match `stale` in its columns, which include the time; add `rows`."""
+        marks = materialize(stale.withColumn("is_stale", F.lit(True)))
+        during = Spans.of(marks, self.time_column)
+        self.replace(batch, rows, during, lambda old: lookup(old, marks, stale.columns))
 
     def replace(
-        self, batch: str, rows: DataFrame, periods: Iterable[datetime], **notes: Any
+        self,
+        batch: str,
+        rows: DataFrame,
+        during: Spans,
+        flag: Callable[[DataFrame], DataFrame],
+        **notes: Any,
     ) -> None:
-        """Drop everything stored for the given periods and add `rows`, as one step."""
-        if batch in self._state["batches"]:
+        """Add `rows`, and drop those that `flag` marks `is_stale`, which all lie in `during`."""
+        if self.has_batch(batch):
             return
-        name, dropped = self._write(rows), set(map(_label, periods))
-        replaced = [self._path(*part) for part in self._parts() if part[0] in dropped]
-        kept = {at: names for at, names in self._state["periods"].items() if at not in dropped}
-        state = self._state | {
-            "periods": kept | {at: [*kept.get(at, []), name] for at in self._periods_in(name)},
-            "batches": self._state["batches"] | {batch: name},
-            "notes": self._state["notes"] | notes,
-        }
-        commit(self.spark, self.folder, self._number + 1, state)
-        self._number, self._state = self._number + 1, state
-        self._retire(replaced)
+        affected = set()
+        if near := {file.path: file for file in self._files(during)}:
+            flagged = flag(self._scan(near.values()).withColumn("_path", _own_path()))
+            paths = flagged.where("is_stale").select("_path").distinct().collect()
+            affected = {near[path] for (path,) in paths}
+        if affected:
+            kept = flag(self._scan(affected)).where("is_stale IS NOT TRUE")
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        self._commit(batch, rows, affected, notes)
 
     def remove_superseded(self) -> list[str]:
         """Delete at once the replaced files that this process wrote; return those of earlier runs.
 
         Scans that were made before the last change can no longer be used afterwards.
         """
-        current = {self._path(*part) for part in self._parts()}
-        on_disk = [
-            self._path(period, name)
-            for name in files.list_names(self.spark, self.folder)
-            if name.startswith(f"{_DATA}-")
-            for period in self._periods_in(name)
-        ]
-        return [p for p in on_disk if p not in current and not files.discard(self.spark, p)]
-
-    def _write(self, rows: DataFrame) -> str:
+        paths = [self.folder]
+        for prefix in (f"{_DATA}-", f"{_PERIOD}=", "part-"):
+            inside = ((path, name) for path in paths for name in files.list_names(self.spark, path))
+            paths = [posixpath.join(path, name) for path, name in inside if name.startswith(prefix)]
+        unused = set(paths) - {self._path(file.path) for file in self._files()}
+        return [path for path in sorted(unused) if not files.discard(self.spark, path)]
+
+    def _commit(self, batch: str, rows: DataFrame, dropped: set[_File], notes: dict) -> None:
+        periods = self._state["periods"]
+        scattered = [name for name, at in periods.items() if at["small_files"] >= MAX_SMALL_FILES]
+        if merged := {file for file in self._listed(scattered) if file.is_small} - dropped:
+            rows = rows.unionByName(self._scan(merged), allowMissingColumns=True)
+        gone = dropped | merged
+        name, written = self._write(rows)
+
+        changed = {file.period for file in (*gone, *written)}
+        listing: dict[str, list[_File]] = {}
+        for file in sorted({*self._listed(changed & periods.keys()), *written} - gone):
+            listing.setdefault(file.period, []).append(file)
+        files.create_text(self.spark, self._path(name, _LISTING), json.dumps(listing))
+        # A commit names only its own batch. The one before gets a marker before it is forgotten.
+        before = self.latest_batch
+        if before is not None and not files.exists(self.spark, self._marker(before)):
+            files.create_text(self.spark, self._marker(before), before)
+
+        state = self._state | {
+            "periods": {period: at for period, at in periods.items() if period not in changed}
+            | {period: _summary(name, own) for period, own in listing.items()},
+            "batch": batch,
+            "written": name,
+            "notes": self._state["notes"] | notes,
+        }
+        commit(self.spark, self.folder, self.version + 1, state)
+        self.version, self._state = self.version + 1, state
+        self._retire(gone)
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[_File]]:
+        """Write rows in time order into a new folder, and say what each of its files holds."""
         folder = files.new_folder(self.spark, self.folder, _DATA)
         columns = [quoted(name) for name in self.schema.names]
-        rows, label = rows.selectExpr(*columns).to(self.schema), F.lit(_label(_UNDATED))
-        if self.time_column:
-            # Ranges gather a quiet period into one file, and split even a busy instant among tasks.
-            rows = rows.repartitionByRange(self.time_column, F.xxhash64(*columns))
-            when, hours = quoted(self.time_column), self.period // HOUR
-            first_hour = f"lpad(hour({when}) DIV {hours} * {hours}, 2, '0')"
-            refusal = F.raise_error(f"A row has no {self.time_column}")
-            label = F.coalesce(F.expr(f"concat(date({when}), 'T', {first_hour})"), refusal)
-        rows.withColumn(_PERIOD, label).write.mode("append").partitionBy(_PERIOD).parquet(folder)
-        return posixpath.basename(folder)
-
-    def _retire(self, paths: list[str]) -> None:
+        rows = materialize(rows.selectExpr(*columns).to(self.schema))
+        first, last = self._extent()
+        first_hour = F.hour(last) - F.hour(last) % (self.period // HOUR)
+        label = F.concat(last.cast("date"), F.lit("T"), F.lpad(first_hour, 2, "0"))
+        label = F.coalesce(label, F.raise_error(f"A row has no {self.time_column}"))
+        # The hash splits even a busy instant among files.
+        tasks = max(1, math.ceil(rows.count() / ROWS_PER_FILE))
+        ranges = rows.repartitionByRange(tasks, last, F.xxhash64(*columns))
+        ordered = ranges.withColumn(_PERIOD, label).sortWithinPartitions(_PERIOD, last)
+        ordered.write.mode("append").partitionBy(_PERIOD).parquet(folder)
+        release(rows)
+
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        by_file = reader.parquet(files.literal(folder)).groupBy(_own_path())
+        found = by_file.agg(epoch_micros(F.min(first)), epoch_micros(F.max(last)), F.count("*"))
+        return posixpath.basename(folder), [_File(*row) for row in found.collect()]
+
+    def _retire(self, replaced: Iterable[_File]) -> None:
         now = time.monotonic()
-        self._replaced.extend((now + GRACE.total_seconds(), path) for path in paths)
+        due = now + GRACE.total_seconds()
+        self._replaced.extend((due, self._path(file.path)) for file in replaced)
         while self._replaced and self._replaced[0][0] <= now:
             files.discard(self.spark, self._replaced.popleft()[1])
 
-    def _periods_in(self, name: str) -> list[str]:
-        entries = files.list_names(self.spark, posixpath.join(self.folder, name))
-        return [entry.partition("=")[2] for entry in entries if entry.startswith(f"{_PERIOD}=")]
+    def _extent(self) -> list[Column]:
+        """When a row begins and ends."""
+        names = self._state["start_column"], self.time_column
+        return [F.col(quoted(name)) if name else time_literal(from_micros(0)) for name in names]
+
+    def _files(self, during: Spans | None = None) -> list[_File]:
+        def wanted(first: int, last: int) -> bool:
+            return during is None or during.overlap(first, last)
 
-    def _parts(self, written_by: str | None = None) -> list[tuple[str, str]]:
-        """The current files, as pairs of a period and the folder of the batch that wrote them."""
-        parts = [(at, name) for at, names in self._state["periods"].items() for name in names]
-        if written_by is None:
-            return parts
-        return [part for part in parts if part[1] == self._state["batches"][written_by]]
+        periods = self._state["periods"].items()
+        near = [name for name, at in periods if wanted(at["first"], at["last"])]
+        return [file for file in self._listed(near) if wanted(file.first, file.last)]
 
-    def _path(self, period: str, name: str) -> str:
-        return posixpath.join(self.folder, name, f"{_PERIOD}={period}")
+    def _listed(self, periods: Iterable[str]) -> list[_File]:
+        """The current files of some periods, each listed by the last batch that changed it."""
+        homes = {period: self._state["periods"][period]["listed_in"] for period in periods}
+        listings = {
+            name: json.loads(files.read_text(self.spark, self._path(name, _LISTING)))
+            for name in set(homes.values())
+        }
+        return [_File(*entry) for period, name in homes.items() for entry in listings[name][period]]
+
+    def _scan(self, chosen: Collection[_File]) -> DataFrame:
+        if not chosen:
+            return small_frame(self.spark, [], self.schema)
+        paths = sorted(files.literal(self._path(file.path)) for file in chosen)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _marker(self, batch: str) -> str:
+        return self._path(_DONE, hashlib.sha256(batch.encode()).hexdigest())
+
+    def _path(self, *inside: str) -> str:
+        return posixpath.join(self.folder, *inside)
 
 
-def _label(start: datetime) -> str:
-    return start.isoformat(timespec="hours")
+def _own_path() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
+def _summary(listed_in: str, own: list[_File]) -> dict[str, Any]:
+    return {
+        "listed_in": listed_in,
+        "first": min(file.first for file in own),
+        "last": max(file.last for file in own),
+        "small_files": sum(file.is_small for file in own),
+    }
 
 
-def _empty_state(schema: StructType, time_column: str | None, period: timedelta) -> dict[str, Any]:
+def _empty_state(
+    schema: StructType, time_column: str | None, period: timedelta, start_column: str | None
+) -> dict[str, Any]:
     if period % HOUR or DAY % period:
         raise ValueError(f"A period must be a number of hours that divides a day, not {period}")
     return {
         "schema": schema.toNullable().jsonValue(),
         "time_column": time_column,
+        "start_column": start_column or time_column,
         "period_hours": period // HOUR,
         "periods": {},
-        "batches": {},
+        "batch": None,
+        "written": None,
         "notes": {},
     }

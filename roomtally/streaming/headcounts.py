@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from roomtally.functions.times import window_start
 from roomtally.operators.headcounts import COUNT_KEY, valid_counts, with_devices_before
 from roomtally.operators.joins import lookup
 from roomtally.operators.windows import INTERVAL, ROOM_WINDOW, with_window
+from roomtally.sources.spans import Spans
 from roomtally.sources.workspace import materialize
 from roomtally.streaming.probes import DerivedTable
 
@@ -46,17 +47,16 @@ class HeadcountMatch(DerivedTable):
             .unionByName(_windows_near(entries, "counted_at", [0]))
             .distinct()
         )
-        periods = self.table.periods_of(changed, "window_start")
+        during = Spans.of(changed, "window_start", INTERVAL)
         own_window = window_start("counted_at", INTERVAL)
-        stored = self.table.read(periods).withColumn("window_start", own_window)
+        stored = self.table.read(during).withColumn("window_start", own_window)
         reopened = lookup(stored, changed, ROOM_WINDOW, "left_semi").select(*_ENTRY_COLUMNS)
         counts = materialize(valid_counts(entries.unionByName(reopened)))
 
-        just_before = {start - self.table.period for start in periods if start > datetime.min}
-        records = with_window(self.store.records(periods | just_before))
+        records = with_window(self.store.records(during.widened(INTERVAL, timedelta(0))))
         needed = _windows_near(counts, "counted_at", [-1, 0]).distinct()
         pairs = with_devices_before(counts, lookup(records, needed, ROOM_WINDOW, "left_semi"))
-        self.table.upsert(batch, pairs, counts.select(*COUNT_KEY), periods)
+        self.table.upsert(batch, pairs, counts.select(*COUNT_KEY))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("entered_at")

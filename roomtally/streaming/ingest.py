@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from roomtally.functions.times import SECOND, duration
 from roomtally.sources import files, lines
 from roomtally.sources.captures import (
     CAPTURE_SCHEMA,
+    SUFFIX,
     CsvFiles,
-    is_capture_name,
+    located,
     malformed,
     well_formed,
 )
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import materialize
 from roomtally.streaming.job import StreamJob
 
-_ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_REJECT_SCHEMA = "file_name string, position bigint, line_text string"
+_REJECT_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
 class CaptureIngest(StreamJob):
     """Append the records of each new CSV file to a table, and its malformed lines to another.
 
-    Files must appear whole, as by a rename, and may bring headers not seen before. The stream
-    itself carries only their names and sizes; their content is read in splits, as in a batch.
+    Files must appear whole, as by a rename, and may bring headers not seen before. Those whose
+    names Spark cannot read are copied into the job's folder, and streamed from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, captures: str) -> None:
@@ -35,38 +35,22 @@ class CaptureIngest(StreamJob):
         self.table = StoredTable(spark, f"{folder}/records", f"file_name string, {CAPTURE_SCHEMA}")
         self.rejects = StoredTable(spark, f"{folder}/malformed_lines", _REJECT_SCHEMA)
 
-    def watch(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume watching the capture folder."""
-        self._take_underscored()
-        arrivals = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_ARRIVAL_SCHEMA)
-            .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-            .load(files.literal(self.captures))
-        )
-        name = F.substr("path", F.lit(len(self.captures) + 2))
-        listing = arrivals.select(
-            F.lit(self.captures).alias("folder"),
-            name.alias("file_name"),
-            F.col("length").alias("size"),
-        )
-        return self.start(listing.where(is_capture_name(F.col("file_name"))), every)
+    def watch(self, every: str | None = None) -> None:
+        """Take in what has arrived; or, at an interval, keep watching until the query stops."""
+        spark, copies = self.spark, f"{self.folder}/copies"
+        files.make_folder(spark, copies)
+        lines.copy_awkward(spark, self.captures, SUFFIX, copies)
+        plain = lines.read_folder(spark.readStream, self.captures, SUFFIX)
+        query = self.start(plain.unionByName(lines.read_copies(spark.readStream, copies)), every)
+        while every and not query.awaitTermination(math.ceil(duration(every) / SECOND)):
+            lines.copy_awkward(spark, self.captures, SUFFIX, copies)
+        query.awaitTermination()
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        self._append(batch, rows.where(~F.col("file_name").startswith("_")))
-        self._take_underscored()
+        if not self.table.has_batch(batch):
+            scanned = CsvFiles(rows).scan()
+            self.rejects.append(batch, malformed(scanned))
+            self.table.append(batch, located(well_formed(scanned)))
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-    def _append(self, batch: str, listing: DataFrame) -> None:
-        if batch not in self.table.batches:
-            scanned = materialize(CsvFiles(listing).scan())
-            self.rejects.append(batch, malformed(scanned))
-            self.table.append(batch, well_formed(scanned))
-
-    def _take_underscored(self) -> None:
-        """Spark's file stream overlooks names that begin with `_`, so each is its own batch."""
-        for entry in lines.list_files(self.spark, self.captures):
-            if entry.file_name.startswith("_") and entry.file_name.endswith(".csv"):
-                self._append(entry.file_name, lines.listing(self.spark, [entry]))

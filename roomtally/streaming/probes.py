@@ -1,8 +1,8 @@
 """Jobs on the stream of raw probe requests.
 
 Files can land days late and a copy must be recognized however late it comes, so no watermark
-could ever release Spark's own streaming state. The state is therefore a stored table, kept by
-period, of which a batch reads only the periods that it has records for.
+could ever release Spark's own streaming state. The state is therefore a stored table in time
+order, of which a batch reads only the stretches that it has records for.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import DAY, HOUR, time_literal
-from roomtally.jobs.clean_store import CleanStore
+from roomtally.jobs.clean_store import RECORD_COLUMNS, CleanStore
 from roomtally.jobs.window_store import MEASURES_SCHEMA, WINDOW_SCHEMA, revised_windows
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
 from roomtally.operators.joins import lookup
 from roomtally.operators.visits import VISIT_GAP, join_pieces, visit_pieces
 from roomtally.operators.windows import INTERVAL, labelled_windows, with_window
 from roomtally.sources.commits import read_published
+from roomtally.sources.spans import Spans, to_micros
 from roomtally.sources.stored_table import StoredTable
 from roomtally.sources.workspace import materialize
 from roomtally.streaming.job import StreamJob
@@ -55,10 +56,11 @@ class DerivedTable(CleanProbes):
     NAME: ClassVar[str]
     SCHEMA: ClassVar[str]
     TIME_COLUMN: ClassVar[str]
+    START_COLUMN: ClassVar[str | None] = None
 
     def __init__(self, *arguments: Any, **settings: Any) -> None:
         super().__init__(*arguments, **settings)
-        layout = self.SCHEMA, self.TIME_COLUMN, self.store.table.period
+        layout = self.SCHEMA, self.TIME_COLUMN, self.store.table.period, self.START_COLUMN
         self.table = StoredTable(self.spark, f"{self.folder}/{self.NAME}", *layout)
 
     @abstractmethod
@@ -67,7 +69,7 @@ class DerivedTable(CleanProbes):
 
     def process(self, batch: str, rows: DataFrame) -> None:
         super().process(batch, rows)
-        if batch not in self.table.batches:
+        if not self.table.has_batch(batch):
             self.update(batch, rows)
 
     def result(self) -> DataFrame:
@@ -95,12 +97,12 @@ class LiveOccupancy(DerivedTable):
         self.lines = materialize(lines.select("room_id", "slope", "intercept"))
 
     def update(self, batch: str, rows: DataFrame) -> None:
-        windows, touched, periods = revised_windows(self.store, batch)
+        windows, touched = revised_windows(self.store, batch)
         on_line = F.expr("intercept + slope * unique_devices")
         estimates = lookup(windows, self.lines, ["room_id"]).withColumn(
             "estimate", F.when(on_line < 0, 0.0).otherwise(on_line)
         )
-        self.table.upsert(batch, estimates.select(*self.table.schema.names), touched, periods)
+        self.table.upsert(batch, estimates.select(*self.table.schema.names), touched)
 
     def result(self) -> DataFrame:
         """The estimates, with `is_latest` on each room's newest window."""
@@ -123,7 +125,8 @@ class ClosedWindows(DerivedTable):
     def __init__(self, *arguments: Any, wait: timedelta = CLOSING_WAIT, **settings: Any) -> None:
         super().__init__(*arguments, **settings)
         self.open_for = INTERVAL + wait
-        self.late = StoredTable(self.spark, f"{self.folder}/late", self.store.records([]).schema)
+        columns = ", ".join(map(" ".join, RECORD_COLUMNS.items()))
+        self.late = StoredTable(self.spark, f"{self.folder}/late", columns)
 
     def update(self, batch: str, rows: DataFrame) -> None:
         added = with_window(self.store.added_by(batch))
@@ -133,8 +136,7 @@ class ClosedWindows(DerivedTable):
 
     def finish(self) -> None:
         """Publish the windows that are still open, for when the stream has ended."""
-        last_period = sorted(self.store.table.periods())[-1:]
-        if newest := self.store.table.read(last_period).agg(F.max("datetime")).first()[0]:
+        if newest := self.store.table.newest_time:
             self._publish(f"finish-{newest.isoformat()}", newest)
 
     @property
@@ -148,8 +150,8 @@ class ClosedWindows(DerivedTable):
         return before_closing & (start > time_literal(self._closed_through))
 
     def _publish(self, batch: str, through: datetime) -> None:
-        since, stored = self._closed_through, self.store.table
-        due = [at for at in stored.periods() if since - at < stored.period and at <= through]
+        since = self._closed_through
+        due = Spans([(to_micros(since), to_micros(through))]).widened(timedelta(0), INTERVAL)
         records = with_window(self.store.records(due))
         closing = records.where(self._in_time() & (F.col("window_start") <= time_literal(through)))
         windows = labelled_windows(closing.drop("window_start"))
@@ -159,7 +161,7 @@ class ClosedWindows(DerivedTable):
 class DeviceVisits(DerivedTable):
     """Keep visits current. A late record can begin one, stretch one, or join two into one."""
 
-    NAME, TIME_COLUMN = "visits", "visit_end"
+    NAME, START_COLUMN, TIME_COLUMN = "visits", "visit_start", "visit_end"
     SCHEMA = (
         "room_id bigint, src string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
         "dwell_seconds double, requests bigint, max_rssi double"
@@ -171,14 +173,12 @@ class DeviceVisits(DerivedTable):
             (F.min("visit_start") - VISIT_GAP).alias("earliest"),
             (F.max("visit_end") + VISIT_GAP).alias("latest"),
         )
-        # Visits are kept by when they end, so those that ended long before are not even read.
-        first = min(self.store.table.periods(written_by=batch), default=datetime.max)
-        recent = [at for at in self.table.periods() if first - at < self.table.period + VISIT_GAP]
+        # A piece lies within one slot, so only visits that come near such a slot are even read.
+        during = Spans.of(pieces, "visit_start", VISIT_GAP).widened(VISIT_GAP, VISIT_GAP)
         near = "visit_end >= earliest AND visit_start <= latest"
         reopened = materialize(
-            lookup(self.table.read(recent), reach, ["src", "room_id"], "left_semi", near)
+            lookup(self.table.read(during), reach, ["src", "room_id"], "left_semi", near)
         )
 
         visits = join_pieces(pieces.unionByName(reopened.drop("dwell_seconds")))
-        stale = reopened.select("src", "room_id", "visit_start")
-        self.table.upsert(batch, visits, stale, self.table.periods_of(reopened, "visit_end"))
+        self.table.upsert(batch, visits, reopened.select("src", "room_id", "visit_end"))

@@ -5,13 +5,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtally.cli import main
+from roomtally.functions.times import SECOND, time_literal
 from roomtally.jobs.clean_store import CleanStore
-from roomtally.jobs.purge import purge_blocked
+from roomtally.jobs.purge import BlockedRowsRemain, purge_blocked
 from roomtally.jobs.window_store import WindowStore
 from roomtally.operators.cleaning import CleaningRules, clean
-from roomtally.sources import commits, files, stored_table, workspace
+from roomtally.sources import commits, files, spans, stored_table, workspace
+from roomtally.sources.spans import Spans, to_micros
 from roomtally.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, at, probes, rows_of
 
@@ -77,7 +80,9 @@ def test_late_copies_displace_remove_and_are_blocked(spark, tmp_path):
     assert merge("1", *first) == [("a", "m.csv"), ("b", "m.csv")]
     assert merge("2", *late, {"src": "c", "file_name": "z"}) == [("a", "early")]
     assert merge("3", *first) == merge("3", {"src": "d"}) == [("a", "early")]
-    assert CleanStore(spark, str(tmp_path)).table.batches == ["1", "2", "3"]
+    table = CleanStore(spark, str(tmp_path)).table
+    assert [table.has_batch(name) for name in "1234"] == [True, True, True, False]
+    assert (table.version, table.latest_batch) == (3, "3")
 
 
 @pytest.mark.parametrize("failing_table", ["records", "windows"])
@@ -106,12 +111,13 @@ def test_a_purge_erases_blocked_rows_and_leaves_other_days_alone(spark, tmp_path
     raw = probes(spark, *rows)
     table = StoredTable(spark, str(tmp_path), clean(raw).schema, "datetime")
     table.append("history", clean(raw))
-    untouched = table.read([at("00:00", 3)]).inputFiles()
+    third_day = Spans([(to_micros(at("00:00", 3)), to_micros(at("23:59", 3)))])
+    untouched = table.read(third_day).inputFiles()
 
     report = purge_blocked(table, ["x", "x"]).drop("day")
     assert_same_rows(report, [(3, 1, 2, 1), (1, 1, 0, 1), (1, 0, 1, 0)])
     assert_same_rows(table.read(), clean(raw, CleaningRules(["x"])))
-    assert table.read([at("00:00", 3)]).inputFiles() == untouched
+    assert table.read(third_day).inputFiles() == untouched
     on_disk = spark.read.parquet(*map(str, Path(tmp_path).rglob("*.parquet")))
     assert on_disk.where("src = 'x'").isEmpty()
     assert set(rows_of(purge_blocked(table, ["x"]).select("rows_removed"))) == {(0,)}
@@ -138,22 +144,67 @@ def test_a_delivery_or_table_with_other_columns_is_refused(spark, tmp_path):
         CleanStore(spark, str(tmp_path))
 
 
-def test_a_change_rewrites_its_own_period_and_frees_the_old_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "GRACE", timedelta(0))
-    store = CleanStore(spark, str(tmp_path), period=timedelta(hours=6))
-    store.merge("1", probes(spark, {"datetime": at("05:59")}, {"datetime": at("06:00")}))
-    before = set(tmp_path.rglob("*.parquet"))
-    store.merge("2", probes(spark, {"datetime": at("11:59"), "file_name": "z"}))
-    assert CleanStore(spark, str(tmp_path)).table.periods(written_by="2") == {at("06:00")}
-    assert len(before & set(tmp_path.rglob("*.parquet"))) == 1
-    assert store.records().count() == 3
+def test_a_purge_in_a_later_run_fails_until_the_old_files_are_gone(
+    spark, tmp_path, monkeypatch, capsys
+):
+    store, blocklist = str(tmp_path / "store"), tmp_path / "blocked.txt"
+    rows = [{"src": "x"}, {"src": "y"}, {"src": "y", "datetime": at("10:00", 6)}]
+    WindowStore(spark, store).merge("monday", probes(spark, *rows))
+    blocklist.write_text("x\n")
+    monkeypatch.setattr(files, "_own_folders", set())
+    assert main(["purge", store, str(blocklist)]) == 1
+    assert "1 blocked rows have left the table but are still on disk" in capsys.readouterr().err
+    assert rows_of(WindowStore(spark, store).windows().select("total_requests")) == [(1,), (1,)]
+
+    with pytest.raises(BlockedRowsRemain) as unfinished:
+        WindowStore(spark, store).purge(["x"])
+    (path,) = unfinished.value.rows_by_file
+    Path(path).unlink()
+    assert main(["purge", store, str(blocklist)]) == 0
 
 
-def test_a_period_of_many_small_appends_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "GRACE", timedelta(0))
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 10_000)
+    seconds = F.sequence(time_literal(at("00:00")), time_literal(at("23:59:59")), F.lit(SECOND))
+    day = probes(spark, {}).withColumn("datetime", F.explode(seconds))
+    store = CleanStore(spark, str(tmp_path))
+    store.merge("day", day)
+    before, opened, scan = set(tmp_path.rglob("*.parquet")), set(), store.table._scan
+    monkeypatch.setattr(store.table, "_scan", lambda chosen: opened.update(chosen) or scan(chosen))
+
+    news = [{"src": f"new {number}", "datetime": at("12:00")} for number in range(9)]
+    store.append("appended", probes(spark, *news, {"datetime": at("12:00")}))
+    assert before < set(tmp_path.rglob("*.parquet"))
+    store.merge("late", probes(spark, *news, {"datetime": at("12:00"), "file_name": "early"}))
+    assert (len(before), len(before - set(tmp_path.rglob("*.parquet")))) == (9, 1)
+    assert sum(file.rows for file in opened) < 15_000
+    assert store.records().count() == 86_409
+
+
+def test_only_small_files_are_compacted_and_commits_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SMALL_FILES", 2)
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 100)
     store = CleanStore(spark, str(tmp_path))
+    store.append("large", probes(spark, *[{"src": str(number)} for number in range(50)]))
+    (large,) = store.records().inputFiles()
     for src in "abc":
         store.append(src, probes(spark, {"src": "a"}, {"src": src}))
-    assert len(store.records().inputFiles()) == 1
-    assert_same_rows(store.records().select("src"), [("a",), ("b",), ("c",)])
+    assert len(set(store.records().inputFiles()) - {large}) == 1
+    assert_same_rows(store.records().select("src"), [(str(src),) for src in [*range(50), *"abc"]])
     assert rows_of(store.added_by("c").select("src")) == [("c",)]
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("_commits/*.json"))]
+    assert sizes[1] == sizes[3]
+
+
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    for number in range(1, 20):
+        commits.commit(spark, str(tmp_path), number, {"own": number})
+        assert commits.last_commit(spark, str(tmp_path)) == (number, {"own": number})
+
+
+def test_spans_join_what_touches_and_then_what_is_closest(monkeypatch):
+    stretches = [(50, 60), (0, 9), (10, 12), (3, 4), (20, 29), (8, 7)]
+    assert Spans(stretches).stretches == [(0, 12), (20, 29), (50, 60)]
+    monkeypatch.setattr(spans, "MAX_STRETCHES", 2)
+    assert Spans(stretches).stretches == [(0, 29), (50, 60)]

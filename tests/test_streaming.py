@@ -1,5 +1,7 @@
 """The streaming jobs batch by batch, with stops in between, on tables kept by the hour."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -90,6 +92,17 @@ def test_a_late_record_joins_two_visits_across_midnight(run, stop_at):
     assert stays(run(DeviceVisits, {"datetime": "clock unset"})) == [(first, last, 3)]
 
 
+def test_a_stray_date_reads_only_the_visits_near_the_batch(spark, tmp_path, monkeypatch):
+    job, opened = DeviceVisits(spark, str(tmp_path)), set()
+    job.process("history", probes(spark, *[{"datetime": at("10:00", day)} for day in range(1, 21)]))
+    scan = job.table._scan
+    monkeypatch.setattr(job.table, "_scan", lambda chosen: opened.update(chosen) or scan(chosen))
+    late = [{"datetime": "2024-01-01 00:00:00"}, {"datetime": at("10:30", 20)}]
+    job.process("late", probes(spark, *late))
+    assert len(opened) == 1
+    assert sorted(rows_of(job.result().select("requests"))) == [(1,)] * 20 + [(2,)]
+
+
 def test_counts_meet_later_records_and_follow_corrections(spark, tmp_path, inbox, stop_at):
     log = Inbox(spark, tmp_path / "log", ENTRY_SCHEMA)
 
@@ -115,19 +128,41 @@ def test_each_capture_file_is_taken_in_exactly_once(spark, tmp_path, stop_at):
 
     def ingest():
         job = CaptureIngest(spark, str(tmp_path / "job"), str(watched))
-        job.watch().awaitTermination()
+        job.watch()
         return sorted(rows_of(job.result().select("src", "rssi"))), rows_of(job.rejects.read())
 
-    (watched / "a.csv").write_text("src;rssi\na;-1\na;-1\n")
+    (watched / "a 10:00.csv").write_text("src;rssi\na;-1\na;-1\n")
     assert ingest() == ([("a", -1), ("a", -1)], [])
     # The unclosed quote is made up for the test.
     (watched / "b.csv").write_text('rssi;new;src\n-2;;b\n"broken\n')
     with stop_at("records"):
         ingest()
-    expected = ([("a", -1), ("a", -1), ("b", -2)], [("b.csv", 19, '"broken')])
+    expected = ([("a", -1), ("a", -1), ("b", -2)], [("b.csv", 3, '"broken')])
     assert ingest() == ingest() == expected
 
 
+def test_a_running_ingest_notices_a_lone_file_that_spark_would_pass_over(spark, tmp_path):
+    (tmp_path / "watched").mkdir()
+    job = CaptureIngest(spark, str(tmp_path / "job"), str(tmp_path / "watched"))
+
+    def wait_until(happened):
+        deadline = time.monotonic() + 120
+        while not happened() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(job.watch, "1 second")
+        wait_until(lambda: spark.streams.active or watching.done())
+        (tmp_path / "draft").write_text("src\na\n")
+        (tmp_path / "draft").rename(tmp_path / "watched" / "_late.csv")
+        wait_until(lambda: job.table.latest_batch or watching.done())
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        watching.result()
+    assert rows_of(job.result().select("file_name", "src")) == [("_late.csv", "a")]
+
+
 def test_a_replay_delivers_in_order_and_keeps_equal_values_together(spark):
     replay, seen = Replay(spark.range(100).selectExpr("least(id, 2) AS turn"), "turn"), []
     while not replay.finished:
