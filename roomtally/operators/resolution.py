@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.text import stripped
 from roomtally.functions.times import HOUR, MICROSECOND, MINUTE, epoch_micros
 from roomtally.operators.joins import lookup
 from roomtally.operators.senders import LASTING_ADDRESS
-from roomtally.operators.visits import find_visits
+from roomtally.operators.tracking import device_stays
 from roomtally.operators.windows import ROOM_WINDOW, with_window
 from roomtally.sources.workspace import materialize
 
@@ -26,7 +26,9 @@ LONGEST_STAY = 12 * HOUR
 # Devices that one person carries are heard within this many dB of each other.
 COMPANION_SIGNAL = 4
 # A room's own stays outweigh the site-wide estimate once there are more than this many.
-PRIOR_STAYS = 50
+PRIOR_STAYS = 10
+# Chance is measured this many steps of `COMPANION_SIGNAL` away, where no true companion is.
+_CONTROL_STEPS = 4
 
 
 def physical_devices(records: DataFrame) -> DataFrame:
@@ -89,57 +91,74 @@ def _tracks(records: DataFrame) -> DataFrame:
     )
 
 
-def devices_per_person(visits: DataFrame, together: timedelta = 5 * MINUTE) -> DataFrame:
-    """Per room with `stays`, how many devices a person carries there on average.
+def devices_per_person(stays: DataFrame, together: timedelta = 5 * MINUTE) -> DataFrame:
+    """Per room with `stays` of devices, how many devices a person carries there on average.
 
-    One person's devices come and go `together` and have a like signal. People on one timetable
-    come and go together too, but their signals are alike only by chance. The excess over chance
-    therefore gives the companions per device, and that gives the mean number of devices, taking
-    each person to carry one plus a Poisson number. Pairs are counted by multiplying the sizes of
-    neighbouring cells in a grid of arrival, departure and signal; they are never listed.
+    One person's devices come and go `together` and have a like signal. A device with k such
+    companions stands for 1 / (k + 1) people, which is the integral of z^k from 0 to 1. Strangers
+    who are close by chance multiply the mean of z^k by a factor of their own. That is measured at
+    the same times but a different signal, and divided out. So nothing is assumed about how devices
+    are spread over people, and crowds on one timetable do no harm. Neighbours are counted on a
+    grid of arrival, departure and signal; pairs are never listed.
     """
 
-    def slot(time: str):
+    def slot(time: str) -> Column:
         return F.floor(epoch_micros(F.col(time)) / (together // MICROSECOND))
 
     stayed = (F.col("visit_end") - F.col("visit_start")).between(SHORTEST_STAY, LONGEST_STAY)
     cells = materialize(
-        visits.where(stayed)
+        stays.where(stayed)
         .groupBy(
             "room_id",
             slot("visit_start").alias("arrival"),
             slot("visit_end").alias("departure"),
-            F.floor(F.col("max_rssi") / COMPANION_SIGNAL).alias("signal"),
+            F.floor(F.col("rssi") / COMPANION_SIGNAL).alias("signal"),
         )
         .count()
     )
-    chance = "try_divide(alike, stays * (stays - 1D))"
-    excess = f"coalesce(try_divide(both - in_step * {chance}, 1 - {chance}), 0)"
-    rooms = materialize(
-        cells.groupBy("room_id")
-        .agg(F.sum("count").alias("stays"))
-        .join(_close_pairs(cells, "alike", "signal"), "room_id")
-        .join(_close_pairs(cells, "in_step", "arrival", "departure"), "room_id")
-        .join(_close_pairs(cells, "both", "arrival", "departure", "signal"), "room_id")
-        .selectExpr("room_id", "stays", f"{excess} AS excess")
+    middles = cells.groupBy("room_id").agg(F.avg("signal").alias("middle"))
+    control = F.expr(f"signal + IF(signal < middle, {_CONTROL_STEPS}, -{_CONTROL_STEPS})")
+    cells = lookup(cells, middles, ["room_id"]).withColumn("control", control)
+
+    # The control signals may be more or less common in the room than the devices' own.
+    ratio = F.expr("coalesce(try_divide(sum(own * (near - 1D)), sum(1D * controls * near)), 1)")
+    exposure = _neighbours(cells).groupBy("room_id").agg(ratio.alias("ratio"))
+    shares = materialize(
+        _neighbours(cells, "arrival", "departure")
+        .withColumn("z", F.explode(F.lit([(step + 0.5) / 20 for step in range(20)])))
+        .groupBy("room_id", "z")
+        .agg(
+            F.sum("own").alias("stays"),
+            F.expr("sum(own * pow(z, near - 1)) / sum(own) AS seen"),
+            F.expr("sum(controls * pow(z, near)) / sum(controls) AS by_chance"),
+        )
+        .join(exposure, "room_id")
+        .groupBy("room_id", "stays")
+        .agg(F.expr("avg(least(1, try_divide(seen, pow(by_chance, ratio)))) AS share"))
     )
-    site_wide = rooms.agg(F.sum("excess") / F.sum("stays")).scalar()
-    companions = F.expr(f"greatest(0, (excess + {PRIOR_STAYS} * site) / (stays + {PRIOR_STAYS}))")
-    mean = (companions + F.sqrt(companions * companions + 4)) / 2
-    return rooms.withColumn("site", site_wide).select(
-        "room_id", "stays", mean.alias("devices_per_person")
+    site_wide = shares.selectExpr("sum(share * stays) / sum(stays)").scalar()
+    people = f"greatest(1, stays * share + {PRIOR_STAYS} * site)"
+    return shares.withColumn("site", site_wide).selectExpr(
+        "room_id", "stays", f"greatest(1, (stays + {PRIOR_STAYS}) / {people}) AS devices_per_person"
     )
 
 
-def _close_pairs(cells: DataFrame, name: str, *axes: str) -> DataFrame:
-    """Per room, the number of ordered pairs of stays at most one cell apart on all the axes."""
+def _neighbours(cells: DataFrame, *times: str) -> DataFrame:
+    """Per cell: its `own` stays, those whose `controls` it is, and all at most one cell `near`."""
+    axes = [*times, "signal"]
     spread = cells.withColumn("own", F.col("count"))
     for axis in axes:
         spread = spread.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumns(
             {axis: F.col(axis) + F.col("step"), "own": F.expr("IF(step = 0, own, 0)")}
         )
-    pairs = spread.groupBy("room_id", *axes).agg(F.expr("sum(own) * (sum(count) - 1D) AS pairs"))
-    return pairs.groupBy("room_id").agg(F.sum("pairs").alias(name))
+    controls = cells.selectExpr("room_id", *times, "control AS signal", "count AS controls")
+    sums = {"own": "own", "controls": "controls", "near": "count"}
+    return (
+        spread.unionByName(controls, allowMissingColumns=True)
+        .groupBy("room_id", *axes)
+        .agg(*[F.zeroifnull(F.sum(column)).alias(name) for name, column in sums.items()])
+        .where("own + controls > 0")
+    )
 
 
 def people_from_devices(records: DataFrame) -> DataFrame:
@@ -151,7 +170,7 @@ def people_from_devices(records: DataFrame) -> DataFrame:
     records = materialize(records.select(*used))
     devices = physical_devices(records).select(*ROOM_WINDOW, "physical_devices")
     return (
-        lookup(devices, devices_per_person(find_visits(records)), ["room_id"])
+        lookup(devices, devices_per_person(device_stays(records)), ["room_id"])
         .fillna({"stays": 0, "devices_per_person": 1.0})
         .withColumn("estimated_people", F.expr("physical_devices / devices_per_person"))
     )

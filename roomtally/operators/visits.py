@@ -17,8 +17,10 @@ from roomtally.sources.workspace import materialize
 VISIT_GAP = 30 * MINUTE
 
 
-def visit_pieces(records: DataFrame, gap: timedelta = VISIT_GAP, who: str = "src") -> DataFrame:
-    """Each sender's records in a room, summed up per slot of length `gap`.
+def visit_pieces(
+    records: DataFrame, gap: timedelta = VISIT_GAP, who: str = "src", more: Sequence[Column] = ()
+) -> DataFrame:
+    """Each sender's records in a room, summed up per slot of length `gap`, with `more` aggregates.
 
     The records of a slot always belong to one visit, and however much a sender sends, it has at
     most one piece per slot of the calendar.
@@ -31,12 +33,15 @@ def visit_pieces(records: DataFrame, gap: timedelta = VISIT_GAP, who: str = "src
             F.max("datetime").alias("visit_end"),
             F.count("*").alias("requests"),
             F.max("rssi").alias("max_rssi"),
+            *more,
         )
         .drop("slot")
     )
 
 
-def join_pieces(pieces: DataFrame, gap: timedelta = VISIT_GAP, who: str = "src") -> DataFrame:
+def join_pieces(
+    pieces: DataFrame, gap: timedelta = VISIT_GAP, who: str = "src", more: Sequence[Column] = ()
+) -> DataFrame:
     """Join the pieces, or earlier visits, that overlap or are at most `gap` apart."""
     in_order = Window.partitionBy(who, "room_id").orderBy("visit_start")
     reach = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -51,6 +56,7 @@ def join_pieces(pieces: DataFrame, gap: timedelta = VISIT_GAP, who: str = "src")
             seconds_between(start, end).alias("dwell_seconds"),
             F.sum("requests").alias("requests"),
             F.max("max_rssi").alias("max_rssi"),
+            *more,
         )
         .drop("visit_no")
     )

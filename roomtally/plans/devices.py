@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.operators import linking, resolution, senders, visits
-from roomtally.plans.inputs import CLEANING_SQL, VISITS_SQL, cleaned, fingerprinted, stripped_sql
+from roomtally.operators.cleaning import clean
+from roomtally.plans.inputs import (
+    CLEANING_SQL,
+    VISITS_SQL,
+    cleaned,
+    fingerprinted,
+    site_rules,
+    stripped_sql,
+)
+from roomtally.sources.tables import read_table
 
 
 def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +126,9 @@ def resolve_physical_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_devices_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's devices per person, found without labels, and the people per window it gives."""
     return resolution.people_from_devices(cleaned(spark, data_dir))
+
+
+def dense_devices_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per person and people per window in `dense_probes`, where phones can be followed."""
+    records = clean(read_table(spark, data_dir, "dense_probes"), site_rules(spark, data_dir))
+    return resolution.people_from_devices(records)

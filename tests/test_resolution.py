@@ -19,7 +19,7 @@ RECORD_SCHEMA = (
     "room_id bigint, datetime timestamp_ntz, src string, randomized bigint, dot11elt string, "
     "rssi double"
 )
-VISIT_SCHEMA = "room_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, max_rssi double"
+VISIT_SCHEMA = "room_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, rssi double"
 
 
 def resolved(spark, rows):
@@ -79,6 +79,26 @@ def test_devices_per_person_are_recovered_even_when_crowds_move_together(spark,
     assert list(found["devices_per_person"]) == pytest.approx(truth, rel=0.08)
 
 
+@pytest.mark.parametrize("seconds_per_address", [600, 1])
+def test_devices_per_person_are_recovered_although_phones_rotate(spark, seconds_per_address):
+    rng, rows, crowds = random.Random(3), [], [[1], [2], [1, 1, 2, 3]]
+    for room, carried in enumerate(crowds):
+        for person in range(300):
+            arrival, length = rng.uniform(0, 48 * 3600), rng.uniform(1800, 5400)
+            level = rng.uniform(-80, -40)
+            for device in range(carried[person % len(carried)]):
+                model, is_phone = rng.randrange(8), device != 1
+                second = rng.uniform(0, 60 + 8 * model)
+                while second < length:
+                    src = f"{person}:{device}:{is_phone and second // seconds_per_address}"
+                    time = at("08:00") + timedelta(seconds=arrival + second)
+                    rows.append((room, time, src, int(is_phone), str(model), rng.gauss(level, 2)))
+                    second += (60 + 8 * model) * rng.uniform(0.96, 1.04)
+    found = resolution.people_from_devices(small_frame(spark, rows, RECORD_SCHEMA))
+    ratios = pandas_of(found.select("room_id", "devices_per_person").distinct(), "room_id")
+    assert list(ratios["devices_per_person"]) == pytest.approx([1, 2, 1.75], rel=0.1)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_window_gets_an_estimate_of_its_people(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
