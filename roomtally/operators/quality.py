@@ -29,7 +29,7 @@ from roomtally.operators.cleaning import (
     valid_times,
 )
 from roomtally.operators.joins import lookup
-from roomtally.sources.workspace import small_frame
+from roomtally.sources.workspace import materialize, small_frame
 
 # 802.11 sequence numbers have 12 bits.
 SEQUENCE_MODULUS = 4096
@@ -158,17 +158,27 @@ def conflicting_copies(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 
 def repeated_files(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """How many of a file's rows, and what share, repeat records first read in `original_file`.
+    """How many of a file's records, and what share, arrived earlier in an `original_file`.
 
-    A copy is tied only to its first copy, so a record in many files gives one row for each.
+    Only rows with a valid time can be recognized again, so only those count, on both sides of the
+    share. Of files that arrived together, the first by name is the original. A copy is tied only to
+    the earliest one, so a record in many files gives one row for each.
     """
+    timed = materialize(valid_times(probes.select("file_name", "arrived_at", *COPY_KEY), rules))
+    originals = (
+        timed.groupBy(*COPY_KEY)
+        .agg(
+            F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original_file"),
+            (F.min("file_name") < F.max("file_name")).alias("resent"),
+        )
+        .where("resent")
+    )
     repeats = (
-        rejected(probes.select(*rules.order, *REQUIRED_COLUMNS), rules)
-        .where("reason = 'duplicate' AND first_file_name <> file_name")
-        .groupBy("file_name", F.col("first_file_name").alias("original_file"))
+        lookup(timed, originals, COPY_KEY, "inner", "file_name <> original_file")
+        .groupBy("file_name", "original_file")
         .agg(F.count("*").alias("repeated_rows"))
     )
-    sized = lookup(repeats, probes.groupBy("file_name").count(), ["file_name"])
+    sized = lookup(repeats, timed.groupBy("file_name").count(), ["file_name"])
     return sized.withColumn("repeated_share", F.expr("repeated_rows / count")).drop("count")
 
 

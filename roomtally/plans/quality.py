@@ -96,15 +96,17 @@ FROM repeated WHERE rssi_differs OR label_differs
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that repeat records of another file, and how much of them is repeated."""
+    """The files that repeat records of an earlier arrival, and how much of them is repeated."""
     return quality.repeated_files(read_table(spark, data_dir, "probes"))
 
 
 RESENT_FILES_SQL = f"""{PARSED_SQL}, traced AS (
-    SELECT file_name, min(file_name) OVER (PARTITION BY src, datetime) AS original_file FROM timed
+    SELECT file_name, first(file_name) OVER (
+        PARTITION BY src, datetime ORDER BY arrived_at, file_name) AS original_file
+    FROM timed
 )
 SELECT file_name, original_file, count(*) AS repeated_rows, count(*) / size AS repeated_share
-FROM traced JOIN (SELECT file_name, count(*) AS size FROM probes GROUP BY ALL) USING (file_name)
+FROM traced JOIN (SELECT file_name, count(*) AS size FROM timed GROUP BY ALL) USING (file_name)
 WHERE original_file <> file_name GROUP BY file_name, original_file, size
 """
 
