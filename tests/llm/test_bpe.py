@@ -23,7 +23,8 @@ def test_merges_go_by_rank_and_then_from_the_left():
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("kind", [bpe.Tokenizer, BulkTokenizer])
 def test_ids_and_decoded_texts_equal_those_of_the_library(kind, file):
-    own, library = kind(vocabulary_file(file)), tokenizers.Tokenizer.from_file(vocabulary_file(file))
+    path = vocabulary_file(file)
+    own, library = kind(path), tokenizers.Tokenizer.from_file(path)
 
     def compare(batch):
         ids, offsets = own.encode(pa.array(batch))

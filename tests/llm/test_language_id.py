@@ -12,7 +12,7 @@ LABELLED = "doc_id long, text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 200, letters), name) for name, letters in LETTERS.items() for n in range(9)]
+    rows = [(n, prose(n, 200, LETTERS[name]), name) for name in LETTERS for n in range(9)]
     odd = [(None, None, "aa"), (1, prose(0, 5_000, LETTERS["cc"]), None), (2, " ", "blank")]
     return fit_languages(documents(spark, rows + odd, LABELLED))
 
@@ -41,7 +41,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     assert in_order((row.doc_id, row.lang_pred == "und") for row in found) == in_order(
         (number, not any(map(str.isalpha, text or ""))) for number, text in rows
     )
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert all((row.score == 0) == (row.lang_pred == "und") for row in found)
 
 
 def test_empty_tables(spark, model):

@@ -33,7 +33,8 @@ def test_the_banded_distance_equals_the_plain_one(spark, threshold):
     a, b = F.col("a"), F.col("b")
     flips = F.bit_count(signature(a).bitwiseXOR(signature(b)))
     frame = small_frame(spark, pairs, "a string, b string")
-    for *pair, found, flipped in frame.select(a, b, banded_distance(a, b, threshold), flips).collect():
+    measured = frame.select(a, b, banded_distance(a, b, threshold), flips)
+    for *pair, found, flipped in measured.collect():
         assert found == min(levenshtein(*pair), threshold + 1)
         assert flipped <= 4 * levenshtein(*pair)
 

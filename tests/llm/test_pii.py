@@ -48,7 +48,8 @@ def test_formats_equal_the_plain_patterns(spark):
 
 
 def test_long_runs_neither_stall_nor_overflow(spark):
-    runs = ["a" * 10**6 + " @", "1" * 10**6 + ".", "a-" * 10**5, "12 " * 10**5, "a@b" + ".c" * 10**5]
+    many = 10**5
+    runs = ["a" * 10**6 + " @", "1" * 10**6 + ".", "a-" * many, "12 " * many, "a@b" + ".c" * many]
     found = pii.find_personal_data(documents(spark, list(enumerate(runs)))).orderBy("doc_id")
     assert [len(row.spans) for row in found.collect()] == [0, 0, 0, 0, 1]
 
@@ -71,7 +72,10 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_in_turns(spark):
         *[("release 2024-01-01", None)] * 9,
         ("reach me at 2024-01-01", None),
     ]
-    rows = [(n, f"😀 {prose(n, 5)} {one} {prose(-n - 1, 5)}") for n, (one, _) in enumerate(sentences)]
+    rows = [
+        (n, f"😀 {prose(n, 5)} {one} {prose(n + 500, 5)}")
+        for n, (one, _) in enumerate(sentences)
+    ]
 
     def discovered(settings):
         return {

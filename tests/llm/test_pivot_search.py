@@ -40,7 +40,7 @@ def test_blocks_give_the_exact_result_with_ties(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "BLOCK_QUERIES", 20)
     vectors = np.random.default_rng(0).integers(-4, 5, (600, 3))
     vectors[::3] = [4, 4, 1]
-    odd = [(-1, [0, 0, 0]), (-2, []), (-3, [9]), (-4, [1, 1, 1, 50]), (5, [4, 4, 4]), (5, [4, 4, 4])]
+    odd = [(-1, [0, 0, 0]), (-2, []), (-3, [9]), (-4, [1, 1, 1, 50]), *[(5, [4, 4, 4])] * 2]
     unusable = [(None, [9, 9, 9]), (-5, None), (-6, [9, None, 9])]
     rows = [*enumerate(vectors.tolist()), *odd]
     queries = rows[:40] + odd

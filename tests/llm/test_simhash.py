@@ -37,9 +37,11 @@ def test_every_close_pair_is_found(spark, monkeypatch, distance, bucket_size):
     for bits in [range(64), range(64), range(40, 64), range(12)]:
         centre = source.getrandbits(64)
         for _ in range(100):
-            unsigned.add(centre ^ sum(1 << bit for bit in source.sample(bits, source.randint(0, 5))))
+            flipped = source.sample(bits, source.randint(0, 5))
+            unsigned.add(centre ^ sum(1 << bit for bit in flipped))
     prints = [(value + 2**63) % 2**64 - 2**63 for value in unsigned]
-    frame, wanted = small_frame(spark, zip(prints), "fingerprint long"), close_pairs(prints, distance)
+    frame = small_frame(spark, zip(prints), "fingerprint long")
+    wanted = close_pairs(prints, distance)
 
     rows = hamming.neighbours(frame, distance).collect()
     assert {tuple(sorted([own, other])) for own, near in rows for other in near} == wanted
