@@ -35,7 +35,7 @@ def lookup(
     `how` is `left`, `inner`, `left_semi` or `left_anti`; `where` is a further SQL condition.
     """
     table = materialize(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
     return salted_join(rows, table, keys, how, where)
 
@@ -61,10 +61,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     tasks = F.ceil(F.count("*") / (share * ROWS_PER_TASK)).alias("_salts")
     estimates = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(tasks)
     hot_keys = materialize(estimates.where("_salts > 1"))
-    return F.broadcast(hot_keys) if _fits_broadcast(hot_keys) else hot_keys
+    return F.broadcast(hot_keys) if fits_broadcast(hot_keys) else hot_keys
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table measures at most `BROADCAST_BYTES`."""
     if table not in _measured:
         row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
         _measured[table] = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
