@@ -22,7 +22,7 @@ from roomtally.functions.columns import evaluated_once
 from roomtally.llm.documents import KEY, keyed, rewritten, whole_text
 from roomtally.llm.expressions import let, running
 from roomtally.llm.pii_formats import FORMATS, formatted_spans, has_format, matches, span
-from roomtally.operators.joins import lookup
+from roomtally.operators.joins import fits_broadcast, lookup
 from roomtally.sources.workspace import materialize
 
 DISCOVERED = "identifier"
@@ -163,17 +163,17 @@ def _graph(mentions: DataFrame, rows: DataFrame, settings: Bootstrap) -> DataFra
 
 
 def _phrase_counts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each wanted `phrase` of one or two words occurs in the whole corpus."""
+    """How often each `phrase` of one or two words occurs in the corpus; at least the wanted."""
 
     def paired(words: Column) -> Column:
         return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
 
     pairs = rows.select(F.inline(let(_words(whole_text("row.text")), paired)).alias("word", "next"))
     both = F.concat("word", F.lit(" "), F.coalesce("next", F.lit("")))
-    # The next word stays in the row so that a shuffled lookup can spread a frequent phrase by it.
-    phrases = pairs.select(F.explode(F.array("word", both)).alias("phrase"), "next")
-    present = lookup(phrases, wanted.select("phrase").distinct(), ["phrase"], "left_semi")
-    return present.groupBy("phrase").count()
+    phrases = pairs.select(F.explode(F.array("word", both)).alias("phrase"))
+    if fits_broadcast(wanted):
+        phrases = phrases.join(F.broadcast(wanted), "phrase", "left_semi")
+    return phrases.groupBy("phrase").count()
 
 
 def _discover(graph: DataFrame, settings: Bootstrap) -> DataFrame:
