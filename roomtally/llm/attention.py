@@ -8,6 +8,9 @@ There is one layer with one head, whose key and value projections are therefore
 query and output matrices. A softmax over the whole vocabulary would cost a hundred times as much
 as all the rest, so the output is factored: the network predicts a class of similarly spelled
 subwords, and corpus frequency divides the class among its members.
+
+Array axes are d (width), p (predicting position), w (place in the window) and b (window of the
+batch). The batch comes last, so that every inner loop is long.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ from roomtally.llm.batches import offsets_of
 
 # Attention scores are held within this range, in which their exponentials fit a float32.
 _SCORE_RANGE = 30.0
+# Positions attend in groups of this many, which leave out what the causal mask hides from them all.
+_TILE = 4
+# Scores do not depend on how windows are batched, so this is simply what fills a processor's cache.
+_SCORED_WINDOWS = 1000
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,7 @@ class _Activations(NamedTuple):
     rows: np.ndarray
     inputs: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    attention: list[np.ndarray]
     hidden: np.ndarray
     odds: np.ndarray
     total_odds: np.ndarray
@@ -99,8 +106,12 @@ class AttentionModel:
         width, window, classes = settings.width, settings.window, len(class_share)
         back = np.arange(window - settings.stride, window)[:, None] - np.arange(window)
         self._causal, self._back = back >= 0, np.maximum(back, 0)
+        self._tiles = [
+            (slice(first, first + _TILE), slice(window - settings.stride + first + _TILE))
+            for first in range(0, settings.stride, _TILE)
+        ]
         self._shapes = [
-            (settings.embeddings, width),
+            (width, settings.embeddings),
             (width, width),
             (window,),
             (classes, 2 * width),
@@ -113,51 +124,56 @@ class AttentionModel:
         weights.distance[:] = -0.5 * np.abs(np.arange(window) - 1)
         weights.output[:], weights.bias[:, 0] = 0, np.log(class_share)
 
-    def windows(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Windows]:
+    def windows(self, ids: np.ndarray, offsets: np.ndarray, size: int = 0) -> Iterator[Windows]:
         """Cover some texts with windows. Each batch takes windows from all over the texts."""
         window, stride = self.settings.window, self.settings.stride
         lead, targets = window - stride + 1, np.diff(offsets) + 1
         # End tokens part the texts: the first is predicted, and all are the next text's context.
-        parted = np.insert(ids, np.repeat(offsets[:-1], lead), self.end_id)
-        parted = np.pad(parted, (0, window), constant_values=self.end_id)
-        views = np.lib.stride_tricks.sliding_window_view(parted, window + 1)
+        ends = np.full(window, self.end_id, ids.dtype)
+        parts = [part for text in np.split(ids, offsets[1:-1]) for part in (ends[:lead], text)]
+        views = np.lib.stride_tricks.sliding_window_view(np.concatenate([*parts, ends]), window + 1)
 
         counts = -(-targets // stride)
         owners = np.repeat(np.arange(len(targets)), counts)
         done = (np.arange(len(owners)) - offsets_of(counts)[owners]) * stride
         starts, left = offsets[owners] + owners * lead + done, targets[owners] - done
-        batches = math.ceil(len(owners) / self.settings.batch_windows)
+        batches = math.ceil(len(owners) / (size or self.settings.batch_windows))
         for first in range(batches):
             own = slice(first, None, batches)
-            present = np.arange(stride) < left[own, None]
-            yield Windows(views[starts[own]].astype(np.intp), present, owners[own])
+            present = np.arange(stride)[:, None] < left[own]
+            yield Windows(views[starts[own]].astype(np.intp, order="F"), present.T, owners[own])
 
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural log probability of each target of each window; 0 where there is none."""
         seen = self._forward(self._named(self.parameters), batch)
         of_class = np.log(np.maximum(seen.odds.take(seen.answers) / seen.total_odds, 1e-30))
-        in_class = self._log_in_class.take(batch.tokens[:, -self.settings.stride :])
-        return (of_class.reshape(in_class.shape) + in_class) * batch.present
+        in_class = self._log_in_class.take(batch.tokens.T[-self.settings.stride :])
+        return (of_class.reshape(in_class.shape) + in_class).T * batch.present
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         totals = np.zeros(len(offsets) - 1)
-        for batch in self.windows(ids, offsets):
-            by_window = np.einsum("ws->w", self.log_probabilities(batch))
+        for batch in self.windows(ids, offsets, _SCORED_WINDOWS):
+            by_window = self.log_probabilities(batch).sum(axis=1)
             totals += np.bincount(batch.owners, by_window, len(totals))
         return totals / math.log(10)
 
     def trained(self, batches: Iterable[Windows], rate: float) -> tuple[np.ndarray, int]:
         """New parameters after one step of Adam on each batch, and the number of windows seen."""
         parameters, seen = self.parameters.copy(), 0
-        mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+        # Decaying sums of the gradients and their squares; `unbiased` turns them into averages.
+        sums, squares = np.zeros_like(parameters), np.zeros_like(parameters)
         for step, batch in enumerate(batches, start=1):
-            # The offset keeps the averages of unused rows from decaying into slow denormal floats.
-            gradient = self.gradient(parameters, batch) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            work = self.gradient(parameters, batch)
+            # The offset keeps the sums of unused rows from decaying into slow denormal floats.
+            work += 1e-15
+            sums *= 0.9
+            sums += work
+            squares *= 0.99
+            squares += np.square(work, out=work)
+            np.add(np.sqrt(squares, out=work), 0.01, out=work)
             unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            parameters -= rate * unbiased * mean / (np.sqrt(square) + 1e-3)
+            parameters -= np.multiply(np.divide(sums, work, out=work), rate * unbiased, out=work)
             seen += len(batch.tokens)
         return parameters, seen
 
@@ -167,53 +183,58 @@ class AttentionModel:
         seen, gradient = self._forward(weights, batch), np.zeros_like(parameters)
         by = self._named(gradient)
 
-        logits, present = seen.odds, batch.present.ravel()
+        logits, present = seen.odds, batch.present.T.ravel()
         logits *= present / seen.total_odds
         logits.ravel()[seen.answers] -= present
-        by.output[:], by.bias[:, 0] = logits @ seen.hidden, logits.sum(axis=1)
-        context = (logits.T @ weights.output[:, width:]).reshape(seen.queries.shape)
-
-        scores = (context @ seen.inputs.mT) * seen.attention
-        scores -= seen.attention * _row_sums(scores)
-        by.distance[:] = np.bincount(self._back.ravel(), scores.sum(axis=0).ravel())
-        queries = (scores @ seen.inputs).reshape(-1, width)
-        by.query[:] = seen.hidden[:, :width].T @ queries
-
-        inputs = seen.attention.mT @ context + scores.mT @ seen.queries
-        current = logits.T @ weights.output[:, :width] + queries @ weights.query.T
-        inputs[:, -self.settings.stride :] += current.reshape(context.shape)
-        for column, values in enumerate(inputs.reshape(-1, width).T):
-            by.embedding[:, column] = np.bincount(seen.rows.ravel(), values, len(by.embedding))
+        by.output[:], by.bias[:, 0] = logits @ seen.hidden.T, np.einsum("cn->c", logits)
+        current, context = (weights.output.T @ logits).reshape(2, *seen.queries.shape)
+        expected = np.einsum("dpb,dpb->pb", context, seen.hidden[width:].reshape(context.shape))
+
+        inputs, queries = np.zeros_like(seen.inputs), np.empty_like(seen.queries)
+        for (own, visible), attention in zip(self._tiles, seen.attention, strict=True):
+            scores = np.einsum("dpb,dwb->pwb", context[:, own], seen.inputs[:, visible])
+            scores -= expected[own, None]
+            scores *= attention
+            np.add.at(by.distance, self._back[own, visible], np.einsum("pwb->pw", scores))
+            np.einsum("pwb,dwb->dpb", scores, seen.inputs[:, visible], out=queries[:, own])
+            inputs[:, visible] += np.einsum("pwb,dpb->dwb", attention, context[:, own])
+            inputs[:, visible] += np.einsum("pwb,dpb->dwb", scores, seen.queries[:, own])
+
+        queries = queries.reshape(width, -1)
+        by.query[:] = seen.hidden[:width] @ queries.T
+        current += (weights.query @ queries).reshape(current.shape)
+        inputs[:, -self.settings.stride :] += current
+        for column, values in enumerate(inputs.reshape(width, -1)):
+            by.embedding[column] = np.bincount(seen.rows.ravel(), values, self.settings.embeddings)
         return gradient
 
     def _forward(self, weights: _Weights, batch: Windows) -> _Activations:
         width, stride = self.settings.width, self.settings.stride
-        rows = self._row.take(batch.tokens[:, :-1])
-        inputs = weights.embedding.take(rows, axis=0)
-        current = inputs[:, -stride:].reshape(-1, width)
-        queries = (current @ weights.query).reshape(-1, stride, width)
-
-        attention = queries @ inputs.mT
-        np.exp(attention.clip(-_SCORE_RANGE, _SCORE_RANGE, out=attention), out=attention)
-        attention *= np.exp(weights.distance)[self._back] * self._causal
-        attention /= _row_sums(attention)
-        hidden = np.hstack([current, (attention @ inputs).reshape(-1, width)])
-
-        odds = weights.output @ hidden.T
+        rows = self._row.take(batch.tokens.T[:-1])
+        inputs = weights.embedding.take(rows, axis=1)
+        hidden = np.empty((2, width, stride, len(batch.tokens)), inputs.dtype)
+        hidden[0] = inputs[:, -stride:]
+        queries = (weights.query.T @ hidden[0].reshape(width, -1)).reshape(hidden[0].shape)
+
+        mask = np.where(self._causal, np.exp(weights.distance)[self._back], 0)
+        attention = []
+        for own, visible in self._tiles:
+            tile = np.einsum("dpb,dwb->pwb", queries[:, own], inputs[:, visible])
+            np.exp(tile.clip(-_SCORE_RANGE, _SCORE_RANGE, out=tile), out=tile)
+            tile *= mask[own, visible, None]
+            tile *= 1 / tile.sum(axis=1, keepdims=True)
+            np.einsum("pwb,dwb->dpb", tile, inputs[:, visible], out=hidden[1, :, own])
+            attention.append(tile)
+
+        hidden = hidden.reshape(2 * width, -1)
+        odds = weights.output @ hidden
         odds += weights.bias
         odds -= odds.max(axis=0)
         np.exp(odds, out=odds)
-        classes = self._class.take(batch.tokens[:, -stride:]).ravel()
+        classes = self._class.take(batch.tokens.T[-stride:]).ravel()
         answers = classes * len(classes) + np.arange(len(classes))
         return _Activations(rows, inputs, queries, attention, hidden, odds, odds.sum(0), answers)
 
     def _named(self, parameters: np.ndarray) -> _Weights:
         flat, parts = parameters.ravel(), zip(self._bounds, self._bounds[1:], self._shapes)
-        return _Weights(*(flat[start:end].reshape(shape) for start, end, shape in parts))
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product gets much faster than `sum`."""
-    length = values.shape[-1]
-    sums = values.reshape(-1, length) @ np.ones(length, values.dtype)
-    return sums.reshape(*values.shape[:-1], 1)
+        return _Weights(*[flat[start:end].reshape(shape) for start, end, shape in parts])
