@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 * 2**20
+TRANSFER_BYTES = 2 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _ByValue:
@@ -34,6 +36,16 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Make Spark hand Python small batches from now on, unless the session has chosen a size.
+
+    By default a batch of documents has tens of megabytes, and both sides keep buffers of that size
+    outside the heap. A job of many stages, which also fills the heap, has no room for them.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -44,6 +56,8 @@ def bounded(
         part = (np.cumsum(sizes) - sizes) * -(-total // limit) // total
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
         yield from (batch[start:end] for start, end in pairwise(cuts))
+    # The worker outlives its task, and would otherwise sit on this memory while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(
