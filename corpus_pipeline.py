@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.llm.batches import limit_transfers
 from roomtally.llm.bulk_tokenizer import BulkTokenizer
 from roomtally.llm.line_dedup import remove_repeated_lines
 from roomtally.llm.packing import cut_pieces, pack
@@ -23,6 +24,7 @@ from roomtally.sources.workspace import materialize, release
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the folder's labelled documents rejects."""
+    limit_transfers(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -33,6 +35,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near duplicates. Emptied documents are one such group."""
+    limit_transfers(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -43,6 +46,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: one row per piece, with its ids, their checksum and their place."""
+    limit_transfers(spark)
     pieces = cut_pieces(docs, BulkTokenizer())
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), docs.count())
 
