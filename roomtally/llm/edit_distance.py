@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column
@@ -57,7 +57,17 @@ def banded_distance(a: Column, b: Column, threshold: int) -> Column:
         end = F.aggregate(F.transform(pair.b, equal_bits), start, advance)
         return F.least(end.distance, F.lit(threshold + 1))
 
-    return let(F.struct(letters(a).alias("a"), letters(b).alias("b")), compare)
+    middles = _turned_remainders(_turned_remainders(_pair(a, b)))
+    return let(middles, lambda pair: let(_pair(letters(pair.a), letters(pair.b)), compare))
+
+
+def _turned_remainders(strings: Column) -> Column:
+    """A pair of strings without their common prefix, reversed. Neither changes their distance."""
+
+    def turned(pair: Column, shared: Column) -> Column:
+        return _pair(*(F.reverse(F.substr(text, shared + 1)) for text in (pair.a, pair.b)))
+
+    return let(strings, lambda pair: let(common_prefix(pair.a, pair.b), partial(turned, pair)))
 
 
 def signature(text: Column) -> Column:
@@ -73,9 +83,18 @@ def signature(text: Column) -> Column:
 
 
 def common_prefix(a: Column, b: Column) -> Column:
-    """The number of characters with which both strings begin."""
-    agree = F.zip_with(letters(a), letters(b), lambda one, other: one.eqNullSafe(other))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+    """The number of characters with which both strings begin, found by bisection."""
+
+    def search(pair: Column) -> Column:
+        def extend(known: Column, power: Column) -> Column:
+            tried = known + F.pow(F.lit(2), power).cast("int")
+            return F.when(F.left(pair.a, tried) == F.left(pair.b, tried), tried).otherwise(known)
+
+        most = F.least(F.length(pair.a), F.length(pair.b))
+        powers = F.sequence(F.floor(F.log2(most + 1)), F.lit(0))
+        return F.least(F.aggregate(powers, F.lit(0), extend), most)
+
+    return let(_pair(a, b), search)
 
 
 def letters(text: Column) -> Column:
@@ -83,5 +102,9 @@ def letters(text: Column) -> Column:
     return F.when(text == "", F.array()).otherwise(F.split(text, ""))
 
 
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
+
+
 def _long(value: int) -> Column:
     return F.lit(value).cast("long")
