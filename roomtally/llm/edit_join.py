@@ -25,25 +25,30 @@ from roomtally.sources.workspace import materialize
 BUCKET_SIZE = 512
 
 
-def segment_probes(
-    text: str, length: str, scope: str, threshold: int, surpluses: Iterable[int]
-) -> list[Column]:
-    """The probes of a text into the indexes of texts that are shorter by each of the surpluses.
-
-    The first three arguments are SQL. A probe has a `key`, the `start` and `size` of its substring,
-    and `own`: whether that is one of the text's own segments, under which it is indexed itself.
-    Those come first.
+def with_code_points(rows: DataFrame, text: str) -> DataFrame:
+    """Add a text as `utf32`, which can be cut anywhere without scanning it, and its `length`."""
+    wide = rows.withColumn("utf32", F.encode(text, "UTF-32"))
+    return wide.withColumn("length", F.shiftright(F.octet_length("utf32"), 2))
+
+
+def segment_probes(scope: str, threshold: int, surpluses: Iterable[int]) -> list[Column]:
+    """The probes of rows `with_code_points` into the indexes of texts shorter by each surplus.
+
+    Only texts that agree in the SQL value `scope` can meet. A probe has a `key`, the `start` and
+    `size` of its substring, and `own`: whether that is one of the text's own segments, under which
+    it is indexed itself. Those come first.
     """
     probes = []
     for surplus in surpluses:
-        other = f"({length} - {surplus})"
+        other = f"(length - {surplus})"
         for number in range(threshold + 1):
             start, end = (f"int({other} * {n}L DIV {threshold + 1})" for n in (number, number + 1))
             # Some unchanged segment has at most one edit per segment on either side of it.
             behind = threshold - number
             for shift in range(max(-number, surplus - behind), min(number, surplus + behind) + 1):
                 at, size, own = f"{start} + {shift}", f"{end} - {start}", surplus == shift == 0
-                key = f"xxhash64({scope}, {other}, {number}, substr({text}, {at} + 1, {size}))"
+                segment = f"substr(utf32, 4 * ({at}) + 1, 4 * ({size}))"
+                key = f"xxhash64({scope}, {other}, {number}, {segment})"
                 fields = f"{key} AS key, {at} AS start, {size} AS size, {own} AS own"
                 probes.insert(0 if own else len(probes), F.expr(f"struct({fields})"))
     return probes
@@ -90,11 +95,11 @@ def _index(lines: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """The probes of all lines by `key`, and the entries of each key as a bounded `bucket`."""
     line = ["digest", "first", "signature"]
     surpluses = range(-threshold, threshold + 1)
-    cuts = F.inline(F.array(*segment_probes("rest", "length", "scope", threshold, surpluses)))
+    cuts = F.inline(F.array(*segment_probes("scope", threshold, surpluses)))
     rows = lines.selectExpr(*line, "0L AS scope", "line AS rest", "true AS indexed")
     levels = []
     while True:
-        probes = rows.withColumn("length", F.length("rest")).select("*", cuts)
+        probes = with_code_points(rows, "rest").select("*", cuts).drop("utf32")
         probes = probes.withColumn("indexed", F.expr("indexed AND own"))
         sizes = probes.where("indexed").groupBy("key").agg(
             F.ceil(F.count("*") / BUCKET_SIZE).alias("parts"),
@@ -126,4 +131,5 @@ def _without_shared_text(probes: DataFrame, line: list[str]) -> DataFrame:
     tail = F.least(common_prefix(F.min(backward), F.max(backward)), F.min(F.length("rest")) - head)
     shared = rows.groupBy("scope").agg(head.alias("head"), tail.alias("tail"))
     middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
-    return materialize(lookup(rows, shared, ["scope"]).withColumn("rest", middle).drop("head", "tail"))
+    trimmed = lookup(rows, shared, ["scope"]).withColumn("rest", middle)
+    return materialize(trimmed.drop("head", "tail"))

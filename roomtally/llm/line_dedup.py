@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.llm.documents import KEY, keyed, place, rewritten, whole_text
-from roomtally.llm.edit_join import near_repeats, segment_probes
+from roomtally.llm.edit_join import near_repeats, segment_probes, with_code_points
 from roomtally.llm.expressions import let
 from roomtally.operators.joins import lookup
 from roomtally.sources.workspace import materialize
@@ -78,14 +78,11 @@ def _lines() -> Column:
 def _hashed_lines(rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Where each line that is not blank stands, its 128-bit `digest` and its probe `keys`."""
     # Of two lines it is enough that the longer one probes.
-    probes = segment_probes("line", "length", "0L", max_edits, range(max_edits + 1))
+    probes = segment_probes("0L", max_edits, range(max_edits + 1))
     keys = F.when(F.col("length") >= min_length, F.array(*[probe.key for probe in probes]))
-    return (
-        rows.select(*KEY, F.posexplode(_lines()).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"(?U)\S"))
-        .withColumn("length", F.length("line"))
-        .select(*KEY, "line_no", _digest().alias("digest"), keys.alias("keys"))
-    )
+    lines = rows.select(*KEY, F.posexplode(_lines()).alias("line_no", "line"))
+    filled = with_code_points(lines.where(F.col("line").rlike(r"(?U)\S")), "line")
+    return filled.select(*KEY, "line_no", _digest().alias("digest"), keys.alias("keys"))
 
 
 def _digest() -> Column:
