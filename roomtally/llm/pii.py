@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping from known formats, in Spark expressions alone.
 
-Values in a known format are the seeds. The words around any identifier-like string are its
-patterns, such as `reach me _`. Patterns and the strings that fill them form a graph, which is
-scored in turns: a pattern is as trustworthy as the known identifiers it holds, and a string as the
-best pattern it stands in. What one turn finds can vouch for new patterns in the next.
+The seeds are values in a known format, values assigned to a word such as `password`, and those
+that the caller lists. The words around a seed or any identifier-like string are its patterns, such
+as `reach me _`. Patterns and the strings that fill them form a graph, which is scored in turns: a
+pattern is as trustworthy as the known identifiers it holds, and a string as the best pattern it
+stands in. What one turn finds can vouch for new patterns in the next.
 
 Two things keep this from drifting. A pattern counts only as far as its words, over the whole
 corpus, stand beside identifiers and not beside ordinary words. And a string counts only if a fair
@@ -12,6 +13,7 @@ share of its mentions are in a trusted pattern.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,27 +31,32 @@ DISCOVERED = "identifier"
 SHORTEST_IDENTIFIER = 6
 
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
+_JOINT = "[._@+/-]"
 _SPELLED = r" ?[\[(](?:at|dot)[\])] ?"
 _GROUPED_DIGITS = r"\(?[0-9]{2,}+\)?(?:[ -][0-9]{2,}+)++(?![\p{L}@_]|\.[0-9])"
 # Letters and digits in joined runs, with a digit or a joint other than a hyphen among them.
 _CODE = (
     rf"(?=[\p{{L}}-]{{0,64}}+(?:[0-9]|(?:[._@]|{_SPELLED}){_ALPHANUMERIC}))"
-    rf"@?{_ALPHANUMERIC}++(?:(?:[._@+/-]|{_SPELLED}){_ALPHANUMERIC}++)*+"
+    rf"@?{_ALPHANUMERIC}++(?:(?:{_JOINT}|{_SPELLED}){_ALPHANUMERIC}++)*+"
 )
 MENTION = rf"(?<!{_ALPHANUMERIC})(?:{FORMATS['phone'].pattern}|{_GROUPED_DIGITS}|{_CODE})"
 _MAY_MENTION = r"[0-9@_.\[(](?<!\.(?!\p{L}))"
 _WORD = r"\p{L}++[:=#]?"
 _CONTEXT_CHARACTERS = 64
+# Names under which configuration files and programs keep credentials.
+_CREDENTIAL = r"pass(?:word|wd|phrase)|secret|token|(?:api|access|private|secret)[ _-]?key"
+_ASSIGNED_CREDENTIAL = rf"""(?i)(?:{_CREDENTIAL})["']?[ \t]*+[:=][ \t]*+["']?\z"""
 
 
 @dataclass(frozen=True)
 class Bootstrap:
     """How identifiers are discovered.
 
-    `seeds` are known identifiers besides those in a format. A pattern is trusted once it holds
-    `support` different known identifiers and reaches `confidence`; each unknown string in it
-    counts against it with the weight `doubt`. A string needs the `share` of its mentions in one
-    trusted pattern. Nothing further than `turns` patterns from a seed is believed.
+    `seeds` are known identifiers of any spelling, which are reported wherever they stand whole.
+    A pattern is trusted once it holds `support` different known identifiers and reaches
+    `confidence`; each unknown string in it counts against it with the weight `doubt`. A string
+    needs the `share` of its mentions in one trusted pattern. Nothing further than `turns` patterns
+    from a seed is believed.
     """
 
     seeds: Sequence[str] = ()
@@ -67,9 +74,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = _DEFAULT) -> DataF
     """One row per input row: `doc_id` and its `spans`, each with `start`, `end` and `kind`.
 
     Positions are code points, the end excluded. Spans come by kind, as in `FORMATS` and then
-    `DISCOVERED`, and within a kind by start. Spans of different kinds may overlap. Null and empty
-    texts have none. Rows with a null or repeated id each get the spans of their own text, and
-    copies of a document add no support to a pattern.
+    `DISCOVERED`, which includes the seeds without a format, and within a kind by start. Spans of
+    different kinds may overlap. Null and empty texts have none. Rows with a null or repeated id
+    each get the spans of their own text, and copies of a document add no support to a pattern.
     """
     return _with_spans(docs, settings).select("doc_id", "spans")
 
@@ -101,6 +108,7 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     mentions = materialize(_mentions(rows, settings))
     graph = _graph(mentions, rows, settings)
     found = lookup(mentions, _discover(graph, settings), ["value"], "left_semi")
+    found = found.unionByName(mentions.where("seed AND NOT formatted"))
     each = span(DISCOVERED, F.col("start"), F.col("end"))
     added = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(each)).alias("added"))
 
@@ -113,7 +121,11 @@ def _words(text: Column) -> Column:
 
 
 def _mentions(rows: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Every identifier-like `value`, with its place and `patterns` and whether it is a `seed`."""
+    """Every listed or identifier-like `value`, with its place and `patterns`.
+
+    A `seed` is `formatted`, listed, or assigned as a credential. The last takes a digit, which
+    tells `token = 9f3a27c1` from `token = lexer.next_token`.
+    """
 
     def phrases(words: Column, side: str, nearest: int, pair: tuple[int, int]) -> Column:
         def word(at: int) -> Column:
@@ -128,11 +140,20 @@ def _mentions(rows: DataFrame, settings: Bootstrap) -> DataFrame:
     text, value, reach = whole_text("row.text"), F.col("value"), F.lit(_CONTEXT_CHARACTERS)
     before = let(_words(F.right("before", reach)), lambda w: phrases(w, "before", -1, (-2, -1)))
     after = let(_words(F.left("after", reach)), lambda w: phrases(w, "after", 1, (1, 2)))
+    seeds = sorted(filter(None, settings.seeds), key=len, reverse=True)
+    literals = [re.escape(seed) for seed in seeds]
+    whole = [f"(?<!{_ALPHANUMERIC}){one}(?!{_JOINT}?{_ALPHANUMERIC})" for one in literals]
+    possible = text.rlike("|".join([_MAY_MENTION, *literals]))
+    # A name such as `api_key` is a mention itself.
+    lead = F.right(F.concat_ws("", "previous", "before"), reach)
+    assigned = value.rlike("[0-9]") & lead.rlike(_ASSIGNED_CREDENTIAL)
     return (
-        rows.select(*KEY, F.inline(F.when(text.rlike(_MAY_MENTION), matches(text, MENTION))))
-        .where(F.length(value) >= SHORTEST_IDENTIFIER)
-        .withColumn("seed", has_format(value) | value.isin(list(settings.seeds)))
-        .select(*KEY, "start", "end", "value", "seed", F.concat(before, after).alias("patterns"))
+        rows.select(*KEY, F.inline(F.when(possible, matches(text, "|".join([*whole, MENTION])))))
+        .where((F.length(value) >= SHORTEST_IDENTIFIER) | value.isin(seeds))
+        .withColumn("formatted", has_format(value))
+        .withColumn("seed", F.col("formatted") | value.isin(seeds) | assigned)
+        .withColumn("patterns", F.concat(before, after))
+        .drop("before", "after", "previous")
     )
 
 

@@ -71,8 +71,8 @@ FORMATS = {
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches, or null if there are none.
 
-    Each has its `value`, its `start` and `end` in code points, and the stretches of text
-    `before` and `after` it that reach to the neighbouring matches.
+    Each has its `value`, its `start` and `end` in code points, the stretches of text `before` and
+    `after` it that reach to the neighbouring matches, and the value of the `previous` one.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -83,6 +83,7 @@ def matches(text: Column, pattern: str) -> Column:
                 end.alias("end"),
                 gaps[at].alias("before"),
                 gaps[at + 1].alias("after"),
+                F.get(values, at - 1).alias("previous"),
             )
 
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))

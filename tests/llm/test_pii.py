@@ -104,6 +104,25 @@ def test_redaction_changes_only_the_spans(spark, as_if_large):
     )
 
 
+def test_listed_seeds_and_credentials_are_redacted_and_vouch_for_patterns(spark):
+    cases = [
+        ("ask Jo Doe or kim_47.", "ask [IDENTIFIER] or [IDENTIFIER]."),
+        ("Jo Doe", "[IDENTIFIER]"),
+        ("Jo Doesburg, xJo Doe, kim_4711", "Jo Doesburg, xJo Doe, kim_4711"),
+        ("at 12 Elm Rd (rear), a@b.org", "at [IDENTIFIER], [EMAIL]"),
+        ('API_KEY = "9f3a27c1" expires soon', 'API_KEY = "[IDENTIFIER]" expires soon'),
+        ("db_password: hunter22 expires soon", "db_password: [IDENTIFIER] expires soon"),
+        ("'token':'t0ps3cret' expires soon", "'token':'[IDENTIFIER]' expires soon"),
+        ("and 77aa88bb expires soon", "and [IDENTIFIER] expires soon"),
+        ("token = lexer.next_token", "token = lexer.next_token"),
+        ("commit = 5d41402abc4b", "commit = 5d41402abc4b"),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    settings = pii.Bootstrap(seeds=["Jo Doe", "kim_47", "12 Elm Rd (rear)", "a@b.org", ""])
+    redacted = pii.redact_personal_data(docs, settings).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == [wanted for _, wanted in cases]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pii.find_personal_data(documents(spark, [])).isEmpty()
 
