@@ -148,39 +148,24 @@ def sliding_counts(
 def count_rollup(records: DataFrame) -> DataFrame:
     """Exact distinct devices and addresses per room and day, per room, per day and in total.
 
-    At each grain a value is credited to just one of its room-days. That makes the distinct counts
-    additive, so all four grains are sums over one small table.
+    Every step is a sum that tasks form before they shuffle, so an address that is heard in all
+    rooms on all days weighs on no single task.
     """
     seen = _identifiers(records.withColumn("day", F.to_date("datetime")), "room_id", "day")
-    same_value = Window.partitionBy("value", "is_device")
-    by_room, by_day = same_value.orderBy("room_id", "day"), same_value.orderBy("day", "room_id")
-    credits = {
-        "room_day": F.lit(True),
-        "room": ~F.lag("room_id").over(by_room).eqNullSafe(F.col("room_id")),
-        "day": ~F.lag("day").over(by_day).eqNullSafe(F.col("day")),
-        "total": F.row_number().over(by_day) == 1,
-    }
-    cells = (
-        seen.withColumns({f"for_{grain}": credit for grain, credit in credits.items()})
-        .groupBy("room_id", "day", "is_device")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.array(*[F.count_if(f"for_{grain}") for grain in credits]).alias("credited"),
-        )
+    grains = F.expr(
+        """stack(4, 'room_day', room_id, day, 'room', room_id, NULL, 'day', NULL, day,
+            'total', NULL, NULL) AS (grain, room_id, day)"""
     )
-    is_device = F.col("is_device")
-    grains = F.explode(F.map_from_arrays(F.lit(list(credits)), "credited"))
+    cell, is_device = ["grain", "room_id", "day"], F.col("is_device")
     return (
-        cells.select("*", grains.alias("grain", "values"))
-        .groupBy(
-            "grain",
-            F.expr("IF(grain IN ('room_day', 'room'), room_id, NULL) AS room_id"),
-            F.expr("IF(grain IN ('room_day', 'day'), day, NULL) AS day"),
-        )
+        seen.select("is_device", "value", "requests", grains)
+        .groupBy(*cell, "is_device", "value")
+        .agg(F.sum("requests").alias("requests"))
+        .groupBy(*cell)
         .agg(
             _sum_where(is_device, F.col("requests")).alias("total_requests"),
-            _sum_where(is_device, F.col("values")).alias("unique_devices"),
-            _sum_where(~is_device, F.col("values")).alias("unique_addresses"),
+            F.count_if(is_device).alias("unique_devices"),
+            F.count_if(~is_device).alias("unique_addresses"),
         )
     )
 
