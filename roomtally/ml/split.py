@@ -17,8 +17,10 @@ from roomtally.sources.workspace import materialize
 TEST_SHARE = 0.2
 SEED = 42
 
-# Draws are counted in 2^14 ranges, and only the range that holds the cut is sorted.
-_RANGE_BITS = 14
+# Draws are counted in 2^14 ranges. The one that holds the cut is divided in the same way until it
+# is small enough for one task to sort.
+RANGE_BITS = 14
+SORTED_ROWS = 200_000
 
 
 def random_split(
@@ -42,24 +44,25 @@ def random_split(
 
 def _highest_test_draws(draws: DataFrame, by: Sequence[str], share: Fraction) -> DataFrame:
     """Per group, the `_cut`: the draw at or below which exactly its share of the draws lie."""
-    ranged = draws.withColumn("_range", F.shiftright("_draw.hash", 64 - _RANGE_BITS))
-    # The constant stands for the one group of an ungrouped split, so the windows have a key.
-    counts = materialize(ranged.groupBy(*by, "_range", F.lit(0).alias("_all")).count())
-    group = Window.partitionBy(*by, "_all")
-    due = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-    cut_ranges = (
-        counts.withColumn("size", F.sum("count").over(group))
-        .withColumn("below", F.sum("count").over(group.orderBy("_range")) - F.col("count"))
-        .selectExpr(*by, "_range", "count", f"{due} - below AS still_due")
-        .where("still_due BETWEEN 1 AND count")
-    )
-    rank = F.row_number().over(Window.partitionBy(*by, "_range").orderBy("_draw"))
-    return (
-        lookup(ranged, cut_ranges, [*by, "_range"], "inner")
-        .withColumn("rank", rank)
-        .where("rank = still_due")
-        .select(*by, F.col("_draw").alias("_cut"))
-    )
+    # `_due` counts the draws still wanted from a range. It is the same throughout a group, so it
+    # also gives the windows of an ungrouped split a key.
+    draws = draws.withColumn("_due", F.lit(None).cast("long"))
+    group = Window.partitionBy(*by, "_due")
+    all_due = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+    for bits in range(RANGE_BITS, 64, RANGE_BITS):
+        ranged = draws.withColumn("_range", F.shiftright("_draw.hash", 64 - bits))
+        cut_ranges = materialize(
+            materialize(ranged.groupBy(*by, "_range", "_due").count())
+            .withColumn("size", F.sum("count").over(group))
+            .withColumn("below", F.sum("count").over(group.orderBy("_range")) - F.col("count"))
+            .selectExpr(*by, "_range", "count", f"coalesce(_due, {all_due}) - below AS _due")
+            .where("_due BETWEEN 1 AND count")
+        )
+        draws = lookup(ranged.drop("_due"), cut_ranges, [*by, "_range"], "inner").drop("count")
+        if cut_ranges.where(F.col("count") > SORTED_ROWS).isEmpty():
+            break
+    rank = F.row_number().over(group.orderBy("_draw"))
+    return draws.withColumn("rank", rank).where("rank = _due").selectExpr(*by, "_draw AS _cut")
 
 
 def latest_days(days: Iterable[date], test_share: float = TEST_SHARE) -> list[date]:

@@ -68,6 +68,15 @@ def test_every_group_holds_out_exactly_its_share(spark):
     assert counts == {room: -(-size // 5) for room, size in sizes.items()}
 
 
+def test_crowded_ranges_are_divided_without_moving_the_cut(spark, monkeypatch):
+    monkeypatch.setattr("roomtally.ml.split.RANGE_BITS", 3)
+    monkeypatch.setattr("roomtally.ml.split.SORTED_ROWS", 20)
+    rows = spark.range(3_003).selectExpr("id", "IF(id < 3, 1, NULL) AS room")
+    split = random_split(rows, ["id"], by=["room"]).orderBy(F.xxhash64(F.lit(42), "id")).collect()
+    assert [row.split for row in split if row.room] == ["test", "train", "train"]
+    assert [row.split for row in split if not row.room] == ["test"] * 600 + ["train"] * 2_400
+
+
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir):
     rows = models.training_rows(spark, awkward_dir).select("row_id", "room_id")
     found = pandas_of(models.holdout_split(spark, awkward_dir), "row_id")
