@@ -7,7 +7,7 @@ with its predecessor. So every token is scored exactly once, and never without c
 There is one layer with one head, whose key and value projections are therefore folded into the
 query and output matrices. A softmax over the whole vocabulary would cost a hundred times as much
 as all the rest, so the output is factored: the network predicts a class of similarly spelled
-subwords, and corpus frequency divides the class among its members.
+subwords, and `ClassMembers` divides the class by corpus counts.
 
 Array axes are d (width), p (predicting position), w (place in the window) and b (window of the
 batch). The batch comes last, so that every inner loop is long.
@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 
 from roomtally.llm.batches import offsets_of
+from roomtally.llm.class_members import ClassMembers
 
 # Attention scores are held within this range, in which their exponentials fit a float32.
 _SCORE_RANGE = 30.0
@@ -37,7 +38,8 @@ class ModelSettings:
     """The size of the model and how it is trained. The cost per token grows with each size.
 
     Training passes `epochs` times over all training text, in `rounds` steps of averaging each.
-    Subwords beyond the `embeddings` most frequent share the input vector of a frequent one.
+    Subwords beyond the `embeddings` most frequent share the input vector of a frequent one. Among
+    the `paired` most frequent, a subword's share of its class depends on the subword before it.
     """
 
     width: int = 8
@@ -45,6 +47,7 @@ class ModelSettings:
     stride: int = 12
     classes: int = 16
     embeddings: int = 4096
+    paired: int = 2048
     batch_windows: int = 512
     learning_rate: float = 0.03
     rounds: int = 4
@@ -99,8 +102,8 @@ class AttentionModel:
         midpoints = np.cumsum(share[by_spelling]) - share[by_spelling] / 2
         self._class[by_spelling] = midpoints * settings.classes
         self._class = np.unique(self._class, return_inverse=True)[1]
-        class_share = np.bincount(self._class, share)
-        self._log_in_class = np.log(share / class_share[self._class]).astype(np.float32)
+        self.members = ClassMembers(counts, share, self._class, settings.paired)
+        class_share = self.members.class_share
         self._row = np.argsort(np.argsort(-counts, kind="stable")) % settings.embeddings
 
         width, window, classes = settings.width, settings.window, len(class_share)
@@ -147,7 +150,7 @@ class AttentionModel:
         """The natural log probability of each target of each window; 0 where there is none."""
         seen = self._forward(self._named(self.parameters), batch)
         of_class = np.log(np.maximum(seen.odds.take(seen.answers) / seen.total_odds, 1e-30))
-        in_class = self._log_in_class.take(batch.tokens.T[-self.settings.stride :])
+        in_class = self.members.log_probabilities(batch.tokens.T[-self.settings.stride - 1 :])
         return (of_class.reshape(in_class.shape) + in_class).T * batch.present
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
