@@ -9,8 +9,8 @@ query and output matrices. A softmax over the whole vocabulary would cost a hund
 as all the rest, so the output is factored: the network predicts a class of similarly spelled
 subwords, and `ClassMembers` divides the class by corpus counts.
 
-Array axes are d (width), p (predicting position), w (place in the window) and b (window of the
-batch). The batch comes last, so that every inner loop is long.
+Windows are the first axis of the arrays, so attention is a stack of small matrix products. NumPy is
+slow to sum or broadcast along a short last axis, so those sums are products with a matrix of ones.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from roomtally.llm.class_members import ClassMembers
 
 # Attention scores are held within this range, in which their exponentials fit a float32.
 _SCORE_RANGE = 30.0
-# Positions attend in groups of this many, which leave out what the causal mask hides from them all.
-_TILE = 4
 # Scores do not depend on how windows are batched, so this is simply what fills a processor's cache.
 _SCORED_WINDOWS = 1000
 
@@ -74,9 +72,12 @@ class _Weights(NamedTuple):
 class _Activations(NamedTuple):
     rows: np.ndarray
     inputs: np.ndarray
+    keys: np.ndarray
+    current: np.ndarray
     queries: np.ndarray
-    attention: list[np.ndarray]
-    hidden: np.ndarray
+    attention: np.ndarray
+    total_attention: np.ndarray
+    context: np.ndarray
     odds: np.ndarray
     total_odds: np.ndarray
     answers: np.ndarray
@@ -109,15 +110,12 @@ class AttentionModel:
         width, window, classes = settings.width, settings.window, len(class_share)
         back = np.arange(window - settings.stride, window)[:, None] - np.arange(window)
         self._causal, self._back = back >= 0, np.maximum(back, 0)
-        self._tiles = [
-            (slice(first, first + _TILE), slice(window - settings.stride + first + _TILE))
-            for first in range(0, settings.stride, _TILE)
-        ]
+        self._cells = np.arange(settings.embeddings * width).reshape(-1, width)
         self._shapes = [
-            (width, settings.embeddings),
+            (settings.embeddings, width),
             (width, width),
             (window,),
-            (classes, 2 * width),
+            (2, classes, width),
             (classes, 1),
         ]
         self._bounds = offsets_of(list(map(math.prod, self._shapes))).tolist()
@@ -141,17 +139,18 @@ class AttentionModel:
         done = (np.arange(len(owners)) - offsets_of(counts)[owners]) * stride
         starts, left = offsets[owners] + owners * lead + done, targets[owners] - done
         batches = math.ceil(len(owners) / (size or self.settings.batch_windows))
+        leading = np.tri(stride + 1, stride, -1, bool)
         for first in range(batches):
             own = slice(first, None, batches)
-            present = np.arange(stride)[:, None] < left[own]
-            yield Windows(views[starts[own]].astype(np.intp, order="F"), present.T, owners[own])
+            present = leading.take(left[own], axis=0, mode="clip")
+            yield Windows(views[starts[own]].astype(np.intp), present, owners[own])
 
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural log probability of each target of each window; 0 where there is none."""
         seen = self._forward(self._named(self.parameters), batch)
         of_class = np.log(np.maximum(seen.odds.take(seen.answers) / seen.total_odds, 1e-30))
-        in_class = self.members.log_probabilities(batch.tokens.T[-self.settings.stride - 1 :])
-        return (of_class.reshape(in_class.shape) + in_class).T * batch.present
+        in_class = self.members.log_probabilities(batch.tokens.T[-self.settings.stride - 1 :]).T
+        return (of_class.reshape(in_class.shape) + in_class) * batch.present
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
@@ -182,62 +181,64 @@ class AttentionModel:
 
     def gradient(self, parameters: np.ndarray, batch: Windows) -> np.ndarray:
         """The gradient of the batch's negative log likelihood, laid out like `parameters`."""
-        weights, width = self._named(parameters), self.settings.width
+        weights, (windows, stride) = self._named(parameters), batch.present.shape
         seen, gradient = self._forward(weights, batch), np.zeros_like(parameters)
-        by = self._named(gradient)
+        by, window, width = self._named(gradient), self.settings.window, self.settings.width
 
-        logits, present = seen.odds, batch.present.T.ravel()
+        logits, present = seen.odds, batch.present.ravel()
         logits *= present / seen.total_odds
         logits.ravel()[seen.answers] -= present
-        by.output[:], by.bias[:, 0] = logits @ seen.hidden.T, np.einsum("cn->c", logits)
-        current, context = (weights.output.T @ logits).reshape(2, *seen.queries.shape)
-        expected = np.einsum("dpb,dpb->pb", context, seen.hidden[width:].reshape(context.shape))
-
-        inputs, queries = np.zeros_like(seen.inputs), np.empty_like(seen.queries)
-        for (own, visible), attention in zip(self._tiles, seen.attention, strict=True):
-            scores = np.einsum("dpb,dwb->pwb", context[:, own], seen.inputs[:, visible])
-            scores -= expected[own, None]
-            scores *= attention
-            np.add.at(by.distance, self._back[own, visible], np.einsum("pwb->pw", scores))
-            np.einsum("pwb,dwb->dpb", scores, seen.inputs[:, visible], out=queries[:, own])
-            inputs[:, visible] += np.einsum("pwb,dpb->dwb", attention, context[:, own])
-            inputs[:, visible] += np.einsum("pwb,dpb->dwb", scores, seen.queries[:, own])
-
-        queries = queries.reshape(width, -1)
-        by.query[:] = seen.hidden[:width] @ queries.T
-        current += (weights.query @ queries).reshape(current.shape)
-        inputs[:, -self.settings.stride :] += current
-        for column, values in enumerate(inputs.reshape(width, -1)):
-            by.embedding[column] = np.bincount(seen.rows.ravel(), values, self.settings.embeddings)
+        by.output[:] = logits @ seen.current, logits @ seen.context
+        by.bias[:] = _row_sums(logits, 1)
+        current, context = logits.T @ weights.output
+        context /= seen.total_attention
+
+        stacked = context.reshape(seen.queries.shape)
+        scores = stacked @ seen.keys
+        scores -= _row_sums(context * seen.context, window).reshape(scores.shape)
+        scores *= seen.attention
+        np.add.at(by.distance, self._back, scores.sum(axis=0))
+        inputs = seen.attention.mT @ stacked
+        inputs += scores.mT @ seen.queries
+
+        queries = (scores @ seen.inputs).reshape(-1, width)
+        by.query[:] = seen.current.T @ queries
+        current += queries @ weights.query.T.copy()
+        inputs[:, -stride:] += current.reshape(windows, stride, width)
+        np.add.at(by.embedding.ravel(), self._cells.take(seen.rows, axis=0).ravel(), inputs.ravel())
         return gradient
 
     def _forward(self, weights: _Weights, batch: Windows) -> _Activations:
-        width, stride = self.settings.width, self.settings.stride
-        rows = self._row.take(batch.tokens.T[:-1])
-        inputs = weights.embedding.take(rows, axis=1)
-        hidden = np.empty((2, width, stride, len(batch.tokens)), inputs.dtype)
-        hidden[0] = inputs[:, -stride:]
-        queries = (weights.query.T @ hidden[0].reshape(width, -1)).reshape(hidden[0].shape)
-
-        mask = np.where(self._causal, np.exp(weights.distance)[self._back], 0)
-        attention = []
-        for own, visible in self._tiles:
-            tile = np.einsum("dpb,dwb->pwb", queries[:, own], inputs[:, visible])
-            np.exp(tile.clip(-_SCORE_RANGE, _SCORE_RANGE, out=tile), out=tile)
-            tile *= mask[own, visible, None]
-            tile *= 1 / tile.sum(axis=1, keepdims=True)
-            np.einsum("pwb,dwb->dpb", tile, inputs[:, visible], out=hidden[1, :, own])
-            attention.append(tile)
-
-        hidden = hidden.reshape(2 * width, -1)
-        odds = weights.output @ hidden
+        (windows, stride), width = batch.present.shape, self.settings.width
+        rows = self._row.take(batch.tokens[:, :-1])
+        inputs = weights.embedding.take(rows, axis=0)
+        # Small products take three times as long if their right side is a transposed view.
+        keys, current = inputs.mT.copy(), inputs[:, -stride:].reshape(-1, width)
+        queries = (current @ weights.query).reshape(windows, stride, width)
+
+        # The weights stay unnormalized, since it is cheaper to divide the context by their total.
+        attention = queries @ keys
+        np.exp(attention.clip(-_SCORE_RANGE, _SCORE_RANGE, out=attention), out=attention)
+        attention *= np.where(self._causal, np.exp(weights.distance)[self._back], 0)
+        total = _row_sums(attention.reshape(len(current), -1), width)
+        context = (attention @ inputs).reshape(-1, width)
+        context /= total
+
+        odds = weights.output[0] @ current.T
+        odds += weights.output[1] @ context.T
         odds += weights.bias
         odds -= odds.max(axis=0)
         np.exp(odds, out=odds)
-        classes = self._class.take(batch.tokens.T[-stride:]).ravel()
+        classes = self._class.take(batch.tokens[:, -stride:]).ravel()
         answers = classes * len(classes) + np.arange(len(classes))
-        return _Activations(rows, inputs, queries, attention, hidden, odds, odds.sum(0), answers)
+        layer = rows, inputs, keys, current, queries, attention, total, context
+        return _Activations(*layer, odds, odds.sum(axis=0), answers)
 
     def _named(self, parameters: np.ndarray) -> _Weights:
         flat, parts = parameters.ravel(), zip(self._bounds, self._bounds[1:], self._shapes)
         return _Weights(*[flat[start:end].reshape(shape) for start, end, shape in parts])
+
+
+def _row_sums(matrix: np.ndarray, copies: int) -> np.ndarray:
+    """The sum of each row, in as many equal columns."""
+    return matrix @ np.ones((matrix.shape[1], copies), matrix.dtype)
