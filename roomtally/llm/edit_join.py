@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.columns import evaluated_once
 from roomtally.llm.edit_distance import banded_distance, common_prefix, signature
+from roomtally.llm.expressions import code_points
 from roomtally.operators.joins import lookup
 from roomtally.sources.workspace import materialize
 
@@ -27,7 +28,7 @@ BUCKET_SIZE = 512
 
 def with_code_points(rows: DataFrame, text: str) -> DataFrame:
     """Add a text as `utf32`, which can be cut anywhere without scanning it, and its `length`."""
-    wide = rows.withColumn("utf32", F.encode(text, "UTF-32"))
+    wide = rows.withColumn("utf32", code_points(F.col(text)))
     return wide.withColumn("length", F.shiftright(F.octet_length("utf32"), 2))
 
 

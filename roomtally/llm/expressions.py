@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -24,3 +25,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen)
 
     return let(values.cast("array<int>"), scan)
+
+
+def code_points(text: Column) -> Column:
+    """A text at four bytes a character, so that `stretch` can cut it without scanning it."""
+    return F.encode(text, "UTF-32")
+
+
+def stretch(points: Column, start: Column, end: Column | None = None) -> Column:
+    """The text of some `code_points`, counted from 0, up to but excluding `end` if one is given."""
+    piece = F.substr(points, 4 * start + 1, None if end is None else 4 * (end - start))
+    # The decoder drops one leading byte-order mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")

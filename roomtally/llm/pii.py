@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.columns import evaluated_once
 from roomtally.llm.documents import KEY, keyed, rewritten, whole_text
-from roomtally.llm.expressions import let, running
+from roomtally.llm.expressions import code_points, let, running, stretch
 from roomtally.llm.pii_formats import FORMATS, formatted_spans, has_format, matches, span
 from roomtally.operators.joins import fits_broadcast, lookup
 from roomtally.sources.workspace import materialize
@@ -86,18 +86,18 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = _DEFAULT) -> Dat
 
     Overlapping spans go together, under the kind of the first. Other texts stay as they are.
     """
-    text = whole_text("row.text")
 
-    def replaced(spans: Column, covered: Column) -> Column:
+    def replaced(spans: Column, covered: Column, points: Column) -> Column:
         def up_to(one: Column, at: Column) -> Column:
             done = F.zeroifnull(F.get(covered, at - 1))
-            between = text.substr(done + 1, one.start - done)
+            between = stretch(points, done, one.start)
             return F.when(one.start >= done, F.format_string("%s[%s]", between, F.upper(one.kind)))
 
-        return F.concat_ws("", F.transform(spans, up_to), F.substr(text, F.array_max(covered) + 1))
+        return F.concat_ws("", F.transform(spans, up_to), stretch(points, F.array_max(covered)))
 
     def redacted(spans: Column) -> Column:
-        return let(running(spans.end, F.greatest), lambda covered: replaced(spans, covered))
+        ends, text = running(spans.end, F.greatest), code_points(whole_text("row.text"))
+        return let(ends, lambda covered: let(text, lambda points: replaced(spans, covered, points)))
 
     cleaned = F.when(F.size("spans") > 0, let(F.sort_array("spans"), redacted))
     return rewritten(_with_spans(docs, settings).withColumn("text", cleaned))

@@ -104,6 +104,15 @@ def test_redaction_changes_only_the_spans(spark, as_if_large):
     )
 
 
+def test_a_long_address_list_is_redacted_whole(spark):
+    def listing(entries) -> str:
+        return "".join(f"\ufeff😀 {entry}" for entry in entries) + "\ufeff"
+
+    addresses = [f"user{n}@example.org" for n in range(50_000)]
+    (row,) = pii.redact_personal_data(documents(spark, [(1, listing(addresses))])).collect()
+    assert row.text.split() == listing(["[EMAIL]"] * len(addresses)).split()
+
+
 def test_listed_seeds_and_credentials_are_redacted_and_vouch_for_patterns(spark):
     cases = [
         ("ask Jo Doe or kim_47.", "ask [IDENTIFIER] or [IDENTIFIER]."),
