@@ -1,11 +1,25 @@
+import hashlib
+import math
 import re
+import struct
+import zlib
+from collections import Counter
 
 import pytest
+import tokenizers
+from pyarrow import parquet
 
 from roomtally.llm import queries
+from tests.llm.support import in_order, vocabulary_file
 from tests.support import assert_same_rows, sql_result
 
 
+@pytest.fixture(scope="module")
+def corpus(medium_dir) -> dict[int, str]:
+    rows = parquet.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row["text"] or "" for row in rows}
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -29,3 +43,48 @@ def test_no_line_is_left_twice_and_no_python_is_needed(spark, small_dir, capsys)
     assert sum(row.n_removed for row in rows) == sum(row.removed.count(":") for row in rows) / 2 > 0
     report.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_token_digests_match_the_tokenizers_library(spark, medium_dir, corpus, library_ids):
+    library, wanted = tokenizers.Tokenizer.from_file(vocabulary_file()), []
+    for number, text in corpus.items():
+        ids = library_ids(text)
+        spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(one.encode()).hexdigest() for one in spelled]
+        wanted.append((number, len(ids), *digests))
+    assert in_order(queries.token_digests(spark, medium_dir).collect()) == in_order(wanted)
+
+
+def test_packed_pieces_hold_every_token_without_gaps(spark, medium_dir, corpus, library_ids):
+    wanted = []
+    for number, text in corpus.items():
+        ids = [*library_ids(text), 1]
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            part = ids[start : start + 4096]
+            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
+            wanted.append((number, piece, start, len(part), checksum))
+    rows = queries.packed_pieces(spark, medium_dir).collect()
+    found = [(row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in rows]
+    assert in_order(found) == in_order(wanted)
+
+    filled = Counter()
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 4096
+    assert len(filled) <= 1.01 * math.ceil(filled.total() / 4096)
+
+
+def test_base_scores_match_plain_counts(spark, medium_dir, corpus):
+    tokens = {number: [*text.encode().lower().split(), None] for number, text in corpus.items()}
+    held_out = {number for number in corpus if zlib.crc32(str(number).encode()) % 10 == 0}
+    counts = Counter(token for number in corpus.keys() - held_out for token in tokens[number])
+    total = counts.total()
+    rows = queries.language_model_scores(spark, medium_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(corpus)
+    for row in rows:
+        seen = [counts[token] for token in tokens[row.doc_id]]
+        assert row.held_out == (row.doc_id in held_out) and row.train_tokens == total
+        assert (row.n_tokens, row.n_known) == (len(seen), sum(map(bool, seen)))
+        shares = [(count + 0.1) / (total + 0.1 * (len(counts) + 1)) for count in seen]
+        assert row.base_score == pytest.approx(sum(map(math.log10, shares)), rel=1e-9)
