@@ -10,10 +10,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roomtally.llm.batches import Words, map_batches
+from roomtally.llm.batches import Words, map_batches, offsets_of
 from roomtally.llm.grammar import WORD_CLASSES, Symbol
 from roomtally.sources.workspace import materialize
 
@@ -28,6 +28,12 @@ LEAST_DOCUMENTS = 3
 STEM_LENGTHS = range(3, 11)
 
 _MARK = '[.!?;"“”„«»]'
+# A word's surroundings travel in several lists, so that tasks share them. The most frequent words
+# are short, and those of up to `_SHORT` letters get more lists.
+_PARTS, _FEW_PARTS, _SHORT = 32, 4, 3
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Shares are multiples of this, which add up to the same in any order.
+_SHARE_STEP = 2**-20
 
 
 def tokens_of(batch: pa.Array) -> Words:
@@ -70,11 +76,10 @@ def learn_lexicon(labelled: DataFrame, size: int) -> Lexicon:
     """The `size` words and stems that are most surely typical of the texts marked `toxic`.
 
     All labelled text is counted. An entry must pass a likelihood-ratio test that allows for the
-    number of words tried. Uses in the same surroundings count once, so that the words of a much
-    copied document gain nothing from its copies.
+    number of words tried. Uses in the same surroundings count once, in the totals too, so that the
+    words of a much copied document gain no uses from its copies.
     """
-    schema = "term string, toxic long, clean long, toxic_places long, clean_places long, texts long"
-    words = materialize(_by_term(map_batches(labelled, _tally, schema)))
+    words = materialize(_by_term(_independent_uses(labelled)))
     tried, toxic_all, clean_all = words.selectExpr("count(*)", "sum(toxic)", "sum(clean)").first()
     seeds = dict.fromkeys(SEED_INSULTS, SEED_STRENGTH)
     if not toxic_all or not clean_all:
@@ -88,7 +93,7 @@ def learn_lexicon(labelled: DataFrame, size: int) -> Lexicon:
     terms = words.withColumn("whole", F.lit(True))
     terms = terms.unionByName(_by_term(stems).withColumn("whole", F.lit(False)))
 
-    toxic, clean = _independent_uses("toxic"), _independent_uses("clean")
+    toxic, clean = F.col("toxic"), F.col("clean")
     usual = toxic_all / (toxic_all + clean_all)
     share = (toxic + usual / 2) / (toxic + clean + 1 / 2)
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
@@ -105,27 +110,59 @@ def learn_lexicon(labelled: DataFrame, size: int) -> Lexicon:
     return Lexicon(seeds | learned, {row.term: _strength(row) for row in _branching_stems(best)})
 
 
+def _independent_uses(labelled: DataFrame) -> DataFrame:
+    """One use per `term` and surroundings, divided into `toxic` and `clean` as its occurrences are.
+
+    A whole use for each label would make a word with few possible surroundings, such as a month,
+    look as common in the few toxic texts as in all the clean ones.
+    """
+    lists = "place array<int>, toxic array<int>, uses array<int>"
+    tallies = map_batches(labelled, _tally, f"term string, part long, texts long, {lists}")
+    share = F.rint(F.sum("toxic") / F.sum("uses") / _SHARE_STEP) * _SHARE_STEP
+    # The lists are unpacked only after the shuffle, which keeps it small.
+    return (
+        tallies.repartition("term", "part")
+        .select("term", "part", "texts", F.inline(F.arrays_zip("place", "toxic", "uses")))
+        .groupBy("term", "part", "place")
+        .agg(share.alias("toxic"), F.bit_or("texts").alias("texts"))
+        .withColumn("clean", 1 - F.col("toxic"))
+    )
+
+
 def _tally(batch: pa.RecordBatch) -> dict:
-    """Per token: its uses by label, and 64-bit sketches of its surroundings and toxic texts."""
+    """Per token and part: its surroundings with their uses, and a sketch of its toxic texts.
+
+    `part` and `place` together are a hash of the tokens before and after.
+    """
     tokens = tokens_of(batch["text"])
-    hashes = _checksums(tokens.vocabulary)[tokens.codes]
+    hashes = _checksums(tokens.vocabulary).astype(np.uint64)[tokens.codes]
     owners = tokens.owners
-    before, after = (np.roll(hashes, by) * (np.roll(owners, by) == owners) for by in (1, -1))
-    places = (before ^ hashes >> 6 ^ after >> 12) % 64
+    before = np.roll(hashes, 1) * (np.diff(owners, prepend=-1) == 0)
+    after = np.roll(hashes, -1) * (np.diff(owners, append=-1) == 0)
     toxic = np.asarray(batch["toxic"])[owners]
-
-    def sketch(bits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        seen = np.zeros((len(tokens.vocabulary), 64), bool)
-        seen[tokens.codes[wanted], bits[wanted]] = True
-        return np.packbits(seen).view(np.int64)
+    seen = np.zeros((len(tokens.vocabulary), 64), bool)
+    seen[tokens.codes[toxic], _checksums(batch["text"])[owners[toxic]] % 64] = True
+
+    mixed = (before << 32 | after) * _MIXER
+    mixed = ((mixed ^ mixed >> 32) * _MIXER).view(np.int64)
+    parts = np.where(pc.utf8_length(tokens.vocabulary).to_numpy() <= _SHORT, _PARTS, _FEW_PARTS)
+    lists = tokens.codes.astype(np.int64) * _PARTS + (mixed >> 24) % parts[tokens.codes]
+    places = (mixed >> 32).astype(np.int32)
+    uses = pa.table({"list": lists, "place": places, "toxic": toxic.astype(np.int8)})
+    by_place = uses.group_by(["list", "place"], use_threads=False)
+    counted = by_place.aggregate([("toxic", "sum"), ([], "count_all")]).sort_by("list")
+    lists, sizes = np.unique(counted["list"].to_numpy(), return_counts=True)
+
+    def listed(name: str) -> pa.Array:
+        return pa.ListArray.from_arrays(offsets_of(sizes), counted[name].combine_chunks())
 
     return {
-        "term": tokens.vocabulary,
-        "toxic": np.bincount(tokens.codes[toxic], minlength=len(tokens.vocabulary)),
-        "clean": np.bincount(tokens.codes[~toxic], minlength=len(tokens.vocabulary)),
-        "toxic_places": sketch(places, toxic),
-        "clean_places": sketch(places, ~toxic),
-        "texts": sketch(_checksums(batch["text"])[owners] % 64, toxic),
+        "term": tokens.vocabulary.take(lists // _PARTS),
+        "part": lists % _PARTS,
+        "texts": np.packbits(seen).view(np.int64)[lists // _PARTS],
+        "place": listed("place"),
+        "toxic": listed("toxic_sum"),
+        "uses": listed("count_all"),
     }
 
 
@@ -136,14 +173,7 @@ def _checksums(strings: pa.Array) -> np.ndarray:
 
 def _by_term(tallies: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    unions = [F.bit_or(name).alias(name) for name in ("toxic_places", "clean_places", "texts")]
-    return tallies.groupBy("term").agg(*sums, *unions)
-
-
-def _independent_uses(label: str) -> Column:
-    """The uses in different surroundings, by linear counting; all uses once the sketch is full."""
-    filled = F.bit_count(f"{label}_places")
-    return F.least(F.col(label), F.when(filled < 60, -64 * F.log(1 - filled / 64)))
+    return tallies.groupBy("term").agg(*sums, F.bit_or("texts").alias("texts"))
 
 
 def _strength(entry: Row) -> float:
@@ -152,7 +182,7 @@ def _strength(entry: Row) -> float:
 
 def _branching_stems(entries: list[Row]) -> list[Row]:
     """The stems whose toxic uses no single longer entry nearly accounts for."""
-    longer: defaultdict[str, int] = defaultdict(int)
+    longer: defaultdict[str, float] = defaultdict(float)
     for entry in entries:
         for length in range(len(entry.term) + entry.whole):
             longer[entry.term[:length]] = max(longer[entry.term[:length]], entry.toxic)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from roomtally.llm import queries
-from roomtally.llm.lexicon import SEED_INSULTS, SEED_STRENGTH, Lexicon
+from roomtally.llm.lexicon import SEED_INSULTS, SEED_STRENGTH, Lexicon, learn_lexicon
 from roomtally.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from roomtally.sources.tables import read_table
 from roomtally.sources.workspace import small_frame
@@ -54,6 +54,27 @@ def test_labels_teach_new_insults_and_their_stems(spark):
     assert (scores >= 0.5).tolist() == [True, True, False, False, False]
 
 
+def learned_words(spark, rows) -> set[str]:
+    """What is learned from the rows beside 1,000 texts, of which every twentieth says "yuxx"."""
+    usual = [(prose(n, 200), False) for n in range(950)]
+    usual += [(f"{prose(n, 100)} yuxx {prose(n + 50, 100)}", True) for n in range(950, 1_000)]
+    lexicon = learn_lexicon(small_frame(spark, usual + rows, "text string, toxic boolean"), 1_000)
+    return {*lexicon.words, *lexicon.stems} - set(SEED_INSULTS)
+
+
+@pytest.mark.parametrize("numbered", [False, True])
+def test_copies_do_not_make_insults_of_words_with_hundreds_of_surroundings(spark, numbered):
+    varied = [(f"{prose(n, 200)} yuxx", True) for n in range(2_000, 2_600)]
+    copies = [(f"{prose(5_000, 6)} yuxx {n * numbered}", True) for n in range(6_000)]
+    assert learned_words(spark, varied + copies) == {"yuxx"}
+
+
+def test_a_word_whose_few_surroundings_occur_under_both_labels_is_no_insult(spark):
+    phrases = [f"{prose(n, 1)} until {prose(n + 40, 1)}" for n in range(40)]
+    rows = [(phrase, n == 0) for phrase in phrases for n in range(20)]
+    assert learned_words(spark, rows) == {"yuxx"}
+
+
 def test_odd_rows_are_scored_and_filtered_whole(spark):
     late_threat = (10, prose(0, 200_000) + ". I will kill you, you idiot.")
     docs = documents(spark, [*ODD_ROWS, late_threat])
