@@ -24,13 +24,15 @@ from roomtally.sources.workspace import materialize
 LONGEST_PAUSE, PAUSE_STEP = 600, 3
 # The usual difference in dB between two addresses of one device.
 SIGNAL_NOISE = 4
-_MATCHING_PASSES = 3
+_CELL = ["room_id", "content", "slot", "band"]
 
 
 def device_stays(records: DataFrame) -> DataFrame:
     """One row per stay of a device: `room_id`, `visit_start`, `visit_end` and its mean `rssi`."""
     tracks = materialize(_address_tracks(records))
-    links = _mutual_best(_candidates(tracks.where("random")))
+    rotating = tracks.where("random")
+    beginnings = materialize(_beginnings(rotating))
+    links = _mutual_best(_candidates(rotating, beginnings), beginnings)
     leaders = connected_components(links).withColumnRenamed("node", "track")
     return (
         tracks.join(leaders.hint("merge"), "track", "left")
@@ -62,55 +64,103 @@ def _address_tracks(records: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(tracks: DataFrame) -> DataFrame:
-    """The tracks `b` that could continue a track `a`, each at a `cost`.
+def _placed(tracks: DataFrame, time: str) -> DataFrame:
+    second = epoch_micros(F.col(time)) / 1e6
+    slot, band = F.floor(second / LONGEST_PAUSE), F.floor(F.col("rssi") / SIGNAL_NOISE)
+    return tracks.withColumns({"at": second, "slot": slot, "band": band})
 
-    Only one track is considered per second and signal band, which bounds every track's candidates
-    however crowded the room. Tracks closer than that could not be told apart anyway.
+
+def _beginnings(tracks: DataFrame) -> DataFrame:
+    """Each track with its `cohort`: those of its cell that begin in the same second."""
+    cohort = F.min("track").over(Window.partitionBy(*_CELL, F.floor("at"))).alias("cohort")
+    return _placed(tracks, "visit_start").select(*_CELL, "track", "at", "rssi", cohort)
+
+
+def _candidates(tracks: DataFrame, beginnings: DataFrame) -> DataFrame:
+    """Each `cohort` that could continue a track `a` which ends `at` some time, and its `cost`.
+
+    A cohort is rated by its first track and stands for all of them, which bounds every track's
+    candidates however crowded the room.
     """
-    cell = ["room_id", "content", "slot", "band"]
-
-    def placed(time: str) -> DataFrame:
-        second = epoch_micros(F.col(time)) / 1e6
-        slot, band = F.floor(second / LONGEST_PAUSE), F.floor(F.col("rssi") / SIGNAL_NOISE)
-        return tracks.withColumns({"at": second, "slot": slot, "band": band})
-
-    beginnings = (
-        placed("visit_start")
-        .groupBy(*cell, F.floor("at"))
-        .agg(F.min(F.struct("track", "at", "rssi")).alias("next"))
-        .select(*cell, "next")
+    cohorts = beginnings.groupBy(*_CELL, "cohort").agg(
+        F.min(F.struct("at", "rssi")).alias("next"),
+        F.max("at").alias("latest"),
+        F.count("*").alias("size"),
     )
     endings = (
-        placed("visit_end")
+        _placed(tracks, "visit_end")
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
         .withColumn("band", F.expr("explode(sequence(band - 2, band + 2))"))
     )
-    soon = f"next.at > at AND next.at <= at + {LONGEST_PAUSE}"
+    soon = f"latest > at AND next.at <= at + {LONGEST_PAUSE}"
+    pause = "greatest(next.at - at, 0)"
     pairs = materialize(
-        lookup(endings, beginnings, cell, "inner", soon).selectExpr(
+        lookup(endings, cohorts, _CELL, "inner", soon).selectExpr(
             "track AS a",
-            "next.track AS b",
+            "at",
+            "cohort",
+            "size",
             "content",
-            f"floor((next.at - at) / {PAUSE_STEP}) AS pause",
-            f"(next.at - at) / 60 + pow((next.rssi - rssi) / {SIGNAL_NOISE}, 2) / 2 AS cost",
+            f"floor({pause} / {PAUSE_STEP}) AS pause",
+            f"{pause} / 60 + pow((next.rssi - rssi) / {SIGNAL_NOISE}, 2) / 2 AS cost",
         )
     )
     usual = F.sum("count").over(Window.partitionBy("content")) * PAUSE_STEP / LONGEST_PAUSE
-    pauses = pairs.groupBy("content", "pause").count()
+    pauses = pairs.groupBy("content", "pause").agg(F.sum("size").alias("count"))
     typical = pauses.withColumn("lift", (F.col("count") + 1) / (usual + 1)).where("lift >= 1")
     rated = lookup(pairs, typical, ["content", "pause"], "inner")
-    return rated.selectExpr("a", "b", "cost - ln(lift) AS cost")
+    return rated.selectExpr("a", "at", "cohort", "cost - ln(lift) AS cost")
+
 
+def _mutual_best(candidates: DataFrame, beginnings: DataFrame) -> DataFrame:
+    """Link endings `a` to tracks `b` of their cheapest cohorts, until no more can be linked.
 
-def _mutual_best(candidates: DataFrame) -> DataFrame:
-    """Pair tracks that are each other's cheapest candidate, then do so among those left."""
-    ends, choice = [Window.partitionBy(end) for end in ("a", "b")], F.struct("cost", "a", "b")
+    Candidates and free tracks are rows of one table, so that a pass takes two shuffles. Each pass
+    settles at least the cheapest candidate.
+    """
+    free = beginnings.selectExpr("track AS b", "at", "cohort")
+    rows, own = candidates.unionByName(free, allowMissingColumns=True), Window.partitionBy("a", "b")
     chosen = []
-    for _ in range(_MATCHING_PASSES):
-        mutual = (F.min(choice).over(ends[0]) == choice) & (F.min(choice).over(ends[1]) == choice)
-        marked = materialize(candidates.withColumn("mutual", mutual))
-        chosen.append(marked.where("mutual").select("a", "b"))
-        taken = F.max("mutual").over(ends[0]) | F.max("mutual").over(ends[1])
-        candidates = marked.withColumn("taken", taken).where("NOT taken").select("a", "b", "cost")
-    return reduce(DataFrame.unionByName, chosen)
+    while True:
+        cheapest = F.row_number().over(own.orderBy("cost", "cohort")) == 1
+        marked = materialize(_paired(_accepted(rows.withColumn("cheapest", cheapest))))
+        chosen.append(marked.where("accepted AND linked").selectExpr("a", "successor AS b"))
+        if marked.where("a IS NOT NULL AND NOT accepted").isEmpty():
+            return reduce(DataFrame.unionByName, chosen)
+        taken = marked.withColumn("taken", F.max("linked").over(own))
+        rows = taken.where("NOT taken AND NOT accepted").select(rows.columns)
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    """A cohort with n free tracks accepts those of its n cheapest endings that like it best."""
+    cohort = Window.partitionBy("cohort")
+    counts = {
+        "endings": F.count("a").over(cohort),
+        "capacity": F.count("b").over(cohort),
+        "rank": F.row_number().over(cohort.orderBy(F.isnull("a"), "cost", "a")),
+    }
+    usable = rows.withColumns(counts).where("endings > 0 AND capacity > 0")
+    accepted = F.expr("a IS NOT NULL AND cheapest AND rank <= capacity")
+    return usable.withColumn("accepted", accepted).drop("cheapest", *counts)
+
+
+def _paired(rows: DataFrame) -> DataFrame:
+    """In order of time, each accepted ending takes its cohort's first free track after it.
+
+    That is its `successor`, and both rows are `linked`, unless there is none within the pause.
+    """
+    in_order = Window.partitionBy("cohort").orderBy("at", "a", "b")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {"begun": F.count("b").over(so_far), "ended": F.count_if("accepted").over(so_far)}
+    accepted, is_free = F.col("accepted"), F.isnotnull("b")
+    too_early = F.max(F.when(accepted, F.expr("begun - ended + 1"))).over(so_far)
+    turn = F.when(accepted, F.col("ended") + too_early).when(is_free, F.col("begun"))
+    pair = Window.partitionBy("cohort", "turn")
+    end, start = (F.max(F.when(side, F.col("at"))).over(pair) for side in (accepted, is_free))
+    linked = (start <= end + LONGEST_PAUSE).eqNullSafe(True)
+    return (
+        rows.withColumns(counts)
+        .withColumn("turn", turn)
+        .withColumns({"successor": F.max("b").over(pair), "linked": linked})
+        .drop("turn", *counts)
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtally.operators import resolution
 from roomtally.operators.senders import LASTING_ADDRESS
+from roomtally.operators.tracking import device_stays
 from roomtally.operators.windows import ROOM_WINDOW, with_window
 from roomtally.plans import devices, windows
 from roomtally.plans.inputs import cleaned
@@ -99,6 +100,32 @@ def test_devices_per_person_are_recovered_although_phones_rotate(spark, seconds_
     assert list(ratios["devices_per_person"]) == pytest.approx([1, 2, 1.75], rel=0.1)
 
 
+def test_phones_of_one_model_that_change_address_together_keep_their_stays(spark):
+    # Per room and phone: the seconds at which one address falls silent and the next appears.
+    changes = [
+        [(300, 360)] * 2,
+        [(300 + n / 50, 360 + n / 50) for n in range(40)],
+        [(300, 360 + n // 2) for n in range(10)],
+        [(299.9, 300.1), (300.3, 300.6)],
+        [(300.5, 900.2), (300.5, 900.8)],
+    ]
+    rows = [
+        (room, at("10:00") + timedelta(seconds=second), f"{phone}:{address}", 1, str(room), -50.0)
+        for room, phones in enumerate(changes)
+        for phone, (end, start) in enumerate(phones)
+        for address, second in [(0, end - 200), (0, end), (1, start), (1, start + 200)]
+    ]
+    stays = device_stays(small_frame(spark, rows, RECORD_SCHEMA))
+    found = [(room, (end - start).total_seconds()) for room, start, end, _ in rows_of(stays)]
+    whole = [
+        (room, round(start - end + 400, 6))
+        for room, phones in enumerate(changes)
+        for end, start in phones
+    ]
+    # The last phone alone pauses for too long.
+    assert sorted(found) == sorted([*whole[:-1], (4, 200), (4, 200)])
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_window_gets_an_estimate_of_its_people(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
