@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
@@ -20,11 +20,11 @@ from roomtally.operators.cleaning import (
     first_copies,
     valid_times,
 )
-from roomtally.operators.joins import lookup
+from roomtally.operators.sieve import Sieve
 from roomtally.operators.windows import days_of
 from roomtally.sources.spans import Spans
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import materialize, scratch_scope
+from roomtally.sources.workspace import RECORD_CODEC, materialize, rereadable, scratch_scope
 
 RECORD_COLUMNS = {
     "file_name": "string",
@@ -86,12 +86,12 @@ class CleanStore:
         if self.table.has_batch(batch):
             return
         with scratch_scope(self.table.spark):
-            arrivals = self._prepare(batch, probes, ["arrived_at", *self.rules.order])
-            if (stored := self._stored_copies(arrivals)) is not None:
-                seen = stored.selectExpr("datetime AS seen_at", "src AS seen_src")
-                same = F.expr("datetime = seen_at AND src <=> seen_src")
-                arrivals = arrivals.join(seen.hint("merge"), same, "left_anti")
-            self.table.append(batch, arrivals)
+            lone, rivals, stored = self._sift(self._prepare(batch, probes))
+            firsts = first_copies(rivals, ["arrived_at", *self.rules.order])
+            seen = stored.selectExpr("datetime AS seen_at", "src AS seen_src")
+            same = F.expr("datetime = seen_at AND src <=> seen_src")
+            unseen = materialize(firsts.join(seen.hint("merge"), same, "left_anti"))
+            self.table.append(batch, rereadable(lone.unionByName(unseen)))
 
     def merge(self, batch: str, probes: DataFrame) -> None:
         """Make the table what cleaning all captures so far would give.
@@ -101,10 +101,8 @@ class CleanStore:
         if self.table.has_batch(batch):
             return
         with scratch_scope(self.table.spark):
-            arrivals = self._prepare(batch, probes, self.rules.order)
-            if (stored := self._stored_copies(arrivals)) is None:
-                self.table.append(batch, arrivals)
-                return
+            lone, rivals, stored = self._sift(self._prepare(batch, probes))
+            firsts = first_copies(rivals, self.rules.order)
             # At most two rows meet here. On a tie, which means a redelivery, the stored one stays.
             is_new = F.col("batch") == batch
             duel = Window.partitionBy(*COPY_KEY).orderBy(*self.rules.order, is_new)
@@ -113,12 +111,13 @@ class CleanStore:
                 "displaces": F.lead("batch").over(duel).isNotNull(),
                 "displaced_room": F.lead(F.expr("IF(accepted, room_id, NULL)")).over(duel),
             }
-            contenders = arrivals.unionByName(stored).withColumns(outcomes)
+            contenders = firsts.unionByName(stored).withColumns(outcomes)
             winners = materialize(contenders.where(is_new & (F.col("place") == 1)))
-            self.table.upsert(batch, winners, winners.where("displaces").select(*COPY_KEY))
+            added = rereadable(lone.unionByName(winners.select(lone.columns)))
+            self.table.upsert(batch, added, winners.where("displaces").select(*COPY_KEY))
 
-    def _prepare(self, batch: str, probes: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The batch's own first copies, as entries of the table."""
+    def _prepare(self, batch: str, probes: DataFrame) -> DataFrame:
+        """The batch's records, copies included, as entries of the table."""
         require_columns(probes, [name for name in RECORD_COLUMNS if name != "fingerprint"])
         # All copies of a record share its sender, so blocked ones can go before the copies meet.
         timed = drop_blocked(valid_times(probes, self.rules), self.rules.blocklist)
@@ -128,14 +127,14 @@ class CleanStore:
             F.lit(batch).alias("batch"),
             F.lit(None).cast("long").alias("displaced_room"),
         )
-        return materialize(first_copies(arrivals, order))
-
-    def _stored_copies(self, arrivals: DataFrame) -> DataFrame | None:
-        """The stored entries with the keys of the arrivals; None if no file is near their times."""
-        during = Spans.of(arrivals, "datetime")
-        if not self.table.may_hold(during):
-            return None
-        return lookup(self.table.read(during), arrivals.select(*COPY_KEY), COPY_KEY, "left_semi")
+        return materialize(arrivals.to(self.table.schema), RECORD_CODEC)
+
+    def _sift(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The arrivals that have no copy, those that may have one, and stored entries that may."""
+        near = self.table.read(Spans.of(arrivals, "datetime"))
+        sieve = Sieve(arrivals.unionByName(near), COPY_KEY, repeated=True)
+        rivals, lone = sieve.split(arrivals)
+        return lone, rivals, sieve.split(near)[0]
 
     def _entries_of(self, batch: str) -> DataFrame:
         return self.table.read_latest().where(F.col("batch") == batch)

@@ -18,11 +18,17 @@ from pyspark.sql.types import StructType
 
 from roomtally.functions.columns import quoted
 from roomtally.functions.times import DAY, HOUR, epoch_micros, time_literal
-from roomtally.operators.joins import lookup
+from roomtally.operators.sieve import sparse_lookup
 from roomtally.sources import files
 from roomtally.sources.commits import commit, last_commit
 from roomtally.sources.spans import Spans, from_micros
-from roomtally.sources.workspace import materialize, release, small_frame
+from roomtally.sources.workspace import (
+    RECORD_CODEC,
+    is_rereadable,
+    materialize,
+    release,
+    small_frame,
+)
 
 # Files that a long-running job has replaced are left this long for scans that still use them.
 GRACE = HOUR
@@ -106,10 +112,6 @@ class StoredTable:
         """Whether a batch of this name has been applied."""
         return batch == self.latest_batch or files.exists(self.spark, self._marker(batch))
 
-    def may_hold(self, during: Spans) -> bool:
-        """Whether any file reaches into the given times."""
-        return bool(self._files(during))
-
     def read(self, during: Spans | None = None) -> DataFrame:
         """Scan the table, or only the rows that reach into the given times."""
         rows = self._scan(self._files(during))
@@ -130,7 +132,7 @@ class StoredTable:
         """Drop the rows that match `stale` in its columns, which include the time; add `rows`."""
         marks = materialize(stale.withColumn("is_stale", F.lit(True)))
         during = Spans.of(marks, self.time_column)
-        self.replace(batch, rows, during, lambda old: lookup(old, marks, stale.columns))
+        self.replace(batch, rows, during, lambda old: sparse_lookup(old, marks, stale.columns))
 
     def replace(
         self,
@@ -148,10 +150,8 @@ class StoredTable:
             flagged = flag(self._scan(near.values()).withColumn("_path", _own_path()))
             paths = flagged.where("is_stale").select("_path").distinct().collect()
             affected = {near[path] for (path,) in paths}
-        if affected:
-            kept = flag(self._scan(affected)).where("is_stale IS NOT TRUE")
-            rows = rows.unionByName(kept, allowMissingColumns=True)
-        self._commit(batch, rows, affected, notes)
+        kept = flag(self._scan(affected)).where("is_stale IS NOT TRUE") if affected else None
+        self._commit(batch, rows, affected, notes, kept)
 
     def remove_superseded(self) -> list[str]:
         """Delete at once the replaced files that this process wrote; return those of earlier runs.
@@ -165,13 +165,28 @@ class StoredTable:
         unused = set(paths) - {self._path(file.path) for file in self._files()}
         return [path for path in sorted(unused) if not files.discard(self.spark, path)]
 
-    def _commit(self, batch: str, rows: DataFrame, dropped: set[_File], notes: dict) -> None:
+    def _commit(
+        self,
+        batch: str,
+        rows: DataFrame,
+        dropped: set[_File],
+        notes: dict,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Add the rows, and replace the `dropped` files by what is `kept` of them."""
+        # Sorting reads its input twice, so rows that take work to compute are set down first.
+        added = rows if is_rereadable(rows) else materialize(self._conformed(rows))
+        content = self._conformed(added)
+        if kept is not None:
+            content = content.unionByName(self._conformed(kept))
         periods = self._state["periods"]
         scattered = [name for name, at in periods.items() if at["small_files"] >= MAX_SMALL_FILES]
         if merged := {file for file in self._listed(scattered) if file.is_small} - dropped:
-            rows = rows.unionByName(self._scan(merged), allowMissingColumns=True)
+            content = content.unionByName(self._scan(merged))
         gone = dropped | merged
-        name, written = self._write(rows)
+        name, written = self._write(content, added.count() + sum(file.rows for file in gone))
+        if added is not rows:
+            release(added)
 
         changed = {file.period for file in (*gone, *written)}
         listing: dict[str, list[_File]] = {}
@@ -194,21 +209,22 @@ class StoredTable:
         self.version, self._state = self.version + 1, state
         self._retire(gone)
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[_File]]:
-        """Write rows in time order into a new folder, and say what each of its files holds."""
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
+
+    def _write(self, rows: DataFrame, size: int) -> tuple[str, list[_File]]:
+        """Write about `size` rows in time order into a new folder; say what its files hold."""
         folder = files.new_folder(self.spark, self.folder, _DATA)
         columns = [quoted(name) for name in self.schema.names]
-        rows = materialize(rows.selectExpr(*columns).to(self.schema))
         first, last = self._extent()
         first_hour = F.hour(last) - F.hour(last) % (self.period // HOUR)
         label = F.concat(last.cast("date"), F.lit("T"), F.lpad(first_hour, 2, "0"))
         label = F.coalesce(label, F.raise_error(f"A row has no {self.time_column}"))
         # The hash splits even a busy instant among files.
-        tasks = max(1, math.ceil(rows.count() / ROWS_PER_FILE))
+        tasks = max(1, math.ceil(size / ROWS_PER_FILE))
         ranges = rows.repartitionByRange(tasks, last, F.xxhash64(*columns))
         ordered = ranges.withColumn(_PERIOD, label).sortWithinPartitions(_PERIOD, last)
-        ordered.write.mode("append").partitionBy(_PERIOD).parquet(folder)
-        release(rows)
+        ordered.write.mode("append").partitionBy(_PERIOD).parquet(folder, compression=RECORD_CODEC)
 
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         by_file = reader.parquet(files.literal(folder)).groupBy(_own_path())

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.sources import files
-from roomtally.sources.workspace import scratch_folder
+from roomtally.sources.workspace import RECORD_CODEC, scratch_folder
 
 DELIVERIES = 3
+# Files are kept small, so that a delivery occupies all the cores even if one task wrote it.
+ROWS_PER_FILE = 100_000
 
 
 def delivery_number(frame: DataFrame, order: Column, deliveries: int = DELIVERIES) -> Column:
@@ -34,14 +36,13 @@ class Replay:
         self.spark = table.sparkSession
         self._held = scratch_folder(self.spark, "held")
         self._inbox = scratch_folder(self.spark, "inbox")
-        numbered = table.withColumn("_delivery", delivery_number(table, F.col(order), deliveries))
-        cores = self.spark.sparkContext.defaultParallelism
-        # Deliveries tend to lie in separate partitions, and each should occupy all the cores.
-        if table.rdd.getNumPartitions() < cores * deliveries:
-            numbered = numbered.repartition(cores)
-        numbered.write.mode("append").partitionBy("_delivery").parquet(self._held)
-        written = files.list_names(self.spark, self._held)
-        self._waiting = [n for n in range(deliveries) if f"_delivery={n}" in written]
+        delivery = delivery_number(table, F.col(order), deliveries)
+        numbers = table.select(delivery.alias("number")).dropna().distinct().collect()
+        self._waiting = sorted(number for (number,) in numbers)
+        # A filter per delivery spares the sort of all rows that a partitioned write would take.
+        for number in self._waiting:
+            writer = table.where(delivery == number).write.option("compression", RECORD_CODEC)
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self._held}/{number}")
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(files.literal(self._inbox))
 
@@ -54,7 +55,7 @@ class Replay:
         """Let the stream see the next delivery, if there is one."""
         if self._waiting:
             number = self._waiting.pop(0)
-            files.move(self.spark, f"{self._held}/_delivery={number}", f"{self._inbox}/{number}")
+            files.move(self.spark, f"{self._held}/{number}", f"{self._inbox}/{number}")
 
 
 def play(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
