@@ -151,7 +151,7 @@ def train_room_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_room_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each room, the straight line that turns a device count into a head count."""
-    return linear.room_lines(room_windows(spark, data_dir))
+    return linear.room_lines(room_windows(spark, data_dir, sifted=True))
 
 
 PER_ROOM_CALIBRATION_SQL = f"""{CLEANING_SQL}, fitted AS (
