@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import HOUR, MICROSECOND, MINUTE, seconds_between, window_start
+from roomtally.operators.groups import gathered
 from roomtally.operators.joins import lookup
 from roomtally.operators.ordered import running_totals, with_following
 from roomtally.operators.windows import INTERVAL
 from roomtally.sources.workspace import materialize
 
 VISIT_GAP = 30 * MINUTE
+# Trailing counts are taken in stretches of this many lengths, by tasks of this many rows.
+STRETCH_LENGTHS, STRETCH_ROWS = 12, 400_000
+
+_STRETCH = ("_stretch", "room_id")
+_TOTALS = ("unique_devices", "total_requests")
 
 
 def visit_pieces(
@@ -100,6 +106,72 @@ def recently_heard(records: DataFrame, length: timedelta = INTERVAL) -> DataFram
     )
 
 
+def with_trailing_counts(rows: DataFrame, length: timedelta = INTERVAL) -> DataFrame:
+    """The rows marked `asks`, with their room's `unique_devices` and `total_requests` until then.
+
+    These are the distinct non-null values of `fingerprint` and the sum of `requests`, over the
+    `length` up to and including the row's `datetime`. Time is cut into stretches, each with a copy
+    of the rows that reach into it, so that the rows are shuffled once.
+    """
+    span, stretch = STRETCH_LENGTHS * length, F.col("_stretch")
+    reaches_on = F.col("datetime") + length > stretch + span
+    copies = F.when(reaches_on, F.lit([False, True])).otherwise(F.lit([False]))
+    placed = (
+        rows.withColumn("_stretch", window_start("datetime", span))
+        .withColumn("_copy", F.explode(copies))
+        .withColumn("_stretch", F.when(F.col("_copy"), stretch + span).otherwise(stretch))
+        .withColumn("asks", F.expr("asks AND NOT _copy"))
+        .drop("_copy")
+    )
+    modest, crowded = gathered(placed, _STRETCH, STRETCH_ROWS)
+    counted = _count_in_place(modest, length).select(*rows.columns, *_TOTALS)
+    if crowded is None:
+        return counted
+    return counted.unionByName(_count_spread_out(crowded, length).select(counted.columns))
+
+
+def _count_in_place(rows: DataFrame, length: timedelta) -> DataFrame:
+    """A row adds to the totals at its own time, and takes that back one `length` later."""
+    time, leaving = F.col("datetime"), F.col("_leaving")
+    device = Window.partitionBy(*_STRETCH, "fingerprint").orderBy(time)
+
+    def edge(pause: Column) -> Column:
+        return (F.isnotnull("fingerprint") & F.coalesce(pause > length, F.lit(True))).cast("int")
+
+    edges = {
+        "_opens": edge(time - F.lag(time).over(device)),
+        "_closes": edge(F.lead(time).over(device) - time),
+    }
+    changes = {
+        "_at": F.when(leaving, time + length).otherwise(time),
+        "unique_devices": F.expr("IF(_leaving, -_closes, _opens)"),
+        "total_requests": F.expr("IF(_leaving, -requests, requests)"),
+    }
+    so_far = Window.partitionBy(*_STRETCH).orderBy("_at")
+    return (
+        rows.withColumns(edges)
+        .withColumn("_leaving", F.explode(F.lit([False, True])))
+        .withColumns(changes)
+        .withColumns({name: F.sum(name).over(so_far) for name in _TOTALS})
+        .where("asks AND NOT _leaving")
+    )
+
+
+def _count_spread_out(rows: DataFrame, length: timedelta) -> DataFrame:
+    """The same totals for stretches too large for one task, each taken as a room of its own."""
+    rows = materialize(rows.withColumn("room_id", F.struct(*_STRETCH)))
+    requests = rows.select(
+        "room_id",
+        F.col("datetime").alias("start"),
+        (F.col("datetime") + length).alias("stop"),
+        F.col("requests").alias("total_requests"),
+    )
+    devices = recently_heard(rows.withColumn("rssi", F.lit(None).cast("double")), length)
+    asking = rows.where("asks").withColumn("at", F.col("datetime"))
+    totals = totals_at(asking, devices.unionByName(requests, allowMissingColumns=True), _TOTALS)
+    return lookup(asking, totals, ["at", "room_id"]).withColumn("room_id", F.col("room_id.room_id"))
+
+
 def training_rows(records: DataFrame, length: timedelta = INTERVAL) -> DataFrame:
     """The labelled records with `n_devices`, the room's distinct fingerprints in the time before.
 
@@ -107,10 +179,9 @@ def training_rows(records: DataFrame, length: timedelta = INTERVAL) -> DataFrame
     """
     place = ("file_name", "line_no", "room_id", "datetime")
     measured = ("rssi", "ch_freq", "idx", "seq_num", "occupancy")
-    narrow = materialize(records.select(*place, *measured, "fingerprint"))
-    labelled = narrow.where("occupancy IS NOT NULL").withColumn("at", F.col("datetime"))
-    counts = totals_at(labelled, recently_heard(narrow, length), ["unique_devices"])
-    return lookup(labelled.drop("fingerprint"), counts, ["at", "room_id"]).select(
+    roles = ("1 AS requests", "occupancy IS NOT NULL AS asks")
+    narrow = records.selectExpr(*place, *measured, "fingerprint", *roles)
+    return with_trailing_counts(narrow, length).select(
         *place, F.col("unique_devices").alias("n_devices"), *measured
     )
 

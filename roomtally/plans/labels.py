@@ -13,7 +13,7 @@ from roomtally.sources.workspace import scratch_folder
 
 def build_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled records and their device counts as a training file, and read it back."""
-    rows = visits.training_rows(fingerprinted(spark, data_dir))
+    rows = visits.training_rows(fingerprinted(spark, data_dir, sifted=True))
     return publish_csv(rows, scratch_folder(spark, "training"))
 
 
