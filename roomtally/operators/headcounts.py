@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from roomtally.functions.times import HOUR, MICROSECOND, seconds_between, window_start
 from roomtally.operators.joins import lookup
 from roomtally.operators.ordered import with_following
-from roomtally.operators.visits import recently_heard, totals_at
+from roomtally.operators.visits import with_trailing_counts
 from roomtally.operators.windows import INTERVAL, ROOM_WINDOW, with_window
-from roomtally.sources.workspace import materialize
 
 COUNT_KEY = ("room_id", "counted_at")
 COUNT_LIFETIME = HOUR
@@ -92,14 +91,9 @@ def with_devices_before(
     counts: DataFrame, records: DataFrame, length: timedelta = INTERVAL
 ) -> DataFrame:
     """Add to each count the `unique_devices` and `total_requests` heard in the time up to it."""
-    counts = materialize(counts).withColumn("at", F.col("counted_at"))
-    heard = materialize(records.select("room_id", "datetime", "fingerprint", "rssi"))
-    requests = heard.select(
-        "room_id",
-        F.col("datetime").alias("start"),
-        (F.col("datetime") + length).alias("stop"),
-        F.lit(1).alias("total_requests"),
+    heard = records.selectExpr("room_id", "datetime", "fingerprint", "1 requests", "false asks")
+    asking = counts.dropna(subset=COUNT_KEY).selectExpr(
+        "room_id", "counted_at AS datetime", "0 AS requests", "true AS asks", "struct(*) AS entry"
     )
-    spans = recently_heard(heard, length).unionByName(requests, allowMissingColumns=True)
-    totals = totals_at(counts, spans, ["unique_devices", "total_requests"])
-    return counts.join(totals, ["room_id", "at"]).drop("at")
+    totals = with_trailing_counts(heard.unionByName(asking, allowMissingColumns=True), length)
+    return totals.select("entry.*", "unique_devices", "total_requests")
