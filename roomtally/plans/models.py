@@ -109,7 +109,7 @@ def train_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw probes to both models without a training file, and report on the latest days."""
-    rows = materialize(visits.training_rows(fingerprinted(spark, data_dir)))
+    rows = materialize(visits.training_rows(fingerprinted(spark, data_dir, sifted=True)))
     return DatedRows(rows, Task(key=READING_ORDER), time="datetime").holdout_report()
 
 
