@@ -13,7 +13,7 @@ from roomtally.operators.joins import lookup
 from roomtally.operators.senders import LASTING_ADDRESS
 from roomtally.operators.tracking import device_stays
 from roomtally.operators.windows import ROOM_WINDOW, with_window
-from roomtally.sources.workspace import materialize
+from roomtally.sources.workspace import RECORD_CODEC, materialize
 
 # Readings of a device that stays put differ by up to this many dB from one address to the next,
 SIGNAL_STEP = 6
@@ -167,7 +167,7 @@ def people_from_devices(records: DataFrame) -> DataFrame:
     A room in which nobody stays gives no evidence, and there a device counts as a person.
     """
     used = ("room_id", "datetime", "src", "randomized", "dot11elt", "rssi")
-    records = materialize(records.select(*used))
+    records = materialize(records.select(*used), RECORD_CODEC)
     devices = physical_devices(records).select(*ROOM_WINDOW, "physical_devices")
     return (
         lookup(devices, devices_per_person(device_stays(records)), ["room_id"])

@@ -18,7 +18,7 @@ from roomtally.operators.components import connected_components
 from roomtally.operators.joins import lookup
 from roomtally.operators.senders import RANDOM_ADDRESS
 from roomtally.operators.visits import join_pieces, visit_pieces
-from roomtally.sources.workspace import materialize
+from roomtally.sources.workspace import RECORD_CODEC, materialize
 
 # A successor appears within this many seconds. Pauses are compared in steps of this many.
 LONGEST_PAUSE, PAUSE_STEP = 600, 3
@@ -29,7 +29,7 @@ _CELL = ["room_id", "content", "slot", "band"]
 
 def device_stays(records: DataFrame) -> DataFrame:
     """One row per stay of a device: `room_id`, `visit_start`, `visit_end` and its mean `rssi`."""
-    tracks = materialize(_address_tracks(records))
+    tracks = _numbered(_address_tracks(records))
     rotating = tracks.where("random")
     beginnings = materialize(_beginnings(rotating))
     links = _mutual_best(_candidates(rotating, beginnings), beginnings)
@@ -56,12 +56,18 @@ def _address_tracks(records: DataFrame) -> DataFrame:
         }
     )
     more = [F.expr(sql) for sql in ("min(content) content", "max(random) random", "sum(rssi) rssi")]
-    return join_pieces(visit_pieces(described, more=more), more=more).withColumns(
-        {
-            "track": F.concat_ws(" ", "room_id", "visit_start", "src"),
-            "rssi": F.expr("rssi / requests"),
-        }
-    )
+    visits = join_pieces(visit_pieces(described, more=more), more=more)
+    return visits.withColumn("rssi", F.expr("rssi / requests")).drop("dwell_seconds", "max_rssi")
+
+
+def _numbered(tracks: DataFrame) -> DataFrame:
+    """Replace the address by a `track` number, which is far lighter to shuffle again and again.
+
+    Ties are broken by that number, so it follows the tracks' own values and not their layout.
+    """
+    ordered = tracks.orderBy(F.concat_ws(" ", "room_id", "visit_start", "src"))
+    numbered = ordered.withColumn("track", F.monotonically_increasing_id())
+    return materialize(numbered.drop("src"), RECORD_CODEC)
 
 
 def _placed(tracks: DataFrame, time: str) -> DataFrame:

@@ -130,5 +130,6 @@ def estimate_devices_per_person(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dense_devices_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices per person and people per window in `dense_probes`, where phones can be followed."""
-    records = clean(read_table(spark, data_dir, "dense_probes"), site_rules(spark, data_dir))
+    probes = read_table(spark, data_dir, "dense_probes")
+    records = clean(probes, site_rules(spark, data_dir), sifted=True)
     return resolution.people_from_devices(records)
