@@ -29,6 +29,7 @@ from roomtally.operators.cleaning import (
     valid_times,
 )
 from roomtally.operators.joins import lookup
+from roomtally.operators.sieve import Sieve
 from roomtally.sources.workspace import materialize, small_frame
 
 # 802.11 sequence numbers have 12 bits.
@@ -43,8 +44,11 @@ def rejected(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
     require_columns(probes, [*REQUIRED_COLUMNS, *rules.order])
     timed = probes.withColumn("_time", evaluated_once(capture_time(probes, rules)))
     firsts = {name: f"first_{name}" for name in rules.order}
+    sieve = Sieve(timed.where("_time IS NOT NULL"), ["_time", "src"], repeated=True)
+    rivals, lone = sieve.split(timed)
+    rivals = materialize(rivals)
     repeated = (
-        timed.where("_time IS NOT NULL")
+        rivals.where("_time IS NOT NULL")
         .groupBy("_time", "src")
         .agg(F.min(F.struct(*rules.order)).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -52,7 +56,8 @@ def rejected(probes: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
         .withColumnsRenamed(firsts)
     )
     is_later = " OR ".join(f"{quoted(own)} <> {quoted(first)}" for own, first in firsts.items())
-    marked = lookup(timed, repeated, ["_time", "src"], where=is_later)
+    marked = lookup(rivals, repeated, ["_time", "src"], where=is_later)
+    marked = marked.unionByName(lone, allowMissingColumns=True)
     reason = (
         F.when(F.isnull("_time"), "bad_time")
         .when(F.expr(is_later), "duplicate")
