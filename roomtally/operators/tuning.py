@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.fingerprint import FIELDS, STABLE_FIELDS, digest, field_texts
 from roomtally.functions.stats import correlation
+from roomtally.operators.groups import gathered
 from roomtally.operators.senders import LASTING_ADDRESS
 from roomtally.operators.windows import ROOM_WINDOW, with_window
 
@@ -18,6 +19,8 @@ RECIPES = {
     **{f"without_{out}": tuple(name for name in FIELDS if name != out) for out in FIELDS},
     "stable": STABLE_FIELDS,
 }
+# A task holds the values of this many records, under all recipes, in memory.
+COMPARED_RECORDS = 100_000
 
 
 def threshold_sweep(records: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
@@ -45,7 +48,11 @@ def threshold_sweep(records: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
 def compare_recipes(
     records: DataFrame, recipes: Mapping[str, Sequence[str]] = RECIPES
 ) -> DataFrame:
-    """How far each fingerprint recipe, and the plain address, overcounts and follows the labels."""
+    """How far each fingerprint recipe, and the plain address, overcounts and follows the labels.
+
+    A window's records meet before they are multiplied by the recipes. Only windows too large for
+    one task are spread by value instead.
+    """
     used = sorted({field for fields in recipes.values() for field in fields})
     texts = field_texts(records, used)
     variants = {
@@ -53,20 +60,26 @@ def compare_recipes(
         for name, fields in recipes.items()
     } | {"address": F.col("src")}
     variant_no = F.col("variant_no")
-    values = (
-        with_window(records)
-        .withColumns(texts)
-        .select("*", F.posexplode(F.array(*variants.values())).alias("variant_no", "value"))
-        .groupBy(*ROOM_WINDOW, "variant_no", "value")
-        .agg(*_label_sums(F.when(variant_no == 0, F.col("occupancy"))))
-    )
     counts = {
         name: F.count(F.when(variant_no == number, F.col("value")))
         for number, name in enumerate(variants)
     }
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        values = (
+            rows.select("*", F.posexplode(F.array(*variants.values())).alias("variant_no", "value"))
+            .groupBy(*ROOM_WINDOW, "variant_no", "value")
+            .agg(*_label_sums(F.when(variant_no == 0, F.col("occupancy"))))
+        )
+        return _labelled_counts(values, "variant", counts)
+
+    described = with_window(records).withColumns(texts)
+    modest, crowded = gathered(described, ROOM_WINDOW, COMPARED_RECORDS)
+    windows = per_window(modest)
+    if crowded is not None:
+        windows = windows.unionByName(per_window(crowded))
     return (
-        _labelled_counts(values, "variant", counts)
-        .groupBy("variant")
+        windows.groupBy("variant")
         .agg(
             F.count("*").alias("n_windows"),
             F.avg("devices").alias("avg_devices"),

@@ -92,7 +92,7 @@ FROM counted WHERE occupancy IS NOT NULL GROUP BY room_id, min_rssi
 
 def fingerprint_field_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint recipes, by how far each overcounts and how well it follows occupancy."""
-    return tuning.compare_recipes(cleaned(spark, data_dir))
+    return tuning.compare_recipes(cleaned(spark, data_dir, sifted=True))
 
 
 FINGERPRINT_FIELD_COMPARISON_SQL = f"""{CLEANING_SQL}, variants AS (
