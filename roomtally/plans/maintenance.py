@@ -13,7 +13,7 @@ from roomtally.operators.cleaning import capture_time, clean
 from roomtally.plans.inputs import CLEANING_SQL, site_rules
 from roomtally.sources.stored_table import StoredTable
 from roomtally.sources.tables import read_table
-from roomtally.sources.workspace import scratch_folder
+from roomtally.sources.workspace import rereadable, scratch_folder
 
 LATE_AFTER = 3 * HOUR
 
@@ -62,9 +62,9 @@ LEFT JOIN earlier USING (room_id, window_start)
 
 def blocklist_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as cleaned without a blocklist, purge it, and report what went."""
-    history = clean(read_table(spark, data_dir, "probes"))
+    history = clean(read_table(spark, data_dir, "probes"), sifted=True)
     table = StoredTable(spark, scratch_folder(spark, "history"), history.schema, "datetime")
-    table.append("history", history)
+    table.append("history", rereadable(history))
     return purge_blocked(table, read_table(spark, data_dir, "blocked_macs"))
 
 
