@@ -125,7 +125,7 @@ def resolve_physical_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_devices_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's devices per person, found without labels, and the people per window it gives."""
-    return resolution.people_from_devices(cleaned(spark, data_dir))
+    return resolution.people_from_devices(cleaned(spark, data_dir, sifted=True))
 
 
 def dense_devices_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
