@@ -115,7 +115,7 @@ def link_addresses_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFra
 
 def link_addresses_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random addresses merged into devices by the continuity of their sequence numbers."""
-    return linking.devices_by_sequence(cleaned(spark, data_dir))
+    return linking.devices_by_sequence(cleaned(spark, data_dir, sifted=True))
 
 
 def resolve_physical_devices(spark: SparkSession, data_dir: str) -> DataFrame:
