@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roomtally.sources.workspace import scratch_scope
+from roomtally.sources.workspace import bounded_tasks, scratch_scope
 
 
 def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
@@ -39,7 +39,9 @@ class StreamJob(ABC):
         """Start or resume: at an interval such as `1 minute`, or else for what has arrived."""
 
         def apply(rows: DataFrame, number: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), bounded_tasks(self.spark):
                 self.process(f"batch-{number}", rows)
 
-        return triggered(stream.writeStream.foreachBatch(apply), self.folder, every).start()
+        # A stream plans its batches in a copy of the session, which it takes as it starts.
+        with bounded_tasks(stream.sparkSession):
+            return triggered(stream.writeStream.foreachBatch(apply), self.folder, every).start()

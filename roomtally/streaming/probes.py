@@ -19,12 +19,13 @@ from roomtally.jobs.clean_store import RECORD_COLUMNS, CleanStore
 from roomtally.jobs.window_store import MEASURES_SCHEMA, WINDOW_SCHEMA, revised_windows
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
 from roomtally.operators.joins import lookup
+from roomtally.operators.sieve import Sieve
 from roomtally.operators.visits import VISIT_GAP, join_pieces, visit_pieces
 from roomtally.operators.windows import INTERVAL, labelled_windows, with_window
 from roomtally.sources.commits import read_published
 from roomtally.sources.spans import Spans, to_micros
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import materialize
+from roomtally.sources.workspace import RECORD_CODEC, materialize
 from roomtally.streaming.job import StreamJob
 
 CLOSING_WAIT = 3 * HOUR
@@ -168,17 +169,24 @@ class DeviceVisits(DerivedTable):
     )
 
     def update(self, batch: str, rows: DataFrame) -> None:
-        pieces = materialize(visit_pieces(self.store.added_by(batch)))
-        reach = pieces.groupBy("room_id", "src").agg(
-            (F.min("visit_start") - VISIT_GAP).alias("earliest"),
-            (F.max("visit_end") + VISIT_GAP).alias("latest"),
+        added = self.store.added_by(batch).where("src IS NOT NULL")
+        reopened = materialize(self._within_reach(added))
+        visits = join_pieces(visit_pieces(added).unionByName(reopened.drop("dwell_seconds")))
+        stale = reopened.select("src", "room_id", "visit_end")
+        self.table.upsert(batch, materialize(visits, RECORD_CODEC), stale)
+
+    def _within_reach(self, added: DataFrame) -> DataFrame:
+        """The stored visits that the records may stretch or join."""
+        if self.table.newest_time is None:
+            return self.table.read()
+        sender = ["src", "room_id"]
+        during = Spans.of(added, "datetime", VISIT_GAP).widened(VISIT_GAP, VISIT_GAP)
+        stored = self.table.read(during)
+        # Senders without a stored visit at those times stay out of the join.
+        returning, _ = Sieve(stored, sender).split(added)
+        reach = returning.groupBy(*sender).agg(
+            (F.min("datetime") - VISIT_GAP).alias("earliest"),
+            (F.max("datetime") + VISIT_GAP).alias("latest"),
         )
-        # A piece lies within one slot, so only visits that come near such a slot are even read.
-        during = Spans.of(pieces, "visit_start", VISIT_GAP).widened(VISIT_GAP, VISIT_GAP)
         near = "visit_end >= earliest AND visit_start <= latest"
-        reopened = materialize(
-            lookup(self.table.read(during), reach, ["src", "room_id"], "left_semi", near)
-        )
-
-        visits = join_pieces(pieces.unionByName(reopened.drop("dwell_seconds")))
-        self.table.upsert(batch, visits, reopened.select("src", "room_id", "visit_end"))
+        return lookup(stored, reach, sender, "left_semi", near)
