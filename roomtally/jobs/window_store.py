@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from roomtally.jobs.clean_store import CleanStore
 from roomtally.jobs.purge import purge_blocked, purged_times
 from roomtally.operators.blocklist import Blocklist
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
-from roomtally.operators.joins import lookup
+from roomtally.operators.groups import gathered
+from roomtally.operators.joins import fits_broadcast, lookup
+from roomtally.operators.sieve import Sieve
 from roomtally.operators.windows import (
     INTERVAL,
     ROOM_WINDOW,
@@ -29,6 +32,22 @@ MEASURES_SCHEMA = (
     "occupancy double"
 )
 WINDOW_SCHEMA = f"room_id bigint, window_start timestamp_ntz, {MEASURES_SCHEMA}"
+# A task can tell this many records' fingerprints apart in memory.
+MEASURED_RECORDS = 500_000
+
+
+def measured_windows(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The measures of a store's records for each of the windows that the keys name.
+
+    A window that fits a task is shuffled once, with its fingerprints as bytes instead of hex
+    digits. A larger one is spread over many tasks by fingerprint.
+    """
+    narrow = records.select(*keys, F.unhex("fingerprint").alias("fingerprint"), "rssi", "occupancy")
+    modest, crowded = gathered(narrow, keys, MEASURED_RECORDS)
+    windows = modest.groupBy(*keys).agg(*window_measures())
+    if crowded is None:
+        return windows
+    return windows.unionByName(crowded.groupBy(*keys).agg(*window_measures()))
 
 
 def revised_windows(store: CleanStore, batch: str) -> tuple[DataFrame, DataFrame]:
@@ -38,8 +57,13 @@ def revised_windows(store: CleanStore, batch: str) -> tuple[DataFrame, DataFrame
     """
     touched = materialize(with_window(store.changed_by(batch)).select(*ROOM_WINDOW).distinct())
     near = with_window(store.records(Spans.of(touched, "window_start", INTERVAL)))
-    records = lookup(near, touched, ROOM_WINDOW, "left_semi")
-    return records.groupBy(*ROOM_WINDOW).agg(*window_measures()), touched
+    if fits_broadcast(touched):
+        records = lookup(near, touched, ROOM_WINDOW, "left_semi")
+        return measured_windows(records, ROOM_WINDOW), touched
+    # A join would shuffle the records once more. The few further windows of a sieve go afterwards.
+    records, _ = Sieve(touched, ROOM_WINDOW).split(near)
+    windows = measured_windows(records, ROOM_WINDOW)
+    return windows.join(touched.hint("merge"), list(ROOM_WINDOW)), touched
 
 
 class WindowStore:

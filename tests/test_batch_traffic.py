@@ -1,10 +1,13 @@
 """What a batch shuffles and writes to bring a stored table up to date."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from roomtally.jobs import window_store
+from roomtally.operators import joins, sieve
 from roomtally.sources import workspace
-from roomtally.streaming.probes import DeviceVisits
-from tests.support import probes, rows_of
+from roomtally.streaming.probes import DeviceVisits, RoomFeatures
+from tests.support import assert_same_rows, at, probes, rows_of
 from tests.traffic import ROWS, traffic
 
 
@@ -41,3 +44,31 @@ def test_a_stream_works_on_a_large_batch_in_bounded_tasks(spark, tmp_path, monke
     job.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
     assert tasks[0].getNumPartitions() > 1
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1GB"
+
+
+def test_many_touched_windows_shuffle_their_records_once(spark, tmp_path, monkeypatch, setting):
+    setting("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    job = RoomFeatures(spark, str(tmp_path))
+    job.store.append("crowd", crowd(spark))
+    with traffic(spark) as moved:
+        job.update("crowd", crowd(spark))
+    assert moved["shuffled_rows"] < 1.5
+    assert rows_of(job.result().agg(F.sum("unique_devices"))) == [(ROWS,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_only_touched_windows_are_revised_however_crowded(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(window_store, "MEASURED_RECORDS", 2)
+    monkeypatch.setattr(sieve.Sieve, "split", lambda _, rows: (rows, rows.limit(0)))
+    store = RoomFeatures(spark, str(tmp_path)).store
+    heard = enumerate([1, 1, 2, 2, 2, 3])
+    store.append("before", probes(spark, *[{"src": str(n), "room_id": room} for n, room in heard]))
+    store.append("late", probes(spark, {"seq_num": 1, "rssi": -20}, {"src": "b", "room_id": 4}))
+    assert_same_rows(
+        window_store.revised_windows(store, "late")[0],
+        [(1, at("10:00"), 2, 3, -40.0, 300**0.5, None), (4, at("10:00"), 1, 1, -50.0, None, None)],
+    )
