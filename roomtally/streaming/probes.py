@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.times import DAY, HOUR, time_literal
 from roomtally.jobs.clean_store import RECORD_COLUMNS, CleanStore
-from roomtally.jobs.window_store import MEASURES_SCHEMA, WINDOW_SCHEMA, revised_windows
+from roomtally.jobs.window_store import (
+    MEASURES_SCHEMA,
+    WINDOW_SCHEMA,
+    measured_windows,
+    revised_windows,
+)
 from roomtally.operators.cleaning import DEFAULT_RULES, CleaningRules
 from roomtally.operators.joins import lookup
 from roomtally.operators.sieve import Sieve
 from roomtally.operators.visits import VISIT_GAP, join_pieces, visit_pieces
-from roomtally.operators.windows import INTERVAL, labelled_windows, with_window
+from roomtally.operators.windows import INTERVAL, with_window
 from roomtally.sources.commits import read_published
 from roomtally.sources.spans import Spans, to_micros
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import RECORD_CODEC, materialize
+from roomtally.sources.workspace import RECORD_CODEC, materialize, rereadable
 from roomtally.streaming.job import StreamJob
 
 CLOSING_WAIT = 3 * HOUR
@@ -131,7 +136,7 @@ class ClosedWindows(DerivedTable):
 
     def update(self, batch: str, rows: DataFrame) -> None:
         added = with_window(self.store.added_by(batch))
-        self.late.append(batch, added.where(~self._in_time()))
+        self.late.append(batch, rereadable(added.where(~self._in_time())))
         clock = added.agg(F.max("arrived_at")).first()[0]
         self._publish(batch, clock - self.open_for if clock else datetime.min)
 
@@ -155,8 +160,9 @@ class ClosedWindows(DerivedTable):
         due = Spans([(to_micros(since), to_micros(through))]).widened(timedelta(0), INTERVAL)
         records = with_window(self.store.records(due))
         closing = records.where(self._in_time() & (F.col("window_start") <= time_literal(through)))
-        windows = labelled_windows(closing.drop("window_start"))
-        self.table.append(batch, windows, closed_through=max(since, through).isoformat())
+        windows = measured_windows(closing, ["window_start"]).where("occupancy IS NOT NULL")
+        labelled = windows.withColumnRenamed("window_start", "datetime")
+        self.table.append(batch, labelled, closed_through=max(since, through).isoformat())
 
 
 class DeviceVisits(DerivedTable):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomtally.jobs import window_store
 from roomtally.operators import joins, sieve
 from roomtally.sources import workspace
-from roomtally.streaming.probes import DeviceVisits, RoomFeatures
+from roomtally.streaming.probes import ClosedWindows, DeviceVisits, RoomFeatures
 from tests.support import assert_same_rows, at, probes, rows_of
 from tests.traffic import ROWS, traffic
 
@@ -72,3 +72,12 @@ def test_only_touched_windows_are_revised_however_crowded(
         window_store.revised_windows(store, "late")[0],
         [(1, at("10:00"), 2, 3, -40.0, 300**0.5, None), (4, at("10:00"), 1, 1, -50.0, None, None)],
     )
+
+
+def test_closing_windows_shuffles_little_more_than_the_fingerprints(spark, tmp_path):
+    job = ClosedWindows(spark, str(tmp_path))
+    job.store.append("crowd", crowd(spark).withColumn("arrived_at", F.col("datetime")))
+    with traffic(spark) as moved:
+        job.finish()
+    assert moved["shuffled_bytes"] < 18
+    assert rows_of(job.result().agg(F.sum("unique_devices"))) == [(ROWS,)]
