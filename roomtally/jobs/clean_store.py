@@ -24,7 +24,13 @@ from roomtally.operators.sieve import Sieve
 from roomtally.operators.windows import days_of
 from roomtally.sources.spans import Spans
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import RECORD_CODEC, materialize, rereadable, scratch_scope
+from roomtally.sources.workspace import (
+    RECORD_CODEC,
+    bounded_tasks,
+    materialize,
+    rereadable,
+    scratch_scope,
+)
 
 RECORD_COLUMNS = {
     "file_name": "string",
@@ -100,7 +106,7 @@ class CleanStore:
         """
         if self.table.has_batch(batch):
             return
-        with scratch_scope(self.table.spark):
+        with scratch_scope(self.table.spark), bounded_tasks(self.table.spark):
             lone, rivals, stored = self._sift(self._prepare(batch, probes))
             firsts = first_copies(rivals, self.rules.order)
             # At most two rows meet here. On a tie, which means a redelivery, the stored one stays.

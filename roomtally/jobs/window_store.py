@@ -25,7 +25,7 @@ from roomtally.operators.windows import (
 )
 from roomtally.sources.spans import Spans
 from roomtally.sources.stored_table import StoredTable
-from roomtally.sources.workspace import materialize, scratch_scope
+from roomtally.sources.workspace import bounded_tasks, materialize, scratch_scope
 
 MEASURES_SCHEMA = (
     "unique_devices bigint, total_requests bigint, avg_rssi double, std_rssi double, "
@@ -108,7 +108,7 @@ class WindowStore:
         batch = self.store.table.latest_batch
         if batch == self.table.latest_batch:
             return
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), bounded_tasks(self.spark):
             if days := purged_times(self.store.table):
                 revised = window_features(self.store.records(days), by=["room_id"])
                 touched = self.table.read(days).select(*ROOM_WINDOW)

@@ -40,14 +40,22 @@ class Sieve:
         return marked.where(caught).select(columns), marked.where(~caught).select(columns)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left `lookup` for a table that few rows match. The others stay where they are."""
-    table = materialize(table)
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], unmoved: str | None = None
+) -> DataFrame:
+    """A left `lookup` for a table that few rows match. The others stay where they are.
+
+    If any rows are spared the shuffle, a further column named by `unmoved` is true for those.
+    """
+    table, mark = materialize(table), [F.lit(True).alias(unmoved)] if unmoved else []
+    if fits_broadcast(table):
+        return lookup(rows, table, keys).select("*", *mark)
     hash_alike = all(rows.schema[key].dataType == table.schema[key].dataType for key in keys)
-    if fits_broadcast(table) or not hash_alike:
+    if not hash_alike:
         return lookup(rows, table, keys)
     caught, others = Sieve(table, keys).split(rows)
-    return lookup(caught, table, keys).unionByName(others, allowMissingColumns=True)
+    marked = others.select("*", *mark)
+    return lookup(caught, table, keys).unionByName(marked, allowMissingColumns=True)
 
 
 def _word() -> Column:

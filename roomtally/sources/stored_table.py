@@ -24,6 +24,7 @@ from roomtally.sources.commits import commit, last_commit
 from roomtally.sources.spans import Spans, from_micros
 from roomtally.sources.workspace import (
     RECORD_CODEC,
+    bounded_tasks,
     is_rereadable,
     materialize,
     release,
@@ -38,6 +39,7 @@ ROWS_PER_FILE = 500_000
 MAX_SMALL_FILES = 32
 
 _DATA, _PERIOD, _LISTING, _DONE = "data", "stored_period", "_files.json", "_batches"
+_UNMOVED = "_unmoved"
 
 
 class _File(NamedTuple):
@@ -131,8 +133,8 @@ class StoredTable:
     def upsert(self, batch: str, rows: DataFrame, stale: DataFrame) -> None:
         """Drop the rows that match `stale` in its columns, which include the time; add `rows`."""
         marks = materialize(stale.withColumn("is_stale", F.lit(True)))
-        during = Spans.of(marks, self.time_column)
-        self.replace(batch, rows, during, lambda old: sparse_lookup(old, marks, stale.columns))
+        during, keys = Spans.of(marks, self.time_column), stale.columns
+        self.replace(batch, rows, during, lambda old: sparse_lookup(old, marks, keys, _UNMOVED))
 
     def replace(
         self,
@@ -176,7 +178,11 @@ class StoredTable:
         """Add the rows, and replace the `dropped` files by what is `kept` of them."""
         # Sorting reads its input twice, so rows that take work to compute are set down first.
         added = rows if is_rereadable(rows) else materialize(self._conformed(rows))
-        content = self._conformed(added)
+        content, unmoved = self._conformed(added), None
+        if kept is not None and _UNMOVED in kept.columns:
+            # Rows that come straight from their files are divided by time already.
+            unmoved = self._conformed(kept.where(_UNMOVED))
+            kept = kept.where(F.isnull(_UNMOVED))
         if kept is not None:
             content = content.unionByName(self._conformed(kept))
         periods = self._state["periods"]
@@ -184,7 +190,9 @@ class StoredTable:
         if merged := {file for file in self._listed(scattered) if file.is_small} - dropped:
             content = content.unionByName(self._scan(merged))
         gone = dropped | merged
-        name, written = self._write(content, added.count() + sum(file.rows for file in gone))
+        moved = sum(file.rows for file in dropped) if unmoved is None else kept.count()
+        size = added.count() + moved + sum(file.rows for file in merged)
+        name, written = self._write(content, size, unmoved)
         if added is not rows:
             release(added)
 
@@ -212,8 +220,13 @@ class StoredTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema)
 
-    def _write(self, rows: DataFrame, size: int) -> tuple[str, list[_File]]:
-        """Write about `size` rows in time order into a new folder; say what its files hold."""
+    def _write(
+        self, rows: DataFrame, size: int, unmoved: DataFrame | None
+    ) -> tuple[str, list[_File]]:
+        """Write about `size` rows, divided by time, into a new folder; say what its files hold.
+
+        The `unmoved` rows are written beside them, without a shuffle.
+        """
         folder = files.new_folder(self.spark, self.folder, _DATA)
         columns = [quoted(name) for name in self.schema.names]
         first, last = self._extent()
@@ -223,8 +236,12 @@ class StoredTable:
         # The hash splits even a busy instant among files.
         tasks = max(1, math.ceil(size / ROWS_PER_FILE))
         ranges = rows.repartitionByRange(tasks, last, F.xxhash64(*columns))
+        if unmoved is not None:
+            ranges = ranges.unionByName(unmoved)
         ordered = ranges.withColumn(_PERIOD, label).sortWithinPartitions(_PERIOD, last)
-        ordered.write.mode("append").partitionBy(_PERIOD).parquet(folder, compression=RECORD_CODEC)
+        writer = ordered.write.mode("append").option("maxRecordsPerFile", 2 * ROWS_PER_FILE)
+        with bounded_tasks(ordered.sparkSession):
+            writer.partitionBy(_PERIOD).parquet(folder, compression=RECORD_CODEC)
 
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         by_file = reader.parquet(files.literal(folder)).groupBy(_own_path())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roomtally.jobs import window_store
 from roomtally.operators import joins, sieve
 from roomtally.sources import workspace
+from roomtally.sources.stored_table import StoredTable
 from roomtally.streaming.probes import ClosedWindows, DeviceVisits, RoomFeatures
 from tests.support import assert_same_rows, at, probes, rows_of
 from tests.traffic import ROWS, traffic
@@ -81,3 +82,20 @@ def test_closing_windows_shuffles_little_more_than_the_fingerprints(spark, tmp_p
         job.finish()
     assert moved["shuffled_bytes"] < 18
     assert rows_of(job.result().agg(F.sum("unique_devices"))) == [(ROWS,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    # So small a sieve also catches rows that must stay.
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    rows = crowd(spark).select("datetime", "line_no", "rssi")
+    table = StoredTable(spark, str(tmp_path), rows.schema, "datetime")
+    table.append("crowd", rows)
+    changed = rows.where("line_no < 5").withColumn("rssi", F.lit(-1.0))
+    with traffic(spark) as moved:
+        table.upsert("late", changed, changed.select("datetime", "line_no"))
+    assert moved["shuffled_rows"] < 0.2
+    assert_same_rows(table.read(), rows.where("line_no >= 5").unionByName(changed))
