@@ -71,7 +71,7 @@ class CleanStore:
         period: timedelta = DAY,
     ) -> None:
         schema = ", ".join(map(" ".join, (RECORD_COLUMNS | _BOOKKEEPING).items()))
-        self.table = StoredTable(spark, folder, schema, "datetime", period)
+        self.table = StoredTable(spark, folder, schema, "datetime", period, grouped_by=["room_id"])
         self.rules = replace(rules, blocklist=inlined(rules.blocklist))
 
     def records(self, during: Spans | None = None) -> DataFrame:

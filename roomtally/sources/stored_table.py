@@ -8,7 +8,7 @@ import math
 import posixpath
 import time
 from collections import deque
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -69,6 +69,9 @@ class StoredTable:
     The further arguments are needed only to create the table. Files are listed by `period`, and a
     batch renews the lists of the periods that it changes. Rows that last a while name their
     beginning as `start_column`. Without a time column all rows are kept together.
+
+    Within a file, rows are in order of the columns `grouped_by` and then of time. Similar rows
+    compress far better side by side than interleaved with all others of their time.
     """
 
     def __init__(
@@ -79,8 +82,9 @@ class StoredTable:
         time_column: str | None = None,
         period: timedelta = DAY,
         start_column: str | None = None,
+        grouped_by: Sequence[str] = (),
     ) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.grouped_by = spark, folder, grouped_by
         wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.version, stored = last_commit(spark, folder)
         if not stored and wanted is None:
@@ -238,7 +242,8 @@ class StoredTable:
         ranges = rows.repartitionByRange(tasks, last, F.xxhash64(*columns))
         if unmoved is not None:
             ranges = ranges.unionByName(unmoved)
-        ordered = ranges.withColumn(_PERIOD, label).sortWithinPartitions(_PERIOD, last)
+        order = _PERIOD, *map(quoted, self.grouped_by), last
+        ordered = ranges.withColumn(_PERIOD, label).sortWithinPartitions(*order)
         writer = ordered.write.mode("append").option("maxRecordsPerFile", 2 * ROWS_PER_FILE)
         with bounded_tasks(ordered.sparkSession):
             writer.partitionBy(_PERIOD).parquet(folder, compression=RECORD_CODEC)

@@ -1,9 +1,11 @@
 """What a batch shuffles and writes to bring a stored table up to date."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roomtally.jobs import window_store
+from roomtally.jobs.clean_store import CleanStore
 from roomtally.operators import joins, sieve
 from roomtally.sources import workspace
 from roomtally.sources.stored_table import StoredTable
@@ -99,3 +101,14 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(
         table.upsert("late", changed, changed.select("datetime", "line_no"))
     assert moved["shuffled_rows"] < 0.2
     assert_same_rows(table.read(), rows.where("line_no >= 5").unionByName(changed))
+
+
+def test_merged_files_keep_the_records_of_a_room_together(spark, tmp_path):
+    store = CleanStore(spark, str(tmp_path))
+    rows = crowd(spark).withColumn("room_id", F.col("line_no") % 50)
+    store.merge("crowd", rows)
+    store.merge("late", rows.where("line_no < 99").withColumn("file_name", F.lit("early")))
+    assert store.records().count() == ROWS
+    for path in tmp_path.rglob("*.parquet"):
+        stored = rows_of(pq.read_table(path, columns=["room_id", "datetime"]))
+        assert stored == sorted(stored)
