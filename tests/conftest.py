@@ -26,6 +26,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Traffic is read from the record of stages, which drops skipped ones first when full.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
